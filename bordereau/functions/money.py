@@ -28,18 +28,30 @@ def total_or_zero(amount: Operand) -> Column:
 
 
 def prorate(amount: Operand, part: Operand, whole: Operand, places: int = 2) -> Column:
-    """`amount * part / whole`, rounded once, half away from zero; null if `whole` is 0.
+    """`amount * part / whole`, rounded exactly, half away from zero; null if `whole` is 0.
 
-    Spark rounds a wide decimal quotient to six places, and rounding that again can be a cent off.
-    Taking the remainder out first cuts the quotient after the fifth place instead, which never
-    moves it across a half.
+    Wide decimal arithmetic is several times slower than floating point, so it is kept for the quotients that
+    need it. Below 1e11 units of the last place a double errs by less than 1e-4 units. If it also lies more than
+    1e-3 units from a half, it rounds just as the exact quotient does.
     """
     if not 0 <= places <= 4:
         raise ValueError(f"amounts have 0 to 4 decimal places, not {places}")
-    dividend = as_column(amount) * as_column(part).cast("decimal(19,0)")
-    divisor = as_column(whole).cast("decimal(19,0)")
+    amount, part, whole = as_column(amount), as_column(part), as_column(whole)
+    estimate = F.try_divide(amount.cast("double") * part * 10**places, whole)
+    units = F.rint(estimate)
+    is_clear = (F.abs(estimate) < 1e11) & (F.abs(estimate - units) < 0.499)
+    from_estimate = units.cast("bigint").cast("decimal(12,0)") * Decimal(1).scaleb(-places)
+    return F.when(is_clear, from_estimate).otherwise(_prorate_in_decimals(amount, part, whole, places)).cast(TOTAL)
+
+
+def _prorate_in_decimals(amount: Column, part: Column, whole: Column, places: int) -> Column:
+    """Spark rounds a wide quotient to six places, and rounding that again can be a cent off.
+
+    Taking the remainder out first cuts it after the fifth place instead, which never moves it across a half.
+    """
+    dividend, divisor = amount * part.cast("decimal(19,0)"), whole.cast("decimal(19,0)")
     remainder = F.try_mod(dividend, divisor * Decimal("0.00001"))
-    return F.round(F.try_divide(dividend - remainder, divisor), places).cast(TOTAL)
+    return F.round(F.try_divide(dividend - remainder, divisor), places)
 
 
 def unearned_amount(as_of: Operand, places: int = 2, clamp: bool = False) -> Column:

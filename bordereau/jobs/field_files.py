@@ -10,13 +10,13 @@ RECORD_SCHEMA = "entity string, characteristics_locator string, fields string"
 
 
 def write_field_lists(mart: Mart, output: str) -> None:
-    """Writes JSON Lines with one record per segment, whose `fields` is the text that the reports hand out."""
-    Location(mart.spark, output).require_replaceable("part-*.json")
-    lists = field_lists(mart.custom_fields(), ["entity", "characteristics_locator"], "fields")
-    lists.write.json(output, mode="overwrite")
+    """Writes Parquet with one row per segment, whose `fields` is the JSON text that the reports hand out."""
+    Location(mart.spark, output).require_replaceable("part-*.parquet")
+    lists = field_lists(mart.custom_fields(), ["characteristics_locator", "entity"], "fields")
+    lists.write.parquet(output, mode="overwrite")
 
 
 def field_json_unpack(spark: SparkSession, source: str) -> DataFrame:
-    """One row per field in the files of `write_field_lists`. A damaged record fails the job."""
-    records = spark.read.json(escape_glob(source), schema=RECORD_SCHEMA, mode="FAILFAST")
+    """One row per field in the files of `write_field_lists`. A damaged list fails the job."""
+    records = spark.read.schema(RECORD_SCHEMA).parquet(escape_glob(source))
     return unpack_field_lists(records, "fields")

@@ -61,6 +61,8 @@ def _not_archived(ledger: DataFrame, log: RunLog) -> DataFrame:
 def _archive_through(last_id: int, ledger: DataFrame, log: RunLog, folder: str, tz: str) -> None:
     month = F.coalesce(format_date("posted_timestamp", "yyyy-MM", tz), F.lit("unknown"))
     lines = _not_archived(ledger, log).where(F.col("id") <= last_id)
-    writer = lines.withColumns({"posted_month": month, "run": F.lit(last_id)}).write.partitionBy("posted_month", "run")
+    # Rebalancing gathers each task's few late lines into files of a fair size, and splits a large month.
+    by_month = lines.withColumns({"posted_month": month, "run": F.lit(last_id)}).hint("rebalance", "posted_month")
+    writer = by_month.write.partitionBy("posted_month", "run")
     with log.run(last_id):
         writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")

@@ -21,7 +21,7 @@ FIELD_LIST_SCHEMA = (
 VALUE_SEPARATOR = ";"
 MAX_FIELD_COLUMNS = 10_000
 
-_SEGMENT = ("entity", "characteristics_locator")
+_SEGMENT = ("characteristics_locator", "entity")
 
 
 def field_lists(fields: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -75,22 +75,13 @@ def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> Data
     instances before the second, so a segment may have any number of them.
     """
     values = fields.where("is_group = false").dropna(subset=["characteristics_locator", "field_name", "field_value"])
-    if columns is None:
-        placed = _place(_instances(values, shown=F.lit(True)))
-    else:
-        groups, last_instance, grouped_names = _grouped_readings(columns)
-        plain = F.col("parent_name").isNull()
-        stem = F.expr("concat(entity, '_', coalesce(parent_name, field_name))")
-        relevant = values.where(F.when(plain, stem.isin(list(columns))).otherwise(stem.isin(groups)))
-        instances = _instances(relevant, shown=plain | F.col("field_name").isin(grouped_names))
-        placed = _place(instances.where(F.col("n") <= last_instance)).where(F.col("cell").isin(list(columns)))
-    text = F.array_join(F.expr("sort_array(collect_list(struct(id, field_value))).field_value"), VALUE_SEPARATOR)
+    placed = _place(_instances(values, shown=F.lit(True))) if columns is None else _place_chosen(values, columns)
+    joined = f"transform(names, name -> array_join(filter(placed, one -> one.cell = name).field_value, '{VALUE_SEPARATOR}'))"
     return (
-        placed.repartition(*_SEGMENT)
-        .groupBy(*_SEGMENT, "cell")
-        .agg(text.alias("text"))
-        .groupBy(*_SEGMENT)
-        .agg(F.expr("map_from_entries(collect_list(struct(cell, text))) AS cells"))
+        placed.groupBy(*_SEGMENT)
+        .agg(F.expr("sort_array(collect_list(struct(id, cell, field_value))) AS placed"))
+        .withColumn("names", F.array_distinct("placed.cell"))
+        .selectExpr(*_SEGMENT, f"map_from_arrays(names, if(size(names) = size(placed), placed.field_value, {joined})) AS cells")
     )
 
 
@@ -102,18 +93,6 @@ def cell_names(cells: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> list[s
     return sorted((row.name for row in found), key=_display_order)
 
 
-def attach_cells(rows: DataFrame, cells: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The rows' `keep` columns, then `columns` from the cells of the segments that the rows name."""
-    for level in sorted({_level_of(column) for column in columns}, key=LEVELS.index, reverse=True):
-        key = f"{level}_characteristics_locator"
-        of_level = cells.where(f"entity = '{level}'").selectExpr(
-            f"characteristics_locator AS {key}", f"cells AS {level}_cells"
-        )
-        rows = lookup(rows, of_level, key, "left")
-    picked = (F.col(f"{_level_of(column)}_cells")[column] for column in columns)
-    return rows.select(*keep, *picked).toDF(*keep, *columns)
-
-
 def flatten_fields(
     rows: DataFrame, fields: DataFrame, keep: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -122,13 +101,26 @@ def flatten_fields(
     With `columns` the result is lazy. Without, the columns are whichever occur on these rows' segments,
     so the rows and their cells are computed and stored now. No row is added or lost either way.
     """
-    if columns is not None:
-        return attach_cells(rows, field_cells(fields, columns), columns, keep)
-    rows = materialize(rows, "rows-to-flatten")
-    keys = ", ".join(f"'{level}', {level}_characteristics_locator" for level in LEVELS)
-    segments = rows.selectExpr(f"stack({len(LEVELS)}, {keys}) AS (entity, characteristics_locator)").distinct()
-    cells = materialize(field_cells(fields.join(segments, list(_SEGMENT), "left_semi")), "field-cells")
-    return attach_cells(rows, cells, cell_names(cells), keep)
+    stored_cells = None
+    if columns is None:
+        rows = materialize(rows, "rows-to-flatten")
+        keys = ", ".join(f"{level}_characteristics_locator, '{level}'" for level in LEVELS)
+        segments = rows.selectExpr(f"stack({len(LEVELS)}, {keys}) AS (characteristics_locator, entity)").distinct()
+        stored_cells = materialize(field_cells(fields.join(segments, list(_SEGMENT), "left_semi")), "field-cells")
+        columns = cell_names(stored_cells)
+
+    picks = {}
+    # The policy level is the widest, so it is joined last and shuffled least.
+    for level in reversed(LEVELS):
+        names = [column for column in columns if _level_of(column) == level]
+        if names:
+            key = f"{level}_characteristics_locator"
+            cells = field_cells(fields, names) if stored_cells is None else stored_cells
+            texts = F.transform(_text_list(names), lambda name: F.col("cells")[name])
+            of_level = cells.where(f"entity = '{level}'").select("characteristics_locator", texts)
+            rows = lookup(rows, of_level.toDF(key, f"{level}_texts"), key, "left")
+            picks |= {name: f"get({level}_texts, {place})" for place, name in enumerate(names)}
+    return rows.selectExpr(*keep, *(picks[column] for column in columns)).toDF(*keep, *columns)
 
 
 def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -139,11 +131,7 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
     headings = flat.columns[len(keep) :]
     places = [f"_cell_{n}" for n in range(len(headings))]
     texts = F.expr(f"CAST(array({', '.join(places)}) AS array<string>)")
-    labelled = F.zip_with(
-        F.from_json(F.lit(json.dumps(headings)), "array<string>"),
-        texts,
-        lambda heading, text: F.when(text != "", F.concat(heading, F.lit("="), text)),
-    )
+    labelled = F.zip_with(_text_list(headings), texts, lambda name, text: F.when(text != "", F.concat_ws("=", name, text)))
     return flat.toDF(*keep, *places).select(*keep, F.sort_array(F.array_compact(labelled)).alias("field_cells"))
 
 
@@ -166,14 +154,24 @@ def _place(instances: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_readings(columns: Sequence[str]) -> tuple[list[str], int, list[str]]:
-    """The groups, highest instance and field names that `columns` can mean. Names may hold numbers too."""
-    numbers = [number for column in columns for number in re.finditer(r"_([1-9][0-9]*)(?=_)", column)]
-    return (
-        [number.string[: number.start()] for number in numbers],
-        max((int(number[1]) for number in numbers), default=1),
-        [number.string[number.end() + 1 :] for number in numbers],
-    )
+def _place_chosen(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`_place` for the values that go to `columns`."""
+    names = [column.partition("_")[2] for column in columns]
+    plain = values.where(F.col("parent_name").isNull() & F.col("field_name").isin(names))
+    placed = plain.selectExpr(*_SEGMENT, "concat_ws('_', entity, field_name) AS cell", "id", "field_value")
+    # Groups and fields may have numbers in their own names, so any number in a column may be the instance.
+    numbers = [number for name in names for number in re.finditer(r"_([1-9][0-9]{0,8})(?=_)", name)]
+    if numbers:
+        groups = [number.string[: number.start()] for number in numbers]
+        members = [number.string[number.end() + 1 :] for number in numbers]
+        instances = _instances(values.where(F.col("parent_name").isin(groups)), F.col("field_name").isin(members))
+        placed = placed.union(_place(instances.where(F.col("n") <= max(int(number[1]) for number in numbers))))
+    return placed.where(F.col("cell").isin(list(columns)))
+
+
+def _text_list(texts: Sequence[str]) -> Column:
+    """An array literal that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def _level_of(column: str) -> str:

@@ -1,5 +1,6 @@
 """An equi-join whose hot keys adaptive execution can always split."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
-    same_hash = f"xxhash64(string({keys[0]})) = xxhash64(string({theirs[keys[0]]}))"
+    # Seeded, so that two joins in a row on one key do not share a partitioning either.
+    seed = zlib.crc32(" ".join(table.columns).encode())
+    same_hash = f"xxhash64({seed}, string({keys[0]})) = xxhash64({seed}, string({theirs[keys[0]]}))"
     condition = " AND ".join([same_hash, *(f"{ours} = {their}" for ours, their in theirs.items())])
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())

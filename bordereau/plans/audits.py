@@ -1,5 +1,6 @@
 """Checks on the books themselves: broken links, double postings, reconciliation and samples."""
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,36 +27,14 @@ AUDITED_TABLES = (
 
 
 def reference_audit(mart: Mart) -> DataFrame:
-    """For each link column, the rows in which it is null or leads nowhere: those that a join would lose.
-
-    All links are counted per distinct value in one aggregation and checked in one join, so a table is read
-    once for its links, and a common value is a single row.
-    """
-    link = ["table_name", "column_name"]
-    links = {table: _links_of(table) for table in AUDITED_TABLES}
-    targets = sorted({target for columns in links.values() for target in columns.values()})
-
-    def stacked(table: str, value: str, uses: int) -> str:
-        rows = [f"'{table}', '{column}', '{target}', {value.format(column)}, {uses}" for column, target in links[table].items()]
-        return f"stack({len(rows)}, {', '.join(rows)}) AS (table_name, column_name, target, locator, uses)"
-
-    values = [mart[table].selectExpr(stacked(table, "{}", 1)) for table in links]
-    # A link of an empty table is still listed, through a value that is used 0 times.
-    placeholders = [mart.spark.sql(f"SELECT {stacked(table, 'string(NULL)', 0)}") for table in links]
-    keys = [mart[target].selectExpr(f"'{target}' AS target", "locator") for target in targets]
-    used = reduce(DataFrame.union, values + placeholders).groupBy(*link, "target", "locator").agg(F.sum("uses").alias("uses"))
-    present = reduce(DataFrame.union, keys).distinct().withColumn("is_present", F.lit(True))
-    return (
-        used.join(present, ["target", "locator"], "left")
-        .withColumn("dangles", F.expr("locator IS NOT NULL AND is_present IS NULL"))
-        .groupBy(*link)
-        .agg(
-            F.sum("uses").alias("total_rows"),
-            F.expr("sum(if(locator IS NULL, uses, 0)) AS null_rows"),
-            F.expr("sum(if(dangles, uses, 0)) AS dangling_rows"),
-            F.count_if("dangles").alias("dangling_keys"),
-        )
-    )
+    """For each link column, the rows in which it is null or leads nowhere: those that a join would lose."""
+    links_to = defaultdict(list)
+    for table in AUDITED_TABLES:
+        for column in MART_SCHEMAS[table].names:
+            if column.endswith("_locator"):
+                target = table if column == "reversed_locator" else column.removesuffix("_locator")
+                links_to[target].append((table, column))
+    return reduce(DataFrame.union, (_audit_links(mart, target, links) for target, links in links_to.items()))
 
 
 def duplicate_postings(mart: Mart) -> DataFrame:
@@ -110,7 +89,29 @@ def ledger_audit_sample(mart: Mart, size: int = 200, seed: int = 0) -> DataFrame
     return sample.withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))
 
 
-def _links_of(table: str) -> dict[str, str]:
-    """Each link column of a table, and the table that it points to."""
-    columns = [column for column in MART_SCHEMAS[table].names if column.endswith("_locator")]
-    return {column: table if column == "reversed_locator" else column.removesuffix("_locator") for column in columns}
+def _audit_links(mart: Mart, target: str, links: list[tuple[str, str]]) -> DataFrame:
+    """Audits all the (table, column) links to one table.
+
+    The table's keys and the links' values are counted per locator in one aggregation. That takes no join, and a
+    common value is a single row from each task.
+    """
+    mentions = [mart[table].selectExpr(column, str(n)) for n, (table, column) in enumerate(links)]
+    per_locator = (
+        reduce(DataFrame.union, mentions, mart[target].selectExpr("locator", "-1 AS link"))
+        .groupBy("locator")
+        .agg(
+            F.expr("locator IS NOT NULL AND min(link) >= 0 AS dangles"),
+            *(F.expr(f"count_if(link = {n}) AS uses_{n}") for n in range(len(links))),
+        )
+    )
+    findings = ", ".join(
+        f"""struct(
+            '{table}' AS table_name,
+            '{column}' AS column_name,
+            coalesce(sum(uses_{n}), 0) AS total_rows,
+            coalesce(sum(uses_{n}) FILTER (WHERE locator IS NULL), 0) AS null_rows,
+            coalesce(sum(uses_{n}) FILTER (WHERE dangles), 0) AS dangling_rows,
+            count_if(dangles AND uses_{n} > 0) AS dangling_keys)"""
+        for n, (table, column) in enumerate(links)
+    )
+    return per_locator.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")

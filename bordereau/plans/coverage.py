@@ -40,9 +40,7 @@ def on_risk(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> Dat
     segments. It shows today's knowledge of that date, and includes cover that was never issued.
     """
     in_force = covers(as_of) & unreplaced()
-    rows = _cover(mart, product, in_force, in_force, tz)
-    for level in reversed(LEVELS):
-        rows = _with_field_list(rows, mart, level, in_force)
+    rows = _with_field_lists(_cover(mart, product, in_force, in_force, tz), mart, in_force)
     # The second sort key lets the range partitioner divide the rows of one large policy.
     return rows.orderBy("policy_id", "peril_characteristics_locator").select(*ON_RISK_COLUMNS, *_FIELD_LISTS)
 
@@ -60,10 +58,7 @@ def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAU
     Both ends count, and the exposure and policy segments may be in any state.
     """
     rows = _cover_in_period(mart, product, start, end, tz)
-    rows = _with_field_list(rows, mart, "peril", touches(start, end) & unreplaced())
-    for level in ("exposure", "policy"):
-        rows = _with_field_list(rows, mart, level)
-    return rows.select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
+    return _with_field_lists(rows, mart, touches(start, end) & unreplaced()).select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
 
 
 def all_policies_flat(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -200,10 +195,13 @@ def _cover_in_period(mart: Mart, product: str, start: int, end: int, tz: str) ->
     return lookup(rows, mart.keyed("policy_modification", "name AS modification_name"), "policy_modification_locator")
 
 
-def _with_field_list(rows: DataFrame, mart: Mart, level: str, segments: Column | None = None) -> DataFrame:
-    """Adds `<level>_fields`. The JSON is built once per segment, and only for those that pass `segments`."""
-    key = f"{level}_characteristics_locator"
-    fields = mart[f"{level}_characteristics_fields"]
-    if segments is not None:
-        fields = fields.join(mart.keyed(f"{level}_characteristics", where=segments), key, "left_semi")
-    return lookup(rows, field_lists(fields, [key], f"{level}_fields"), key, "left")
+def _with_field_lists(rows: DataFrame, mart: Mart, peril_segments: Column) -> DataFrame:
+    """Adds the three JSON lists. Each is built once per segment, and only if a chosen peril segment uses it."""
+    chosen = mart.keyed("peril_characteristics", *_SEGMENT_KEYS[:2], where=peril_segments)
+    # The policy's list is the longest, so it is joined last and shuffled least.
+    for level in reversed(LEVELS):
+        key = f"{level}_characteristics_locator"
+        fields = mart[f"{level}_characteristics_fields"]
+        used = chosen.select(key) if level == "peril" else chosen.select(key).distinct()
+        rows = lookup(rows, field_lists(fields.join(used, key, "left_semi"), [key], f"{level}_fields"), key, "left")
+    return rows

@@ -69,10 +69,10 @@ def field_changes(mart: Mart) -> DataFrame:
     A field's value is the sorted set of its texts. Added and removed fields show with a null side.
     """
     owner = ["entity", "owner_locator"]
-    step = [*owner, "locator", "previous_locator", "start_timestamp"]
+    step = ["locator", "previous_locator", "start_timestamp", *owner]
     segments = mart.upper_segments().where(unreplaced()).dropna(subset=["owner_locator", "start_timestamp"])
     sides = (
-        OrderedGroups.of(segments, owner, ["start_timestamp", "locator"])
+        OrderedGroups.of(segments, ["owner_locator", "entity"], ["start_timestamp", "locator"])
         .scan(previous_locator=previous("locator"))
         .to_frame()
         .where("previous_locator IS NOT NULL")
@@ -85,13 +85,18 @@ def field_changes(mart: Mart) -> DataFrame:
     )
 
     def text(side: str) -> Column:
-        texts = f"array_join(sort_array(collect_set(field_value) FILTER (WHERE {side})), '{VALUE_SEPARATOR}')"
-        return F.expr(f"if(bool_or({side}), {texts}, NULL)")
+        texts = f"filter({side}, field -> field.field_name = field_name).field_value"
+        return F.expr(f"array_join(sort_array(nullif({texts}, array())), '{VALUE_SEPARATOR}')")
 
     return (
         lookup(values, sides, ["characteristics_locator", "entity"])
-        .groupBy(*step, "field_name")
-        .agg(text("NOT is_new").alias("old_value"), text("is_new").alias("new_value"))
+        .groupBy(*step)
+        .agg(
+            F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE NOT is_new) AS old"),
+            F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE is_new) AS new"),
+        )
+        .withColumn("field_name", F.expr("explode(array_union(array_except(old, new).field_name, array_except(new, old).field_name))"))
+        .withColumns({"old_value": text("old"), "new_value": text("new")})
         .where("old_value IS DISTINCT FROM new_value")
-        .withColumnRenamed("locator", "characteristics_locator")
+        .selectExpr(*owner, "locator AS characteristics_locator", "previous_locator", "start_timestamp", "field_name", "old_value", "new_value")
     )

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from bordereau.sources.files import Location, escape_glob
 
+_PARTS_PER_MERGE = 4
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -109,14 +111,14 @@ class KeyedTable:
         return live
 
     def _due_for_merging(self) -> list[_Part]:
-        """The newest parts, back to where one is more than twice as large as all after it."""
+        """The newest parts, back to where one is over twice as large as all after it, if they are enough."""
         due, size = [], 0
         for part in reversed(self._live()):
             part_size = (self._folder / part.name).size()
             if due and part_size > 2 * size:
                 break
             due, size = [part, *due], size + part_size
-        return due
+        return due if len(due) >= _PARTS_PER_MERGE else []
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         paths = (escape_glob(f"{self._folder.path}/{part.name}") for part in parts)
