@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bordereau.operators.fields import field_lists, unpack_field_lists
-from bordereau.sources.files import Location, escape_glob
+from bordereau.sources.files import escape_glob, replace_parquet
 from bordereau.sources.mart import Mart
 
 RECORD_SCHEMA = "entity string, characteristics_locator string, fields string"
 
 
-def write_field_lists(mart: Mart, output: str) -> None:
-    """Writes Parquet with one row per segment, whose `fields` is the JSON text that the reports hand out."""
-    Location(mart.spark, output).require_replaceable("part-*.parquet")
-    lists = field_lists(mart.custom_fields(), ["characteristics_locator", "entity"], "fields")
-    lists.write.parquet(output, mode="overwrite")
+def write_field_lists(mart: Mart, output: str) -> DataFrame:
+    """Writes and returns one row per segment, whose `fields` is the JSON text that the reports hand out."""
+    return replace_parquet(field_lists(mart.custom_fields(), ["characteristics_locator", "entity"], "fields"), output)
 
 
 def field_json_unpack(spark: SparkSession, source: str) -> DataFrame:

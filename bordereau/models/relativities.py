@@ -1,8 +1,15 @@
-"""Multiplicative claim frequency factors by Bailey's minimum bias method."""
+"""Multiplicative claim frequency factors by Bailey's minimum bias method.
+
+The method balances territories and products in turn until both reproduce their claims. Each pass is a Spark job
+over the table of product-territory cells, which has no bound because a territory is free text. Only the product
+factors are kept between passes. A sparse table can need hundreds of passes, so where the cells are few enough to
+fetch, the passes start from factors that were balanced in memory.
+"""
 
 import json
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.text import category
@@ -11,11 +18,14 @@ from bordereau.operators.joins import lookup
 from bordereau.sources.mart import Mart
 from bordereau.sources.scratch import materialize
 
-# The product factors are the only state between passes, and travel to the tasks as a literal.
 MAX_PRODUCTS = 10_000
+MAX_CELLS_IN_MEMORY = 10_000
+
+# A product may be null, and a map key may not.
+_PRODUCT_KEY = "coalesce('=' || product_name, '')"
 
 
-def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max_passes: int = 1_000) -> DataFrame:
+def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max_passes: int = 2_000) -> DataFrame:
     """A frequency factor per product and per territory, with the claims that they predict for each pair.
 
     `fitted_claims = exposure_years * product_factor * territory_factor`. Summed per territory they equal the
@@ -29,45 +39,55 @@ def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max
         .agg(F.sum("exposure_years").alias("exposure_years"), F.sum("claims").alias("claims"))
         .transform(materialize, "rating-cells")
     )
-    products = cells.groupBy("product_name").agg(F.sum("claims"), F.sum("exposure_years")).take(MAX_PRODUCTS + 1)
-    if len(products) > MAX_PRODUCTS:
-        raise ValueError(f"more than {MAX_PRODUCTS} products are too many to rate")
-    actual = {_key(name): claims for name, claims, _ in products}
-    factors = {_key(name): claims / years for name, claims, years in products}
+    fetched = cells.selectExpr(f"{_PRODUCT_KEY} AS product", "*").take(MAX_CELLS_IN_MEMORY + 1)
+    factors = _balance_in_memory(fetched, max_passes) if len(fetched) <= MAX_CELLS_IN_MEMORY else {}
     for _ in range(max_passes):
         rated = _balance_territories(cells, factors)
-        fitted = {_key(name): claims for name, claims in rated.groupBy("product_name").sum("fitted_claims").collect()}
-        if all(abs(fitted[key] - claims) <= tolerance * max(claims, 50) for key, claims in actual.items()):
+        products = rated.groupBy(F.expr(_PRODUCT_KEY)).sum("claims", "fitted_claims").take(MAX_PRODUCTS + 1)
+        if len(products) > MAX_PRODUCTS:
+            raise ValueError(f"more than {MAX_PRODUCTS} products are too many to rate")
+        if all(abs(fitted - actual) <= tolerance * max(actual, 50) for _, actual, fitted in products):
             return rated
-        factors = {key: factor * actual[key] / fitted[key] if factor else 0.0 for key, factor in factors.items()}
+        factors = {key: factors.get(key, 1.0) * actual / fitted if actual else 0.0 for key, actual, fitted in products}
     raise RuntimeError(f"the rating factors did not balance in {max_passes} passes")
 
 
-def _key(product: str | None) -> str:
-    """A map key for a product, which may be null."""
-    return "" if product is None else f"={product}"
-
-
 def _balance_territories(cells: DataFrame, product_factors: dict[str, float]) -> DataFrame:
-    """Given the product factors, the territory factors that reproduce each territory's claims."""
+    """Given the product factors, which default to 1, the territory factors that reproduce each territory's claims."""
     factor_of = F.from_json(F.lit(json.dumps(product_factors)), "map<string, double>")
     # A territory has at most one cell per product.
     territory = Window.partitionBy("territory")
     unrated = F.sum(F.col("exposure_years") * F.col("product_factor")).over(territory)
     return (
-        cells.withColumn("product_factor", factor_of[F.expr("coalesce('=' || product_name, '')")])
+        cells.withColumn("product_factor", F.coalesce(factor_of[F.expr(_PRODUCT_KEY)], F.lit(1.0)))
         .withColumn("territory_factor", F.coalesce(F.try_divide(F.sum("claims").over(territory), unrated), F.lit(0.0)))
         .withColumn("fitted_claims", F.expr("exposure_years * product_factor * territory_factor"))
     )
 
 
+def _balance_in_memory(cells: list[Row], passes: int) -> dict[str, float]:
+    products, product = np.unique(np.array([cell.product for cell in cells], dtype=object), return_inverse=True)
+    _, territory = np.unique([repr(cell.territory) for cell in cells], return_inverse=True)
+    years, claims = np.array([cell.exposure_years for cell in cells]), np.array([cell.claims for cell in cells])
+
+    def balanced(group: np.ndarray, other_factor: np.ndarray) -> np.ndarray:
+        unrated = np.bincount(group, years * other_factor)
+        return np.bincount(group, claims) / np.where(unrated > 0, unrated, 1)
+
+    factors = np.ones(len(products))
+    for _ in range(passes):
+        before, factors = factors, balanced(product, balanced(territory, factors[product])[territory])
+        if np.allclose(before, factors, rtol=1e-9, atol=0):
+            break
+    return dict(zip(products, factors.tolist()))
+
+
 def _first_territories(mart: Mart) -> DataFrame:
     """The territory first saved for each policy, on any of its segments."""
-    key = "policy_characteristics_locator"
     return (
         mart["policy_characteristics_fields"]
         .where("field_name = 'territory'")
-        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), key)
+        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), "policy_characteristics_locator")
         .groupBy("policy_locator")
         .agg(F.min_by(category("field_value"), "id").alias("territory"))
     )

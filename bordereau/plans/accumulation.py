@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.functions.dates import DEFAULT_ZONE, local_date
 from bordereau.functions.money import total
 from bordereau.functions.text import category, identifier, readable_amount
 from bordereau.functions.validity import covers, issued, on_the_books, unreplaced
@@ -10,8 +11,9 @@ from bordereau.operators.fields import last_field_value
 from bordereau.operators.graph import connected_components
 from bordereau.operators.intervals import assign_spans, overlaps
 from bordereau.operators.joins import lookup
+from bordereau.plans.claims import incidents
 from bordereau.sources.mart import Mart
-from bordereau.sources.scratch import materialize
+from bordereau.sources.scratch import materialize, materialize_measuring
 
 
 def insured_value_accumulation(mart: Mart, as_of: int) -> DataFrame:
@@ -41,6 +43,40 @@ def insured_value_accumulation(mart: Mart, as_of: int) -> DataFrame:
     )
 
 
+def claim_surges(mart: Mart, min_evidence: float = 8.0, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """The weeks in which a territory had far more incidents than usual, as after a storm.
+
+    The claims `expected` are the territory's usual share of all that week's claims, which
+    allows for growth and season. `evidence` is the Poisson log-likelihood ratio of the actual count against
+    that; chance alone exceeds 8 in about one territory-week in 30,000. A policy's territory is the last one saved.
+    """
+    key = "policy_characteristics_locator"
+    territories = (
+        mart["policy_characteristics_fields"]
+        .where("field_name = 'territory' AND is_group = false AND trim(field_value) != ''")
+        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), key)
+        .groupBy("policy_locator")
+        .agg(F.max_by(category("field_value"), "id").alias("territory"))
+    )
+    weekly = (
+        mart.keyed("claim", "policy_locator", where="discarded = false")
+        .join(incidents(mart).where("incident_timestamp IS NOT NULL"), "claim_locator")
+        .transform(lookup, territories, "policy_locator")
+        .groupBy("territory", F.trunc(local_date("incident_timestamp", tz), "week").alias("week"))
+        .agg(F.count("*").alias("claims"))
+    )
+    weekly, book = materialize_measuring(weekly, "weekly-claims", claims=F.sum("claims"))
+    per_week = weekly.groupBy("week").agg(F.sum("claims").alias("in_week"))
+    per_territory = weekly.groupBy("territory").agg((F.sum("claims") / book["claims"]).alias("usual_share"))
+    return (
+        weekly.transform(lookup, per_week, "week")
+        .transform(lookup, per_territory, "territory")
+        .selectExpr("territory", "week", "claims", "in_week * usual_share AS expected")
+        .withColumn("evidence", F.expr("claims * ln(claims / expected) - (claims - expected)"))
+        .where((F.col("claims") > F.col("expected")) & (F.col("evidence") >= min_evidence))
+    )
+
+
 def double_insured_vehicles(mart: Mart) -> DataFrame:
     """Pairs of issued policies that cover one VIN at the same time, from their first overlap to their last.
 

@@ -37,6 +37,55 @@ def reference_audit(mart: Mart) -> DataFrame:
     return reduce(DataFrame.union, (_audit_links(mart, target, links) for target, links in links_to.items()))
 
 
+def segment_consistency_audit(mart: Mart) -> DataFrame:
+    """The current, issued peril segments that disagree with their exposure or policy segment, once per finding.
+
+    `on_risk` needs all three levels to be current and running, while the premium reports ask only the peril
+    level. These segments are why the two differ. Links that lead nowhere are left to `reference_audit`.
+    """
+    findings = {"peril belongs to another exposure": "peril_owner != exposure_owner"}
+    findings["policy segment belongs to another policy"] = "policy_owner != policy_locator"
+    rows = mart["peril_characteristics"].where(on_the_books())
+    rows = lookup(rows, mart.keyed("peril", "exposure_locator AS peril_owner"), "peril_locator", "left")
+    for level in ("exposure", "policy"):
+        times = (f"{time}_timestamp AS {level}_{time}" for time in ("start", "end", "replaced"))
+        upper = mart.keyed(f"{level}_characteristics", f"{level}_locator AS {level}_owner", *times)
+        rows = lookup(rows, upper, f"{level}_characteristics_locator", "left")
+        findings[f"{level} segment is replaced"] = f"{level}_replaced IS NOT NULL"
+        findings[f"starts before {level} segment"] = f"start_timestamp < {level}_start"
+        findings[f"ends after {level} segment"] = f"end_timestamp > {level}_end"
+    return rows.selectExpr("locator AS peril_characteristics_locator", "policy_locator", "premium", _each_finding(findings))
+
+
+def payment_exceptions(mart: Mart) -> DataFrame:
+    """The invoices whose status and unreversed payments disagree, once per finding, for the cash desk to clear.
+
+    Rows of the payment feed with the same posted time are one payment, which stands unless any of them is
+    reversed.
+    """
+    received = (
+        mart["invoice_payment"]
+        .where("invoice_locator IS NOT NULL")
+        .groupBy("invoice_locator", "posted_timestamp")
+        .agg(F.count("reverse_timestamp").alias("reversals"))
+        .where("reversals = 0")
+        .groupBy("invoice_locator")
+        .agg(F.count("*").alias("payments"))
+    )
+    findings = {
+        "paid without a payment": "status = 'paid' AND settlement_type = 'payment' AND payments = 0",
+        "payment on an invoice not marked paid": "is_known AND status IS DISTINCT FROM 'paid' AND payments > 0",
+        "payment on an unknown invoice": "is_known IS NULL",
+        "paid more than once": "is_known AND payments > 1",
+    }
+    return (
+        mart.keyed("invoice", "policy_locator", "status", "settlement_type", "true AS is_known")
+        .join(received, "invoice_locator", "full")
+        .fillna({"payments": 0})
+        .selectExpr("invoice_locator", "policy_locator", "status", "payments", _each_finding(findings))
+    )
+
+
 def duplicate_postings(mart: Mart) -> DataFrame:
     """The ledger lines that repeat one with a lower id in every other column, with the number of copies.
 
@@ -89,6 +138,12 @@ def ledger_audit_sample(mart: Mart, size: int = 200, seed: int = 0) -> DataFrame
     return sample.withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))
 
 
+def _each_finding(conditions: dict[str, str]) -> str:
+    """A generator of one `finding` for each SQL condition that a row meets."""
+    met = ", ".join(f"if({condition}, '{finding}', NULL)" for finding, condition in conditions.items())
+    return f"explode(array_compact(array({met}))) AS finding"
+
+
 def _audit_links(mart: Mart, target: str, links: list[tuple[str, str]]) -> DataFrame:
     """Audits all the (table, column) links to one table.
 

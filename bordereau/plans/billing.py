@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DAY_MILLIS, DEFAULT_ZONE, month_label, month_number
-from bordereau.functions.money import total_or_zero
+from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.operators.joins import lookup
+from bordereau.plans.ledger import amounts_by_type
 from bordereau.sources.mart import Mart
 
 
@@ -47,6 +48,26 @@ def invoice_premium_transactions(mart: Mart, invoice_locator: str) -> DataFrame:
     )
 
 
+def invoice_totals(mart: Mart) -> DataFrame:
+    """Every invoice with its lines summed by type, because the mart stores no invoice amount.
+
+    `amount_due` is what the policyholder is asked to pay: everything but commission.
+    """
+    amounts = amounts_by_type()
+    per_invoice = (
+        mart["financial_transaction"]
+        .groupBy("invoice_locator")
+        .agg(F.count("*").alias("lines"), *(F.sum(value).alias(name) for name, value in amounts.items()))
+    )
+    invoices = mart.keyed("invoice", "policy_locator", "status", "due_timestamp")
+    owed = " + ".join(name for name in amounts if name != "commission_amount")
+    return (
+        invoices.join(per_invoice, "invoice_locator", "left")
+        .fillna(0, ["lines", *amounts])
+        .withColumn("amount_due", F.expr(owed).cast(TOTAL))
+    )
+
+
 def receivables_aging(mart: Mart, as_of: int) -> DataFrame:
     """The invoices that were open at `as_of`, by product, currency and days overdue.
 

@@ -1,6 +1,6 @@
 """Listings and totals of the signed ledger. Commissions and refunds are negative in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DEFAULT_ZONE, quarter_label, quarter_number
@@ -24,6 +24,13 @@ _POSTED_FOR = (
 )
 
 
+def amounts_by_type() -> dict[str, Column]:
+    """A line's amount under `<type>_amount`, or under `other_amount` for any other type; null elsewhere."""
+    amount, line_type = F.col("amount"), F.col("type")
+    known = {f"{name}_amount": F.when(line_type == name, amount) for name in LINE_TYPES}
+    return known | {"other_amount": F.when(line_type.isin(*LINE_TYPES), None).otherwise(amount)}
+
+
 def financial_transactions(mart: Mart, start: int, end: int, invoiced_only: bool = False) -> DataFrame:
     """The ledger lines posted in the period, with their policy's product and currency."""
     lines = _posted(mart, start, end)
@@ -78,10 +85,7 @@ def transaction_financial_impact(mart: Mart, product: str, start: int, end: int)
 
     Lines without a modification make one row per policy, so the totals agree with `financial_transactions`.
     """
-    amount, line_type = F.col("amount"), F.col("type")
-    amounts = {f"{name}_amount": F.when(line_type == name, amount) for name in LINE_TYPES}
-    amounts["other_amount"] = F.when(line_type.isin(*LINE_TYPES), None).otherwise(amount)
-    amounts["total_amount"] = amount
+    amounts = amounts_by_type() | {"total_amount": F.col("amount")}
     policies = mart.keyed("policy", "product_name", "currency", where=F.col("product_name") == product)
     modifications = mart.keyed("policy_modification", "name AS modification_name", "type AS modification_type")
     return (

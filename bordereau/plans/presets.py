@@ -73,6 +73,11 @@ def insured_value_accumulation(spark: SparkSession, folder: str) -> DataFrame:
     return accumulation.insured_value_accumulation(read_extract(spark, folder), AS_OF)
 
 
+def claim_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks with a surge of claims in one territory."""
+    return accumulation.claim_surges(read_extract(spark, folder))
+
+
 def double_insured_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles that two policies cover at once."""
     return accumulation.double_insured_vehicles(read_extract(spark, folder))
@@ -178,6 +183,11 @@ def written_premium(spark: SparkSession, folder: str) -> DataFrame:
     return written.written_premium(read_extract(spark, folder), START_OF_2022, MIDDLE_OF_2022, MIDDLE_OF_2022)
 
 
+def renewal_rate_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes at renewal, per product, currency and quarter."""
+    return written.renewal_rate_change(read_extract(spark, folder))
+
+
 def written_premium_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Every booking and release of written premium, per policy."""
     return written.written_premium_movements(read_extract(spark, folder))
@@ -218,6 +228,11 @@ def unearned_premium_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return unearned.unearned_premium_rollforward(read_extract(spark, folder), HISTORY)
 
 
+def unbilled_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium posted but not invoiced by the reporting date."""
+    return unearned.unbilled_premium(read_extract(spark, folder), AS_OF)
+
+
 def financial_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger lines of the reporting period."""
     return ledger.financial_transactions(read_extract(spark, folder), AS_OF, PERIOD_END)
@@ -263,6 +278,11 @@ def invoice_premium_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return billing.invoice_premium_transactions(read_extract(spark, folder), INVOICE_LOCATOR)
 
 
+def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice with its amounts by type of line."""
+    return billing.invoice_totals(read_extract(spark, folder))
+
+
 def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
     """Open invoices by age on the reporting date."""
     return billing.receivables_aging(read_extract(spark, folder), AS_OF)
@@ -358,6 +378,16 @@ def reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reference_audit(read_extract(spark, folder))
 
 
+def segment_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Peril segments that are out of step with their exposure or policy segment."""
+    return audits.segment_consistency_audit(read_extract(spark, folder))
+
+
+def payment_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices whose status disagrees with their payments."""
+    return audits.payment_exceptions(read_extract(spark, folder))
+
+
 def duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger lines that were posted more than once."""
     return audits.duplicate_postings(read_extract(spark, folder))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.dates import Months, month_label
-from bordereau.functions.money import TOTAL, total, unearned_amount
+from bordereau.functions.money import TOTAL, total, total_or_zero, unearned_amount
 from bordereau.operators.joins import lookup
 from bordereau.operators.periods import totals_by_period
 from bordereau.sources.mart import Mart
@@ -79,5 +79,30 @@ def unearned_premium_rollforward(mart: Mart, months: Months) -> DataFrame:
     )
 
 
+def unbilled_premium(mart: Mart, as_of: int) -> DataFrame:
+    """The premium that was posted but not yet invoiced at `as_of`, per product and currency.
+
+    These are the lines that `unearned_premium` leaves out. Their `earned_amount` is cover that has been given
+    and never billed, which the accounts accrue as an asset.
+    """
+    invoiced = mart.keyed("invoice", where=F.col("created_timestamp") <= as_of)
+    return (
+        _premium_lines(mart)
+        .where(F.col("posted_timestamp") <= as_of)
+        .transform(lookup, invoiced, "invoice_locator", "left_anti")
+        .withColumn("earned_amount", F.col("amount") - unearned_amount(as_of, clamp=True))
+        .groupBy("policy_locator")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"), total("earned_amount").alias("earned"))
+        .join(mart.keyed("policy", *_BOOK), "policy_locator")
+        .groupBy(*_BOOK)
+        .agg(
+            F.count("*").alias("policies"),
+            F.sum("lines").alias("lines"),
+            total_or_zero("amount").alias("unbilled_amount"),
+            total_or_zero("earned").alias("earned_amount"),
+        )
+    )
+
+
 def _premium_lines(mart: Mart) -> DataFrame:
     return mart["financial_transaction"].where("type = 'premium'")

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bordereau.functions.dates import DEFAULT_ZONE, format_date, month_label, month_number
-from bordereau.functions.money import TOTAL, total, total_or_zero
+from bordereau.functions.dates import (
+    DEFAULT_ZONE,
+    YEAR_MILLIS,
+    format_date,
+    month_label,
+    month_number,
+    quarter_label,
+    quarter_number,
+)
+from bordereau.functions.money import TOTAL, prorate, total, total_or_zero
 from bordereau.functions.validity import in_period, issued, on_the_books, unreplaced, unreplaced_at
 from bordereau.operators.joins import lookup
 from bordereau.operators.ordered import OrderedGroups, running_sum
@@ -100,6 +108,39 @@ def written_premium(mart: Mart, start: int, end: int, as_of: int, tz: str = DEFA
     )
 
 
+def renewal_rate_change(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """How prices moved at renewal, per product, currency and quarter, comparing each peril with itself.
+
+    The price of a segment is its premium per 365 days. A peril counts if a renewal wrote a segment that starts
+    just where current cover of it ends. Later mid-term changes do not alter the price it renewed at.
+    """
+    modifications = mart.keyed("policy_modification", "true AS renews", where="type = 'renew'")
+    prices = (
+        mart["peril_characteristics"]
+        .where(issued() & F.expr("peril_locator IS NOT NULL AND premium > 0 AND start_timestamp < end_timestamp"))
+        .transform(lookup, modifications, "policy_modification_locator", "left")
+        .withColumn("price", prorate("premium", YEAR_MILLIS, F.expr("end_timestamp - start_timestamp")))
+        .selectExpr(
+            "peril_locator",
+            "policy_locator",
+            """stack(2,
+                     if(replaced_timestamp IS NULL, end_timestamp, NULL), price, NULL,
+                     if(renews, start_timestamp, NULL), NULL, price) AS (instant, expiring, renewing)""",
+        )
+    )
+    return (
+        prices.where("instant IS NOT NULL")
+        .groupBy("peril_locator", "policy_locator", "instant")
+        .agg(F.max("expiring").alias("expiring"), F.max("renewing").alias("renewing"))
+        .where("expiring IS NOT NULL AND renewing IS NOT NULL")
+        .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
+        .groupBy("product_name", "currency", quarter_number("instant", tz).alias("quarter"))
+        .agg(F.count("*").alias("perils"), total("expiring").alias("expiring_price"), total("renewing").alias("renewing_price"))
+        .withColumn("quarter", quarter_label("quarter"))
+        .withColumn("rate_change", F.expr("try_divide(double(renewing_price), double(expiring_price)) - 1"))
+    )
+
+
 def premium_movements(segments: DataFrame) -> DataFrame:
     """An issued segment's premium is `booked` when it is issued, and `released` if and when it is replaced."""
     movement = """

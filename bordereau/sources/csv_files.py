@@ -52,7 +52,8 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
 def _reader(spark: SparkSession, path: str):
     if not is_complete(spark, path):
         raise IncompleteOutputError(f"{path} is not a finished CSV output")
-    return spark.read.options(**_DIALECT, multiLine="true")
+    # Left unset, `charToEscapeQuoteEscaping` is NUL, and the parser drops that character from quoted text.
+    return spark.read.options(**_DIALECT, multiLine="true", charToEscapeQuoteEscaping='"')
 
 
 def _marker(folder: Location, label: str) -> str:

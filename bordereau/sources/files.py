@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class IncompleteOutputError(RuntimeError):
@@ -54,7 +54,7 @@ class Location:
         """Deletes this file or folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._handle, True)
 
-    def require_replaceable(self, pattern: str = "part-*") -> None:
+    def require_replaceable(self, pattern: str) -> None:
         """Refuses an output path that holds anything but markers and entries matching `pattern`.
 
         Spark's overwrite mode clears its target, so a mistyped path must fail before the write.
@@ -66,6 +66,13 @@ class Location:
         return self._file_system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
 
 
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Writes `rows` to a folder, in place of an earlier Parquet output there, and returns them as stored."""
+    Location(rows.sparkSession, path).require_replaceable("part-*.parquet")
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def escape_glob(path: str) -> str:
     """The glob that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

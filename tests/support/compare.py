@@ -1,11 +1,15 @@
-"""Compares a Spark result with a DuckDB statement over the same extract."""
+"""Builds and inspects small DataFrames, and compares results with DuckDB over the same extract."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bordereau.sources.schemas import EXTRACT_SCHEMAS
 
@@ -22,6 +26,20 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def frame(spark: SparkSession, schema: StructType | str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame that is handed over through Arrow, which spares starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def plan_of(result: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or chosen columns of them, as tuples in a fixed order with nulls first."""
     return _in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
