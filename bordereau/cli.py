@@ -15,6 +15,7 @@ from bordereau.sources.database import Database, read_database
 from bordereau.sources.extract import read_extract, stream_extract_table
 from bordereau.sources.files import replace_parquet
 from bordereau.sources.mart import Mart, read_catalog, read_tables
+from bordereau.sources.scratch import temporary_tables
 from bordereau.streaming.live_table import LiveTable
 
 _INSTANTS = {"as_of", "start", "end", "known_at", "train_before", "through"}
@@ -35,13 +36,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     command = COMMANDS[options.command]
     spark = SparkSession.getActiveSession() or build_session(f"bordereau {options.command}")
-    result = command(**{name: _argument(name, options, spark) for name in inspect.signature(command).parameters})
-    if isinstance(result, LiveTable):
-        if options.every:
+    with temporary_tables():
+        result = command(**{name: _argument(name, options, spark) for name in inspect.signature(command).parameters})
+        if not isinstance(result, LiveTable):
+            _deliver(result, options)
+        elif options.every:
             result.start(processingTime=options.every).awaitTermination()
-            return
-        result = result.catch_up()
-    _deliver(result, options)
+        else:
+            _deliver(result.catch_up(), options)
 
 
 def build_parser() -> argparse.ArgumentParser:

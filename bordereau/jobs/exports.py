@@ -5,6 +5,7 @@ Each export is a folder of CSV files in the form that `sources.csv_files` descri
 
 import hashlib
 import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,26 +18,27 @@ from bordereau.plans.ledger import financial_transactions, transaction_financial
 from bordereau.sources.csv_files import count_records, is_complete, read_csv, write_csv
 from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
+from bordereau.sources.scratch import temporary_tables
 
 
 def export_on_risk(mart: Mart, product: str, as_of: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Exports a product's cover at `as_of`, with a column per custom field, and returns it as written."""
-    return _export(on_risk_flat(mart, product, as_of, tz), output)
+    return _export(lambda: on_risk_flat(mart, product, as_of, tz), output)
 
 
 def export_all_policies(mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Exports a product's cover in `[start, end]`, with a column per custom field, and returns it as written."""
-    return _export(all_policies_flat(mart, product, start, end, tz), output)
+    return _export(lambda: all_policies_flat(mart, product, start, end, tz), output)
 
 
 def export_transaction_financial_impact(mart: Mart, product: str, start: int, end: int, output: str) -> DataFrame:
     """Exports what each modification of a product posted in the period, and returns it as written."""
-    return _export(transaction_financial_impact(mart, product, start, end), output)
+    return _export(lambda: transaction_financial_impact(mart, product, start, end), output)
 
 
 def export_financial_transactions(mart: Mart, start: int, end: int, output: str) -> DataFrame:
     """Exports the period's ledger for all products, and returns it as written."""
-    return _export(financial_transactions(mart, start, end), output)
+    return _export(lambda: financial_transactions(mart, start, end), output)
 
 
 def export_report_batch(mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -65,7 +67,7 @@ def export_report_batch(mart: Mart, product: str, start: int, end: int, output:
     def write_if_missing(report: str, label: str) -> None:
         name, rows = exports[report]
         if not is_complete(spark, f"{output}/{name}", label):
-            write_csv(rows(), f"{output}/{name}", label)
+            _export(rows, f"{output}/{name}", label)
 
     with RunLog(spark, output).run() as run:
         label = hashlib.sha256(json.dumps([run, mart.source, product, start, end, tz]).encode()).hexdigest()[:16]
@@ -79,6 +81,8 @@ def export_report_batch(mart: Mart, product: str, start: int, end: int, output:
     return reduce(DataFrame.union, counts)
 
 
-def _export(rows: DataFrame, output: str) -> DataFrame:
-    write_csv(rows, output)
+def _export(report: Callable[[], DataFrame], output: str, label: str = "export") -> DataFrame:
+    with temporary_tables():
+        rows = report()
+        write_csv(rows, output, label)
     return read_csv(rows.sparkSession, output, rows.schema)

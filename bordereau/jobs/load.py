@@ -1,10 +1,11 @@
 """Publishes an extract as the mart's flat tables, setting aside the rows that no report can use."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
-from bordereau.sources.files import Location
+from bordereau.sources.files import replace_parquet
 from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.schemas import MART_SCHEMAS
@@ -41,29 +42,26 @@ def mart_load(mart: Mart, output: str, with_policyholders: bool = False) -> Data
     folder until a load has finished. The register of policyholders usually comes from another system, so it
     is copied only on request.
     """
-    spark, folder = mart.spark, Location(mart.spark, output)
+    spark = mart.spark
     tables = [*PARENT_LINKS, "policyholder"] if with_policyholders else list(PARENT_LINKS)
+    checked = dict(zip(tables, run_together(spark, mart.__getitem__, tables)))
+    with RunLog(spark, output).run():
+        counts = run_together(spark, lambda table: _load_table(table, checked[table], output), tables)
+    return spark.createDataFrame(pa.Table.from_pylist(counts))
 
-    def check(table: str) -> DataFrame:
-        for target in (folder / table, folder / f"quarantine/{table}"):
-            target.require_replaceable("part-*.parquet")
-        return mart[table].withColumn("quarantine_reason", _quarantine_reason(table))
-
-    def load(table: str) -> str:
-        usable = F.col("quarantine_reason") == ""
-        seen = Observation()
-        counted = judged[table].observe(seen, F.count("*").alias("read"), F.count_if(usable).alias("loaded"))
-        counted.where(usable).drop("quarantine_reason").write.parquet(f"{output}/{table}", mode="overwrite")
-        read, loaded = seen.get["read"], seen.get["loaded"]
-        # A clean table is not scanned again, but its quarantine is still emptied.
-        unusable = judged[table].where(~usable if loaded < read else F.lit(False))
-        unusable.hint("rebalance").write.parquet(f"{output}/quarantine/{table}", mode="overwrite")
-        return f"('{table}', {read}L, {loaded}L, {read - loaded}L)"
 
-    judged = dict(zip(tables, run_together(spark, check, tables)))
-    with RunLog(spark, output).run():
-        counts = ", ".join(run_together(spark, load, tables))
-    return spark.sql(f"VALUES {counts} AS loaded(table_name, rows_read, rows_loaded, rows_quarantined)")
+def _load_table(table: str, rows: DataFrame, output: str) -> dict:
+    """Writes a table and its quarantine, counting the rows on their way to the files."""
+    read, loaded, quarantined = Observation(), Observation(), Observation()
+    count, usable = F.count("*").alias("rows"), F.col("quarantine_reason") == ""
+    judged = rows.withColumn("quarantine_reason", _quarantine_reason(table))
+    kept = judged.observe(read, count).where(usable).drop("quarantine_reason")
+    replace_parquet(kept.observe(loaded, count), f"{output}/{table}")
+    # A clean table is not scanned again, but its quarantine is still emptied.
+    rejected = judged.limit(0) if read.get == loaded.get else judged.where(~usable).hint("rebalance")
+    replace_parquet(rejected.observe(quarantined, count), f"{output}/quarantine/{table}")
+    counts = {"rows_read": read, "rows_loaded": loaded, "rows_quarantined": quarantined}
+    return {"table_name": table} | {name: seen.get["rows"] for name, seen in counts.items()}
 
 
 def _quarantine_reason(table: str) -> Column:

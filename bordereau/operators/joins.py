@@ -25,3 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     same_hash = f"xxhash64({seed}, string({keys[0]})) = xxhash64({seed}, string({theirs[keys[0]]}))"
     condition = " AND ".join([same_hash, *(f"{ours} = {their}" for ours, their in theirs.items())])
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+
+def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`parents.join(children, on, "left")` for the case that one parent may have a large share of `children`.
+
+    Spark cannot split the right side of a left join, so the matches come from an inner join, where it can.
+    """
+    childless = parents.join(children.select(*on).distinct(), list(on), "left_anti")
+    return lookup(parents, children, on).unionByName(childless, allowMissingColumns=True)

@@ -9,12 +9,13 @@ there are no cuts, and the plan is a plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from bordereau.functions.columns import Operand, as_column
 
@@ -100,6 +101,54 @@ def _neighbour(value: Column | str, shift: Callable, at_edge: Callable) -> Scan:
     )
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large groups are cut: ascending values of `place`, each as JSON."""
+
+    in_large_group: Column
+    place: Column
+    place_type: DataType
+    places: list[str]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+        """Samples the rows; None if no group would fill two blocks."""
+        spark, row_count = rows.sparkSession, rows.count()
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Without keys the one group is the whole input, which is spread out however small it is.
+        min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))) if keys else 1
+        block_rows = max(min_block_rows, math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)), 1)
+        if row_count < 2 * block_rows:
+            return None
+
+        # Groups are told apart by a hash here. A collision only cuts a small group that needed no cutting.
+        group_hash = F.xxhash64(F.lit(0), *keys)
+        place = F.struct(group_hash.alias("_group"), *order)
+        stride = min(SAMPLES_PER_BLOCK, block_rows)
+        sample = rows.select(*keys, *order).sample(stride / block_rows, seed=1).select(place.alias("place"))
+        group = Window.partitionBy("place._group")
+        places, large_groups = (
+            sample.withColumn("rank", F.row_number().over(group.orderBy("place")))
+            .withColumn("size", F.count("*").over(group))
+            .where(f"size >= {2 * stride} AND rank % {stride} = 0")
+            .selectExpr("transform(sort_array(collect_list(place)), cut -> to_json(cut))", "collect_set(place._group)")
+            .first()
+        )
+        return cls(group_hash.isin(large_groups), place, sample.schema["place"].dataType, places) if places else None
+
+    def number_blocks(self, rows: DataFrame) -> DataFrame:
+        """Adds the number of cuts up to the row, or null outside the large groups.
+
+        This is a binary search that settles one bit per projection, which keeps it in generated code.
+        """
+        rows = rows.withColumn(_BLOCK, F.when(self.in_large_group, 0))
+        for bit in reversed(range(len(self.places).bit_length())):
+            midpoints = ",".join(self.places[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.place_type)), _BLOCK)
+            rows = rows.withColumn(_BLOCK, 2 * F.col(_BLOCK) + F.when(midpoint <= self.place, 1).otherwise(0))
+        return rows
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and in ascending `order`. Successive scans share one shuffle.
@@ -108,9 +157,9 @@ class OrderedGroups:
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    has_blocks: bool
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: _Cuts | None
 
     @classmethod
     def of(
@@ -120,10 +169,8 @@ class OrderedGroups:
 
         If `rows` are costly to compute, pass as `sample_from` cheaper rows that are distributed alike.
         """
-        block = _block_number(rows if sample_from is None else sample_from, keys, order)
-        if block is None:
-            return cls(rows, tuple(keys), tuple(order), has_blocks=False)
-        return cls(rows.withColumn(_BLOCK, block), tuple(keys), tuple(order), has_blocks=True)
+        cuts = _Cuts.find(rows if sample_from is None else sample_from, keys, order)
+        return cls(cuts.number_blocks(rows) if cuts else rows, keys, order, cuts)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keeps the matching rows; later scans see only those."""
@@ -131,69 +178,28 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Adds one column per keyword."""
-        partition = [*self.keys, _BLOCK] if self.has_blocks else self.keys
+        partition = [*self.keys, _BLOCK] if self.cuts else self.keys
         window = Window.partitionBy(*partition).orderBy(*self.order)
         scanned = self.rows.withColumns({name: scan.within_block(window) for name, scan in scans.items()})
-        return replace(self, rows=self._carry_across_blocks(scanned, scans) if self.has_blocks else scanned)
+        return replace(self, rows=self._carry_across_blocks(scanned, scans) if self.cuts else scanned)
 
     def to_frame(self) -> DataFrame:
         """The rows with the columns that the scans added."""
         return self.rows.drop(_BLOCK)
 
     def _carry_across_blocks(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        carried = {name: f"_carried_{name}" for name in scans}
         order, block_id = F.struct(*self.order), F.struct(*self.keys, _BLOCK)
         blocks_in_order = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        carry = F.struct(*(scan.across_blocks(F.col(name), blocks_in_order).alias(name) for name, scan in scans.items()))
         carries = (
-            self.rows.where(F.col(_BLOCK).isNotNull())
+            self.rows.where(self.cuts.in_large_group)
             .groupBy(*self.keys, _BLOCK)
             .agg(*(scan.summarize_block(order).alias(name) for name, scan in scans.items()))
-            .select(
-                block_id.alias("_block_id"),
-                *(scan.across_blocks(F.col(name), blocks_in_order).alias(carried[name]) for name, scan in scans.items()),
-            )
+            .select(block_id.alias("_block_id"), carry.alias("_carry"))
         )
-        # One row per block, and MAX_BLOCKS bounds the blocks.
+        # The broadcast has one row per block, and MAX_BLOCKS bounds the blocks.
         return (
             scanned.join(F.broadcast(carries), block_id == F.col("_block_id"), "left")
-            .withColumns({name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()})
-            .drop("_block_id", *carried.values())
+            .withColumns({name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
+            .drop("_block_id", "_carry")
         )
-
-
-def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that rises along the order in large groups and is null in others; None if none is large."""
-    spark = rows.sparkSession
-    row_count = rows.count()
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    block_rows = max(min_block_rows, row_count // min(4 * tasks, MAX_BLOCKS), 1)
-    if row_count < 2 * block_rows:
-        return None
-
-    # Groups are told apart by a hash here. A collision only cuts a small group that needed no cutting.
-    group_hash = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(group_hash.alias("_group"), *order)
-    stride = min(SAMPLES_PER_BLOCK, block_rows)
-    group = Window.partitionBy("place._group")
-    sample = rows.select(*keys, *order).sample(stride / block_rows, seed=1).select(place.alias("place"))
-    found = (
-        sample.withColumns({"rank": F.row_number().over(group.orderBy("place")), "size": F.count("*").over(group)})
-        .where(f"size >= {2 * stride} AND rank % {stride} = 0")
-        .selectExpr("count(*)", "to_json(sort_array(collect_list(place)))", "collect_set(place._group)")
-    )
-    cut_count, cuts_json, large_groups = found.first()
-    if not cut_count:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["place"].dataType))
-    return F.when(group_hash.isin(large_groups), _count_not_above(cuts, cut_count, place))
-
-
-def _count_not_above(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in an array."""
-    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )

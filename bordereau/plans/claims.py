@@ -11,7 +11,7 @@ from bordereau.functions.money import total_or_zero
 from bordereau.functions.validity import in_period, on_the_books
 from bordereau.operators.graph import find_roots
 from bordereau.operators.intervals import covering
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import lookup, with_children
 from bordereau.operators.latest import latest, latest_with_ties
 from bordereau.operators.periods import state_periods
 from bordereau.sources.mart import Mart
@@ -83,7 +83,8 @@ def claim_payables(mart: Mart, start: int, end: int, restrict_to_window: bool =
     """
     original_in_period = F.col("reversed_locator").isNull() & in_period("created_timestamp", start, end)
     payables = mart["claim_payable"].where(original_in_period) if restrict_to_window else mart["claim_payable"]
-    reversals = mart["claim_payable"].selectExpr(
+    reversals = mart["claim_payable"].where("reversed_locator IS NOT NULL")
+    reversals = reversals.selectExpr(
         "reversed_locator AS locator", "true AS may_be_flagged", "locator AS reversal", "comment AS reversal_comment"
     )
     sub_claims = (
@@ -94,7 +95,7 @@ def claim_payables(mart: Mart, start: int, end: int, restrict_to_window: bool =
     )
     return (
         payables.withColumn("may_be_flagged", original_in_period)
-        .transform(lookup, reversals, ["locator", "may_be_flagged"], "left")
+        .transform(with_children, reversals, ["locator", "may_be_flagged"])
         .transform(lookup, sub_claims, "sub_claim_locator")
         .orderBy("created_timestamp", "locator", "reversal")
         .selectExpr(

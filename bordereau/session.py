@@ -8,6 +8,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and a class loader per session slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -33,7 +33,7 @@ _STACKED = {
 }
 
 # Checking a table's schema costs a Spark job, so it is repeated only when the table has changed.
-_checked_schemas: dict[str, tuple[int, StructType]] = {}
+_checked_schemas: dict[str, tuple[object, StructType]] = {}
 
 
 class ExtractMart(Mart):
@@ -115,13 +115,12 @@ def _locate(spark: SparkSession, folder: str, table: str) -> Location:
 
 
 def _checked_schema(location: Location, table: str) -> StructType:
-    modified = location.modified()
-    checked_at, schema = _checked_schemas.get(location.path, (None, None))
-    # Some object stores give a folder no time of change.
-    if not modified or checked_at != modified:
+    version = location.version()
+    checked_version, schema = _checked_schemas.get(location.path, (None, None))
+    if version is None or version != checked_version:
         schema = location.spark.read.parquet(escape_glob(location.path)).schema
         check_schema(table, schema, EXTRACT_SCHEMAS[table])
-        _checked_schemas[location.path] = modified, schema
+        _checked_schemas[location.path] = version, schema
     return schema
 
 

@@ -30,9 +30,11 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._handle)
 
-    def modified(self) -> int:
-        """The time of the last change, in epoch milliseconds."""
-        return self._file_system.getFileStatus(self._handle).getModificationTime()
+    def version(self) -> tuple[int, int] | None:
+        """The time of the last change and the length; None where an object store knows neither for a folder."""
+        status = self._file_system.getFileStatus(self._handle)
+        stamp = status.getModificationTime(), status.getLen()
+        return stamp if any(stamp) else None
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

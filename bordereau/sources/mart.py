@@ -8,6 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bordereau.operators.joins import lookup, with_children
 from bordereau.sources.files import IncompleteOutputError, escape_glob
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.schemas import LEVELS, MART_SCHEMAS, conform
@@ -70,11 +71,8 @@ class Mart:
         sub_claims = self["sub_claim"].selectExpr(
             "claim_locator", *(f"{old} AS {new}" for old, new in CLAIM_LINE_FROM_SUB_CLAIM.items())
         )
-        if keep_empty_claims:
-            # An outer join cannot split the sub-claims of one huge claim; an inner join can.
-            empty = claims.join(sub_claims.select("claim_locator").distinct(), "claim_locator", "left_anti")
-            return claims.join(sub_claims, "claim_locator").unionByName(empty, allowMissingColumns=True)
-        return claims.join(sub_claims, "claim_locator")
+        join = with_children if keep_empty_claims else lookup
+        return join(claims, sub_claims, ["claim_locator"])
 
     def _stack(self, levels: tuple[str, ...], table: str, key: str, stacked_key: str) -> DataFrame:
         parts = [

@@ -1,16 +1,22 @@
 """Intermediate tables in the folder that the cluster shares, `spark.checkpoint.dir`.
 
 A written table outlives the loss of any executor, cuts the lineage of an iterative job and tells the
-planner its true size. Like Spark's own checkpoints, these tables stay until the cluster's retention
-rule for that folder expires them, because a returned DataFrame may still read from them.
+planner its true size. A returned DataFrame may still read from such a table, so it stays, like Spark's own
+checkpoints, unless it was made inside `temporary_tables()`.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+
+from bordereau.sources.files import Location, escape_glob
+
+_temporary: ContextVar[list[Location] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,11 +36,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/bordereau-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Removes the tables that this thread materializes within the block. Use up the results inside it."""
+    made: list[Location] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for table in made:
+            table.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Computes `rows` once, into a Parquet table, and returns that table."""
     path = new_folder(rows.sparkSession, purpose)
+    if (made := _temporary.get()) is not None:
+        made.append(Location(rows.sparkSession, path))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def materialize_measuring(rows: DataFrame, purpose: str, **aggregates: Column) -> tuple[DataFrame, dict]:

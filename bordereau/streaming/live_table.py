@@ -27,6 +27,8 @@ class LiveTable:
     `prepare` turns a batch into rows of the `layout`, `reject` picks the rows of a batch that go to
     `folder/quarantine` and gives them a `quarantine_reason`, and `present` turns the stored rows into the
     result. `folder/checkpoint` holds the stream's progress; it and the table are only valid together.
+
+    Spark does not prune a stream's columns for what happens to its batches, so select the needed ones first.
     """
 
     def __init__(

@@ -50,6 +50,7 @@ def written_premium(segments: DataFrame, mart: Mart, output: str, tz: str = DEFA
 
     Each segment arrives once. Those that are not issued, or have no policy in `mart`, move nothing.
     """
+    policies = mart.keyed("policy", "product_name", "currency")
 
     def prepare(arrived: DataFrame) -> DataFrame:
         return (
@@ -62,5 +63,5 @@ def written_premium(segments: DataFrame, mart: Mart, output: str, tz: str = DEFA
     def present(stored: DataFrame) -> DataFrame:
         return stored.selectExpr("*", f"CAST(booked - released AS {TOTAL}) AS net_written")
 
-    policies = mart.keyed("policy", "product_name", "currency")
-    return LiveTable(segments, output, _WRITTEN_PREMIUM, prepare, present=present)
+    needed = segments.select("policy_locator", "premium", "issued_timestamp", "replaced_timestamp")
+    return LiveTable(needed, output, _WRITTEN_PREMIUM, prepare, present=present)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.operators import ordered
 from bordereau.operators.graph import connected_components, find_roots
 from bordereau.operators.intervals import assign_spans, covering, overlaps
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import lookup, with_children
 from bordereau.operators.latest import latest, latest_with_ties
 from bordereau.operators.ordered import OrderedGroups
 from bordereau.operators.periods import state_periods, totals_by_period
@@ -54,7 +54,7 @@ def test_scans_equal_a_pass_over_each_sorted_group(spark, block_rows):
         for n, row in enumerate(group):
             seen, earlier = ([other[3] for other in group[:end] if other[3] is not None] for end in (n + 1, n))
             expected[row[2]] = (n + 1, sum(seen), min(seen, default=None), max(earlier, default=None), ids[n], ids[n + 2])
-    assert groups.has_blocks == (block_rows != "1000000")
+    assert (groups.cuts is None) == (block_rows == "1000000")
     assert {row.id: row[4:] for row in scanned.to_frame().collect()} == expected
 
 
@@ -87,6 +87,12 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_with_children_gives_the_rows_of_a_left_join(spark):
+    parents = frame(spark, "key long, x int", [(1, 1), (2, 2), (None, 3)])
+    children = frame(spark, "key long, y int", [(1, 4), (1, 4), (3, 5), (None, 6)])
+    assert rows_of(with_children(parents, children, ["key"])) == rows_of(parents.join(children, "key", "left"))
+
+
 def test_latest_treats_null_as_least_and_keeps_ties_only_on_request(spark):
     log = frame(spark, "key string, at long, id long", [("a", 5, 1), ("a", 5, 2), ("a", None, 3), ("b", None, 4)])
     assert rows_of(latest(log, ["key"], ["at", "id"]), "id") == [(2,), (4,)]

@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -109,6 +110,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_the_tables_made_inside_a_temporary_block_are_removed(spark):
+    before = scratch.materialize(spark.range(1), "before")
+    with scratch.temporary_tables():
+        inside = scratch.materialize(before, "inside")
+    after = scratch.materialize(before, "after")
+    files = (Path(urlparse(table.inputFiles()[0]).path) for table in (before, inside, after))
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def session_without_checkpoint_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
