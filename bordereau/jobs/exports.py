@@ -26,7 +26,9 @@ def export_on_risk(mart: Mart, product: str, as_of: int, output: str, tz: str =
     return _export(lambda: on_risk_flat(mart, product, as_of, tz), output)
 
 
-def export_all_policies(mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
+def export_all_policies(
+    mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE
+) -> DataFrame:
     """Exports a product's cover in `[start, end]`, with a column per custom field, and returns it as written."""
     return _export(lambda: all_policies_flat(mart, product, start, end, tz), output)
 
@@ -41,7 +43,9 @@ def export_financial_transactions(mart: Mart, start: int, end: int, output: str)
     return _export(lambda: financial_transactions(mart, start, end), output)
 
 
-def export_report_batch(mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
+def export_report_batch(
+    mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE
+) -> DataFrame:
     """Writes all four exports into the folder `output` and returns each one's name and record count.
 
     Cover on risk is taken at `start`. If the last batch in this folder stopped halfway, the outputs that it

@@ -8,13 +8,15 @@ from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.mart import Mart
 
 
-def publish_commission_statements(mart: Mart, output: str, month: str | None = None, tz: str = DEFAULT_ZONE) -> DataFrame:
+def publish_commission_statements(
+    mart: Mart, output: str, month: str | None = None, tz: str = DEFAULT_ZONE
+) -> DataFrame:
     """Writes the statements to `output/month=<yyyy-MM>` and returns the whole table as stored.
 
     Given a `month`, it replaces that month alone, even if no statement is left for it. The others stay as
     they were sent out, with the year-to-date totals of that time.
     """
-    Location(mart.spark, output).require_replaceable("month=*")
+    Location(mart.spark, output).claim_for_output("month=*")
     statements = commission_statements(mart, month, tz)
     if month is None:
         writer = statements.hint("rebalance", "month").write.option("partitionOverwriteMode", "static")

@@ -34,7 +34,8 @@ def claim_frequency_model(
     policies = _with_levels(policy_experience(mart, through), mart, ["product_name"], fields)
     trains = F.col("policy_start_timestamp") < train_before
     scored = _score_held_out(policies, trains, "poisson", F.col("claims"), F.col("exposure_years"))
-    return scored.selectExpr("policy_locator", "exposure_years", "claims", "prediction * exposure_years AS expected_claims")
+    expected = "prediction * exposure_years AS expected_claims"
+    return scored.selectExpr("policy_locator", "exposure_years", "claims", expected)
 
 
 def lapse_model(
@@ -56,8 +57,9 @@ def lapse_model(
         mart.keyed("policy", "policy_start_timestamp", *factors, where=issued() & (start < through - YEAR_MILLIS))
         .join(first_lapses, "policy_locator", "left")
         .withColumn("lapsed", (F.col("lapsed_at") < start + YEAR_MILLIS).eqNullSafe(True))
+        .transform(_with_levels, mart, factors, fields)
     )
-    scored = _score_held_out(_with_levels(policies, mart, factors, fields), start < train_before, "binomial", F.col("lapsed"))
+    scored = _score_held_out(policies, start < train_before, "binomial", F.col("lapsed"))
     return scored.selectExpr("policy_locator", "lapsed", "prediction AS lapse_probability")
 
 
@@ -92,7 +94,8 @@ def _with_levels(policies: DataFrame, mart: Mart, columns: Sequence[str], fields
     if not fields:
         return policies.withColumn("levels", own)
     described = policies.join(attributes_at_inception(mart, fields), "policy_locator", "left")
-    return described.withColumn("levels", F.concat(own, F.coalesce("attributes", F.lit(list(fields))))).drop("attributes")
+    all_missing = F.lit(list(fields))
+    return described.withColumn("levels", F.concat(own, F.coalesce("attributes", all_missing))).drop("attributes")
 
 
 def _score_held_out(

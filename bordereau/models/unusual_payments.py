@@ -31,7 +31,9 @@ def unusual_claim_payables(mart: Mart) -> DataFrame:
     The traits are the amount, among payments of the same kind of peril and reserve; the days since the claim was
     made; the number of claims on which the recipient is paid; and the payment's part in reversals.
     """
-    bands = [f"struct({peers} AS peers, string({band}) AS band) AS {trait}_band" for trait, (peers, band) in TRAITS.items()]
+    bands = [
+        f"struct({peers} AS peers, string({band}) AS band) AS {trait}_band" for trait, (peers, band) in TRAITS.items()
+    ]
     payments = materialize(_described_payables(mart).selectExpr("*", *bands), "payments")
     every_band = ", ".join(f"'{trait}', {trait}_band" for trait in TRAITS)
     most_common = F.max("count").over(Window.partitionBy("trait", "band.peers"))

@@ -18,7 +18,7 @@ from bordereau.sources.scratch import materialize
 FIELD_LIST_SCHEMA = (
     "array<struct<parent_name: string, parent_locator: string, field_name: string, id: bigint, field_value: string>>"
 )
-VALUE_SEPARATOR = ";"
+SEPARATOR = ";"
 MAX_FIELD_COLUMNS = 10_000
 
 _SEGMENT = ("characteristics_locator", "entity")
@@ -76,12 +76,17 @@ def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> Data
     """
     values = fields.where("is_group = false").dropna(subset=["characteristics_locator", "field_name", "field_value"])
     placed = _place(_instances(values, shown=F.lit(True))) if columns is None else _place_chosen(values, columns)
-    joined = f"transform(names, name -> array_join(filter(placed, one -> one.cell = name).field_value, '{VALUE_SEPARATOR}'))"
+    # Mostly each cell has one value, and there is nothing to join.
+    texts = f"""
+        if(size(names) = size(placed),
+           placed.field_value,
+           transform(names, name -> array_join(filter(placed, one -> one.cell = name).field_value, '{SEPARATOR}')))
+    """
     return (
         placed.groupBy(*_SEGMENT)
         .agg(F.expr("sort_array(collect_list(struct(id, cell, field_value))) AS placed"))
         .withColumn("names", F.array_distinct("placed.cell"))
-        .selectExpr(*_SEGMENT, f"map_from_arrays(names, if(size(names) = size(placed), placed.field_value, {joined})) AS cells")
+        .selectExpr(*_SEGMENT, f"map_from_arrays(names, {texts}) AS cells")
     )
 
 
@@ -131,7 +136,9 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
     headings = flat.columns[len(keep) :]
     places = [f"_cell_{n}" for n in range(len(headings))]
     texts = F.expr(f"CAST(array({', '.join(places)}) AS array<string>)")
-    labelled = F.zip_with(_text_list(headings), texts, lambda name, text: F.when(text != "", F.concat_ws("=", name, text)))
+    labelled = F.zip_with(
+        _text_list(headings), texts, lambda name, text: F.when(text != "", F.concat_ws("=", name, text))
+    )
     return flat.toDF(*keep, *places).select(*keep, F.sort_array(F.array_compact(labelled)).alias("field_cells"))
 
 

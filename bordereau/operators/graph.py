@@ -26,11 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = _store(edges.toDF("one", "other").dropna(), "edges")
     for seed in count():
+        lots = ", ".join(f"struct(xxhash64({seed}, {end}), {end} AS node)" for end in ("one", "other"))
         leaders = (
-            edges.selectExpr(
-                "explode(array(one, other)) AS node",
-                f"least(struct(xxhash64({seed}, one), one AS node), struct(xxhash64({seed}, other), other AS node)) AS lot",
-            )
+            edges.selectExpr("explode(array(one, other)) AS node", f"least({lots}) AS lot")
             .groupBy("node")
             .agg(F.expr("min(lot).node AS leader"))
         )

@@ -190,12 +190,12 @@ class OrderedGroups:
     def _carry_across_blocks(self, scanned: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         order, block_id = F.struct(*self.order), F.struct(*self.keys, _BLOCK)
         blocks_in_order = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        carry = F.struct(*(scan.across_blocks(F.col(name), blocks_in_order).alias(name) for name, scan in scans.items()))
+        carried = (scan.across_blocks(F.col(name), blocks_in_order).alias(name) for name, scan in scans.items())
         carries = (
             self.rows.where(self.cuts.in_large_group)
             .groupBy(*self.keys, _BLOCK)
             .agg(*(scan.summarize_block(order).alias(name) for name, scan in scans.items()))
-            .select(block_id.alias("_block_id"), carry.alias("_carry"))
+            .select(block_id.alias("_block_id"), F.struct(*carried).alias("_carry"))
         )
         # The broadcast has one row per block, and MAX_BLOCKS bounds the blocks.
         return (

@@ -43,8 +43,10 @@ def segment_consistency_audit(mart: Mart) -> DataFrame:
     `on_risk` needs all three levels to be current and running, while the premium reports ask only the peril
     level. These segments are why the two differ. Links that lead nowhere are left to `reference_audit`.
     """
-    findings = {"peril belongs to another exposure": "peril_owner != exposure_owner"}
-    findings["policy segment belongs to another policy"] = "policy_owner != policy_locator"
+    findings = {
+        "peril belongs to another exposure": "peril_owner != exposure_owner",
+        "policy segment belongs to another policy": "policy_owner != policy_locator",
+    }
     rows = mart["peril_characteristics"].where(on_the_books())
     rows = lookup(rows, mart.keyed("peril", "exposure_locator AS peril_owner"), "peril_locator", "left")
     for level in ("exposure", "policy"):
@@ -54,7 +56,9 @@ def segment_consistency_audit(mart: Mart) -> DataFrame:
         findings[f"{level} segment is replaced"] = f"{level}_replaced IS NOT NULL"
         findings[f"starts before {level} segment"] = f"start_timestamp < {level}_start"
         findings[f"ends after {level} segment"] = f"end_timestamp > {level}_end"
-    return rows.selectExpr("locator AS peril_characteristics_locator", "policy_locator", "premium", _each_finding(findings))
+    return rows.selectExpr(
+        "locator AS peril_characteristics_locator", "policy_locator", "premium", _each_finding(findings)
+    )
 
 
 def payment_exceptions(mart: Mart) -> DataFrame:

@@ -126,7 +126,8 @@ def payment_timeliness(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
     )
     month = Window.partitionBy(*group)
     return (
-        per_delay.withColumns({"so_far": F.sum("paid").over(month.orderBy("delay")), "in_all": F.sum("paid").over(month)})
+        per_delay.withColumn("so_far", F.sum("paid").over(month.orderBy("delay")))
+        .withColumn("in_all", F.sum("paid").over(month))
         .groupBy(*group)
         .agg(
             *(F.sum(count).alias(count) for count in ("invoices", "paid", "paid_late")),

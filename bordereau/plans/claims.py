@@ -128,9 +128,8 @@ def reversal_chains(mart: Mart) -> DataFrame:
     root, depth, size or net, if it runs in a circle.
     """
     payables = mart["claim_payable"]
-    links = lookup(
-        payables.select("locator", "reversed_locator"), payables.selectExpr("locator AS reversed_locator"), "reversed_locator"
-    )
+    existing = payables.selectExpr("locator AS reversed_locator")
+    links = lookup(payables.select("locator", "reversed_locator"), existing, "reversed_locator")
     ancestry = find_roots(links).selectExpr("node AS locator", "root", "depth", "true AS is_linked")
     members = payables.join(ancestry, "locator", "left").selectExpr(
         "locator",

@@ -57,8 +57,8 @@ def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAU
 
     Both ends count, and the exposure and policy segments may be in any state.
     """
-    rows = _cover_in_period(mart, product, start, end, tz)
-    return _with_field_lists(rows, mart, touches(start, end) & unreplaced()).select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
+    rows = _with_field_lists(_cover_in_period(mart, product, start, end, tz), mart, touches(start, end) & unreplaced())
+    return rows.select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
 
 
 def all_policies_flat(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -99,9 +99,7 @@ def on_risk_as_known(mart: Mart, as_of: int, known_at: int) -> DataFrame:
 def on_risk_movement(mart: Mart, start: int, end: int) -> DataFrame:
     """The perils whose cover was `added`, `dropped` or `changed` in premium between two instants."""
     before, after = covers(start), covers(end)
-    movement = """
-        CASE WHEN premium_before IS NULL THEN 'added' WHEN premium_after IS NULL THEN 'dropped' ELSE 'changed' END
-    """
+    movement = "if(premium_before IS NULL, 'added', if(premium_after IS NULL, 'dropped', 'changed')) AS movement"
     return (
         mart["peril_characteristics"]
         .where(on_the_books() & F.col("peril_locator").isNotNull() & (before | after))
@@ -112,9 +110,7 @@ def on_risk_movement(mart: Mart, start: int, end: int) -> DataFrame:
         )
         .where("premium_before IS DISTINCT FROM premium_after")
         .transform(lookup, mart.keyed("policy", "product_name"), "policy_locator")
-        .selectExpr(
-            "policy_locator", "peril_locator", "product_name", f"{movement} AS movement", "premium_before", "premium_after"
-        )
+        .selectExpr("policy_locator", "peril_locator", "product_name", movement, "premium_before", "premium_after")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.validity import unreplaced
-from bordereau.operators.fields import VALUE_SEPARATOR, flatten_fields, pivot_fields
+from bordereau.operators.fields import SEPARATOR, flatten_fields, pivot_fields
 from bordereau.operators.joins import lookup
 from bordereau.operators.ordered import OrderedGroups, previous
 from bordereau.sources.mart import Mart
@@ -69,14 +69,14 @@ def field_changes(mart: Mart) -> DataFrame:
     A field's value is the sorted set of its texts. Added and removed fields show with a null side.
     """
     owner = ["entity", "owner_locator"]
-    step = ["locator", "previous_locator", "start_timestamp", *owner]
+    step = ["locator", "previous_locator", "start_timestamp"]
     segments = mart.upper_segments().where(unreplaced()).dropna(subset=["owner_locator", "start_timestamp"])
     sides = (
         OrderedGroups.of(segments, ["owner_locator", "entity"], ["start_timestamp", "locator"])
         .scan(previous_locator=previous("locator"))
         .to_frame()
         .where("previous_locator IS NOT NULL")
-        .selectExpr(*step, "stack(2, false, previous_locator, true, locator) AS (is_new, characteristics_locator)")
+        .selectExpr("*", "stack(2, false, previous_locator, true, locator) AS (is_new, characteristics_locator)")
     )
     values = (
         mart.custom_fields()
@@ -86,17 +86,19 @@ def field_changes(mart: Mart) -> DataFrame:
 
     def text(side: str) -> Column:
         texts = f"filter({side}, field -> field.field_name = field_name).field_value"
-        return F.expr(f"array_join(sort_array(nullif({texts}, array())), '{VALUE_SEPARATOR}')")
+        return F.expr(f"array_join(sort_array(nullif({texts}, array())), '{SEPARATOR}')")
 
     return (
         lookup(values, sides, ["characteristics_locator", "entity"])
-        .groupBy(*step)
+        .groupBy(*step, *owner)
         .agg(
             F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE NOT is_new) AS old"),
             F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE is_new) AS new"),
         )
-        .withColumn("field_name", F.expr("explode(array_union(array_except(old, new).field_name, array_except(new, old).field_name))"))
+        .withColumn("unmatched", F.concat(F.array_except("old", "new"), F.array_except("new", "old")))
+        .withColumn("field_name", F.explode(F.array_distinct("unmatched.field_name")))
         .withColumns({"old_value": text("old"), "new_value": text("new")})
         .where("old_value IS DISTINCT FROM new_value")
-        .selectExpr(*owner, "locator AS characteristics_locator", "previous_locator", "start_timestamp", "field_name", "old_value", "new_value")
+        .select(*owner, *step, "field_name", "old_value", "new_value")
+        .withColumnRenamed("locator", "characteristics_locator")
     )

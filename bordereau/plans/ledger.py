@@ -36,7 +36,8 @@ def financial_transactions(mart: Mart, start: int, end: int, invoiced_only: bool
     lines = _posted(mart, start, end)
     if invoiced_only:
         lines = lines.where("invoice_locator IS NOT NULL")
-    return lookup(lines, mart.keyed("policy", "product_name", "currency"), "policy_locator").select(*_POSTING, *_POSTED_FOR)
+    policies = mart.keyed("policy", "product_name", "currency")
+    return lookup(lines, policies, "policy_locator").select(*_POSTING, *_POSTED_FOR)
 
 
 def paid_financial_transactions(mart: Mart, start: int, end: int) -> DataFrame:

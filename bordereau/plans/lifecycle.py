@@ -67,7 +67,9 @@ def grace_period_outcomes(mart: Mart, as_of: int) -> DataFrame:
         mart["policy_modification"]
         .where(issued() & F.expr("type IN ('lapse', 'reinstate')"))
         .dropna(subset=["policy_locator", "effective_timestamp"])
-        .selectExpr("policy_locator", "locator", "effective_timestamp AS instant", "type", "int(type = 'lapse') AS turn")
+        .selectExpr(
+            "policy_locator", "locator", "effective_timestamp AS instant", "type", "int(type = 'lapse') AS turn"
+        )
     )
     periods = mart["grace_period"].selectExpr(
         "policy_locator", "locator", "start_timestamp AS instant", "2 AS turn", "end_timestamp", "settled_timestamp"

@@ -72,9 +72,11 @@ def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZO
             F.expr("max(accident) FILTER (WHERE paid_next IS NULL) AS accident"),
             F.expr("max(paid_to_date) FILTER (WHERE paid_next IS NULL)").cast(TOTAL).alias("paid_to_date"),
         )
-        .withColumn("factor_to_ultimate", F.product(F.expr("coalesce(try_divide(after, before), 1)")).over(oldest_first))
+        .withColumn("factor", F.expr("coalesce(try_divide(after, before), 1)"))
+        .withColumn("factor_to_ultimate", F.product("factor").over(oldest_first))
         .where("accident IS NOT NULL")
-        .withColumns({"accident_quarter": quarter_label("accident"), "ultimate": F.expr("paid_to_date * factor_to_ultimate")})
+        .withColumn("accident_quarter", quarter_label("accident"))
+        .withColumn("ultimate", F.expr("paid_to_date * factor_to_ultimate"))
         .selectExpr(
             *_BOOK,
             "accident_quarter",
@@ -99,9 +101,8 @@ def largest_claims(mart: Mart, limit: int = 10) -> DataFrame:
     return (
         top_per_group(costs, ["book"], [F.desc("net_paid"), "claim_locator"], limit)
         .join(costs.groupBy("book").agg(F.sum("net_paid").alias("book_paid")), "book")
-        .selectExpr(
-            *_BOOK, "position", "claim_locator", "policy_locator", "net_paid", "double(net_paid) / double(book_paid) AS share"
-        )
+        .withColumn("share", F.expr("double(net_paid) / double(book_paid)"))
+        .select(*_BOOK, "position", "claim_locator", "policy_locator", "net_paid", "share")
     )
 
 
@@ -125,4 +126,5 @@ def _development(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
         .transform(lookup, paid, "sub_claim_locator", "left")
         .withColumn("age", F.expr("greatest(paid_in - accident, 0)"))
     )
-    return totals_by_period(aged, [*_BOOK, "accident"], "age", ["paid"], 0, quarter_number(end - 1, tz) - F.col("accident"))
+    present_age = quarter_number(end - 1, tz) - F.col("accident")
+    return totals_by_period(aged, [*_BOOK, "accident"], "age", ["paid"], 0, present_age)

@@ -3,7 +3,8 @@ WITH fractions AS (
     SELECT seg.*, pol.product_name, pol.currency,
            (seg.premium::DECIMAL(28,4) * 10000)::HUGEINT
                * if(seg.end_timestamp > 1669100400000, (1669100400000 - seg.start_timestamp) // 86400000, 1) AS top,
-           100 * if(seg.end_timestamp > 1669100400000, (seg.end_timestamp - seg.start_timestamp) // 86400000, 1) AS bottom
+           100 * if(seg.end_timestamp > 1669100400000, (seg.end_timestamp - seg.start_timestamp) // 86400000, 1)
+               AS bottom
     FROM peril_characteristics seg
     JOIN insurance_policy pol ON pol.locator = seg.policy_locator
     WHERE seg.issued_timestamp IS NOT NULL AND seg.start_timestamp < 1669100400000

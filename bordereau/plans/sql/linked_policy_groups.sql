@@ -5,7 +5,8 @@ WITH RECURSIVE tokens AS (
     WHERE policyholder_locator IS NOT NULL
     UNION
     SELECT pol.locator,
-           'licence ' || translate(trim(field.field_value, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           'licence ' || translate(
+               trim(field.field_value, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
     FROM characteristics_fields field
     JOIN policy_exposure_characteristics seg ON seg.entity = 'policy' AND seg.locator = field.characteristics_locator
     JOIN insurance_policy pol ON pol.locator = seg.owner_locator

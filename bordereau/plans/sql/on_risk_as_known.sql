@@ -1,7 +1,8 @@
 -- Cover in force on 2022-11-22 as the books showed it on 2022-12-22.
 WITH believed AS (
     SELECT * FROM policy_exposure_characteristics
-    WHERE 1669100400000 BETWEEN start_timestamp AND end_timestamp - 1 AND ifnull(replaced_timestamp > 1671692400000, true)
+    WHERE 1669100400000 BETWEEN start_timestamp AND end_timestamp - 1
+      AND ifnull(replaced_timestamp > 1671692400000, true)
 )
 SELECT seg.locator AS peril_characteristics_locator, seg.policy_locator, pol.product_name,
        item_seg.owner_locator AS exposure_locator, seg.peril_locator, seg.premium,

@@ -14,8 +14,8 @@ WITH fractions AS (
 ),
 rounded AS (
     SELECT *,
-           (sign(top) * sign(bottom) * ((2 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0)))::DECIMAL(26,0) * 0.01
-               AS ahead
+           (sign(top) * sign(bottom) * ((2 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0)))
+               ::DECIMAL(26,0) * 0.01 AS ahead
     FROM fractions
 )
 SELECT product_name, currency, count(DISTINCT policy_locator) AS policies, count(*) AS lines,

@@ -13,17 +13,21 @@ lines AS (
     WHERE line.type = 'premium' AND amount IS NOT NULL AND start_timestamp < end_timestamp
 ),
 bounds AS (
-    SELECT month, 'opening' AS figure, opens AS instant FROM months UNION ALL SELECT month, 'closing', closes FROM months
+    SELECT month, 'opening' AS figure, opens AS instant FROM months
+    UNION ALL
+    SELECT month, 'closing', closes FROM months
 ),
 fractions AS (
     SELECT month, product_name, currency, figure,
-           (amount::DECIMAL(28,4) * 10000)::HUGEINT * least(end_timestamp - instant, end_timestamp - start_timestamp) AS top,
+           (amount::DECIMAL(28,4) * 10000)::HUGEINT
+               * least(end_timestamp - instant, end_timestamp - start_timestamp) AS top,
            100 * (end_timestamp - start_timestamp)::HUGEINT AS bottom
     FROM lines JOIN bounds ON billed_at < instant AND instant < end_timestamp
 ),
 figures(month, product_name, currency, figure, amount) AS (
     SELECT month, product_name, currency, figure,
-           (sign(top) * sign(bottom) * ((2 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0)))::DECIMAL(26,0) * 0.01
+           (sign(top) * sign(bottom) * ((2 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0)))
+               ::DECIMAL(26,0) * 0.01
     FROM fractions
     UNION ALL
     SELECT month, product_name, currency, 'billed', amount

@@ -28,7 +28,7 @@ def unearned_premium(
     per_policy = (
         _premium_lines(mart)
         .withColumn("unearned_amount", unearned_amount(as_of, currency_decimals, clamp))
-        .selectExpr("invoice_locator", "amount AS total_amount", "amount - unearned_amount AS earned_amount", "unearned_amount")
+        .selectExpr("*", "amount AS total_amount", "amount - unearned_amount AS earned_amount")
         .groupBy("invoice_locator")
         .agg(*sums)
         .join(invoices, "invoice_locator")
@@ -64,7 +64,8 @@ def unearned_premium_rollforward(mart: Mart, months: Months) -> DataFrame:
         .transform(lookup, invoices, "invoice_locator")
         .withColumn("month", F.explode(F.sequence("billed_in", last_reserved)))
         .withColumn("close", closes.close("month"))
-        .withColumns({"billed": F.expr("if(month = billed_in, amount, NULL)"), "closing": unearned_amount("close", clamp=True)})
+        .withColumn("billed", F.expr("if(month = billed_in, amount, NULL)"))
+        .withColumn("closing", unearned_amount("close", clamp=True))
     )
     return (
         totals_by_period(valued, _BOOK, "month", ["billed", "closing"], closes.first, closes.last)

@@ -24,7 +24,8 @@ def gwp_by_product(mart: Mart, start: int, end: int) -> DataFrame:
 
     Currencies are added together unconverted; `gwp_rollup` keeps them apart.
     """
-    return _gwp_per_policy(mart, start, end).groupBy("product_name").agg(total("premium").alias("gross_written_premium"))
+    per_policy = _gwp_per_policy(mart, start, end)
+    return per_policy.groupBy("product_name").agg(total("premium").alias("gross_written_premium"))
 
 
 def gwp_by_policy(mart: Mart, start: int, end: int) -> DataFrame:
@@ -135,7 +136,11 @@ def renewal_rate_change(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
         .where("expiring IS NOT NULL AND renewing IS NOT NULL")
         .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
         .groupBy("product_name", "currency", quarter_number("instant", tz).alias("quarter"))
-        .agg(F.count("*").alias("perils"), total("expiring").alias("expiring_price"), total("renewing").alias("renewing_price"))
+        .agg(
+            F.count("*").alias("perils"),
+            total("expiring").alias("expiring_price"),
+            total("renewing").alias("renewing_price"),
+        )
         .withColumn("quarter", quarter_label("quarter"))
         .withColumn("rate_change", F.expr("try_divide(double(renewing_price), double(expiring_price)) - 1"))
     )

@@ -101,10 +101,14 @@ def stream_extract_table(
     A backlog is taken in batches of about `max_bytes_per_batch`, so a failure repeats bounded work.
     """
     location = _locate(spark, folder, table)
+    is_file = location.is_file()
+    if is_file or location.count("[^_.]*"):
+        _checked_schema(location, table)
     # The file source takes a folder or a glob, so a single file is given as a glob that matches it.
-    path = f"{escape_glob(folder)}/{{{table}.parquet}}" if location.is_file() else escape_glob(location.path)
-    reader = spark.readStream.schema(EXTRACT_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+    path = f"{escape_glob(folder)}/{{{table}.parquet}}" if is_file else escape_glob(location.path)
+    # By default Spark skips a file dated over a week before the newest, as one from a bulk load may be.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="100000d")
+    return reader.schema(EXTRACT_SCHEMAS[table]).parquet(path)
 
 
 def _locate(spark: SparkSession, folder: str, table: str) -> Location:

@@ -56,13 +56,17 @@ class Location:
         """Deletes this file or folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._handle, True)
 
-    def require_replaceable(self, pattern: str) -> None:
-        """Refuses an output path that holds anything but markers and entries matching `pattern`.
+    def claim_for_output(self, pattern: str) -> None:
+        """Takes this folder as an output, if it is new, empty, or an earlier output made of `pattern` entries.
 
-        Spark's overwrite mode clears its target, so a mistyped path must fail before the write.
+        Spark's overwrite mode clears its target, so a mistyped path must fail before the write. The claim is a
+        hidden file beside the folder, where it outlasts a write that stops halfway.
         """
-        if self.is_file() or self.count() != self.count(f"{{{pattern},_*,.*.crc,.spark-staging-*}}"):
+        claim = Location(self.spark, self._handle.getParent().toString() or ".") / f".{self._handle.getName()}.output"
+        entries, expected = self.count(), self.count(f"{{{pattern},_*,.*.crc,.spark-staging-*}}")
+        if self.is_file() or entries != expected or (entries and not claim.exists()):
             raise FileExistsError(f"{self.path} holds something other than an earlier output of this job")
+        claim.touch()
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
@@ -70,7 +74,7 @@ class Location:
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Writes `rows` to a folder, in place of an earlier Parquet output there, and returns them as stored."""
-    Location(rows.sparkSession, path).require_replaceable("part-*.parquet")
+    Location(rows.sparkSession, path).claim_for_output("part-*.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -47,7 +47,8 @@ def invoice_payment_match(invoices: DataFrame, payments: DataFrame, output: str,
     default is the moment of reading.
     """
     billed = invoices.selectExpr("locator AS invoice_locator", "true AS has_invoice", "policy_locator", "due_timestamp")
-    received = payments.where("reverse_timestamp IS NULL").selectExpr("invoice_locator", "posted_timestamp AS paid_timestamp")
+    standing = payments.where("reverse_timestamp IS NULL")
+    received = standing.selectExpr("invoice_locator", "posted_timestamp AS paid_timestamp")
 
     def present(stored: DataFrame) -> DataFrame:
         paid, due = F.col("paid_timestamp"), F.col("due_timestamp")

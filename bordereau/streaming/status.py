@@ -19,7 +19,12 @@ _CLAIMS = Layout(
         "first_closed_timestamp": ("bigint", "min(first_closed_timestamp)"),
     },
 )
-_PREVAILING_CHANGE = {"effective_timestamp": "bigint", "issued_timestamp": "bigint", "locator": "string", "status": "string"}
+_PREVAILING_CHANGE = {
+    "effective_timestamp": "bigint",
+    "issued_timestamp": "bigint",
+    "locator": "string",
+    "status": "string",
+}
 _POLICIES = Layout(
     keys={"policy_locator": "string"},
     values={
@@ -51,7 +56,8 @@ def policy_status(modifications: DataFrame, mart: Mart, as_of: int, output: str)
     """
 
     def prepare(arrived: DataFrame) -> DataFrame:
-        return status_changes(arrived).where(F.col("policy_locator").isNotNull() & (F.col("effective_timestamp") <= as_of))
+        effective = F.col("effective_timestamp") <= as_of
+        return status_changes(arrived).where(F.col("policy_locator").isNotNull() & effective)
 
     def present(stored: DataFrame) -> DataFrame:
         in_grace = active_grace_periods(mart["grace_period"], as_of).distinct()

@@ -13,7 +13,19 @@ from bordereau import sample_parameters as sample
 from bordereau.functions.dates import DAY_MILLIS
 from bordereau.sources.schemas import EXTRACT_SCHEMAS, LEVELS
 
-AWKWARD_TEXTS = ["", " ", " padded ", 'say "no"', "a,b;c=d", "back\\slash", "two\nlines", "cr\r\nlf", "\ttab", "Łø確🚗", "007"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    " padded ",
+    'say "no"',
+    "a,b;c=d",
+    "back\\slash",
+    "two\nlines",
+    "cr\r\nlf",
+    "\ttab",
+    "Łø確🚗",
+    "007",
+]
 
 
 def supplied(scale: str) -> str:

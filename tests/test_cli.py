@@ -23,7 +23,10 @@ def test_every_command_explains_itself(capsys):
     "expected, command",
     [
         ("gwp_by_product", "gwp_by_product --start 20221122 --end 1671692400000"),
-        ("unearned_premium_clamped", "unearned_premium --as-of 2022-11-22T07:00 --tz UTC --clamp --currency-decimals 2"),
+        (
+            "unearned_premium_clamped",
+            "unearned_premium --as-of 2022-11-22T07:00 --tz UTC --clamp --currency-decimals 2",
+        ),
         ("retention_cohorts", "retention_cohorts --months 2021-01 2023-06"),
         ("field_group_summary", "field_group_summary --fields driver_firstname driver_lastname driver_designation"),
         ("commission_statements", "publish_commission_statements --output {folder}"),
@@ -40,7 +43,8 @@ def test_a_result_is_shown_or_saved_as_csv(spark, awkward_extract, tmp_path, cap
     main(["policy_count", "--extract", awkward_extract])
     assert "|policy_count|" in capsys.readouterr().out
     main(["field_catalog", "--extract", awkward_extract, "--save", str(tmp_path)])
-    assert count_records(spark, str(tmp_path)).first().row_count == len(connect(awkward_extract).sql(SQL["field_catalog"]))
+    expected = connect(awkward_extract).sql(SQL["field_catalog"])
+    assert count_records(spark, str(tmp_path)).first().row_count == len(expected)
 
 
 def test_a_missing_parameter_is_named(capsys):

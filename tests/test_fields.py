@@ -17,7 +17,9 @@ SEGMENTS = (
 
 def policy_fields(spark, *rows):
     """Fields of the policy segment `S`, from (id, group, instance, name, value)."""
-    return frame(spark, EXTRACT_SCHEMAS["characteristics_fields"], [(n, "policy", "S", *rest, False) for n, *rest in rows])
+    return frame(
+        spark, EXTRACT_SCHEMAS["characteristics_fields"], [(n, "policy", "S", *rest, False) for n, *rest in rows]
+    )
 
 
 @pytest.fixture
@@ -49,7 +51,9 @@ def test_unpacking_a_list_gives_every_value_back(spark):
     values = [*AWKWARD_TEXTS, None, "\x00\x1f", "long " * 5_000]
     fields = policy_fields(spark, *((2**60 + n, None, None, "notes", value) for n, value in enumerate(values)))
     unpacked = unpack_field_lists(field_lists(fields, ["characteristics_locator"], "json"), "json")
-    assert rows_of(unpacked, "position", "id", "field_value") == [(n + 1, 2**60 + n, value) for n, value in enumerate(values)]
+    assert rows_of(unpacked, "position", "id", "field_value") == [
+        (n + 1, 2**60 + n, value) for n, value in enumerate(values)
+    ]
 
 
 def test_a_damaged_list_fails_instead_of_vanishing(spark):

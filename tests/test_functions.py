@@ -29,7 +29,9 @@ def rounded_exactly(amount, part, whole, places):
 
 
 def assert_prorated_exactly(spark, cases, places):
-    results = evaluate(spark, "amount decimal(18,4), part long, whole long", cases, prorate("amount", "part", "whole", places))
+    results = evaluate(
+        spark, "amount decimal(18,4), part long, whole long", cases, prorate("amount", "part", "whole", places)
+    )
     assert results == [rounded_exactly(*case, places) for case in cases]
 
 

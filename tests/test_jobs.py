@@ -100,14 +100,22 @@ def test_a_stopped_batch_is_completed_and_a_finished_one_is_redone(spark, tmp_pa
 
 def test_a_load_quarantines_with_reasons_keeps_extra_columns_and_replaces_the_last_one(spark, tmp_path):
     def load(lines):
-        folder = write_extract(tmp_path / f"extract-{len(lines)}", financial_transaction=lines, customer=[{"c_custkey": 4}])
+        folder = write_extract(
+            tmp_path / f"extract-{len(lines)}", financial_transaction=lines, customer=[{"c_custkey": 4}]
+        )
         path = f"{folder}/financial_transaction.parquet"
         pq.write_table(pq.read_table(path).append_column("memo", pa.array(["kept"] * len(lines))), path)
         return mart_load(read_extract(spark, folder), output, with_policyholders=True)
 
     output, backwards = str(tmp_path / "mart"), {"start_timestamp": 2, "end_timestamp": 1}
     with stopping_before_marker("*/finished_*"):
-        load([{"id": 1, "policy_locator": "nowhere"}, {"id": 2, "policy_locator": "P"} | backwards, {"id": 3} | backwards])
+        load(
+            [
+                {"id": 1, "policy_locator": "nowhere"},
+                {"id": 2, "policy_locator": "P"} | backwards,
+                {"id": 3} | backwards,
+            ],
+        )
     with pytest.raises(IncompleteOutputError):
         read_tables(spark, output)
     assert rows_of(spark.read.parquet(f"{output}/quarantine/financial_transaction"), "id", "quarantine_reason") == [
@@ -141,9 +149,17 @@ def test_republishing_one_month_replaces_only_that_month(mart_of, tmp_path):
     def publish(amounts, month=None):
         mart = mart_of(
             insurance_policy=[{"locator": "P"}],
-            invoice=[{"locator": str(paid), "id": paid, "status": "paid", "updated_timestamp": paid} for paid in amounts],
+            invoice=[
+                {"locator": str(paid), "id": paid, "status": "paid", "updated_timestamp": paid} for paid in amounts
+            ],
             financial_transaction=[
-                {"id": paid, "policy_locator": "P", "invoice_locator": str(paid), "type": "commission", "amount": Decimal(-amount)}
+                {
+                    "id": paid,
+                    "policy_locator": "P",
+                    "invoice_locator": str(paid),
+                    "type": "commission",
+                    "amount": Decimal(-amount),
+                }
                 for paid, amount in amounts.items()
             ],
         )
@@ -167,7 +183,8 @@ def test_the_archive_takes_each_line_once_through_late_postings_stops_and_repeat
 
     totals = rows_of(ledger_incremental_export(ledgers[6], archive), "posted_month", "transactions")
     assert totals == [("2022-05", 3), ("2022-06", 2), ("unknown", 1)]
-    assert rows_of(read_ledger_archive(spark, archive).drop("posted_month")) == rows_of(ledgers[6]["financial_transaction"])
+    archived = read_ledger_archive(spark, archive).drop("posted_month")
+    assert rows_of(archived) == rows_of(ledgers[6]["financial_transaction"])
     all_files = data_files(tmp_path)
     for size in (6, 2):
         ledger_incremental_export(ledgers[size], archive, runs=3)

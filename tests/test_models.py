@@ -57,7 +57,8 @@ HELD_OUT = {
 }
 RATING_CELLS = f"""
     WITH places AS (
-        SELECT owner_locator AS policy_locator, first(nullif(lower(trim(field_value, ' ')), '') ORDER BY id) AS territory
+        SELECT owner_locator AS policy_locator,
+               first(nullif(lower(trim(field_value, ' ')), '') ORDER BY id) AS territory
         FROM characteristics_fields field
         JOIN policy_exposure_characteristics seg ON seg.entity = 'policy' AND seg.locator = characteristics_locator
         WHERE field.entity = 'policy' AND field_name = 'territory'
@@ -112,10 +113,8 @@ def test_the_outcomes_of_scored_policies_influence_nothing(spark):
     scored = mart.keyed("policy", where=F.col("policy_start_timestamp") >= MIDDLE_OF_2022)
     blind_claims = mart["claim"].join(scored, "policy_locator", "left_anti")
     blind = Mart(spark, lambda table: blind_claims if table == "claim" else mart[table], "blind")
-    seen, unseen = (
-        dict(rows_of(predictions.claim_frequency_model(source, MIDDLE_OF_2022, HISTORY.end), "policy_locator", "expected_claims"))
-        for source in (mart, blind)
-    )
+    results = (predictions.claim_frequency_model(source, MIDDLE_OF_2022, HISTORY.end) for source in (mart, blind))
+    seen, unseen = (dict(rows_of(result, "policy_locator", "expected_claims")) for result in results)
     assert unseen == pytest.approx(seen)
 
 
@@ -124,7 +123,12 @@ def test_attributes_come_from_the_earliest_segments_only(mart_of):
     saved = [("later", "tier", "A"), ("undated", "tier", "B"), ("twin", "channel", " Agent "), ("first", "channel", "")]
     mart = mart_of(
         policy_exposure_characteristics=[
-            {"locator": name, "entity": "policy", "owner_locator": "P", "start_timestamp": at} for name, at in starts.items()
+            {
+                "locator": name,
+                "entity": "policy",
+                "owner_locator": "P",
+                "start_timestamp": at,
+            } for name, at in starts.items()
         ],
         characteristics_fields=[
             {"id": n, "entity": "policy", "characteristics_locator": on, "is_group": False}
@@ -139,9 +143,12 @@ def test_attributes_come_from_the_earliest_segments_only(mart_of):
 def test_a_factor_model_recovers_known_effects_and_tolerates_unseen_levels(spark, family):
     odds = {(f"zone={zone}", f"age={age}"): 0.1 * zone * age for zone in (1, 2, 4) for age in (1, 3)}
     means = {levels: value / (1 + value) if family == "binomial" else value for levels, value in odds.items()}
-    cells = frame(spark, "levels array<string>, outcome double", [(list(key), 1e6 * mean) for key, mean in means.items()])
+    cells = frame(
+        spark, "levels array<string>, outcome double", [(list(key), 1e6 * mean) for key, mean in means.items()]
+    )
     model = fit_factor_model(cells, family, F.col("outcome"), F.lit(1e6))
-    assert {tuple(row.levels): row.prediction for row in model.predict(cells).collect()} == pytest.approx(means, rel=1e-3)
+    predicted = {tuple(row.levels): row.prediction for row in model.predict(cells).collect()}
+    assert predicted == pytest.approx(means, rel=1e-3)
     assert model.effects()["age=3"] - model.effects()["age=1"] == pytest.approx(math.log(3), rel=1e-3)
     unseen = model.predict(frame(spark, "levels array<string>", [(["zone=9"],)])).first().prediction
     assert min(means.values()) < unseen < max(means.values())
@@ -151,7 +158,7 @@ def assert_balanced(spark, folder):
     rated = presets.rating_relativities(spark, folder)
     assert_matches_sql(rated.select(rated.columns[:4]), RATING_CELLS, folder)
     cells = rated.toPandas()
-    assert list(cells.fitted_claims) == pytest.approx(list(cells.exposure_years * cells.product_factor * cells.territory_factor))
+    assert np.allclose(cells.fitted_claims, cells.exposure_years * cells.product_factor * cells.territory_factor)
     for dimension, factor in (("product_name", "product_factor"), ("territory", "territory_factor")):
         for _, group in cells.groupby(dimension, dropna=False):
             assert group[factor].nunique() == 1 and group[factor].iloc[0] >= 0

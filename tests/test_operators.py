@@ -34,11 +34,18 @@ def random_intervals(seed, count):
 def test_scans_equal_a_pass_over_each_sorted_group(spark, block_rows):
     draw = random.Random(1)
     rows = [
-        (skewed_key(draw), draw.choice([None, 7, 7, draw.randrange(50)]), f'é"{n}', draw.choice([None, draw.randrange(-9, 99)]))
+        (
+            skewed_key(draw),
+            draw.choice([None, 7, 7, draw.randrange(50)]),
+            f'é"{n}',
+            draw.choice([None, draw.randrange(-9, 99)]),
+        )
         for n in range(900)
     ]
     with settings(spark, {ordered.MIN_BLOCK_ROWS_SETTING: block_rows}):
-        groups = OrderedGroups.of(frame(spark, "key string, at long, id string, value long", rows), ["key"], ["at", "id"])
+        groups = OrderedGroups.of(
+            frame(spark, "key string, at long, id string, value long", rows), ["key"], ["at", "id"]
+        )
     scanned = groups.scan(
         place=ordered.position(),
         total=ordered.running_sum("value"),
@@ -53,7 +60,14 @@ def test_scans_equal_a_pass_over_each_sorted_group(spark, block_rows):
         ids = [None, *(row[2] for row in group), None]
         for n, row in enumerate(group):
             seen, earlier = ([other[3] for other in group[:end] if other[3] is not None] for end in (n + 1, n))
-            expected[row[2]] = (n + 1, sum(seen), min(seen, default=None), max(earlier, default=None), ids[n], ids[n + 2])
+            expected[row[2]] = (
+                n + 1,
+                sum(seen),
+                min(seen, default=None),
+                max(earlier, default=None),
+                ids[n],
+                ids[n + 2],
+            )
     assert (groups.cuts is None) == (block_rows == "1000000")
     assert {row.id: row[4:] for row in scanned.to_frame().collect()} == expected
 
@@ -66,7 +80,9 @@ def test_a_hot_group_is_cut_up_even_if_all_its_rows_share_one_instant(spark):
 
 
 def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(spark):
-    rows = spark.range(0, 90_000, numPartitions=12).selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS key", "xxhash64(id) AS x")
+    rows = spark.range(0, 90_000, numPartitions=12).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 997)) AS key", "xxhash64(id) AS x"
+    )
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
     thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -101,13 +117,19 @@ def test_latest_treats_null_as_least_and_keeps_ties_only_on_request(spark):
 
 def test_state_periods_merge_equal_neighbours_even_if_null(spark):
     states = [(1, None), (2, None), (3, "lost"), (3, "open"), (4, "open"), (5, None), (None, "undated")]
-    log = frame(spark, "key string, id int, at long, state string", [("a", n, *entry) for n, entry in enumerate(states)])
-    periods = rows_of(state_periods(log, "key", "at", "state", ["id"]), "period_number", "state", "valid_from", "valid_to")
+    log = frame(
+        spark, "key string, id int, at long, state string", [("a", n, *entry) for n, entry in enumerate(states)]
+    )
+    periods = rows_of(
+        state_periods(log, "key", "at", "state", ["id"]), "period_number", "state", "valid_from", "valid_to"
+    )
     assert periods == [(1, None, 1, 3), (2, "open", 3, 5), (3, None, 5, None)]
 
 
 def test_totals_by_period_fill_the_calendar(spark):
-    changes = frame(spark, "key string, day int, n long", [("a", 0, 5), ("a", 3, 1), ("a", 3, 1), ("a", 4, None), (None, 9, 7)])
+    changes = frame(
+        spark, "key string, day int, n long", [("a", 0, 5), ("a", 3, 1), ("a", 3, 1), ("a", 4, None), (None, 9, 7)]
+    )
     assert rows_of(totals_by_period(changes, ["key"], "day", ["n"], 2, 4)) == [
         *((None, day, 0, 0) for day in (2, 3, 4)),
         ("a", 2, 0, 5),
@@ -123,7 +145,8 @@ def test_spans_are_the_unbroken_runs_of_covered_time(spark, as_on_a_cluster):
     for key, n, start, end in intervals:
         if start < end:
             expected[n] = next(at for at in range(start, -1, -1) if (key, at - 1) not in covered)
-    assert dict(rows_of(assign_spans(frame(spark, INTERVALS, intervals), ["key"], "id"), "id", "span_start")) == expected
+    spanned = assign_spans(frame(spark, INTERVALS, intervals), ["key"], "id")
+    assert dict(rows_of(spanned, "id", "span_start")) == expected
 
 
 def test_overlaps_are_the_pairs_that_share_time(spark, as_on_a_cluster):
@@ -171,7 +194,9 @@ def test_roots_of_deep_chains_wide_trees_and_cycles(spark):
 
 
 def test_a_sample_is_whole_even_and_independent_of_the_input_order(spark):
-    rows = spark.range(20_050).selectExpr("id", "CASE WHEN id >= 20000 THEN 'rare' WHEN id % 4 > 0 THEN 'hot' END AS kind")
+    rows = spark.range(20_050).selectExpr(
+        "id", "CASE WHEN id >= 20000 THEN 'rare' WHEN id % 4 > 0 THEN 'hot' END AS kind"
+    )
     sample = rows_of(stratified_sample(rows, "kind", "id", 200, seed=1))
     sizes = Counter((kind, stratum_rows) for _, kind, stratum_rows in sample)
     assert sizes == {("hot", 15_000): 200, (None, 5_000): 200, ("rare", 50): 50}

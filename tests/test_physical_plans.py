@@ -48,8 +48,13 @@ def test_filters_reach_the_scan(plan, name, pushed):
 
 
 def test_only_the_needed_columns_are_read(plan):
-    read = {tuple(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: (.*)", plan("gwp_by_product"))}
-    assert read == {("policy_locator", "premium", "issued_timestamp", "replaced_timestamp"), ("locator", "product_name")}
+    read = {
+        tuple(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: (.*)", plan("gwp_by_product"))
+    }
+    assert read == {
+        ("policy_locator", "premium", "issued_timestamp", "replaced_timestamp"),
+        ("locator", "product_name"),
+    }
 
 
 @pytest.mark.parametrize("name", ["policy_status", "claim_reserves", "largest_claims", "flatten_selected_fields"])

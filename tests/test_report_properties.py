@@ -32,7 +32,9 @@ def extract(request, awkward_extract, empty_extract):
     ],
 )
 def test_rows_arrive_sorted(spark, name, columns):
-    keys = [[row[column] or "" for column in columns] for row in getattr(presets, name)(spark, supplied("sf0.01")).collect()]
+    keys = [
+        [row[column] or "" for column in columns] for row in getattr(presets, name)(spark, supplied("sf0.01")).collect()
+    ]
     assert keys and keys == sorted(keys)
 
 
@@ -50,7 +52,8 @@ def test_rows_arrive_sorted_by_a_column_they_do_not_show(spark, awkward_extract,
 
 
 def test_written_premium_is_the_same_however_it_is_cut(spark, awkward_extract):
-    by_product, by_policy = presets.gwp_by_product(spark, awkward_extract), presets.gwp_by_policy(spark, awkward_extract)
+    by_product = presets.gwp_by_product(spark, awkward_extract)
+    by_policy = presets.gwp_by_policy(spark, awkward_extract)
     assert grand_total(by_product, "gross_written_premium") == grand_total(by_policy, "gross_written_premium")
     per_depth = presets.gwp_rollup(spark, awkward_extract).groupBy("depth").sum("segments", "gross_written_premium")
     assert len(set(rows_of(per_depth.drop("depth")))) == 1

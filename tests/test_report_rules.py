@@ -29,7 +29,14 @@ INSURED = [
     {"locator": "E", "entity": "exposure", "owner_locator": "P", "name": "car"},
     {"locator": "R", "entity": "peril", "owner_locator": "E", "name": "fire"},
 ]
-INVOICE = {"locator": "I", "id": 1, "policy_locator": "P", "status": "paid", "created_timestamp": 0, "updated_timestamp": 15}
+INVOICE = {
+    "locator": "I",
+    "id": 1,
+    "policy_locator": "P",
+    "status": "paid",
+    "created_timestamp": 0,
+    "updated_timestamp": 15,
+}
 SUB_CLAIM = {"locator": "S", "policy_locator": "P", "peril_locator": "R", "created_timestamp": 0}
 CLAIM = {"locator": "C", "policy_locator": "P", "created_timestamp": 0, "discarded": False, "sub_claims": [SUB_CLAIM]}
 
@@ -150,7 +157,9 @@ def test_the_reserve_rolls_forward_from_an_invoice_before_the_first_month(book):
 
 def test_a_paid_line_repeats_per_standing_payment_and_needs_a_modification(book):
     payments = [{"invoice_locator": "I"} | times(posted=15, reverse=reverse) for reverse in (None, None, 16)]
-    mart = book(financial_transaction=[line(1, 5), line(2, 5, policy_modification_locator=None)], invoice_payment=payments)
+    mart = book(
+        financial_transaction=[line(1, 5), line(2, 5, policy_modification_locator=None)], invoice_payment=payments
+    )
     assert rows_of(ledger.paid_financial_transactions(mart, 10, 20), "id", "exposure_id") == [(1, "E"), (1, "E")]
 
 
@@ -222,7 +231,9 @@ def test_a_policy_is_in_effect_strictly_within_its_term_and_by_default_now(book)
 
 
 def test_modifications_without_a_type_count_zero(book):
-    changes = [{"locator": str(n), "policy_locator": "P", "type": kind} for n, kind in enumerate(["create", None, None])]
+    changes = [
+        {"locator": str(n), "policy_locator": "P", "type": kind} for n, kind in enumerate(["create", None, None])
+    ]
     assert rows_of(policies.modification_counts(book(policy_modification=changes), "P")) == [(None, 0), ("create", 1)]
 
 
@@ -262,7 +273,11 @@ def test_the_chain_ladder_develops_a_young_quarter_like_the_old_one(book):
     mart = book(
         claim=[CLAIM, young],
         claim_version=[version(1, "open", 0, winter), version(2, "open", 0, spring) | {"claim_locator": "D"}],
-        claim_payable=[payable("X", 100, winter), payable("Y", 50, spring), payable("Z", 80, spring, sub_claim_locator="T")],
+        claim_payable=[
+            payable("X", 100, winter),
+            payable("Y", 50, spring),
+            payable("Z", 80, spring, sub_claim_locator="T"),
+        ],
     )
     assert rows_of(losses.chain_ladder_reserves(mart, winter, summer).drop("product_name", "currency")) == [
         ("2022-Q1", 150, 1.0, 150.0, 0.0),
@@ -275,14 +290,18 @@ def test_a_storm_stands_out_from_steady_claims(mart_of):
     steady = [(place, week) for place in "abcdefgh" for week in range(40)] * 2
     incidents = list(enumerate(steady + [("c", 5)] * 20))
     mart = mart_of(
-        policy_exposure_characteristics=[{"locator": place, "entity": "policy", "owner_locator": place} for place in "abcdefgh"],
+        policy_exposure_characteristics=[
+            {"locator": place, "entity": "policy", "owner_locator": place} for place in "abcdefgh"
+        ],
         characteristics_fields=[
             {"id": n, "entity": "policy", "characteristics_locator": place, "is_group": False}
             | {"field_name": "territory", "field_value": place}
             for n, place in enumerate("abcdefgh")
         ],
         claim=[CLAIM | {"locator": str(n), "policy_locator": place} for n, (place, _) in incidents],
-        claim_version=[version(n, "open", 0, monday + 7 * DAY * week) | {"claim_locator": str(n)} for n, (_, week) in incidents],
+        claim_version=[
+            version(n, "open", 0, monday + 7 * DAY * week) | {"claim_locator": str(n)} for n, (_, week) in incidents
+        ],
     )
     (surge,) = accumulation.claim_surges(mart).collect()
     assert (surge.territory, str(surge.week), surge.claims) == ("c", "2022-02-07", 22)

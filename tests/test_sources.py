@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from bordereau import Mart, read_catalog, read_extract
 from bordereau.sources import scratch
 from bordereau.sources.csv_files import count_records, read_csv, write_csv
+from bordereau.sources.extract import stream_extract_table
 from bordereau.sources.files import IncompleteOutputError
 from bordereau.sources.schemas import MART_SCHEMAS, SchemaError, conform
 from tests.support.compare import frame, rows_of
@@ -33,6 +34,8 @@ def test_a_table_that_changes_its_schema_is_refused_with_every_problem_named(spa
     pq.write_table(pa.table({"invoice_locator": ["I"], "posted_timestamp": ["today"]}), path)
     with pytest.raises(SchemaError, match="posted_timestamp is string, not bigint; reverse_timestamp is missing"):
         read_extract(spark, folder)["invoice_payment"]
+    with pytest.raises(SchemaError):
+        stream_extract_table(spark, folder, "invoice_payment")
 
 
 def test_list_entries_are_checked_too(spark, tmp_path):
@@ -96,12 +99,16 @@ def test_a_csv_output_that_lost_a_file_is_not_complete(spark, tmp_path):
         read_csv(spark, str(tmp_path / "out"), rows.schema)
 
 
-@pytest.mark.parametrize("target", [".", "notes.txt"])
-def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, target):
-    (tmp_path / "notes.txt").write_text("keep")
+@pytest.mark.parametrize(
+    "target, present", [("notes.txt", "notes.txt"), ("theirs", "theirs/part-0.csv"), ("ours", "ours/notes.txt")]
+)
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, target, present):
+    write_csv(spark.range(1), str(tmp_path / "ours"))
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / present).write_text("keep")
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert (tmp_path / present).read_text() == "keep"
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):

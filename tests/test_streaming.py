@@ -1,5 +1,6 @@
 """A stream ends with the batch answer, however its rows are split, ordered and interrupted."""
 
+import os
 import random
 import shutil
 from pathlib import Path
@@ -60,7 +61,10 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_extr
 
     def arrive_and_restart(third):
         for table in tables:
-            write_table(inbox / f"{table}.parquet" / f"{third}.parquet", table, rows[table][third::3])
+            file = inbox / f"{table}.parquet" / f"{third}.parquet"
+            write_table(file, table, rows[table][third::3])
+            # Each file is dated years before the one that arrived ahead of it.
+            os.utime(file, (0, 10**9 - third * 10**8))
         streams = (stream_extract_table(spark, str(inbox), table) for table in tables)
         return job(read_extract(spark, awkward_extract), str(output), *streams)
 
