@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution can always split."""
+"""Equi-joins that stay spread out when one key is very common."""
 
 import zlib
 from collections.abc import Sequence
@@ -27,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """`lookup` that spreads the `hot` values of the first key by the column `spread_by` of `rows`.
+
+    Spark judges skew by compressed size, and so overlooks a hot key whose rows are copies of each other. The
+    table's rows for a hot value are repeated once per shuffle partition.
+    """
+    if not hot:
+        return lookup(rows, table, on, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(F.col(on[0]).isin(list(hot)), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """`parents.join(children, on, "left")` for the case that one parent may have a large share of `children`.
 

@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -29,6 +29,11 @@ SAMPLES_PER_BLOCK = 20
 _BLOCK = "_block"
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    """The number of rows that one task may always take from a group; splitting fewer is not worth a stage."""
+    return max(int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))), 1)
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function in the four parts that let it run block by block."""
@@ -116,8 +121,7 @@ class _Cuts:
         spark, row_count = rows.sparkSession, rows.count()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         # Without keys the one group is the whole input, which is spread out however small it is.
-        min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS))) if keys else 1
-        block_rows = max(min_block_rows, math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)), 1)
+        block_rows = max(min_block_rows(spark) if keys else 1, math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)))
         if row_count < 2 * block_rows:
             return None
 

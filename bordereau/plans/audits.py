@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.functions.validity import on_the_books
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import lookup, salted_lookup
+from bordereau.operators.ordered import min_block_rows
 from bordereau.operators.sampling import stratified_sample
 from bordereau.sources.mart import Mart
 from bordereau.sources.schemas import MART_SCHEMAS
@@ -25,6 +26,9 @@ AUDITED_TABLES = (
     "claim_payable",
 )
 
+# Sets of copies beyond the largest this many hold under a thousandth of the ledger each, and are joined unsalted.
+_MAX_SALTED_SETS = 1_000
+
 
 def reference_audit(mart: Mart) -> DataFrame:
     """For each link column, the rows in which it is null or leads nowhere: those that a join would lose."""
@@ -98,15 +102,17 @@ def duplicate_postings(mart: Mart) -> DataFrame:
     """
     content = [column for column in MART_SCHEMAS["financial_transaction"].names if column != "id"]
     lines = mart["financial_transaction"].withColumn("fingerprint", F.xxhash64(*content))
-    repeated = lines.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    repeated = materialize(lines.groupBy("fingerprint").count().where("count > 1"), "repeated-fingerprints")
+    large_sets = repeated.where(F.col("count") > min_block_rows(mart.spark)).orderBy(F.desc("count"))
+    hot = [row.fingerprint for row in large_sets.take(_MAX_SALTED_SETS)]
     suspects = (
-        lines.join(materialize(repeated, "repeated-fingerprints"), "fingerprint", "left_semi")
+        salted_lookup(lines, repeated, ["fingerprint"], hot, "id", "left_semi")
         .select("id", "fingerprint", F.struct(*content).alias("line"))
         .transform(materialize, "suspect-postings")
     )
     copies = suspects.groupBy("fingerprint", "line").agg(F.min("id").alias("original_id"), F.count("*").alias("copies"))
     return (
-        lookup(suspects, copies, ["fingerprint", "line"])
+        salted_lookup(suspects, copies, ["fingerprint", "line"], hot, "id")
         .where("id != original_id")
         .select("id", "original_id", "line.policy_locator", "line.type", "line.amount", "copies")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.operators import ordered
 from bordereau.operators.graph import connected_components, find_roots
 from bordereau.operators.intervals import assign_spans, covering, overlaps
-from bordereau.operators.joins import lookup, with_children
+from bordereau.operators.joins import lookup, salted_lookup, with_children
 from bordereau.operators.latest import latest, latest_with_ties
 from bordereau.operators.ordered import OrderedGroups
 from bordereau.operators.periods import state_periods, totals_by_period
@@ -97,10 +97,12 @@ def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(s
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
+def test_lookup_gives_the_rows_of_a_plain_join_salted_or_not(spark, how):
     rows = frame(spark, "key int, x int", [(1, 1), (1, 2), (2, 3), (None, 4)])
     table = frame(spark, "key long, y int", [(1, 5), (1, 6), (3, 7), (None, 8)])
-    assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
+    expected = rows_of(rows.join(table, "key", how))
+    assert rows_of(lookup(rows, table, "key", how)) == expected
+    assert rows_of(salted_lookup(rows, table, ["key"], [1, 2], "x", how)) == expected
 
 
 def test_with_children_gives_the_rows_of_a_left_join(spark):
