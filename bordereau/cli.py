@@ -52,7 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(subcommands.add_parser(name, help=summary, description=description), command)
+        layout = argparse.RawDescriptionHelpFormatter
+        subcommand = subcommands.add_parser(name, help=summary, description=description, formatter_class=layout)
+        _add_options(subcommand, command)
     return parser
 
 

@@ -1,4 +1,6 @@
-"""Lets every expression helper take a column, a column name or a number."""
+"""Python values as columns."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def as_column(operand: Operand) -> Column:
     if isinstance(operand, Column):
         return operand
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
+
+
+def collection_literal(values: list | dict, data_type: str) -> Column:
+    """An array or map literal that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -6,15 +6,14 @@ factors are kept between passes. A sparse table can need hundreds of passes, so
 fetch, the passes start from factors that were balanced in memory.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from bordereau.functions.columns import collection_literal
 from bordereau.functions.text import category
 from bordereau.models.experience import policy_experience
-from bordereau.operators.joins import lookup
+from bordereau.plans.custom_fields import policy_field_values
 from bordereau.sources.mart import Mart
 from bordereau.sources.scratch import materialize
 
@@ -30,11 +29,13 @@ def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max
 
     `fitted_claims = exposure_years * product_factor * territory_factor`. Summed per territory they equal the
     actual claims. Summed per product they do so within the share `tolerance`, which for a product with few
-    claims is taken of 50 claims.
+    claims is taken of 50 claims. A policy's territory is the one first saved for it.
     """
+    first_saved = F.min_by(category("field_value"), "id").alias("territory")
+    territories = policy_field_values(mart, "territory").groupBy("policy_locator").agg(first_saved)
     cells = (
         policy_experience(mart, through)
-        .join(_first_territories(mart), "policy_locator", "left")
+        .join(territories, "policy_locator", "left")
         .groupBy("product_name", "territory")
         .agg(F.sum("exposure_years").alias("exposure_years"), F.sum("claims").alias("claims"))
         .transform(materialize, "rating-cells")
@@ -54,7 +55,7 @@ def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max
 
 def _balance_territories(cells: DataFrame, product_factors: dict[str, float]) -> DataFrame:
     """Given the product factors, which default to 1, the territory factors that reproduce each territory's claims."""
-    factor_of = F.from_json(F.lit(json.dumps(product_factors)), "map<string, double>")
+    factor_of = collection_literal(product_factors, "map<string, double>")
     # A territory has at most one cell per product.
     territory = Window.partitionBy("territory")
     unrated = F.sum(F.col("exposure_years") * F.col("product_factor")).over(territory)
@@ -80,14 +81,3 @@ def _balance_in_memory(cells: list[Row], passes: int) -> dict[str, float]:
         if np.allclose(before, factors, rtol=1e-9, atol=0):
             break
     return dict(zip(products, factors.tolist()))
-
-
-def _first_territories(mart: Mart) -> DataFrame:
-    """The territory first saved for each policy, on any of its segments."""
-    return (
-        mart["policy_characteristics_fields"]
-        .where("field_name = 'territory'")
-        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), "policy_characteristics_locator")
-        .groupBy("policy_locator")
-        .agg(F.min_by(category("field_value"), "id").alias("territory"))
-    )

@@ -4,13 +4,13 @@ A field may belong to a repeating group. `parent_name` then names the group, suc
 `parent_locator` one instance of it. Rows with `is_group` set only announce an instance.
 """
 
-import json
 import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bordereau.functions.columns import collection_literal
 from bordereau.operators.joins import lookup
 from bordereau.sources.schemas import LEVELS
 from bordereau.sources.scratch import materialize
@@ -121,7 +121,7 @@ def flatten_fields(
         if names:
             key = f"{level}_characteristics_locator"
             cells = field_cells(fields, names) if stored_cells is None else stored_cells
-            texts = F.transform(_text_list(names), lambda name: F.col("cells")[name])
+            texts = F.transform(collection_literal(names, "array<string>"), lambda name: F.col("cells")[name])
             of_level = cells.where(f"entity = '{level}'").select("characteristics_locator", texts)
             rows = lookup(rows, of_level.toDF(key, f"{level}_texts"), key, "left")
             picks |= {name: f"get({level}_texts, {place})" for place, name in enumerate(names)}
@@ -137,7 +137,9 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
     places = [f"_cell_{n}" for n in range(len(headings))]
     texts = F.expr(f"CAST(array({', '.join(places)}) AS array<string>)")
     labelled = F.zip_with(
-        _text_list(headings), texts, lambda name, text: F.when(text != "", F.concat_ws("=", name, text))
+        collection_literal(headings, "array<string>"),
+        texts,
+        lambda heading, text: F.when(text != "", F.concat_ws("=", heading, text)),
     )
     return flat.toDF(*keep, *places).select(*keep, F.sort_array(F.array_compact(labelled)).alias("field_cells"))
 
@@ -176,11 +178,6 @@ def _place_chosen(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     return placed.where(F.col("cell").isin(list(columns)))
 
 
-def _text_list(texts: Sequence[str]) -> Column:
-    """An array literal that reaches the JVM in one call, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
-
-
 def _level_of(column: str) -> str:
     level = column.partition("_")[0]
     if level not in LEVELS:

@@ -12,9 +12,12 @@ from bordereau.operators.graph import connected_components
 from bordereau.operators.intervals import assign_spans, overlaps
 from bordereau.operators.joins import lookup
 from bordereau.plans.claims import incidents
+from bordereau.plans.custom_fields import policy_field_values
 from bordereau.sources.mart import Mart
 from bordereau.sources.scratch import materialize, materialize_measuring
 
+_FILLED_IN = "is_group = false AND trim(field_value) != ''"
+
 
 def insured_value_accumulation(mart: Mart, as_of: int) -> DataFrame:
     """The insured value on risk at `as_of` per territory and currency.
@@ -50,11 +53,9 @@ def claim_surges(mart: Mart, min_evidence: float = 8.0, tz: str = DEFAULT_ZONE)
     allows for growth and season. `evidence` is the Poisson log-likelihood ratio of the actual count against
     that; chance alone exceeds 8 in about one territory-week in 30,000. A policy's territory is the last one saved.
     """
-    key = "policy_characteristics_locator"
     territories = (
-        mart["policy_characteristics_fields"]
-        .where("field_name = 'territory' AND is_group = false AND trim(field_value) != ''")
-        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), key)
+        policy_field_values(mart, "territory")
+        .where(_FILLED_IN)
         .groupBy("policy_locator")
         .agg(F.max_by(category("field_value"), "id").alias("territory"))
     )
@@ -87,7 +88,9 @@ def double_insured_vehicles(mart: Mart) -> DataFrame:
         "exposure_characteristics", "exposure_locator", "start_timestamp", "end_timestamp", where=unreplaced()
     )
     cover = (
-        _codes(mart, "exposure", "vin")
+        mart["exposure_characteristics_fields"]
+        .where(f"field_name = 'vin' AND {_FILLED_IN}")
+        .withColumn("vin", identifier("field_value"))
         .transform(lookup, segments, "exposure_characteristics_locator")
         .transform(lookup, mart.keyed("exposure", "policy_locator"), "exposure_locator")
         .transform(lookup, mart.keyed("policy", where=issued()), "policy_locator")
@@ -117,14 +120,14 @@ def linked_policy_groups(mart: Mart) -> DataFrame:
     """
     policies = mart.keyed("policy", "coalesce('holder ' || policyholder_locator, 'policy ' || locator) AS node")
     licences = (
-        _codes(mart, "policy", "driver_license")
-        .transform(lookup, mart.keyed("policy_characteristics", "policy_locator"), "policy_characteristics_locator")
+        policy_field_values(mart, "driver_license")
+        .where(_FILLED_IN)
         .transform(lookup, policies, "policy_locator")
-        .select("driver_license", "node")
+        .select(identifier("field_value").alias("licence"), "node")
         .distinct()
     )
-    shared = licences.groupBy("driver_license").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    edges = lookup(licences, shared.where("nodes > 1"), "driver_license").where("node != hub").select("node", "hub")
+    shared = licences.groupBy("licence").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
+    edges = lookup(licences, shared.where("nodes > 1"), "licence").where("node != hub").select("node", "hub")
     members = lookup(policies, connected_components(edges), "node", "left").selectExpr(
         "policy_locator", "coalesce(component, node) AS component"
     )
@@ -133,12 +136,3 @@ def linked_policy_groups(mart: Mart) -> DataFrame:
         F.min("policy_locator").alias("group_locator"), F.count("*").alias("group_size")
     )
     return lookup(members, groups, "component").drop("component")
-
-
-def _codes(mart: Mart, level: str, field_name: str) -> DataFrame:
-    """The cleaned, non-empty values of a field that identifies something, in a column of that name."""
-    return (
-        mart[f"{level}_characteristics_fields"]
-        .where((F.col("field_name") == field_name) & F.expr("is_group = false AND trim(field_value) != ''"))
-        .select("id", f"{level}_characteristics_locator", identifier("field_value").alias(field_name))
-    )

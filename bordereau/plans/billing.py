@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DAY_MILLIS, DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.operators.joins import lookup
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.ledger import amounts_by_type
 from bordereau.sources.mart import Mart
 
@@ -93,8 +94,8 @@ def receivables_aging(mart: Mart, as_of: int) -> DataFrame:
         mart.keyed("invoice", "policy_locator", "due_timestamp", where=raised)
         .join(paid, "invoice_locator", "left_anti")
         .join(amounts, "invoice_locator", "left")
-        .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
-        .groupBy("product_name", "currency", bucket.otherwise("90+").alias("bucket"))
+        .transform(lookup, policy_books(mart), "policy_locator")
+        .groupBy(*BOOK, bucket.otherwise("90+").alias("bucket"))
         .agg(F.count("*").alias("invoices"), total_or_zero("amount").alias("amount"))
     )
 

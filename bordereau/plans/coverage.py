@@ -10,6 +10,7 @@ from bordereau.operators.fields import field_lists, flatten_fields
 from bordereau.operators.intervals import assign_spans
 from bordereau.operators.joins import lookup
 from bordereau.operators.periods import totals_by_period
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 from bordereau.sources.schemas import LEVELS
 
@@ -136,10 +137,10 @@ def on_risk_daily(mart: Mart, first_day: str, last_day: str, tz: str = DEFAULT_Z
         .agg(F.sum("segments").alias("segments"), F.sum("premium").alias("premium"))
         .withColumn("held", F.sum("segments").over(Window.partitionBy("policy_locator").orderBy("day")))
         .withColumn("policies", F.expr("int(held > 0) - int(held - segments > 0)"))
-        .join(mart.keyed("policy", "product_name", "currency"), "policy_locator")
+        .join(policy_books(mart), "policy_locator")
     )
     daily = totals_by_period(
-        policy_changes, ["product_name", "currency"], "day", ["policies", "segments", "premium"], first, last
+        policy_changes, BOOK, "day", ["policies", "segments", "premium"], first, last
     )
     return daily.where("segments_to_date > 0").selectExpr(
         "date_from_unix_date(day) AS day",

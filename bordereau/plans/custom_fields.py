@@ -14,6 +14,12 @@ from bordereau.sources.mart import Mart
 DRIVER_FIELDS = ("driver_firstname", "driver_lastname", "driver_designation")
 
 
+def policy_field_values(mart: Mart, field_name: str) -> DataFrame:
+    """The rows of one policy-level field on segments of any state, each with its `policy_locator`."""
+    rows = mart["policy_characteristics_fields"].where(F.col("field_name") == field_name)
+    return lookup(rows, mart.keyed("policy_characteristics", "policy_locator"), "policy_characteristics_locator")
+
+
 def field_group_summary(mart: Mart, group: str = "drivers", fields: Sequence[str] = DRIVER_FIELDS) -> DataFrame:
     """One row per instance of a repeating group on each policy segment, with `fields` as columns.
 

@@ -8,10 +8,9 @@ from bordereau.functions.money import TOTAL, earned_premium_booked, earned_premi
 from bordereau.functions.validity import issued, on_the_books_at, unreplaced
 from bordereau.operators.joins import lookup
 from bordereau.operators.periods import totals_by_period
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
-_BOOK = ["product_name", "currency"]
-
 
 def earning_segments(mart: Mart, as_of: int) -> DataFrame:
     """The peril segments that had started, and were on the books, at `as_of`."""
@@ -53,7 +52,7 @@ def earned_premium_monthly(mart: Mart, months: Months) -> DataFrame:
     A segment is prorated only at the closes that fall within its term. Its share at the next close is its
     whole premium, and that holds until it is replaced, so the later months need no rows of their own.
     """
-    policies = mart.keyed("policy", *_BOOK)
+    policies = policy_books(mart)
     beyond = F.lit(months.last + 1)
     shares = (
         mart["peril_characteristics"]
@@ -70,15 +69,15 @@ def earned_premium_monthly(mart: Mart, months: Months) -> DataFrame:
         .withColumn("settles", F.expr("least(greatest(ended_by, counts_from), counts_until - 1)"))
         .withColumn("month", F.expr("explode(sequence(counts_from, settles))"))
         .withColumn("close", months.close("month"))
-        .groupBy(*_BOOK, "month", F.expr("if(month = settles, counts_until, month + 1) AS holds_until"))
+        .groupBy(*BOOK, "month", F.expr("if(month = settles, counts_until, month + 1) AS holds_until"))
         .agg(F.sum(earned_premium_booked("close", months.tz)).alias("share"))
     )
-    changes = shares.selectExpr(*_BOOK, "stack(2, month, share, holds_until, -share) AS (month, earned)")
-    every_book = policies.select(*_BOOK, beyond.alias("month"), F.lit(0).alias("earned"))
-    by_month = totals_by_period(changes.unionByName(every_book), _BOOK, "month", ["earned"], months.first, months.last)
+    changes = shares.selectExpr(*BOOK, "stack(2, month, share, holds_until, -share) AS (month, earned)")
+    every_book = policies.select(*BOOK, beyond.alias("month"), F.lit(0).alias("earned"))
+    by_month = totals_by_period(changes.unionByName(every_book), BOOK, "month", ["earned"], months.first, months.last)
     return by_month.select(
         month_label("month").alias("month"),
-        *_BOOK,
+        *BOOK,
         F.col("earned_to_date").cast(TOTAL),
         F.col("earned").cast(TOTAL).alias("earned_in_month"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.validity import on_the_books
 from bordereau.operators.joins import lookup
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
 
@@ -44,12 +45,12 @@ def approx_premium_quantiles(mart: Mart, accuracy: int = 5_000) -> DataFrame:
 
     Each is a premium of the group, and its rank is off by at most `1 / accuracy` of the group's size.
     """
-    group = ["product_name", "currency", "peril_name"]
+    group = [*BOOK, "peril_name"]
     return (
         mart["peril_characteristics"]
         .where(on_the_books() & F.col("premium").isNotNull())
         .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator")
-        .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
+        .transform(lookup, policy_books(mart), "policy_locator")
         .groupBy(*group)
         .agg(F.count("*").alias("segments"), F.percentile_approx("premium", [0.5, 0.9, 0.99], accuracy).alias("at"))
         .selectExpr(*group, "segments", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")

@@ -8,6 +8,7 @@ from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.functions.validity import in_period
 from bordereau.operators.joins import lookup
 from bordereau.operators.ordered import OrderedGroups, position, running_sum
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
 LINE_TYPES = ("premium", "tax", "fee", "commission")
@@ -36,7 +37,7 @@ def financial_transactions(mart: Mart, start: int, end: int, invoiced_only: bool
     lines = _posted(mart, start, end)
     if invoiced_only:
         lines = lines.where("invoice_locator IS NOT NULL")
-    policies = mart.keyed("policy", "product_name", "currency")
+    policies = policy_books(mart)
     return lookup(lines, policies, "policy_locator").select(*_POSTING, *_POSTED_FOR)
 
 
@@ -65,7 +66,7 @@ def paid_financial_transactions(mart: Mart, start: int, end: int) -> DataFrame:
         .transform(lookup, payments, "invoice_locator")
         .transform(lookup, paid_invoices, "invoice_locator")
         .transform(lookup, modifications, "policy_modification_locator")
-        .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
+        .transform(lookup, policy_books(mart), "policy_locator")
         .transform(lookup, peril_segments, "peril_characteristics_locator", "left")
         .transform(lookup, exposure_segments, "exposure_characteristics_locator", "left")
         .select(
@@ -87,7 +88,7 @@ def transaction_financial_impact(mart: Mart, product: str, start: int, end: int)
     Lines without a modification make one row per policy, so the totals agree with `financial_transactions`.
     """
     amounts = amounts_by_type() | {"total_amount": F.col("amount")}
-    policies = mart.keyed("policy", "product_name", "currency", where=F.col("product_name") == product)
+    policies = mart.keyed("policy", *BOOK, where=F.col("product_name") == product)
     modifications = mart.keyed("policy_modification", "name AS modification_name", "type AS modification_type")
     return (
         _posted(mart, start, end)

@@ -12,12 +12,11 @@ from bordereau.functions.validity import in_period
 from bordereau.operators.joins import lookup
 from bordereau.operators.latest import top_per_group
 from bordereau.operators.periods import totals_by_period
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.claims import incidents
 from bordereau.plans.earned import earning_segments
 from bordereau.sources.mart import Mart
 
-_BOOK = ["product_name", "currency"]
-
 
 def paid_per_sub_claim(payables: DataFrame, *also_by: Column) -> DataFrame:
     """The net `paid` on each sub-claim that has payables."""
@@ -33,8 +32,8 @@ def loss_ratio(mart: Mart, as_of: int, tz: str = DEFAULT_ZONE) -> DataFrame:
     return (
         earned.unionByName(paid, allowMissingColumns=True)
         .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator")
-        .transform(lookup, mart.keyed("policy", *_BOOK), "policy_locator")
-        .groupBy(*_BOOK, "peril_name")
+        .transform(lookup, policy_books(mart), "policy_locator")
+        .groupBy(*BOOK, "peril_name")
         .agg(total_or_zero("earned").alias("earned_premium"), total_or_zero("paid").alias("claims_paid"))
         .withColumn("loss_ratio", F.expr("try_divide(double(claims_paid), double(earned_premium))"))
     )
@@ -46,7 +45,7 @@ def loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> D
     There is one triangle per product and currency. Expenses are left out, and ages without a payment show 0.
     """
     return _development(mart, start, end, tz).select(
-        *_BOOK,
+        *BOOK,
         quarter_label("accident").alias("accident_quarter"),
         "age",
         F.col("paid").cast(TOTAL),
@@ -59,12 +58,12 @@ def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZO
 
     The development factors are volume-weighted, 1 where nothing had been paid, and there is no tail factor.
     """
-    along_row = Window.partitionBy(*_BOOK, "accident").orderBy("age")
-    oldest_first = Window.partitionBy(*_BOOK).orderBy(F.desc("age"))
+    along_row = Window.partitionBy(*BOOK, "accident").orderBy("age")
+    oldest_first = Window.partitionBy(*BOOK).orderBy(F.desc("age"))
     return (
         _development(mart, start, end, tz)
         .withColumn("paid_next", F.lead("paid_to_date").over(along_row))
-        .groupBy(*_BOOK, "age")
+        .groupBy(*BOOK, "age")
         .agg(
             F.expr("double(sum(paid_next)) AS after"),
             F.expr("double(sum(paid_to_date) FILTER (WHERE paid_next IS NOT NULL)) AS before"),
@@ -78,7 +77,7 @@ def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZO
         .withColumn("accident_quarter", quarter_label("accident"))
         .withColumn("ultimate", F.expr("paid_to_date * factor_to_ultimate"))
         .selectExpr(
-            *_BOOK,
+            *BOOK,
             "accident_quarter",
             "paid_to_date",
             "factor_to_ultimate",
@@ -92,17 +91,17 @@ def largest_claims(mart: Mart, limit: int = 10) -> DataFrame:
     """The costliest claims of each product and currency, each with its share of all that were paid."""
     costs = (
         lookup(_live_claim_lines(mart), paid_per_sub_claim(mart["claim_payable"]), "sub_claim_locator")
-        .transform(lookup, mart.keyed("policy", *_BOOK), "policy_locator")
-        .groupBy("claim_locator", "policy_locator", *_BOOK)
+        .transform(lookup, policy_books(mart), "policy_locator")
+        .groupBy("claim_locator", "policy_locator", *BOOK)
         .agg(total("paid").alias("net_paid"))
         .where("net_paid > 0")
-        .withColumn("book", F.struct(*_BOOK))
+        .withColumn("book", F.struct(*BOOK))
     )
     return (
         top_per_group(costs, ["book"], [F.desc("net_paid"), "claim_locator"], limit)
         .join(costs.groupBy("book").agg(F.sum("net_paid").alias("book_paid")), "book")
         .withColumn("share", F.expr("double(net_paid) / double(book_paid)"))
-        .select(*_BOOK, "position", "claim_locator", "policy_locator", "net_paid", "share")
+        .select(*BOOK, "position", "claim_locator", "policy_locator", "net_paid", "share")
     )
 
 
@@ -122,9 +121,9 @@ def _development(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
     aged = (
         _live_claim_lines(mart, keep_empty_claims=True)
         .transform(lookup, accidents, "claim_locator")
-        .transform(lookup, mart.keyed("policy", *_BOOK), "policy_locator")
+        .transform(lookup, policy_books(mart), "policy_locator")
         .transform(lookup, paid, "sub_claim_locator", "left")
         .withColumn("age", F.expr("greatest(paid_in - accident, 0)"))
     )
     present_age = quarter_number(end - 1, tz) - F.col("accident")
-    return totals_by_period(aged, [*_BOOK, "accident"], "age", ["paid"], 0, present_age)
+    return totals_by_period(aged, [*BOOK, "accident"], "age", ["paid"], 0, present_age)

@@ -7,9 +7,9 @@ from bordereau.functions.dates import Months, month_label
 from bordereau.functions.money import TOTAL, total, total_or_zero, unearned_amount
 from bordereau.operators.joins import lookup
 from bordereau.operators.periods import totals_by_period
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
-_BOOK = ["product_name", "currency"]
 _AMOUNTS = ("total_amount", "earned_amount", "unearned_amount")
 
 
@@ -54,9 +54,9 @@ def unearned_premium_rollforward(mart: Mart, months: Months) -> DataFrame:
     closes = Months(months.first - 1, months.last, months.tz)
     invoices = lookup(
         mart.keyed("invoice", "policy_locator", "created_timestamp", where="created_timestamp IS NOT NULL"),
-        mart.keyed("policy", *_BOOK),
+        policy_books(mart),
         "policy_locator",
-    ).select("invoice_locator", *_BOOK, closes.first_closing_after("created_timestamp").alias("billed_in"))
+    ).select("invoice_locator", *BOOK, closes.first_closing_after("created_timestamp").alias("billed_in"))
     last_reserved = F.greatest("billed_in", closes.first_closing_from("end_timestamp") - 1)
     valued = (
         _premium_lines(mart)
@@ -68,13 +68,13 @@ def unearned_premium_rollforward(mart: Mart, months: Months) -> DataFrame:
         .withColumn("closing", unearned_amount("close", clamp=True))
     )
     return (
-        totals_by_period(valued, _BOOK, "month", ["billed", "closing"], closes.first, closes.last)
-        .withColumn("opening", F.lag("closing").over(Window.partitionBy(*_BOOK).orderBy("month")))
+        totals_by_period(valued, BOOK, "month", ["billed", "closing"], closes.first, closes.last)
+        .withColumn("opening", F.lag("closing").over(Window.partitionBy(*BOOK).orderBy("month")))
         .where(F.col("month") >= months.first)
         .withColumn("earned", F.expr("opening + billed - closing"))
         .select(
             month_label("month").alias("month"),
-            *_BOOK,
+            *BOOK,
             *(F.col(amount).cast(TOTAL) for amount in ("opening", "billed", "earned", "closing")),
         )
     )
@@ -94,8 +94,8 @@ def unbilled_premium(mart: Mart, as_of: int) -> DataFrame:
         .withColumn("earned_amount", F.col("amount") - unearned_amount(as_of, clamp=True))
         .groupBy("policy_locator")
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"), total("earned_amount").alias("earned"))
-        .join(mart.keyed("policy", *_BOOK), "policy_locator")
-        .groupBy(*_BOOK)
+        .join(policy_books(mart), "policy_locator")
+        .groupBy(*BOOK)
         .agg(
             F.count("*").alias("policies"),
             F.sum("lines").alias("lines"),

@@ -16,6 +16,7 @@ from bordereau.functions.money import TOTAL, prorate, total, total_or_zero
 from bordereau.functions.validity import in_period, issued, on_the_books, unreplaced, unreplaced_at
 from bordereau.operators.joins import lookup
 from bordereau.operators.ordered import OrderedGroups, running_sum
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
 
@@ -134,8 +135,8 @@ def renewal_rate_change(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
         .groupBy("peril_locator", "policy_locator", "instant")
         .agg(F.max("expiring").alias("expiring"), F.max("renewing").alias("renewing"))
         .where("expiring IS NOT NULL AND renewing IS NOT NULL")
-        .transform(lookup, mart.keyed("policy", "product_name", "currency"), "policy_locator")
-        .groupBy("product_name", "currency", quarter_number("instant", tz).alias("quarter"))
+        .transform(lookup, policy_books(mart), "policy_locator")
+        .groupBy(*BOOK, quarter_number("instant", tz).alias("quarter"))
         .agg(
             F.count("*").alias("perils"),
             total("expiring").alias("expiring_price"),

@@ -76,6 +76,9 @@ class LiveTable:
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_seen(batch):
+            # Spark repeats only its last batch. An older number means that it has started counting afresh.
+            if self.table.has_seen(batch + 1):
+                raise RuntimeError(f"the checkpoint in {self._folder} is behind its table; start in a new folder")
             return
         # The upsert commits the batch, so the quarantine comes first, in a folder that a retry replaces.
         if self._reject is not None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, format_date, local_date
 from bordereau.functions.money import TOTAL
 from bordereau.operators.joins import lookup
+from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.written import premium_movements
 from bordereau.sources.keyed_table import Layout
 from bordereau.sources.mart import Mart
@@ -27,7 +28,7 @@ def ledger_daily_totals(postings: DataFrame, mart: Mart, output: str, tz: str =
     A late line counts on its own day. One without a posted time, or without a policy in `mart`, is
     quarantined.
     """
-    policies = mart.keyed("policy", "product_name", "currency", "true AS has_policy")
+    policies = mart.keyed("policy", *BOOK, "true AS has_policy")
 
     def prepare(lines: DataFrame) -> DataFrame:
         return (
@@ -50,7 +51,7 @@ def written_premium(segments: DataFrame, mart: Mart, output: str, tz: str = DEFA
 
     Each segment arrives once. Those that are not issued, or have no policy in `mart`, move nothing.
     """
-    policies = mart.keyed("policy", "product_name", "currency")
+    policies = policy_books(mart)
 
     def prepare(arrived: DataFrame) -> DataFrame:
         return (

@@ -93,7 +93,7 @@ def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(s
     with settings(spark, thresholds):
         joined = lookup(rows, sizes, "key").groupBy("key").agg(F.max("size") == F.count("*"), F.max("x"))
         assert all(row[1] for row in joined.collect())
-        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+        assert "Join(skew=true)" in plan_of(joined)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

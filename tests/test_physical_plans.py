@@ -29,6 +29,8 @@ def test_a_report_has_no_product_no_python_and_no_funnel(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", physical)
     assert ("SinglePartition" in physical) == (name in GRAND_TOTALS)
     assert ("BroadcastExchange" in physical) == (name in BROADCASTS)
+    # A hot key can be split only if both sides of its join come straight from a shuffle.
+    assert physical.count("Exchange hashpartitioning(xxhash64(") == 2 * physical.count("SortMergeJoin [xxhash64(")
 
 
 @pytest.mark.parametrize(

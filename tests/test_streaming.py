@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bordereau import read_extract
 from bordereau.equivalent_sql import statements
@@ -83,6 +84,20 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_extr
         assert live.quarantined().isEmpty()
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_rows(spark, tmp_path):
+    def catch_up():
+        versions = stream_extract_table(spark, str(tmp_path), "claim_version", max_bytes_per_batch=1)
+        return status.claim_status(versions, str(tmp_path / "output")).catch_up()
+
+    for n in (1, 2):
+        file = tmp_path / "claim_version.parquet" / f"{n}.parquet"
+        write_table(file, "claim_version", [{"id": n, "claim_locator": "C"}])
+    assert rows_of(catch_up(), "versions") == [(2,)]
+    shutil.rmtree(tmp_path / "output" / "checkpoint")
+    with pytest.raises(StreamingQueryException, match="behind its table"):
+        catch_up()
+
+
 def test_a_payment_waits_for_its_invoice_in_a_running_stream(spark, tmp_path):
     def arrive(table, name, rows):
         write_table(tmp_path / "arriving.parquet", table, rows)
