@@ -13,8 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark splits an oversized join partition only if both sides come straight from a shuffle and nothing
     downstream reuses the join's partitioning. Joining to an aggregate, or grouping by the key
     afterwards, silently switches that off. Joining on the key's hash as well as the key gives the join
-    a partitioning of its own, so the split is always available. It also gives the sort a prefix that
-    tells locators apart. Whether a side is small enough to broadcast is left to Spark's size check.
+    a partitioning of its own, so no neighbour can prevent the split. The settings that it needs are in
+    `session.RECOMMENDED_SETTINGS`. Whether a side is small enough to broadcast is left to Spark's size check.
 
     Where both sides hold each key at most once, use a plain join: it can reuse a partitioning.
     """

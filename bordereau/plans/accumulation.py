@@ -49,9 +49,9 @@ def insured_value_accumulation(mart: Mart, as_of: int) -> DataFrame:
 def claim_surges(mart: Mart, min_evidence: float = 8.0, tz: str = DEFAULT_ZONE) -> DataFrame:
     """The weeks in which a territory had far more incidents than usual, as after a storm.
 
-    The claims `expected` are the territory's usual share of all that week's claims, which
-    allows for growth and season. `evidence` is the Poisson log-likelihood ratio of the actual count against
-    that; chance alone exceeds 8 in about one territory-week in 30,000. A policy's territory is the last one saved.
+    The claims `expected` are the territory's usual share of all that week's claims, which allows for growth and
+    season. `evidence` is the Poisson log-likelihood ratio of the actual count against that; chance alone exceeds 8
+    in about one territory-week in 3,000 at most. A policy's territory is the last one saved.
     """
     territories = (
         policy_field_values(mart, "territory")

@@ -6,6 +6,8 @@ RECOMMENDED_SETTINGS = {
     # Joins leave their hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 shuffle partitions Spark records only their average size, which hides a hot one, unless told this.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where every partition of the smaller side measures under this, hash it and spare sorting the larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression costs more than planning a small report.

@@ -79,7 +79,8 @@ def test_a_hot_group_is_cut_up_even_if_all_its_rows_share_one_instant(spark):
     assert blocks.groupBy(blocks.columns).count().agg(F.max("count")).first()[0] < 5_000
 
 
-def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(spark):
+@pytest.mark.parametrize("partitions", ["32", "2100"])
+def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(spark, partitions):
     rows = spark.range(0, 90_000, numPartitions=12).selectExpr(
         "string(if(id % 3 = 0, 0, id % 997)) AS key", "xxhash64(id) AS x"
     )
@@ -88,7 +89,7 @@ def test_the_hot_key_of_a_lookup_is_split_although_both_neighbours_group_by_it(s
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.shuffle.partitions": partitions,
     }
     with settings(spark, thresholds):
         joined = lookup(rows, sizes, "key").groupBy("key").agg(F.max("size") == F.count("*"), F.max("x"))
