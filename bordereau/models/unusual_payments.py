@@ -26,10 +26,11 @@ TRAITS = {
 
 
 def unusual_claim_payables(mart: Mart) -> DataFrame:
-    """Every payable with its `review_rank`, its total `score`, the score of each trait and the `main_reason`.
+    """Every payable, most unusual first, with its total `score`, the score of each trait and the `main_reason`.
 
     The traits are the amount, among payments of the same kind of peril and reserve; the days since the claim was
     made; the number of claims on which the recipient is paid; and the payment's part in reversals.
+    `review_rank` is its place in the queue of the team that handles the claim's product.
     """
     bands = [
         f"struct({peers} AS peers, string({band}) AS band) AS {trait}_band" for trait, (peers, band) in TRAITS.items()
@@ -52,10 +53,12 @@ def unusual_claim_payables(mart: Mart) -> DataFrame:
     strongest = ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in TRAITS)
     scored = payments.selectExpr("*", f"{' + '.join(scores)} AS score").withColumn("descending", -F.col("score"))
     return (
-        OrderedGroups.of(scored, [], ["descending", "payable_locator"])
+        OrderedGroups.of(scored, ["product_name"], ["descending", "payable_locator"])
         .scan(review_rank=position())
         .to_frame()
+        .orderBy("descending", "payable_locator")
         .selectExpr(
+            "product_name",
             "review_rank",
             "payable_locator",
             "claim_locator",
@@ -81,7 +84,7 @@ def _described_payables(mart: Mart) -> DataFrame:
     oldest_first = ["claim_created_timestamp", "claim_locator", "peril_locator"]
     claims = (
         top_per_group(mart.claim_lines(), ["sub_claim_locator"], oldest_first, 1)
-        .select("sub_claim_locator", *oldest_first)
+        .select("sub_claim_locator", "claim_product_name", *oldest_first)
         .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator", "left")
     )
     reversals = payables.groupBy(F.col("reversed_locator").alias("locator")).agg(F.count("*").alias("times_reversed"))
@@ -102,6 +105,7 @@ def _described_payables(mart: Mart) -> DataFrame:
         .transform(lookup, originals, "reversed_locator", "left")
         .transform(lookup, reach, "recipient", "left")
         .selectExpr(
+            "claim_product_name AS product_name",
             "locator AS payable_locator",
             "claim_locator",
             "peril_name",

@@ -120,13 +120,12 @@ class _Cuts:
         """Samples the rows; None if no group would fill two blocks."""
         spark, row_count = rows.sparkSession, rows.count()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        # Without keys the one group is the whole input, which is spread out however small it is.
-        block_rows = max(min_block_rows(spark) if keys else 1, math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)))
+        block_rows = max(min_block_rows(spark), math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)))
         if row_count < 2 * block_rows:
             return None
 
         # Groups are told apart by a hash here. A collision only cuts a small group that needed no cutting.
-        group_hash = F.xxhash64(F.lit(0), *keys)
+        group_hash = F.xxhash64(*keys)
         place = F.struct(group_hash.alias("_group"), *order)
         stride = min(SAMPLES_PER_BLOCK, block_rows)
         sample = rows.select(*keys, *order).sample(stride / block_rows, seed=1).select(place.alias("place"))

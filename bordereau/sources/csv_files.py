@@ -6,7 +6,8 @@ An output is a folder of RFC 4180 files, each with a header. A null is an empty
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
@@ -14,6 +15,7 @@ from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
 # Records may hold line breaks, so one task reads a whole file. This keeps the files to a task's size.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+_FILES = "part-*.csv"
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 
@@ -23,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, label: str = "output") -> None:
     `label` is kept in the marker, so that a later `is_complete` can tell whose output this is.
     """
     folder = Location(rows.sparkSession, path)
-    folder.claim_for_output("part-*.csv")
+    folder.claim_for_output(_FILES)
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(folder.path, mode="overwrite")
     (folder / _marker(folder, label)).touch()
@@ -36,20 +38,23 @@ def is_complete(spark: SparkSession, path: str, label: str = "*") -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a finished output back exactly as it was written. A record that does not fit fails the job."""
-    # Field columns can differ in case alone, so they are read by position and named afterwards.
-    by_position = StructType([StructField(f"_c{n}", field.dataType) for n, field in enumerate(schema)])
+    """Reads a finished output back exactly as it was written. A header or record that does not fit fails the job."""
     # Spark reads `""` as null too, unless some other text stands for null. This one occurs nowhere.
     reader = _reader(spark, path).options(nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    if len({name.lower() for name in schema.names}) == len(schema):
+        return reader.schema(schema).csv(escape_glob(path), enforceSchema=False)
+    # Field columns can differ in case alone, and Spark can read those only by position.
+    by_position = StructType([StructField(f"_c{n}", field.dataType) for n, field in enumerate(schema)])
     return reader.schema(by_position).csv(escape_glob(path)).toDF(*schema.names)
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:
     """One row whose `row_count` is the number of records in a finished output, whatever its columns."""
-    return _reader(spark, path).schema("first_cell string").csv(escape_glob(path)).selectExpr("count(*) AS row_count")
+    with_headers = _reader(spark, path).schema("first_cell string").csv(escape_glob(path), header=False)
+    return with_headers.select((F.count("*") - Location(spark, path).count(_FILES)).alias("row_count"))
 
 
-def _reader(spark: SparkSession, path: str):
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not is_complete(spark, path):
         raise IncompleteOutputError(f"{path} is not a finished CSV output")
     # Left unset, `charToEscapeQuoteEscaping` is NUL, and the parser drops that character from quoted text.
@@ -57,4 +62,4 @@ def _reader(spark: SparkSession, path: str):
 
 
 def _marker(folder: Location, label: str) -> str:
-    return f"_COMPLETE.{folder.count('part-*.csv')}.{label}"
+    return f"_COMPLETE.{folder.count(_FILES)}.{label}"

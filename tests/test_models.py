@@ -176,11 +176,13 @@ def test_relativities_balance_on_odd_books(spark, extract):
 
 
 def test_every_payment_is_ranked_once_in_order_of_score(spark, extract, as_on_a_cluster):
-    ranked = rows_of(presets.unusual_claim_payables(spark, extract), "review_rank", "score", "payable_locator")
+    ranked = presets.unusual_claim_payables(spark, extract).collect()
     payables = connect(extract).sql("SELECT locator FROM claim_payable").fetchall()
-    assert sorted((locator,) for *_, locator in ranked) == sorted(payables)
-    assert [rank for rank, *_ in ranked] == list(range(1, len(payables) + 1))
-    assert all(higher[1] >= lower[1] >= 0 for higher, lower in zip(ranked, ranked[1:]))
+    assert sorted((row.payable_locator,) for row in ranked) == sorted(payables)
+    assert all(higher.score >= lower.score >= 0 for higher, lower in zip(ranked, ranked[1:]))
+    for product in {row.product_name for row in ranked}:
+        queue = [row.review_rank for row in ranked if row.product_name == product]
+        assert queue == list(range(1, len(queue) + 1))
 
 
 def test_planted_oddities_lead_the_review_with_the_right_reasons(mart_of):

@@ -77,12 +77,15 @@ def test_a_mart_can_lie_in_the_catalog(spark, awkward_extract):
     assert rows_of(read_catalog(spark, "global_temp")["invoice"]) == rows_of(invoices)
 
 
+@pytest.mark.parametrize("last_column", ["z", "A"])
 @settings(max_examples=8, deadline=None, database=None)
 @given(texts=st.lists(st.none() | st.text() | st.text('",\\\r\n \x00#'), max_size=40))
 @example(texts=[*AWKWARD_TEXTS, None, "null", "\\N", '""', '"\x00', "\ufeffmark", "long " * 5_000])
-def test_any_text_survives_csv(spark, tmp_path_factory, texts):
+def test_any_text_survives_csv(spark, tmp_path_factory, last_column, texts):
     records = [(text, n, Decimal("-0.0001"), text) for n, text in enumerate(texts)]
-    rows = frame(spark, "a string, n long, amount decimal(18,4), z string", records).toDF("a", "n", 'x.y, "z"\n', "A")
+    rows = frame(spark, "a string, n long, amount decimal(18,4), z string", records).toDF(
+        "a", "n", 'x.y, "z"\n', last_column
+    )
     path = str(tmp_path_factory.mktemp("csv") / "report [1].csv")
     write_csv(rows, path)
     back = read_csv(spark, path, rows.schema)
@@ -91,6 +94,12 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     assert count_records(spark, path).first().row_count == len(texts)
 
 
+def test_a_csv_output_with_other_columns_is_refused(spark, tmp_path):
+    write_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), spark.range(1).toDF("other").schema).collect()
+
+
 def test_a_csv_output_that_lost_a_file_is_not_complete(spark, tmp_path):
     rows = spark.range(0, 10, numPartitions=2)
     write_csv(rows, str(tmp_path / "out"))
