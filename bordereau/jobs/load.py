@@ -56,6 +56,9 @@ def _load_table(table: str, rows: DataFrame, output: str) -> dict:
     count, usable = F.count("*").alias("rows"), F.col("quarantine_reason") == ""
     judged = rows.withColumn("quarantine_reason", _quarantine_reason(table))
     kept = judged.observe(read, count).where(usable).drop("quarantine_reason")
+    if table == "financial_transaction":
+        # Late postings spoil the time range of every Parquet page. Sorted, a period's report skips the other pages.
+        kept = kept.sortWithinPartitions("posted_timestamp")
     replace_parquet(kept.observe(loaded, count), f"{output}/{table}")
     # A clean table is not scanned again, but its quarantine is still emptied.
     rejected = judged.limit(0) if read.get == loaded.get else judged.where(~usable).hint("rebalance")

@@ -129,6 +129,13 @@ def test_a_load_quarantines_with_reasons_keeps_extra_columns_and_replaces_the_la
     assert spark.read.parquet(f"{output}/quarantine/financial_transaction").isEmpty()
 
 
+def test_the_loaded_ledger_is_in_time_order_within_each_file(mart_of, tmp_path):
+    lines = [{"id": n, "policy_locator": "P", "posted_timestamp": at} for n, at in enumerate([JUNE, MAY, JUNE + 1])]
+    mart_load(mart_of(financial_transaction=lines), str(tmp_path))
+    (file,) = data_files(tmp_path / "financial_transaction")
+    assert pq.read_table(file)["id"].to_pylist() == [1, 0, 2]
+
+
 def test_a_load_writes_nothing_if_any_table_breaks_its_schema(spark, tmp_path):
     folder = write_extract(tmp_path / "extract")
     pq.write_table(pa.table({"id": [1.5]}), f"{folder}/claim_version.parquet")
