@@ -1,31 +1,32 @@
 """Generalized linear models on categorical rating factors, fitted with Spark ML.
 
 A row describes itself in a column `levels`, a list of texts such as `territory=north`. Rows with the same
-levels form a rating cell. A GLM depends on a cell only through its total weight and mean outcome, so the rows
-are summed per cell once, and the iterations run on the cells.
+levels form a rating cell. A GLM depends on a cell only through its total weight and outcome, so the rows are
+summed per cell once, and the iterations run on the cells.
+
+Spark's own GLM solver takes full Newton steps, and diverges on outcomes as lopsided as claims can be. Its logistic
+regression searches each step and does not. So all three families are fitted as the odds of a cell's outcome against
+its weight. In units that make those odds small this is Poisson regression (Fithian and Hastie, "Finite-sample
+equivalence in statistical models for presence-only data", 2013), and in units that make them large it is gamma
+regression, both with a log link.
 """
 
-from __future__ import annotations
+import math
+from dataclasses import dataclass, field
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.functions.columns import collection_literal
 from bordereau.sources.scratch import materialize_measuring
 
-# Spark's solver takes 4096 coefficients. Levels beyond the most widespread are priced at the base rate.
-MAX_LEVELS = 4_000
+# Levels beyond the most widespread this many are priced at the base rate.
+MAX_LEVELS = 5_000
 
-# Family -> its link, and the information in one unit of weight at a given mean.
-_FAMILIES = {
-    "poisson": ("log", lambda mean: mean),
-    "gamma": ("log", lambda mean: 1.0),
-    "binomial": ("logit", lambda mean: mean * (1 - mean)),
-}
+# The odds that the mean outcome is scaled to. A binomial outcome has odds of its own.
+_MEAN_ODDS = {"poisson": 0.02, "gamma": 50.0, "binomial": None}
 
 
 def level(factor: str, value: Column | str) -> Column:
@@ -35,43 +36,51 @@ def level(factor: str, value: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A fitted model. Without a `pipeline` the data held nothing to learn, and it predicts `base_rate`."""
+    """A rate table: a `base`, multiplied by the factor of each of a row's levels.
+
+    The product is the expected outcome per unit of weight or, if `gives_odds`, the odds of the outcome.
+    """
 
-    base_rate: float
-    pipeline: PipelineModel | None = None
+    base: float
+    factors: dict[str, float] = field(default_factory=dict)
+    gives_odds: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds `prediction`, the expected outcome per unit of weight. Unseen levels have no effect."""
-        if self.pipeline is None:
-            return rows.withColumn("prediction", F.lit(self.base_rate))
-        return self.pipeline.transform(rows).drop("features")
-
-    def effects(self) -> dict[str, float]:
-        """Each level's coefficient, on the scale of the link."""
-        if self.pipeline is None:
-            return {}
-        encoder, regression = self.pipeline.stages
-        return dict(zip(encoder.vocabulary, regression.coefficients.toArray().tolist()))
+        factor_of = collection_literal(self.factors, "map<string, double>")
+        rate = F.aggregate("levels", F.lit(self.base), lambda so_far, one: so_far * F.nvl(factor_of[one], F.lit(1.0)))
+        return rows.withColumn("prediction", 1 / (1 + 1 / rate) if self.gives_odds else rate)
 
 
 def fit_factor_model(rows: DataFrame, family: str, outcome: Column, weight: Column, spread: float = 0.5) -> FactorModel:
-    """Fits the `outcome` per unit of `weight` to the rows' `levels`.
+    """Fits the `outcome` per unit of `weight` to the rows' `levels`, as `poisson`, `gamma` or `binomial`.
 
-    A ridge penalty shrinks thin levels towards the base rate. It equals a prior belief that coefficients have
-    the standard deviation `spread`, so it fades as the data grows.
+    A ridge penalty shrinks thin levels towards the base rate. It equals a prior belief that the effects have the
+    standard deviation `spread`, so it fades as the data grows.
     """
-    link, information = _FAMILIES[family]
+    mean_odds = _MEAN_ODDS[family]
     cells = rows.groupBy("levels").agg(
         F.sum(outcome.cast("double")).alias("outcome"), F.sum(weight.cast("double")).alias("weight")
     )
     cells, sums = materialize_measuring(cells, "rating-cells", outcome=F.sum("outcome"), weight=F.sum("weight"))
     outcomes, weights = sums["outcome"] or 0.0, sums["weight"] or 0.0
-    if not outcomes or not information(outcomes / weights):
+    if outcomes == 0 or (mean_odds is None and outcomes == weights):
         # Half an event keeps the rate away from the certainty that no finite sample supports.
         return FactorModel((outcomes + 0.5) / (weights + 1))
-
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS)
-    penalty = 1 / (spread**2 * weights * information(outcomes / weights))
-    regression = GeneralizedLinearRegression(family=family, link=link, weightCol="weight", regParam=penalty, tol=1e-3)
-    labelled = cells.withColumn("label", F.col("outcome") / F.col("weight"))
-    return FactorModel(outcomes / weights, Pipeline(stages=[encoder, regression]).fit(labelled))
+    if mean_odds is None:
+        odds, factors = _fit_odds(cells.withColumn("against", F.col("weight") - F.col("outcome")), weights, spread)
+        return FactorModel(odds, factors, gives_odds=True)
+
+    unit = outcomes / weights / mean_odds
+    # Only the rarer side counts real observations: the events of a Poisson model, or the rows of a gamma model.
+    trials = outcomes * (1 + 1 / mean_odds) if mean_odds < 1 else weights * (1 + mean_odds)
+    odds, factors = _fit_odds(cells.withColumn("against", F.col("weight") * unit), trials, spread)
+    return FactorModel(odds * unit, factors)
+
+
+def _fit_odds(cells: DataFrame, trials: float, spread: float) -> tuple[float, dict[str, float]]:
+    """The base odds `outcome : against` and each level's factor, trusting the cells as much as that many `trials`."""
+    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS).fit(cells)
+    sides = encoder.transform(cells).selectExpr("features", "stack(2, 1D, outcome, 0D, against) AS (label, mass)")
+    fitted = LogisticRegression(weightCol="mass", regParam=1 / (spread**2 * trials), standardization=False).fit(sides)
+    return math.exp(fitted.intercept), dict(zip(encoder.vocabulary, map(math.exp, fitted.coefficients.toArray())))

@@ -149,11 +149,20 @@ def test_a_factor_model_recovers_known_effects_and_tolerates_unseen_levels(spark
     model = fit_factor_model(cells, family, F.col("outcome"), F.lit(1e6))
     predicted = {tuple(row.levels): row.prediction for row in model.predict(cells).collect()}
     assert predicted == pytest.approx(means, rel=1e-3)
-    assert model.effects()["age=3"] - model.effects()["age=1"] == pytest.approx(math.log(3), rel=1e-3)
+    assert model.factors["age=3"] / model.factors["age=1"] == pytest.approx(3, rel=1e-3)
     unseen = model.predict(frame(spark, "levels array<string>", [(["zone=9"],)])).first().prediction
     assert min(means.values()) < unseen < max(means.values())
 
 
+@pytest.mark.parametrize("family", ["poisson", "gamma"])
+def test_a_factor_model_stays_sound_on_lopsided_outcomes(spark, family):
+    rows = [([f"zone={n % 7}", f"age={n % 11}"], 0.005 if n else 1e7) for n in range(77)]
+    cells = frame(spark, "levels array<string>, outcome double", rows)
+    predicted = fit_factor_model(cells, family, F.col("outcome"), F.lit(1)).predict(cells).collect()
+    assert all(0 < row.prediction < 2e7 for row in predicted)
+    assert max(predicted, key=lambda row: row.prediction).outcome == 1e7
+
+
 def assert_balanced(spark, folder):
     rated = presets.rating_relativities(spark, folder)
     assert_matches_sql(rated.select(rated.columns[:4]), RATING_CELLS, folder)
