@@ -47,6 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Their help texts are the functions' docstrings."""
     parser = argparse.ArgumentParser(prog="bordereau", description="Insurance reporting on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():

@@ -1,4 +1,4 @@
-"""Publishes an extract as the mart's flat tables, setting aside the rows that no report can use."""
+"""Publishes an extract as the mart's flat tables, setting aside rows that are orphaned or run backwards."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -54,14 +54,14 @@ def _load_table(table: str, rows: DataFrame, output: str) -> dict:
     """Writes a table and its quarantine, counting the rows on their way to the files."""
     read, loaded, quarantined = Observation(), Observation(), Observation()
     count, usable = F.count("*").alias("rows"), F.col("quarantine_reason") == ""
-    judged = rows.withColumn("quarantine_reason", _quarantine_reason(table))
-    kept = judged.observe(read, count).where(usable).drop("quarantine_reason")
+    marked = rows.withColumn("quarantine_reason", _quarantine_reason(table))
+    kept = marked.observe(read, count).where(usable).drop("quarantine_reason")
     if table == "financial_transaction":
         # Late postings spoil the time range of every Parquet page. Sorted, a period's report skips the other pages.
         kept = kept.sortWithinPartitions("posted_timestamp")
     replace_parquet(kept.observe(loaded, count), f"{output}/{table}")
     # A clean table is not scanned again, but its quarantine is still emptied.
-    rejected = judged.limit(0) if read.get == loaded.get else judged.where(~usable).hint("rebalance")
+    rejected = marked.limit(0) if read.get == loaded.get else marked.where(~usable).hint("rebalance")
     replace_parquet(rejected.observe(quarantined, count), f"{output}/quarantine/{table}")
     counts = {"rows_read": read, "rows_loaded": loaded, "rows_quarantined": quarantined}
     return {"table_name": table} | {name: seen.get["rows"] for name, seen in counts.items()}

@@ -32,23 +32,7 @@ def unusual_claim_payables(mart: Mart) -> DataFrame:
     made; the number of claims on which the recipient is paid; and the payment's part in reversals.
     `review_rank` is its place in the queue of the team that handles the claim's product.
     """
-    bands = [
-        f"struct({peers} AS peers, string({band}) AS band) AS {trait}_band" for trait, (peers, band) in TRAITS.items()
-    ]
-    payments = materialize(_described_payables(mart).selectExpr("*", *bands), "payments")
-    every_band = ", ".join(f"'{trait}', {trait}_band" for trait in TRAITS)
-    most_common = F.max("count").over(Window.partitionBy("trait", "band.peers"))
-    surprises = (
-        payments.selectExpr(f"stack({len(TRAITS)}, {every_band}) AS (trait, band)")
-        .groupBy("trait", "band")
-        .count()
-        .select("trait", "band", F.log2(most_common / F.col("count")).alias("bits"))
-        .transform(materialize, "band-scores")
-    )
-    for trait in TRAITS:
-        of_trait = surprises.where(f"trait = '{trait}'").selectExpr(f"band AS {trait}_band", f"bits AS {trait}_score")
-        payments = lookup(payments, of_trait, f"{trait}_band")
-
+    payments = _with_trait_scores(_described_payables(mart))
     scores = [f"{trait}_score" for trait in TRAITS]
     strongest = ", ".join(f"struct({trait}_score AS bits, '{trait}' AS trait)" for trait in TRAITS)
     scored = payments.selectExpr("*", f"{' + '.join(scores)} AS score").withColumn("descending", -F.col("score"))
@@ -77,10 +61,31 @@ def unusual_claim_payables(mart: Mart) -> DataFrame:
     )
 
 
+def _with_trait_scores(payments: DataFrame) -> DataFrame:
+    """Adds `<trait>_score` for each trait."""
+    bands = [
+        f"struct({peers} AS peers, string({band}) AS band) AS {trait}_band" for trait, (peers, band) in TRAITS.items()
+    ]
+    payments = materialize(payments.selectExpr("*", *bands), "payments")
+    every_band = ", ".join(f"'{trait}', {trait}_band" for trait in TRAITS)
+    most_common = F.max("count").over(Window.partitionBy("trait", "band.peers"))
+    surprises = (
+        payments.selectExpr(f"stack({len(TRAITS)}, {every_band}) AS (trait, band)")
+        .groupBy("trait", "band")
+        .count()
+        .select("trait", "band", F.log2(most_common / F.col("count")).alias("bits"))
+        .transform(materialize, "band-scores")
+    )
+    for trait in TRAITS:
+        of_trait = surprises.where(f"trait = '{trait}'").selectExpr(f"band AS {trait}_band", f"bits AS {trait}_score")
+        payments = lookup(payments, of_trait, f"{trait}_band")
+    return payments
+
+
 def _described_payables(mart: Mart) -> DataFrame:
     """One row per payable, with the facts that its traits are made of. Unknown facts are null."""
     payables = mart["claim_payable"]
-    # Several sub-claims may share a locator; a payable is then judged by the oldest claim among them.
+    # Several sub-claims may share a locator; a payable is then placed on the oldest claim among them.
     oldest_first = ["claim_created_timestamp", "claim_locator", "peril_locator"]
     claims = (
         top_per_group(mart.claim_lines(), ["sub_claim_locator"], oldest_first, 1)

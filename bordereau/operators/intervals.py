@@ -16,19 +16,10 @@ from bordereau.sources.scratch import materialize
 
 _HAS_LENGTH = "start_timestamp < end_timestamp"
 
-# Ranks 1, 2, 3, ... are the leaves of a binary tree: node `n` at `level` holds the ranks `r` with
-# `r >> level = n`. A range of ranks is made of at most two nodes per level, and a rank lies in one node
-# per level. So a range and a rank inside it share exactly one node, and others share none.
-_NODES_OF_RANK = "transform(sequence(0, length(bin(rank)) - 1), level -> shiftright(rank, level) * 64 + level)"
-_NODES_OF_RANGE = """
-    flatten(transform(
-        sequence(0, length(bin(last_rank - first_rank + 1)) - 1),
-        level -> filter(
-            array(
-                if(shiftright(first_rank - 1, level) % 2 = 0, shiftright(first_rank - 1, level) + 1, NULL) * 64 + level,
-                if(shiftright(last_rank + 1, level) % 2 = 1, shiftright(last_rank + 1, level) - 1, NULL) * 64 + level),
-            node -> node IS NOT NULL AND shiftright(first_rank - 1, level) + 1 < shiftright(last_rank + 1, level))))
-"""
+# Ranks 1, 2, 3, ... are the leaves of a binary tree, in which `node` at `level` holds the ranks `r` with
+# `r >> level = node`. A rank lies in one node per level, and a range of ranks is tiled by at most two nodes per
+# level. So a range and a rank inside it share exactly one node, and matching them is an equi-join.
+_NODE = ("level", "node")
 
 
 def assign_spans(intervals: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
@@ -68,9 +59,9 @@ def overlaps(intervals: DataFrame, key: str, label: str) -> DataFrame:
         .transform(materialize, "ranked-intervals")
     )
     earlier = _nodes_of_ranges(ranked.withColumn("first_rank", F.col("rank") + 1)).selectExpr(
-        key, "node", f"{label} AS earlier", "end_timestamp AS earlier_end"
+        key, *_NODE, f"{label} AS earlier", "end_timestamp AS earlier_end"
     )
-    return lookup(earlier, _nodes_of_ranks(ranked), [key, "node"]).selectExpr(
+    return lookup(earlier, _nodes_of_ranks(ranked), [key, *_NODE]).selectExpr(
         key,
         "earlier",
         f"{label} AS later",
@@ -102,19 +93,34 @@ def covering(points: DataFrame, intervals: DataFrame, key: str, instant: str, pr
         .groupBy(key, preference)
         .agg((F.min("rank") + 1).alias("first_rank"), F.max("rank").alias("last_rank"))
         .transform(_nodes_of_ranges)
-        .groupBy(key, "node")
+        .groupBy(key, *_NODE)
         .agg(F.count("*").alias("intervals"), F.max(preference).alias("best"))
     )
     return (
-        lookup(_nodes_of_ranks(swept.where("is_point = 1")), nodes, [key, "node"])
+        lookup(_nodes_of_ranks(swept.where("is_point = 1")), nodes, [key, *_NODE])
         .groupBy(key, instant)
         .agg(F.sum("intervals").alias("intervals"), F.max("best").alias("best"))
     )
 
 
 def _nodes_of_ranks(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("node", F.explode(F.expr(_NODES_OF_RANK)))
+    """One row per node that holds `rank`, but for node 0, which no range can fill because there is no rank 0."""
+    return _per_level(rows, "rank").withColumn("node", F.expr("shiftright(rank, level)"))
 
 
 def _nodes_of_ranges(rows: DataFrame) -> DataFrame:
-    return rows.where("first_rank <= last_rank").withColumn("node", F.explode(F.expr(_NODES_OF_RANGE)))
+    """One row per node in the tiling of `first_rank` to `last_rank`.
+
+    Of the nodes of a level that lie wholly inside the range, siblings are left to their parent. That leaves the
+    first if it is a right child and the last if it is a left child.
+    """
+    inside = _per_level(rows.where("first_rank <= last_rank"), "last_rank - first_rank + 1").selectExpr(
+        "*", "shiftright(first_rank - 1, level) + 1 AS first_node", "shiftright(last_rank + 1, level) - 1 AS last_node"
+    )
+    unpaired = "stack(2, if(first_node % 2 = 1, first_node, NULL), if(last_node % 2 = 0, last_node, NULL)) AS node"
+    return inside.where("first_node <= last_node").selectExpr("*", unpaired).where("node IS NOT NULL")
+
+
+def _per_level(rows: DataFrame, width: str) -> DataFrame:
+    """One row per `level` whose nodes hold no more than `width` ranks."""
+    return rows.withColumn("level", F.expr(f"explode(sequence(0, length(bin({width})) - 1))"))

@@ -54,6 +54,8 @@ def earned_premium_monthly(mart: Mart, months: Months) -> DataFrame:
     """
     policies = policy_books(mart)
     beyond = F.lit(months.last + 1)
+    # In month numbers: a segment is on the books at the closes in [counts_from, counts_until), and `settles` is the
+    # last of them at which its share changes. Each share is then added in its month and taken away when it lapses.
     shares = (
         mart["peril_characteristics"]
         .where((F.col("issued_timestamp") < months.end) & (F.col("start_timestamp") < months.end))
