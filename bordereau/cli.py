@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -34,6 +35,8 @@ _STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Runs one command, and shows or saves its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("bordereau").setLevel(logging.INFO)
     command = COMMANDS[options.command]
     spark = SparkSession.getActiveSession() or build_session(f"bordereau {options.command}")
     with temporary_tables():

@@ -5,6 +5,7 @@ Each export is a folder of CSV files in the form that `sources.csv_files` descri
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -20,6 +21,8 @@ from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.scratch import temporary_tables
 
+logger = logging.getLogger(__name__)
+
 
 def export_on_risk(mart: Mart, product: str, as_of: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Exports a product's cover at `as_of`, with a column per custom field, and returns it as written."""
@@ -70,7 +73,9 @@ def export_report_batch(
 
     def write_if_missing(report: str, label: str) -> None:
         name, rows = exports[report]
-        if not is_complete(spark, f"{output}/{name}", label):
+        if is_complete(spark, f"{output}/{name}", label):
+            logger.info("keeping %s, which the stopped run had finished", name)
+        else:
             _export(rows, f"{output}/{name}", label)
 
     with RunLog(spark, output).run() as run:
@@ -89,4 +94,5 @@ def _export(report: Callable[[], DataFrame], output: str, label: str = "export")
     with temporary_tables():
         rows = report()
         write_csv(rows, output, label)
+    logger.info("exported %d columns to %s", len(rows.columns), output)
     return read_csv(rows.sparkSession, output, rows.schema)

@@ -14,7 +14,7 @@ from bordereau.functions.dates import DEFAULT_ZONE, format_date
 from bordereau.functions.money import total_or_zero
 from bordereau.sources.files import escape_glob
 from bordereau.sources.mart import Mart
-from bordereau.sources.run_log import RunLog
+from bordereau.sources.run_log import RunLog, pin_parameters
 from bordereau.sources.schemas import MART_SCHEMAS
 
 
@@ -26,6 +26,7 @@ def ledger_incremental_export(mart: Mart, output: str, runs: int = 1, tz: str =
     """
     if runs < 1:
         raise ValueError("there must be at least one run")
+    pin_parameters(mart.spark, output, tz=tz)
     ledger, log = mart["financial_transaction"], RunLog(mart.spark, output)
     if (interrupted := log.interrupted()) is not None:
         _archive_through(interrupted, ledger, log, output, tz)

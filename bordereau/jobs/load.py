@@ -1,15 +1,19 @@
 """Publishes an extract as the mart's flat tables, setting aside rows that are orphaned or run backwards."""
 
+import logging
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
-from bordereau.sources.files import replace_parquet
+from bordereau.sources.files import Location, replace_parquet
 from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.schemas import MART_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 # Each loaded table, largest first, and the link without which a row of it belongs to nothing.
 PARENT_LINKS = {
     "financial_transaction": "policy_locator",
@@ -44,9 +48,9 @@ def mart_load(mart: Mart, output: str, with_policyholders: bool = False) -> Data
     """
     spark = mart.spark
     tables = [*PARENT_LINKS, "policyholder"] if with_policyholders else list(PARENT_LINKS)
-    checked = dict(zip(tables, run_together(spark, mart.__getitem__, tables)))
+    run_together(spark, lambda table: Location(spark, f"{output}/{table}").check_not_read_by(mart[table]), tables)
     with RunLog(spark, output).run():
-        counts = run_together(spark, lambda table: _load_table(table, checked[table], output), tables)
+        counts = run_together(spark, lambda table: _load_table(table, mart[table], output), tables)
     return spark.createDataFrame(pa.Table.from_pylist(counts))
 
 
@@ -63,6 +67,7 @@ def _load_table(table: str, rows: DataFrame, output: str) -> dict:
     # A clean table is not scanned again, but its quarantine is still emptied.
     rejected = marked.limit(0) if read.get == loaded.get else marked.where(~usable).hint("rebalance")
     replace_parquet(rejected.observe(quarantined, count), f"{output}/quarantine/{table}")
+    logger.info("%s: %d rows loaded, %d quarantined", table, loaded.get["rows"], quarantined.get["rows"])
     counts = {"rows_read": read, "rows_loaded": loaded, "rows_quarantined": quarantined}
     return {"table_name": table} | {name: seen.get["rows"] for name, seen in counts.items()}
 

@@ -1,5 +1,7 @@
 """A stored copy of the peril segments, kept current from periodic deliveries of new and changed rows."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.keyed_table import KeyedTable, Layout
 from bordereau.sources.schemas import MART_SCHEMAS, conform
 
+logger = logging.getLogger(__name__)
+
 DELIVERY_SCHEMA = MART_SCHEMAS["peril_characteristics"]
 
 _KEPT = (
@@ -41,6 +45,7 @@ def segment_history_upsert(spark: SparkSession, source: str, output: str) -> Dat
             continue
         delivery = inbox / f"cut={cut}"
         if not (delivery / "_SUCCESS").exists():
+            logger.warning("%s is still arriving, so it and any later deliveries wait", delivery.path)
             break
         rows = conform(delivery.path, spark.read.parquet(escape_glob(delivery.path)), DELIVERY_SCHEMA)
         table.upsert(cut, rows.withColumns({"first_cut": F.lit(cut), "last_cut": F.lit(cut)}))

@@ -6,6 +6,7 @@ from bordereau.functions.dates import DEFAULT_ZONE
 from bordereau.plans.commissions import commission_statements
 from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import temporary_tables
 
 
 def publish_commission_statements(
@@ -16,11 +17,12 @@ def publish_commission_statements(
     Given a `month`, it replaces that month alone, even if no statement is left for it. The others stay as
     they were sent out, with the year-to-date totals of that time.
     """
-    Location(mart.spark, output).claim_for_output("month=*")
-    statements = commission_statements(mart, month, tz)
-    if month is None:
-        writer = statements.hint("rebalance", "month").write.option("partitionOverwriteMode", "static")
-        writer.parquet(output, mode="overwrite", partitionBy="month")
-    else:
-        statements.drop("month").write.parquet(f"{output}/month={month}", mode="overwrite")
+    with temporary_tables():
+        statements = commission_statements(mart, month, tz)
+        Location(mart.spark, output).claim_for_output(statements, "month=*")
+        if month is None:
+            writer = statements.hint("rebalance", "month").write.option("partitionOverwriteMode", "static")
+            writer.parquet(output, mode="overwrite", partitionBy="month")
+        else:
+            statements.drop("month").write.parquet(f"{output}/month={month}", mode="overwrite")
     return mart.spark.read.schema(statements.schema).parquet(escape_glob(output)).select(statements.columns)

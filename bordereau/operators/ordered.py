@@ -26,6 +26,9 @@ DEFAULT_MIN_BLOCK_ROWS = 50_000
 MAX_BLOCKS = 20_000
 SAMPLES_PER_BLOCK = 20
 
+# Blocks go to tasks by their hash, so it takes many of them per task to even out the load.
+_BLOCKS_PER_TASK = 16
+
 _BLOCK = "_block"
 
 
@@ -120,7 +123,7 @@ class _Cuts:
         """Samples the rows; None if no group would fill two blocks."""
         spark, row_count = rows.sparkSession, rows.count()
         tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        block_rows = max(min_block_rows(spark), math.ceil(row_count / min(4 * tasks, MAX_BLOCKS)))
+        block_rows = max(min_block_rows(spark), math.ceil(row_count / min(_BLOCKS_PER_TASK * tasks, MAX_BLOCKS)))
         if row_count < 2 * block_rows:
             return None
 
@@ -186,6 +189,14 @@ class OrderedGroups:
         scanned = self.rows.withColumns({name: scan.within_block(window) for name, scan in scans.items()})
         return replace(self, rows=self._carry_across_blocks(scanned, scans) if self.cuts else scanned)
 
+    def rank(self, name: str) -> OrderedGroups:
+        """Adds 1 plus the number of the group's rows that are less in the first order column, as a BIGINT."""
+        value = F.struct(self.order[0])
+        numbered = self.scan(_position=position(), _value_before=previous(value))
+        first_of_ties = F.when(~F.col("_value_before").eqNullSafe(value), F.col("_position"))
+        ranked = numbered.scan(**{name: running_max(first_of_ties)})
+        return replace(ranked, rows=ranked.rows.drop("_position", "_value_before"))
+
     def to_frame(self) -> DataFrame:
         """The rows with the columns that the scans added."""
         return self.rows.drop(_BLOCK)
@@ -200,9 +211,10 @@ class OrderedGroups:
             .agg(*(scan.summarize_block(order).alias(name) for name, scan in scans.items()))
             .select(block_id.alias("_block_id"), F.struct(*carried).alias("_carry"))
         )
+        own_block = F.when(F.col(_BLOCK).isNotNull(), block_id)
         # The broadcast has one row per block, and MAX_BLOCKS bounds the blocks.
         return (
-            scanned.join(F.broadcast(carries), block_id == F.col("_block_id"), "left")
+            scanned.join(F.broadcast(carries), own_block == F.col("_block_id"), "left")
             .withColumns({name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()})
             .drop("_block_id", "_carry")
         )

@@ -7,7 +7,9 @@ from bordereau.functions.dates import DEFAULT_ZONE, Months, month_label, month_n
 from bordereau.functions.money import TOTAL, total, total_or_zero
 from bordereau.functions.validity import in_period
 from bordereau.operators.joins import lookup
+from bordereau.operators.ordered import OrderedGroups
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import materialize
 
 
 def payable_commissions(mart: Mart, start: int, end: int) -> DataFrame:
@@ -60,8 +62,7 @@ def commission_statements(mart: Mart, month: str | None = None, tz: str = DEFAUL
         year_so_far = Months.between(f"{month[:4]}-01", month, tz)
         paid &= in_period("updated_timestamp", year_so_far.start, year_so_far.end)
     recipient_year = Window.partitionBy("commission_recipient", "currency", F.expr("month div 12")).orderBy("month")
-    largest_first = Window.partitionBy("currency", "month").orderBy(F.desc("commission"))
-    statements = (
+    totals = (
         mart["financial_transaction"]
         .where("type = 'commission'")
         .transform(lookup, mart.keyed("invoice", "updated_timestamp", where=paid), "invoice_locator")
@@ -70,12 +71,17 @@ def commission_statements(mart: Mart, month: str | None = None, tz: str = DEFAUL
         .transform(lookup, mart.keyed("policy", "currency"), "policy_locator")
         .groupBy("commission_recipient", "currency", "month")
         .agg(F.count("*").alias("policies"), (-total_or_zero("amount")).alias("commission"))
-        .withColumns(
-            {
-                "year_to_date": F.sum("commission").over(recipient_year).cast(TOTAL),
-                "month_rank": F.rank().over(largest_first),
-            }
-        )
+        .withColumn("year_to_date", F.sum("commission").over(recipient_year).cast(TOTAL))
+        .transform(materialize, "monthly-commission")
+        .withColumn("largest_first", -F.col("commission"))
+    )
+    # Recipients are free text, so a month may have more of them than one task can rank.
+    statements = (
+        OrderedGroups.of(totals, ["currency", "month"], ["largest_first", "commission_recipient"])
+        .rank("month_rank")
+        .to_frame()
+        .drop("largest_first")
+        .withColumn("month_rank", F.col("month_rank").cast("int"))
         .withColumn("month", month_label("month"))
     )
     return statements if month is None else statements.where(F.col("month") == month)

@@ -72,7 +72,8 @@ def field_catalog(mart: Mart) -> DataFrame:
 def field_changes(mart: Mart) -> DataFrame:
     """The plain custom fields whose value differs from one current segment of an owner to the next.
 
-    A field's value is the sorted set of its texts. Added and removed fields show with a null side.
+    A field's value is the sorted set of its texts. Added and removed fields show with a null side. Each
+    field is compared on its own, so a segment may have any number of them.
     """
     owner = ["entity", "owner_locator"]
     step = ["locator", "previous_locator", "start_timestamp"]
@@ -90,20 +91,14 @@ def field_changes(mart: Mart) -> DataFrame:
         .select("characteristics_locator", "entity", "field_name", "field_value")
     )
 
-    def text(side: str) -> Column:
-        texts = f"filter({side}, field -> field.field_name = field_name).field_value"
-        return F.expr(f"array_join(sort_array(nullif({texts}, array())), '{SEPARATOR}')")
+    def text(on_side: Column) -> Column:
+        texts = F.sort_array(F.collect_set(F.when(on_side, F.col("field_value"))))
+        return F.when(F.size(texts) > 0, F.array_join(texts, SEPARATOR))
 
     return (
         lookup(values, sides, ["characteristics_locator", "entity"])
-        .groupBy(*step, *owner)
-        .agg(
-            F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE NOT is_new) AS old"),
-            F.expr("collect_set(struct(field_name, field_value)) FILTER (WHERE is_new) AS new"),
-        )
-        .withColumn("unmatched", F.concat(F.array_except("old", "new"), F.array_except("new", "old")))
-        .withColumn("field_name", F.explode(F.array_distinct("unmatched.field_name")))
-        .withColumns({"old_value": text("old"), "new_value": text("new")})
+        .groupBy(*step, *owner, "field_name")
+        .agg(text(~F.col("is_new")).alias("old_value"), text(F.col("is_new")).alias("new_value"))
         .where("old_value IS DISTINCT FROM new_value")
         .select(*owner, *step, "field_name", "old_value", "new_value")
         .withColumnRenamed("locator", "characteristics_locator")

@@ -25,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, label: str = "output") -> None:
     `label` is kept in the marker, so that a later `is_complete` can tell whose output this is.
     """
     folder = Location(rows.sparkSession, path)
-    folder.claim_for_output(_FILES)
+    folder.claim_for_output(rows, _FILES)
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(folder.path, mode="overwrite")
     (folder / _marker(folder, label)).touch()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,8 +57,16 @@ class Location:
         """Deletes this file or folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._handle, True)
 
-    def claim_for_output(self, pattern: str) -> None:
-        """Takes this folder as an output, if it is new, empty, or an earlier output made of `pattern` entries.
+    def check_not_read_by(self, rows: DataFrame) -> None:
+        """Fails if `rows` come from files below this folder, which Spark would clear before reading them."""
+        own = urlsplit(self._file_system.makeQualified(self._handle).toUri().toString())
+        prefix = f"{unquote(own.path).rstrip('/')}/"
+        for file in map(urlsplit, rows.inputFiles()):
+            if (file.scheme, file.netloc) == (own.scheme, own.netloc) and unquote(file.path).startswith(prefix):
+                raise FileExistsError(f"{self.path} holds this job's own input; write to another folder")
+
+    def claim_for_output(self, rows: DataFrame, pattern: str) -> None:
+        """Takes this folder for `rows`, if it is new, empty, or an earlier output made of `pattern` entries.
 
         Spark's overwrite mode clears its target, so a mistyped path must fail before the write. The claim is a
         hidden file beside the folder, where it outlasts a write that stops halfway.
@@ -66,6 +75,8 @@ class Location:
         entries, expected = self.count(), self.count(f"{{{pattern},_*,.*.crc,.spark-staging-*}}")
         if self.is_file() or entries != expected or (entries and not claim.exists()):
             raise FileExistsError(f"{self.path} holds something other than an earlier output of this job")
+        if entries:
+            self.check_not_read_by(rows)
         claim.touch()
 
     def _matches(self, pattern: str):
@@ -74,7 +85,7 @@ class Location:
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Writes `rows` to a folder, in place of an earlier Parquet output there, and returns them as stored."""
-    Location(rows.sparkSession, path).claim_for_output("part-*.parquet")
+    Location(rows.sparkSession, path).claim_for_output(rows, "part-*.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -11,6 +11,7 @@ point leaves the table as it was before the batch or as it is after.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from bordereau.sources.files import Location, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _PARTS_PER_MERGE = 4
 
 
@@ -135,6 +138,7 @@ class KeyedTable:
         rows.write.parquet(f"{self._folder.path}/{part.name}", mode="overwrite")
         (self._markers / part.name).touch()
         self._own_parts.add(part)
+        logger.info("committed %s in %s", part.name, self._folder.path)
 
     def _remove_expired(self) -> None:
         for part, since in list(self._superseded_at.items()):

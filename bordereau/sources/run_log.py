@@ -1,17 +1,22 @@
 """A job's progress, kept in storage so that the next process can take over after a stop."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from bordereau.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 
 class RunLog:
     """Marker files that say which numbered runs began and which finished. One process writes at a time."""
 
     def __init__(self, spark: SparkSession, output: str):
+        self._output = output
         self._folder = Location(spark, f"{output}/_runs")
 
     @contextmanager
@@ -23,8 +28,10 @@ class RunLog:
         if number is None:
             number = (self.last_finished() or 0) + 1
         (self._folder / f"begun_{number}").touch()
+        logger.info("run %d of %s has begun", number, self._output)
         yield number
         (self._folder / f"finished_{number}").touch()
+        logger.info("run %d of %s has finished", number, self._output)
 
     def last_finished(self) -> int | None:
         return self._highest("finished")
@@ -36,3 +43,17 @@ class RunLog:
 
     def _highest(self, state: str) -> int | None:
         return max((int(name.partition("_")[2]) for name in self._folder.names(f"{state}_*")), default=None)
+
+
+def pin_parameters(spark: SparkSession, output: str, **parameters: object) -> None:
+    """Records the parameters that an incremental output is begun with, and refuses to go on with others.
+
+    Rows that were put into days or months under one time zone cannot be continued under another.
+    """
+    folder = Location(spark, f"{output}/_parameters")
+    for name, value in parameters.items():
+        marker, recorded = f"{name}={quote(str(value), safe='')}", folder.names(f"{name}=*")
+        if not recorded:
+            (folder / marker).touch()
+        elif marker not in recorded:
+            raise ValueError(f"{output} was built with {unquote(recorded[0])}; use a new folder for {value}")

@@ -8,7 +8,7 @@ does the result. Spark may deliver a batch again after a stop; the table knows i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.keyed_table import KeyedTable, Layout
+from bordereau.sources.run_log import pin_parameters
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -27,6 +28,7 @@ class LiveTable:
     `prepare` turns a batch into rows of the `layout`, `reject` picks the rows of a batch that go to
     `folder/quarantine` and gives them a `quarantine_reason`, and `present` turns the stored rows into the
     result. `folder/checkpoint` holds the stream's progress; it and the table are only valid together.
+    `parameters` are those that the stored rows depend on, and a restart with other values is refused.
 
     Spark does not prune a stream's columns for what happens to its batches, so select the needed ones first.
     """
@@ -39,6 +41,7 @@ class LiveTable:
         prepare: Step,
         reject: Step | None = None,
         present: Step = lambda stored: stored,
+        parameters: Mapping[str, object] | None = None,
     ):
         self._stream = stream
         self._folder = folder
@@ -46,6 +49,7 @@ class LiveTable:
         self._prepare = prepare
         self._reject = reject
         self._present = present
+        self._parameters = parameters or {}
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -54,10 +58,14 @@ class LiveTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Starts or resumes the stream, with a trigger such as `processingTime="1 minute"`."""
+        spark, checkpoint = self._stream.sparkSession, f"{self._folder}/checkpoint"
+        pin_parameters(spark, self._folder, **self._parameters)
+        if self.table.has_seen(0) and not Location(spark, f"{checkpoint}/offsets").count():
+            raise self._out_of_step("behind")
         writer = self._stream.writeStream.foreachBatch(self._apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self._folder}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
         """Takes in everything that has arrived, stops, and returns the result."""
@@ -75,12 +83,17 @@ class LiveTable:
         return spark.read.schema(schema).parquet(*([escape_glob(folder)] if Location(spark, folder).exists() else []))
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
+        # Spark repeats only its last batch and skips none, so any other number would lose or double rows.
+        if self.table.has_seen(batch + 1):
+            raise self._out_of_step("behind")
+        if batch > 0 and not self.table.has_seen(batch - 1):
+            raise self._out_of_step("ahead of")
         if self.table.has_seen(batch):
-            # Spark repeats only its last batch. An older number means that it has started counting afresh.
-            if self.table.has_seen(batch + 1):
-                raise RuntimeError(f"the checkpoint in {self._folder} is behind its table; start in a new folder")
             return
         # The upsert commits the batch, so the quarantine comes first, in a folder that a retry replaces.
         if self._reject is not None:
             self._reject(rows).write.parquet(f"{self._folder}/quarantine/batch={batch}", mode="overwrite")
         self.table.upsert(batch, self._prepare(rows))
+
+    def _out_of_step(self, direction: str) -> RuntimeError:
+        return RuntimeError(f"the checkpoint in {self._folder} is {direction} its table; start in a new folder")

@@ -65,4 +65,4 @@ def policy_status(modifications: DataFrame, mart: Mart, as_of: int, output: str)
             "policy_locator", F.col("locator").alias("modification_locator"), current_status()
         )
 
-    return LiveTable(modifications, output, _POLICIES, prepare, present=present)
+    return LiveTable(modifications, output, _POLICIES, prepare, present=present, parameters={"as_of": as_of})

@@ -43,7 +43,7 @@ def ledger_daily_totals(postings: DataFrame, mart: Mart, output: str, tz: str =
         matched = lookup(lines, policies, "policy_locator", "left")
         return matched.where("posted_timestamp IS NULL OR has_policy IS NULL").selectExpr(*lines.columns, reason)
 
-    return LiveTable(postings, output, _DAILY_TOTALS, prepare, reject)
+    return LiveTable(postings, output, _DAILY_TOTALS, prepare, reject, parameters={"tz": tz})
 
 
 def written_premium(segments: DataFrame, mart: Mart, output: str, tz: str = DEFAULT_ZONE) -> LiveTable:
@@ -65,4 +65,4 @@ def written_premium(segments: DataFrame, mart: Mart, output: str, tz: str = DEFA
         return stored.selectExpr("*", f"CAST(booked - released AS {TOTAL}) AS net_written")
 
     needed = segments.select("policy_locator", "premium", "issued_timestamp", "replaced_timestamp")
-    return LiveTable(needed, output, _WRITTEN_PREMIUM, prepare, present=present)
+    return LiveTable(needed, output, _WRITTEN_PREMIUM, prepare, present=present, parameters={"tz": tz})

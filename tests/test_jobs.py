@@ -144,6 +144,13 @@ def test_a_load_writes_nothing_if_any_table_breaks_its_schema(spark, tmp_path):
     assert not (tmp_path / "mart").exists()
 
 
+def test_a_mart_cannot_be_loaded_onto_itself(spark, mart_of, tmp_path):
+    mart_load(mart_of(financial_transaction=[{"id": 1, "policy_locator": "P"}]), str(tmp_path))
+    with pytest.raises(FileExistsError, match="own input"):
+        mart_load(read_tables(spark, str(tmp_path)), f"{tmp_path}/")
+    assert rows_of(read_tables(spark, str(tmp_path))["financial_transaction"], "id") == [(1,)]
+
+
 def test_field_lists_come_back_from_their_files(spark, awkward_extract, tmp_path):
     mart = read_extract(spark, awkward_extract)
     write_field_lists(mart, str(tmp_path))
@@ -198,6 +205,13 @@ def test_the_archive_takes_each_line_once_through_late_postings_stops_and_repeat
     assert first_files < all_files == data_files(tmp_path)
 
 
+def test_the_archive_keeps_the_zone_of_its_first_run(mart_of, tmp_path):
+    mart = mart_of(financial_transaction=[{"id": 1, "posted_timestamp": MAY}])
+    ledger_incremental_export(mart, str(tmp_path))
+    with pytest.raises(ValueError, match="was built with tz=-07:00"):
+        ledger_incremental_export(mart, str(tmp_path), tz="UTC")
+
+
 def test_deliveries_are_merged_in_order_once_and_only_when_whole(spark, tmp_path):
     inbox = tmp_path / "inbox"
 

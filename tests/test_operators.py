@@ -72,6 +72,16 @@ def test_scans_equal_a_pass_over_each_sorted_group(spark, block_rows):
     assert {row.id: row[4:] for row in scanned.to_frame().collect()} == expected
 
 
+def test_ties_share_a_rank_even_across_the_cuts_of_a_hot_group(spark, as_on_a_cluster):
+    draw = random.Random(7)
+    rows = [(skewed_key(draw), draw.choice([None, 3, 3, draw.randrange(40)]), n) for n in range(600)]
+    scores = frame(spark, "key string, score long, id long", rows)
+    groups = OrderedGroups.of(scores, ["key"], ["score", "id"])
+    expected = scores.selectExpr("id", "rank() OVER (PARTITION BY key ORDER BY score)")
+    assert groups.cuts is not None
+    assert rows_of(groups.rank("place").to_frame(), "id", "place") == rows_of(expected)
+
+
 def test_a_hot_group_is_cut_up_even_if_all_its_rows_share_one_instant(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 5000)) AS key", "0 AS at", "id")
     with settings(spark, {ordered.MIN_BLOCK_ROWS_SETTING: "2000"}):

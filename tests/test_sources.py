@@ -120,6 +120,16 @@ def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, target, presen
     assert (tmp_path / present).read_text() == "keep"
 
 
+def test_an_output_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    rows, path = spark.range(3), str(tmp_path / "report 100% [é]")
+    for folder in (path, f"{path} copy"):
+        write_csv(rows, folder)
+    with pytest.raises(FileExistsError, match="own input"):
+        write_csv(read_csv(spark, path, rows.schema), path)
+    assert read_csv(spark, path, rows.schema).count() == 3
+    write_csv(read_csv(spark, f"{path} copy", rows.schema), path)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     assert stored.count() == 3

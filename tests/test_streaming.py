@@ -84,18 +84,62 @@ def test_shuffled_batches_a_stop_and_a_replay_change_nothing(spark, awkward_extr
         assert live.quarantined().isEmpty()
 
 
-def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_rows(spark, tmp_path):
-    def catch_up():
+@pytest.fixture
+def deliver_versions(spark, tmp_path):
+    """Lets versions of one claim arrive, a batch for each, and returns how many the stored table has counted."""
+
+    def deliver(*ids):
+        for n in ids:
+            file = tmp_path / "claim_version.parquet" / f"{n}.parquet"
+            write_table(file, "claim_version", [{"id": n, "claim_locator": "C"}])
         versions = stream_extract_table(spark, str(tmp_path), "claim_version", max_bytes_per_batch=1)
-        return status.claim_status(versions, str(tmp_path / "output")).catch_up()
+        return status.claim_status(versions, str(tmp_path / "output")).catch_up().first().versions
 
-    for n in (1, 2):
-        file = tmp_path / "claim_version.parquet" / f"{n}.parquet"
-        write_table(file, "claim_version", [{"id": n, "claim_locator": "C"}])
-    assert rows_of(catch_up(), "versions") == [(2,)]
+    return deliver
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_lost_checkpoint_stops_the_stream_instead_of_dropping_rows(deliver_versions, tmp_path, batches):
+    assert deliver_versions(*range(batches)) == batches
     shutil.rmtree(tmp_path / "output" / "checkpoint")
+    for attempt in (8, 9):
+        with pytest.raises(RuntimeError, match="behind its table"):
+            deliver_versions(attempt)
+
+
+def test_a_checkpoint_from_an_old_backup_stops_the_stream(deliver_versions, tmp_path):
+    checkpoint, backup = tmp_path / "output" / "checkpoint", tmp_path / "backup"
+    deliver_versions(1)
+    shutil.copytree(checkpoint, backup)
+    assert deliver_versions(2, 3) == 3
+    shutil.rmtree(checkpoint)
+    shutil.copytree(backup, checkpoint)
     with pytest.raises(StreamingQueryException, match="behind its table"):
-        catch_up()
+        deliver_versions()
+
+
+def test_a_lost_table_stops_the_stream_instead_of_counting_from_zero(deliver_versions, tmp_path):
+    deliver_versions(1)
+    shutil.rmtree(tmp_path / "output" / "table")
+    with pytest.raises(StreamingQueryException, match="ahead of its table"):
+        deliver_versions(2)
+
+
+def test_a_stream_cannot_be_resumed_with_another_instant_or_zone(spark, empty_extract, tmp_path):
+    mart = read_extract(spark, empty_extract)
+
+    def statuses(as_of):
+        changes = stream_extract_table(spark, empty_extract, "policy_modification")
+        return status.policy_status(changes, mart, as_of, str(tmp_path / "statuses"))
+
+    def daily_totals(tz):
+        postings = stream_extract_table(spark, empty_extract, "financial_transaction")
+        return totals.ledger_daily_totals(postings, mart, str(tmp_path / "totals"), tz)
+
+    for job, first, other in ((statuses, AS_OF, AS_OF + 1), (daily_totals, "America/Denver", "-07:00")):
+        job(first).catch_up()
+        with pytest.raises(ValueError, match=f"was built with .*{first}"):
+            job(other).catch_up()
 
 
 def test_a_payment_waits_for_its_invoice_in_a_running_stream(spark, tmp_path):
