@@ -2,7 +2,16 @@
 
 from collections.abc import Callable
 
-from bordereau.jobs import database_extract, exports, field_files, ledger_archive, load, segment_history, statements
+from bordereau.jobs import (
+    catalog,
+    database_extract,
+    exports,
+    field_files,
+    ledger_archive,
+    load,
+    segment_history,
+    statements,
+)
 from bordereau.models import predictions, relativities, unusual_payments
 from bordereau.plans import (
     accumulation,
@@ -18,6 +27,7 @@ from bordereau.plans import (
     lifecycle,
     losses,
     policies,
+    reserving,
     unearned,
     written,
 )
@@ -81,9 +91,12 @@ REPORTS = (
     claims.claim_status_history,
     claims.claim_backlog_monthly,
     losses.loss_ratio,
-    losses.loss_triangle,
-    losses.chain_ladder_reserves,
     losses.largest_claims,
+    losses.ceded_losses,
+    reserving.loss_triangle,
+    reserving.chain_ladder_reserves,
+    reserving.cape_cod_reserves,
+    reserving.unreported_claims,
     estimates.approx_active_policies,
     estimates.approx_premium_quantiles,
     estimates.approx_ledger_heavy_hitters,
@@ -91,6 +104,7 @@ REPORTS = (
     audits.segment_consistency_audit,
     audits.payment_exceptions,
     audits.duplicate_postings,
+    audits.duplicate_claims,
     audits.premium_reconciliation,
     audits.ledger_audit_sample,
 )
@@ -101,6 +115,7 @@ JOBS = (
     exports.export_financial_transactions,
     exports.export_report_batch,
     load.mart_load,
+    catalog.publish_catalog,
     database_extract.database_table_extract,
     field_files.write_field_lists,
     field_files.field_json_unpack,

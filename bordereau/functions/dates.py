@@ -95,6 +95,13 @@ def quarter_number(instant: Operand, tz: str = DEFAULT_ZONE) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
+def quarter_start(number: Operand, tz: str = DEFAULT_ZONE) -> Column:
+    """The first instant of the quarter with this number."""
+    number = as_column(number)
+    first_day = (F.floor(number / 4).cast("int"), number % 4 * 3 + 1, F.lit(1))
+    return F.unix_millis(F.make_timestamp_ltz(*first_day, F.lit(0), F.lit(0), F.lit(0), F.lit(tz)))
+
+
 def quarter_label(number: Operand) -> Column:
     """A quarter number as `2022-Q4`."""
     number = as_column(number)

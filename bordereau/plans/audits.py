@@ -1,4 +1,4 @@
-"""Checks on the books themselves: broken links, double postings, reconciliation and samples."""
+"""Checks on the books themselves: broken links, double postings and claims, reconciliation and samples."""
 
 from collections import defaultdict
 from functools import reduce
@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.functions.dates import DEFAULT_ZONE, local_date
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.functions.validity import on_the_books
 from bordereau.operators.joins import lookup, salted_lookup
 from bordereau.operators.ordered import min_block_rows
 from bordereau.operators.sampling import stratified_sample
+from bordereau.plans.claims import incidents
 from bordereau.sources.mart import Mart
 from bordereau.sources.schemas import MART_SCHEMAS
 from bordereau.sources.scratch import materialize
@@ -118,6 +120,29 @@ def duplicate_postings(mart: Mart) -> DataFrame:
     )
 
 
+def duplicate_claims(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """The undiscarded claims that repeat an earlier one on the same peril, for an incident of the same day.
+
+    One loss that is reported twice risks being paid twice. Each repeat names only the first of the `claims` on its
+    peril and day, so the answer is never longer than the list of sub-claims.
+    """
+    loss = ["peril_locator", "incident_day"]
+    claimed = (
+        mart.claim_lines()
+        .where("discarded = false AND peril_locator IS NOT NULL")
+        .transform(lookup, incidents(mart).where("incident_timestamp IS NOT NULL"), "claim_locator")
+        .withColumn("incident_day", local_date("incident_timestamp", tz))
+        .selectExpr("claim_locator", "policy_locator", *loss, "claim_created_timestamp AS created")
+        .distinct()
+    )
+    firsts = claimed.groupBy(*loss).agg(
+        F.expr("min(struct(created IS NULL, created, claim_locator)).claim_locator AS first_claim_locator"),
+        F.count("*").alias("claims"),
+    )
+    repeats = lookup(claimed, firsts.where("claims > 1"), loss).where("claim_locator != first_claim_locator")
+    return repeats.drop("created")
+
+
 def premium_reconciliation(mart: Mart) -> DataFrame:
     """The perils whose premium in the ledger differs from that of their current, issued segments.
 

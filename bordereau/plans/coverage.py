@@ -41,7 +41,7 @@ def on_risk(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> Dat
     segments. It shows today's knowledge of that date, and includes cover that was never issued.
     """
     in_force = covers(as_of) & unreplaced()
-    rows = _with_field_lists(_cover(mart, product, in_force, in_force, tz), mart, in_force)
+    rows = _with_field_lists(_cover(mart, product, in_force, in_force, tz), mart, product, in_force)
     # The second sort key lets the range partitioner divide the rows of one large policy.
     return rows.orderBy("policy_id", "peril_characteristics_locator").select(*ON_RISK_COLUMNS, *_FIELD_LISTS)
 
@@ -58,7 +58,8 @@ def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAU
 
     Both ends count, and the exposure and policy segments may be in any state.
     """
-    rows = _with_field_lists(_cover_in_period(mart, product, start, end, tz), mart, touches(start, end) & unreplaced())
+    cover = _cover_in_period(mart, product, start, end, tz)
+    rows = _with_field_lists(cover, mart, product, touches(start, end) & unreplaced())
     return rows.select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
 
 
@@ -139,9 +140,7 @@ def on_risk_daily(mart: Mart, first_day: str, last_day: str, tz: str = DEFAULT_Z
         .withColumn("policies", F.expr("int(held > 0) - int(held - segments > 0)"))
         .join(policy_books(mart), "policy_locator")
     )
-    daily = totals_by_period(
-        policy_changes, BOOK, "day", ["policies", "segments", "premium"], first, last
-    )
+    daily = totals_by_period(policy_changes, BOOK, "day", ["policies", "segments", "premium"], first, last)
     return daily.where("segments_to_date > 0").selectExpr(
         "date_from_unix_date(day) AS day",
         "product_name",
@@ -192,9 +191,10 @@ def _cover_in_period(mart: Mart, product: str, start: int, end: int, tz: str) ->
     return lookup(rows, mart.keyed("policy_modification", "name AS modification_name"), "policy_modification_locator")
 
 
-def _with_field_lists(rows: DataFrame, mart: Mart, peril_segments: Column) -> DataFrame:
-    """Adds the three JSON lists. Each is built once per segment, and only if a chosen peril segment uses it."""
-    chosen = mart.keyed("peril_characteristics", *_SEGMENT_KEYS[:2], where=peril_segments)
+def _with_field_lists(rows: DataFrame, mart: Mart, product: str, peril_segments: Column) -> DataFrame:
+    """Adds the three JSON lists. Each is built once per segment, and only for the product's chosen peril segments."""
+    segments = mart.keyed("peril_characteristics", "policy_locator", *_SEGMENT_KEYS[:2], where=peril_segments)
+    chosen = lookup(segments, mart.keyed("policy", where=F.col("product_name") == product), "policy_locator", "semi")
     # The policy's list is the longest, so it is joined last and shuffled least.
     for level in reversed(LEVELS):
         key = f"{level}_characteristics_locator"

@@ -1,4 +1,4 @@
-"""What claims cost: loss ratios, development triangles, reserves and the largest losses.
+"""What claims cost: loss ratios, the largest losses and the reinsurer's share.
 
 Paid amounts are signed, so a reversal cancels what it reverses. Discarded claims never count.
 """
@@ -6,14 +6,11 @@ Paid amounts are signed, so a reversal cancels what it reverses. Discarded claim
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bordereau.functions.dates import DEFAULT_ZONE, quarter_label, quarter_number
+from bordereau.functions.dates import DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.money import TOTAL, earned_premium_booked, total, total_or_zero
-from bordereau.functions.validity import in_period
 from bordereau.operators.joins import lookup
 from bordereau.operators.latest import top_per_group
-from bordereau.operators.periods import totals_by_period
 from bordereau.plans.books import BOOK, policy_books
-from bordereau.plans.claims import incidents
 from bordereau.plans.earned import earning_segments
 from bordereau.sources.mart import Mart
 
@@ -39,54 +36,6 @@ def loss_ratio(mart: Mart, as_of: int, tz: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """Losses paid before `end` on incidents of the period, by accident quarter and age in quarters.
-
-    There is one triangle per product and currency. Expenses are left out, and ages without a payment show 0.
-    """
-    return _development(mart, start, end, tz).select(
-        *BOOK,
-        quarter_label("accident").alias("accident_quarter"),
-        "age",
-        F.col("paid").cast(TOTAL),
-        F.col("paid_to_date").cast(TOTAL).alias("cumulative_paid"),
-    )
-
-
-def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """Projects each accident quarter of `loss_triangle` to its ultimate cost, and what is left to pay.
-
-    The development factors are volume-weighted, 1 where nothing had been paid, and there is no tail factor.
-    """
-    along_row = Window.partitionBy(*BOOK, "accident").orderBy("age")
-    oldest_first = Window.partitionBy(*BOOK).orderBy(F.desc("age"))
-    return (
-        _development(mart, start, end, tz)
-        .withColumn("paid_next", F.lead("paid_to_date").over(along_row))
-        .groupBy(*BOOK, "age")
-        .agg(
-            F.expr("double(sum(paid_next)) AS after"),
-            F.expr("double(sum(paid_to_date) FILTER (WHERE paid_next IS NOT NULL)) AS before"),
-            # At most one accident quarter is now at this age.
-            F.expr("max(accident) FILTER (WHERE paid_next IS NULL) AS accident"),
-            F.expr("max(paid_to_date) FILTER (WHERE paid_next IS NULL)").cast(TOTAL).alias("paid_to_date"),
-        )
-        .withColumn("factor", F.expr("coalesce(try_divide(after, before), 1)"))
-        .withColumn("factor_to_ultimate", F.product("factor").over(oldest_first))
-        .where("accident IS NOT NULL")
-        .withColumn("accident_quarter", quarter_label("accident"))
-        .withColumn("ultimate", F.expr("paid_to_date * factor_to_ultimate"))
-        .selectExpr(
-            *BOOK,
-            "accident_quarter",
-            "paid_to_date",
-            "factor_to_ultimate",
-            "ultimate",
-            "round(ultimate - paid_to_date, 2) AS reserve",
-        )
-    )
-
-
 def largest_claims(mart: Mart, limit: int = 10) -> DataFrame:
     """The costliest claims of each product and currency, each with its share of all that were paid."""
     costs = (
@@ -105,25 +54,33 @@ def largest_claims(mart: Mart, limit: int = 10) -> DataFrame:
     )
 
 
-def _live_claim_lines(mart: Mart, keep_empty_claims: bool = False) -> DataFrame:
-    return mart.claim_lines(keep_empty_claims).where("discarded = false")
+def ceded_losses(mart: Mart, retention: int, limit: int, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """The monthly account of an excess-of-loss treaty: each claim whose reinsured share moved, and by how much.
 
+    The reinsurer bears what is paid on a claim above `retention`, expenses included, up to `limit` more. Both are
+    in the policy's currency. A reversal gives money back, as a negative `ceded`.
+    """
+    if retention < 0 or limit <= 0:
+        raise ValueError("the retention must not be negative, and the limit must be positive")
 
-def _development(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
-    """`paid` and `paid_to_date` per book, `accident` quarter number and `age`."""
-    accidents = (
-        incidents(mart)
-        .where(in_period("incident_timestamp", start, end))
-        .select("claim_locator", quarter_number("incident_timestamp", tz).alias("accident"))
-    )
-    losses = mart["claim_payable"].where((F.col("reserve_type") == "loss") & (F.col("created_timestamp") < end))
-    paid = paid_per_sub_claim(losses, quarter_number("created_timestamp", tz).alias("paid_in"))
-    aged = (
-        _live_claim_lines(mart, keep_empty_claims=True)
-        .transform(lookup, accidents, "claim_locator")
+    def in_layer(amount: Column) -> Column:
+        return F.least(F.greatest(amount - retention, F.lit(0)), F.lit(limit)).cast(TOTAL)
+
+    payables = mart["claim_payable"].where("created_timestamp IS NOT NULL")
+    monthly = paid_per_sub_claim(payables, month_number("created_timestamp", tz).alias("month"))
+    claim_months, to_date = Window.partitionBy("claim_locator").orderBy("month"), F.col("paid_to_date")
+    return (
+        lookup(_live_claim_lines(mart), monthly, "sub_claim_locator")
+        .groupBy("claim_locator", "policy_locator", "month")
+        .agg(total_or_zero("paid").alias("paid"))
+        .withColumn("paid_to_date", F.sum("paid").over(claim_months).cast(TOTAL))
+        .withColumn("ceded", (in_layer(to_date) - in_layer(to_date - F.col("paid"))).cast(TOTAL))
+        .where("ceded != 0")
         .transform(lookup, policy_books(mart), "policy_locator")
-        .transform(lookup, paid, "sub_claim_locator", "left")
-        .withColumn("age", F.expr("greatest(paid_in - accident, 0)"))
+        .withColumns({"month": month_label("month"), "ceded_to_date": in_layer(to_date)})
+        .select(*BOOK, "month", "policy_locator", "claim_locator", "paid", "paid_to_date", "ceded", "ceded_to_date")
     )
-    present_age = quarter_number(end - 1, tz) - F.col("accident")
-    return totals_by_period(aged, [*BOOK, "accident"], "age", ["paid"], 0, present_age)
+
+
+def _live_claim_lines(mart: Mart) -> DataFrame:
+    return mart.claim_lines().where("discarded = false")

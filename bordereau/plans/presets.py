@@ -19,6 +19,7 @@ from bordereau.plans import (
     lifecycle,
     losses,
     policies,
+    reserving,
     unearned,
     written,
 )
@@ -29,10 +30,12 @@ from bordereau.sample_parameters import (
     HISTORY,
     INVOICE_LOCATOR,
     LAST_DAY,
+    LAYER_LIMIT,
     MIDDLE_OF_2022,
     PERIOD_END,
     POLICY_LOCATOR,
     PRODUCT,
+    RETENTION,
     START_OF_2022,
 )
 from bordereau.sources.extract import read_extract
@@ -345,12 +348,27 @@ def loss_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def loss_triangle(spark: SparkSession, folder: str) -> DataFrame:
     """Paid-loss triangles over the book's history."""
-    return losses.loss_triangle(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+    return reserving.loss_triangle(read_extract(spark, folder), HISTORY.start, HISTORY.end)
 
 
 def chain_ladder_reserves(spark: SparkSession, folder: str) -> DataFrame:
     """Chain-ladder reserves when the extract was cut."""
-    return losses.chain_ladder_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+    return reserving.chain_ladder_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+
+
+def cape_cod_reserves(spark: SparkSession, folder: str) -> DataFrame:
+    """Premium-based reserves when the extract was cut."""
+    return reserving.cape_cod_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+
+
+def unreported_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims still to be expected when the extract was cut."""
+    return reserving.unreported_claims(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+
+
+def ceded_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly account of the sample reinsurance layer."""
+    return losses.ceded_losses(read_extract(spark, folder), RETENTION, LAYER_LIMIT)
 
 
 def largest_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,6 +411,11 @@ def duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_postings(read_extract(spark, folder))
 
 
+def duplicate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims that repeat another on the same peril and day."""
+    return audits.duplicate_claims(read_extract(spark, folder))
+
+
 def premium_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Perils whose ledger premium disagrees with their written premium."""
     return audits.premium_reconciliation(read_extract(spark, folder))

@@ -22,6 +22,9 @@ START_OF_2023 = to_epoch_millis("2023-01-01")
 EXPORT_START = 1659326400000
 EXPORT_END = 1864596800000
 
+# A reinsurance layer: of each claim, the 40,000 above the first 10,000.
+RETENTION, LAYER_LIMIT = 10_000, 40_000
+
 FIELD_COLUMNS = (
     "policy_channel",
     "policy_discount",

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, format_date, local_date
 from bordereau.functions.money import TOTAL
 from bordereau.operators.joins import lookup
-from bordereau.plans.books import BOOK, policy_books
+from bordereau.plans.books import policy_books
 from bordereau.plans.written import premium_movements
 from bordereau.sources.keyed_table import Layout
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import materialize
 from bordereau.streaming.live_table import LiveTable
 
 _DAILY_TOTALS = Layout(
@@ -28,7 +29,7 @@ def ledger_daily_totals(postings: DataFrame, mart: Mart, output: str, tz: str =
     A late line counts on its own day. One without a posted time, or without a policy in `mart`, is
     quarantined.
     """
-    policies = mart.keyed("policy", *BOOK, "true AS has_policy")
+    policies = policy_books(mart)
 
     def prepare(lines: DataFrame) -> DataFrame:
         return (
@@ -40,8 +41,14 @@ def ledger_daily_totals(postings: DataFrame, mart: Mart, output: str, tz: str =
 
     def reject(lines: DataFrame) -> DataFrame:
         reason = "if(posted_timestamp IS NULL, 'no posted time', 'no such policy') AS quarantine_reason"
-        matched = lookup(lines, policies, "policy_locator", "left")
-        return matched.where("posted_timestamp IS NULL OR has_policy IS NULL").selectExpr(*lines.columns, reason)
+        unknown = lines.select("policy_locator").dropna().distinct().join(policies, "policy_locator", "left_anti")
+        # Stored, these have a known size. While they are few, Spark broadcasts them and the lines need no shuffle.
+        unknown = materialize(unknown, "unknown-policies").withColumn("is_unknown", F.lit(True))
+        return (
+            lookup(lines, unknown, "policy_locator", "left")
+            .where("posted_timestamp IS NULL OR policy_locator IS NULL OR is_unknown")
+            .selectExpr(*lines.columns, reason)
+        )
 
     return LiveTable(postings, output, _DAILY_TOTALS, prepare, reject, parameters={"tz": tz})
 

@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "bordereau-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
             "spark.sql.shuffle.partitions": "8",

@@ -138,3 +138,9 @@ def test_only_plain_amounts_are_readable(spark):
     values = [(value,) for value in [" 12.5 ", "999999999999.99", *unreadable]]
     amounts = evaluate(spark, "value string", values, text.readable_amount("value"))
     assert amounts == [Decimal("12.5"), Decimal("999999999999.99"), *[None] * len(unreadable)]
+
+
+@pytest.mark.parametrize("tz", ["-07:00", "America/Denver"])
+def test_a_quarter_starts_at_local_midnight(spark, tz):
+    starts = evaluate(spark, "n int", [(2022 * 4 + n,) for n in range(4)], dates.quarter_start("n", tz))
+    assert starts == [to_epoch_millis(f"2022-{month:02d}-01", tz) for month in (1, 4, 7, 10)]

@@ -9,6 +9,7 @@ from bordereau.functions.dates import DAY_MILLIS as DAY
 from bordereau.functions.dates import Months, to_epoch_millis
 from bordereau.plans import (
     accumulation,
+    audits,
     billing,
     claims,
     commissions,
@@ -19,6 +20,7 @@ from bordereau.plans import (
     lifecycle,
     losses,
     policies,
+    reserving,
     unearned,
     written,
 )
@@ -279,12 +281,72 @@ def test_the_chain_ladder_develops_a_young_quarter_like_the_old_one(book):
             payable("Z", 80, spring, sub_claim_locator="T"),
         ],
     )
-    assert rows_of(losses.chain_ladder_reserves(mart, winter, summer).drop("product_name", "currency")) == [
+    assert rows_of(reserving.chain_ladder_reserves(mart, winter, summer).drop("product_name", "currency")) == [
         ("2022-Q1", 150, 1.0, 150.0, 0.0),
         ("2022-Q2", 80, 1.5, 120.0, 40.0),
     ]
 
 
+def test_cape_cod_reserves_a_quarter_on_which_nothing_is_paid_yet(book):
+    winter, spring, summer = (to_epoch_millis(f"2022-{month}-01") for month in ("01", "04", "07"))
+    mart = book(
+        peril_characteristics=[segment("A", 1810, winter, summer), segment("B", 999, winter, summer, replaced=1)],
+        claim=[CLAIM],
+        claim_version=[version(1, "open", 0, winter)],
+        claim_payable=[payable("X", 271, winter), payable("Y", 271, spring)],
+    )
+    # Payments double in the second quarter, and 542 is 0.4 of the developed premium, 900 + 910 / 2.
+    assert rows_of(reserving.cape_cod_reserves(mart, winter, summer).drop("product_name", "currency")) == [
+        ("2022-Q1", 900, 542, 1.0, pytest.approx(0.4), 0.0),
+        ("2022-Q2", 910, 0, 0.5, pytest.approx(0.4), pytest.approx(182)),
+    ]
+
+
+def test_late_reports_of_an_old_quarter_predict_those_of_a_young_one(book):
+    winter, spring, summer = (to_epoch_millis(f"2022-{month}-01") for month in ("01", "04", "07"))
+    happened_and_made = [(winter, winter), (winter, spring - 1), (winter, spring), (spring, spring), (spring, summer)]
+    numbered = list(enumerate(happened_and_made))
+    mart = book(
+        claim=[CLAIM | {"locator": f"C{n}", "created_timestamp": made} for n, (_, made) in numbered],
+        claim_version=[version(n, "open", 0, happened) | {"claim_locator": f"C{n}"} for n, (happened, _) in numbered],
+    )
+    assert rows_of(reserving.unreported_claims(mart, winter, summer).drop("product_name", "currency")) == [
+        ("2022-Q1", 3, 1.0, 0.0),
+        ("2022-Q2", 1, 1.5, 0.5),
+    ]
+
+
+def test_a_claim_is_ceded_only_within_the_layer_and_a_reversal_gives_back(book):
+    paid = {1: 100, 2: 30, 3: 500, 4: 10, 5: -530}
+    payables = [payable(f"X{month}", amount, to_epoch_millis(f"2022-0{month}-01")) for month, amount in paid.items()]
+    account = losses.ceded_losses(book(claim=[CLAIM], claim_payable=payables), retention=100, limit=200)
+    assert rows_of(account, "month", "ceded", "ceded_to_date") == [
+        ("2022-02", 30, 30),
+        ("2022-03", 170, 200),
+        ("2022-05", -190, 10),
+    ]
+
+
+def test_a_duplicate_claim_shares_the_peril_and_local_day_of_an_earlier_one(book):
+    midnight = to_epoch_millis("2022-03-01")
+    cases = {
+        "original": (midnight, {"sub_claims": [SUB_CLAIM, SUB_CLAIM]}),
+        "evening": (midnight + DAY - 1, {"created_timestamp": 1}),
+        "dateless": (midnight, {"created_timestamp": None}),
+        "next day": (midnight + DAY, {}),
+        "discarded": (midnight, {"discarded": True}),
+        "other peril": (midnight, {"sub_claims": [SUB_CLAIM | {"peril_locator": "Q"}]}),
+    }
+    mart = book(
+        claim=[CLAIM | {"locator": name} | differences for name, (_, differences) in cases.items()],
+        claim_version=[version(n, "open", 0, cases[name][0]) | {"claim_locator": name} for n, name in enumerate(cases)],
+    )
+    assert rows_of(audits.duplicate_claims(mart), "claim_locator", "first_claim_locator", "claims") == [
+        ("dateless", "original", 3),
+        ("evening", "original", 3),
+    ]
+
+
 def test_a_storm_stands_out_from_steady_claims(mart_of):
     monday = to_epoch_millis("2022-01-03")
     steady = [(place, week) for place in "abcdefgh" for week in range(40)] * 2
