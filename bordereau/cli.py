@@ -14,8 +14,9 @@ from bordereau.session import build_session
 from bordereau.sources.csv_files import write_csv
 from bordereau.sources.database import Database, read_database
 from bordereau.sources.extract import read_extract, stream_extract_table
-from bordereau.sources.files import replace_parquet
+from bordereau.sources.files import IncompleteOutputError, replace_parquet
 from bordereau.sources.mart import Mart, read_catalog, read_tables
+from bordereau.sources.schemas import SchemaError
 from bordereau.sources.scratch import temporary_tables
 from bordereau.streaming.live_table import LiveTable
 
@@ -33,20 +34,15 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Runs one command, and shows or saves its result."""
-    options = build_parser().parse_args(arguments)
+    """Runs one command, and shows or saves its result. An unusable input or output ends it with status 1."""
+    parser = build_parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bordereau").setLevel(logging.INFO)
-    command = COMMANDS[options.command]
-    spark = SparkSession.getActiveSession() or build_session(f"bordereau {options.command}")
-    with temporary_tables():
-        result = command(**{name: _argument(name, options, spark) for name in inspect.signature(command).parameters})
-        if not isinstance(result, LiveTable):
-            _deliver(result, options)
-        elif options.every:
-            result.start(processingTime=options.every).awaitTermination()
-        else:
-            _deliver(result.catch_up(), options)
+    try:
+        _run(options)
+    except (FileExistsError, FileNotFoundError, IncompleteOutputError, SchemaError) as problem:
+        parser.exit(1, f"bordereau {options.command}: {problem}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,6 +58,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(options: argparse.Namespace) -> None:
+    command = COMMANDS[options.command]
+    spark = SparkSession.getActiveSession() or build_session(f"bordereau {options.command}")
+    with temporary_tables():
+        result = command(**{name: _argument(name, options, spark) for name in inspect.signature(command).parameters})
+        if not isinstance(result, LiveTable):
+            _deliver(result, options)
+        elif options.every:
+            result.start(processingTime=options.every).awaitTermination()
+        else:
+            _deliver(result.catch_up(), options)
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parameters = inspect.signature(command, eval_str=True).parameters
     if parameters.keys() & _STREAMS:

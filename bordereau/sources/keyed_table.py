@@ -76,9 +76,14 @@ class KeyedTable:
         self._own_parts: set[_Part] = set()
         self._superseded_at: dict[_Part, float] = {}
 
+    def last_batch(self) -> int | None:
+        """The number of the batch that was applied last; None for a new table."""
+        return max((part.last for part in self._committed()), default=None)
+
     def has_seen(self, batch: int) -> bool:
         """Whether this batch, or a later one, has been applied."""
-        return any(part.last >= batch for part in self._committed())
+        last = self.last_batch()
+        return last is not None and last >= batch
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Inserts new keys and updates known ones by the merge rules. A repeated or stale batch is ignored."""

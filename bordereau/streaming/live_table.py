@@ -61,7 +61,7 @@ class LiveTable:
         """Starts or resumes the stream, with a trigger such as `processingTime="1 minute"`."""
         spark, checkpoint = self._stream.sparkSession, f"{self._folder}/checkpoint"
         pin_parameters(spark, self._folder, **self._parameters)
-        if self.table.has_seen(0) and not Location(spark, f"{checkpoint}/offsets").count():
+        if self.table.last_batch() is not None and not Location(spark, f"{checkpoint}/offsets").count():
             raise self._out_of_step("behind")
         writer = self._stream.writeStream.foreachBatch(self._apply)
         if trigger:
@@ -84,13 +84,13 @@ class LiveTable:
         return spark.read.schema(schema).parquet(*([escape_glob(folder)] if Location(spark, folder).exists() else []))
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        # Spark repeats only its last batch and skips none, so any other number would lose or double rows.
-        if self.table.has_seen(batch + 1):
-            raise self._out_of_step("behind")
-        if batch > 0 and not self.table.has_seen(batch - 1):
-            raise self._out_of_step("ahead of")
-        if self.table.has_seen(batch):
+        last = self.table.last_batch()
+        if batch == last:
             return
+        # Spark repeats only its last batch and skips none, so any other number would lose or double rows.
+        expected = 0 if last is None else last + 1
+        if batch != expected:
+            raise self._out_of_step("behind" if batch < expected else "ahead of")
         with temporary_tables():
             # The upsert commits the batch, so the quarantine comes first, in a folder that a retry replaces.
             if self._reject is not None:

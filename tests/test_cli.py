@@ -27,6 +27,7 @@ def test_every_command_explains_itself(capsys):
             "unearned_premium_clamped",
             "unearned_premium --as-of 2022-11-22T07:00 --tz UTC --clamp --currency-decimals 2",
         ),
+        ("ceded_losses", "ceded_losses --retention 10000 --limit 40000"),
         ("retention_cohorts", "retention_cohorts --months 2021-01 2023-06"),
         ("field_group_summary", "field_group_summary --fields driver_firstname driver_lastname driver_designation"),
         ("commission_statements", "publish_commission_statements --output {folder}"),
@@ -51,3 +52,9 @@ def test_a_missing_parameter_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["on_risk", "--extract", "anywhere", "--as-of", "2022-11-22"])
     assert "--product" in capsys.readouterr().err
+
+
+def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stopped:
+        main(["policy_count", "--extract", str(tmp_path)])
+    assert stopped.value.code == 1 and "the extract has no table insurance_policy" in capsys.readouterr().err

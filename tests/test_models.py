@@ -123,12 +123,8 @@ def test_attributes_come_from_the_earliest_segments_only(mart_of):
     saved = [("later", "tier", "A"), ("undated", "tier", "B"), ("twin", "channel", " Agent "), ("first", "channel", "")]
     mart = mart_of(
         policy_exposure_characteristics=[
-            {
-                "locator": name,
-                "entity": "policy",
-                "owner_locator": "P",
-                "start_timestamp": at,
-            } for name, at in starts.items()
+            {"locator": name, "entity": "policy", "owner_locator": "P", "start_timestamp": at}
+            for name, at in starts.items()
         ],
         characteristics_fields=[
             {"id": n, "entity": "policy", "characteristics_locator": on, "is_group": False}
