@@ -76,17 +76,16 @@ def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> Data
     """
     values = fields.where("is_group = false").dropna(subset=["characteristics_locator", "field_name", "field_value"])
     placed = _place(_instances(values, shown=F.lit(True))) if columns is None else _place_chosen(values, columns)
-    # Mostly each cell has one value, and there is nothing to join.
-    texts = f"""
-        if(size(names) = size(placed),
-           placed.field_value,
-           transform(names, name -> array_join(filter(placed, one -> one.cell = name).field_value, '{SEPARATOR}')))
-    """
+    # Mostly each cell has one value. Otherwise the values of cell `n` run from `borders[n]` up to `borders[n + 1]`.
+    borders = "filter(sequence(0, size(placed)), i -> get(placed, i).cell IS DISTINCT FROM get(placed, i - 1).cell)"
+    repeats = "transform(sequence(borders[n], borders[n + 1] - 1), i -> placed[i].field_value)"
+    joined = f"transform(names, (name, n) -> array_join({repeats}, '{SEPARATOR}'))"
     return (
         placed.groupBy(*_SEGMENT)
-        .agg(F.expr("sort_array(collect_list(struct(id, cell, field_value))) AS placed"))
+        .agg(F.expr("sort_array(collect_list(struct(cell, id, field_value))) AS placed"))
         .withColumn("names", F.array_distinct("placed.cell"))
-        .selectExpr(*_SEGMENT, f"map_from_arrays(names, {texts}) AS cells")
+        .withColumn("borders", F.expr(f"if(size(names) < size(placed), {borders}, NULL)"))
+        .selectExpr(*_SEGMENT, f"map_from_arrays(names, if(borders IS NULL, placed.field_value, {joined})) AS cells")
     )
 
 

@@ -73,6 +73,13 @@ def test_cells_number_instances_by_first_field_and_join_repeats(household):
     }
 
 
+def test_a_segment_may_repeat_thousands_of_fields(spark):
+    fields = policy_fields(spark, *((n, None, None, f"item{n % 9_000}", str(n)) for n in range(27_000)))
+    assert field_cells(fields).first().cells == {
+        f"policy_item{n}": f"{n};{n + 9_000};{n + 18_000}" for n in range(9_000)
+    }
+
+
 def test_choosing_columns_changes_neither_numbering_nor_rows(spark, household):
     rows = frame(spark, SEGMENTS, [(1, "S", "S", None), (2, None, None, None)])
     chosen = ["peril_limit", "policy_drivers_2_last", "policy_drivers_1_last"]
