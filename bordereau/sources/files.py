@@ -25,6 +25,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with the scheme of the file system that Spark would use."""
+        return self._file_system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
@@ -59,7 +63,7 @@ class Location:
 
     def check_not_read_by(self, rows: DataFrame) -> None:
         """Fails if `rows` come from files below this folder, which Spark would clear before reading them."""
-        own = urlsplit(self._file_system.makeQualified(self._handle).toUri().toString())
+        own = urlsplit(self.uri())
         prefix = f"{unquote(own.path).rstrip('/')}/"
         for file in map(urlsplit, rows.inputFiles()):
             if (file.scheme, file.netloc) == (own.scheme, own.netloc) and unquote(file.path).startswith(prefix):
