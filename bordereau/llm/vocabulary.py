@@ -67,7 +67,7 @@ class Vocabulary:
         self.merges = Merges(list(dict.fromkeys(pairs)))
 
         names = settings["model"]["vocab"] | added
-        ids = {self._added.get(name) or self._spelling(name): number for name, number in names.items()}
+        ids = {self._added.get(name) or self._spelling(name): number for name, number in names.items()} | {WORD_END: -1}
         self._id_of_token = np.array([ids.get(token, -1) for token in self.merges.spellings.to_pylist()], np.int32)
         self._spaced = settings["decoder"] is None
         shown = {names[name]: name.encode() if self._spaced or name in added else _raw(name) for name in names}
