@@ -21,7 +21,7 @@ TRAITS = {
     "amount": ("to_json(struct(peril_name, reserve_type))", "floor(log2(abs(amount) + 1))"),
     "timing": ("'all'", "if(days_after_claim < 0, -1, floor(log2(days_after_claim / 7 + 1)))"),
     "recipient": ("to_json(struct(reserve_type))", "floor(log(4, recipient_claims))"),
-    "reversal": ("'all'", "concat_ws(' ', reversal_role, least(times_reversed, 2))"),
+    "reversal": ("'all'", "concat_ws(' ', reversal_role, ceil(log2(times_reversed + 1)))"),
 }
 
 
@@ -90,7 +90,7 @@ def _described_payables(mart: Mart) -> DataFrame:
     claims = (
         top_per_group(mart.claim_lines(), ["sub_claim_locator"], oldest_first, 1)
         .select("sub_claim_locator", "claim_product_name", *oldest_first)
-        .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator", "left")
+        .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator", "left", "claim_locator")
     )
     reversals = payables.groupBy(F.col("reversed_locator").alias("locator")).agg(F.count("*").alias("times_reversed"))
     originals = payables.selectExpr(
@@ -103,12 +103,12 @@ def _described_payables(mart: Mart) -> DataFrame:
              WHEN undoes_reversal THEN 'reversal of a reversal'
              ELSE 'reversal' END
     """
-    on_claims = lookup(payables, claims, "sub_claim_locator", "left")
+    on_claims = lookup(payables, claims, "sub_claim_locator", "left", spread_by="locator")
     reach = on_claims.groupBy("recipient").agg(F.countDistinct("claim_locator").alias("recipient_claims"))
     return (
         on_claims.join(reversals, "locator", "left")
-        .transform(lookup, originals, "reversed_locator", "left")
-        .transform(lookup, reach, "recipient", "left")
+        .transform(lookup, originals, "reversed_locator", "left", spread_by="locator")
+        .transform(lookup, reach, "recipient", "left", spread_by="locator")
         .selectExpr(
             "claim_product_name AS product_name",
             "locator AS payable_locator",

@@ -1,13 +1,24 @@
-"""Equi-joins that stay spread out when one key is very common."""
+"""Equi-joins that stay spread out when one key, or a null key, is very common."""
+
+from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bordereau.operators.ordered import min_block_rows
+
+# A value beyond the commonest this many has under a thousandth of the rows, and is left to adaptive execution.
+_MAX_HOT_VALUES = 1_000
+_SAMPLES_PER_TASK = 50
+
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """`rows.join(table, on, how)` for the case that one key may hold a large share of `rows`.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle and nothing
@@ -16,13 +27,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     a partitioning of its own, so no neighbour can prevent the split. The settings that it needs are in
     `session.RECOMMENDED_SETTINGS`. Whether a side is small enough to broadcast is left to Spark's size check.
 
+    A left or anti join keeps the rows whose first key is null. Name a varied column of `rows` as `spread_by`, and
+    they are dealt out by that instead of all going to one task.
+
     Where both sides hold each key at most once, use a plain join: it can reuse a partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_their_{key}" for key in keys}
     # Seeded, so that two joins in a row on one key do not share a partitioning either.
     seed = zlib.crc32(" ".join(table.columns).encode())
-    same_hash = f"xxhash64({seed}, string({keys[0]})) = xxhash64({seed}, string({theirs[keys[0]]}))"
+    dealt_by = f"coalesce(string({keys[0]}), string({spread_by}))" if spread_by else f"string({keys[0]})"
+    same_hash = f"xxhash64({seed}, {dealt_by}) = xxhash64({seed}, string({theirs[keys[0]]}))"
     condition = " AND ".join([same_hash, *(f"{ours} = {their}" for ours, their in theirs.items())])
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
@@ -30,18 +45,49 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def salted_lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """`lookup` that spreads the `hot` values of the first key by the column `spread_by` of `rows`.
+    """`lookup` that spreads the `hot` values of the first key, like its nulls, by the column `spread_by` of `rows`.
 
-    Spark judges skew by compressed size, and so overlooks a hot key whose rows are copies of each other. The
-    table's rows for a hot value are repeated once per shuffle partition.
+    It needs no help from adaptive execution, which also overlooks a hot key whose rows compress well. The
+    table's rows for a hot value are repeated once per salt.
     """
-    if not hot:
-        return lookup(rows, table, on, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.col(on[0]).isin(list(hot)), salts).otherwise(1)
+    if not (hot := [value for value in hot if value is not None]):
+        return lookup(rows, table, on, how, spread_by)
+    # Salts go to tasks by their hash, so it takes several per task to even out the load.
+    ways = F.when(F.col(on[0]).isin(hot), 4 * _tasks(rows)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    return lookup(salted, repeated, [*on, "_salt"], how, spread_by).drop("_salt")
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values, null included, that would each overfill a task, for some key columns of one table."""
+
+    values: Mapping[str, Sequence]
+    spread_by: str
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> HotKeys:
+        """Looks at once, with a count and a sample of the text columns `keys`. It shapes joins, never results."""
+        row_count = rows.count()
+        task_rows = max(min_block_rows(rows.sparkSession), row_count / _tasks(rows))
+        found = []
+        if row_count > task_rows:
+            share = min(_SAMPLES_PER_TASK / task_rows, 1.0)
+            sample = rows.select(*keys).sample(share, seed=1).unpivot([], list(keys), "key", "value")
+            common = sample.groupBy("key", "value").count().where(F.col("count") > share * task_rows)
+            found = common.orderBy(F.desc("count")).take(_MAX_HOT_VALUES * len(keys))
+        return cls({key: [row.value for row in found if row.key == key] for key in keys}, spread_by)
+
+    def join(self, rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Joins rows that stem from that table: salted if `on` has hot values, else plainly, to save shuffles."""
+        if self.values[on]:
+            return salted_lookup(rows, table, [on], self.values[on], self.spread_by, how)
+        return rows.join(table, on, how)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:

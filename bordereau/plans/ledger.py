@@ -67,8 +67,8 @@ def paid_financial_transactions(mart: Mart, start: int, end: int) -> DataFrame:
         .transform(lookup, paid_invoices, "invoice_locator")
         .transform(lookup, modifications, "policy_modification_locator")
         .transform(lookup, policy_books(mart), "policy_locator")
-        .transform(lookup, peril_segments, "peril_characteristics_locator", "left")
-        .transform(lookup, exposure_segments, "exposure_characteristics_locator", "left")
+        .transform(lookup, peril_segments, "peril_characteristics_locator", "left", spread_by="id")
+        .transform(lookup, exposure_segments, "exposure_characteristics_locator", "left", spread_by="id")
         .select(
             *_POSTING,
             "invoice_locator",
@@ -95,7 +95,7 @@ def transaction_financial_impact(mart: Mart, product: str, start: int, end: int)
         .groupBy("policy_locator", "policy_modification_locator")
         .agg(*(total_or_zero(value).alias(name) for name, value in amounts.items()))
         .transform(lookup, policies, "policy_locator")
-        .transform(lookup, modifications, "policy_modification_locator", "left")
+        .transform(lookup, modifications, "policy_modification_locator", "left", spread_by="policy_locator")
         .select(*policies.columns, *modifications.columns, *amounts)
     )
 
@@ -130,7 +130,7 @@ def tax_and_fee_summary(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
             F.expr("if(type = 'tax', tax_name, fee_name) AS charge_name"),
         )
         .agg(F.sum(amount).alias("amount"))
-        .transform(lookup, invoices, "invoice_locator", "left")
+        .transform(lookup, invoices, "invoice_locator", "left", spread_by="policy_locator")
         .transform(lookup, mart.keyed("policy", "currency"), "policy_locator")
         .groupBy("quarter", "currency", "type", "charge_name")
         .agg(

@@ -90,7 +90,7 @@ def unbilled_premium(mart: Mart, as_of: int) -> DataFrame:
     return (
         _premium_lines(mart)
         .where(F.col("posted_timestamp") <= as_of)
-        .transform(lookup, invoiced, "invoice_locator", "left_anti")
+        .transform(lookup, invoiced, "invoice_locator", "left_anti", spread_by="id")
         .withColumn("earned_amount", F.col("amount") - unearned_amount(as_of, clamp=True))
         .groupBy("policy_locator")
         .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"), total("earned_amount").alias("earned"))

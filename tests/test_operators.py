@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.operators import ordered
 from bordereau.operators.graph import connected_components, find_roots
 from bordereau.operators.intervals import assign_spans, covering, overlaps
-from bordereau.operators.joins import lookup, salted_lookup, with_children
+from bordereau.operators.joins import HotKeys, lookup, salted_lookup, with_children
 from bordereau.operators.latest import latest, latest_with_ties
 from bordereau.operators.ordered import OrderedGroups
 from bordereau.operators.periods import state_periods, totals_by_period
@@ -116,6 +116,18 @@ def test_lookup_gives_the_rows_of_a_plain_join_salted_or_not(spark, how):
     assert rows_of(salted_lookup(rows, table, ["key"], [1, 2], "x", how)) == expected
 
 
+@pytest.mark.parametrize("key", ["if(id % 100 < 85, NULL, id % 997)", "if(id % 3 = 0, 5, id % 997)"])
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_null_and_hot_keys_are_spread_evenly_without_adaptive_execution(spark, as_on_a_cluster, key, how):
+    rows = spark.range(30_000).selectExpr(f"string({key}) AS key", "id")
+    table = spark.range(0, 997, 5 if how == "left" else 50).selectExpr("string(id) AS key", "id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = HotKeys.find(rows, ["key"], spread_by="id").join(rows, table, "key", how)
+        sizes = Counter(rows_of(joined.select(F.spark_partition_id()))).values()
+        assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+        assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
 def test_with_children_gives_the_rows_of_a_left_join(spark):
     parents = frame(spark, "key long, x int", [(1, 1), (2, 2), (None, 3)])
     children = frame(spark, "key long, y int", [(1, 4), (1, 4), (3, 5), (None, 6)])
