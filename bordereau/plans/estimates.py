@@ -1,4 +1,4 @@
-"""Quick profiles of the largest tables. Each is one pass that shuffles only sketches of a fixed size."""
+"""Quick profiles of the largest tables. Each reads its table once and reduces it to sketches or counts."""
 
 import math
 from collections.abc import Sequence
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.validity import on_the_books
 from bordereau.operators.joins import lookup
+from bordereau.operators.ordered import OrderedGroups, running_sum
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import materialize
 
 
 def approx_active_policies(mart: Mart, tz: str = DEFAULT_ZONE, precision: int = 15) -> DataFrame:
@@ -40,20 +42,28 @@ def approx_active_policies(mart: Mart, tz: str = DEFAULT_ZONE, precision: int =
     )
 
 
-def approx_premium_quantiles(mart: Mart, accuracy: int = 5_000) -> DataFrame:
+def approx_premium_quantiles(mart: Mart) -> DataFrame:
     """The median, 90th and 99th percentile of segment premium per product, currency and kind of peril.
 
-    Each is a premium of the group, and its rank is off by at most `1 / accuracy` of the group's size.
+    Each is the least premium of the group with that share of the group at or below it. Spark's quantile sketch
+    holds doubles, which cannot hold every premium, so the segments are counted per premium instead.
     """
-    group = [*BOOK, "peril_name"]
-    return (
+    counts = (
         mart["peril_characteristics"]
         .where(on_the_books() & F.col("premium").isNotNull())
         .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator")
         .transform(lookup, policy_books(mart), "policy_locator")
-        .groupBy(*group)
-        .agg(F.count("*").alias("segments"), F.percentile_approx("premium", [0.5, 0.9, 0.99], accuracy).alias("at"))
-        .selectExpr(*group, "segments", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        .groupBy(F.struct(*BOOK, "peril_name").alias("cover"), "premium")
+        .count()
+        .transform(materialize, "premium-counts")
+    )
+    ranked = OrderedGroups.of(counts, ["cover"], ["premium"]).scan(rank=running_sum("count")).to_frame()
+    quantiles = (f"min(premium) FILTER (WHERE 100 * rank >= {share} * segments) AS p{share}" for share in (50, 90, 99))
+    return (
+        lookup(ranked, counts.groupBy("cover").agg(F.sum("count").alias("segments")), "cover")
+        .groupBy("cover", "segments")
+        .agg(*map(F.expr, quantiles))
+        .select("cover.*", "segments", "p50", "p90", "p99")
     )
 
 

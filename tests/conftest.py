@@ -5,6 +5,7 @@ import pytest
 from bordereau import read_extract
 from bordereau.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from bordereau.session import build_session
+from tests.support.book import CLAIM, INSURED, INVOICE, POLICY, segment, upper_segments
 from tests.support.compare import settings
 from tests.support.extracts import AwkwardRows, write_extract
 
@@ -47,6 +48,21 @@ def mart_of(spark, tmp_path_factory):
     return lambda **tables: read_extract(spark, write_extract(tmp_path_factory.mktemp("extract"), **tables))
 
 
+@pytest.fixture
+def book(mart_of):
+    """A mart with one of everything that rows can link to, and the given tables."""
+    basics = {
+        "insurance_policy": [POLICY],
+        "exposure_peril": INSURED,
+        "policy_exposure_characteristics": upper_segments(),
+        "peril_characteristics": [segment("A", 1, 0, 10)],
+        "policy_modification": [{"locator": "M", "name": "policy.create"}],
+        "invoice": [INVOICE],
+        "claim": [CLAIM],
+    }
+    return lambda **tables: mart_of(**basics | tables)
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Makes small data take the paths of large data: shuffled joins, and hot groups cut into blocks."""
