@@ -2,7 +2,8 @@
 
 A row describes itself in a column `levels`, a list of texts such as `territory=north`. Rows with the same
 levels form a rating cell. A GLM depends on a cell only through its total weight and outcome, so the rows are
-summed per cell once, and the iterations run on the cells.
+summed per cell once, and the iterations run on the cells. Every level is fitted. The levels stay in tables, and the
+solver holds one number for each.
 
 Spark's own GLM solver takes full Newton steps, and diverges on outcomes as lopsided as claims can be. Its logistic
 regression searches each step and does not. So all three families are fitted as the odds of a cell's outcome against
@@ -12,19 +13,19 @@ regression, both with a log link.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bordereau.functions.columns import collection_literal
+from bordereau.operators.joins import HotKeys
+from bordereau.operators.ordered import OrderedGroups, position
 from bordereau.sources.scratch import materialize_measuring
 
-# Levels beyond the most widespread this many are priced at the base rate.
-MAX_LEVELS = 5_000
-
 # The odds that the mean outcome is scaled to. A binomial outcome has odds of its own.
 _MEAN_ODDS = {"poisson": 0.02, "gamma": 50.0, "binomial": None}
 
@@ -36,20 +37,28 @@ def level(factor: str, value: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """A rate table: a `base`, multiplied by the factor of each of a row's levels.
+    """A rate table: a `base`, multiplied by the `factor` that the table `factors` gives each `level` of a row.
 
     The product is the expected outcome per unit of weight or, if `gives_odds`, the odds of the outcome.
     """
 
     base: float
-    factors: dict[str, float] = field(default_factory=dict)
+    factors: DataFrame | None = None
     gives_odds: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds `prediction`, the expected outcome per unit of weight. Unseen levels have no effect."""
-        factor_of = collection_literal(self.factors, "map<string, double>")
-        rate = F.aggregate("levels", F.lit(self.base), lambda so_far, one: so_far * F.nvl(factor_of[one], F.lit(1.0)))
-        return rows.withColumn("prediction", 1 / (1 + 1 / rate) if self.gives_odds else rate)
+        if self.factors is None:
+            return rows.withColumn("prediction", self._expected(F.lit(self.base)))
+        placed = rows.withColumns({"_cell": F.to_json("levels"), "_row": F.xxhash64("*")})
+        rated = _join_levels(placed.select("_cell", "levels").distinct(), self.factors)
+        cells = rated.groupBy("_cell").agg(F.product("factor").alias("_factor"))
+        scored = HotKeys.find(placed, ["_cell"], spread_by="_row").join(placed, cells, "_cell", "left")
+        rate = self.base * F.coalesce("_factor", F.lit(1.0))
+        return scored.select(*rows.columns, self._expected(rate).alias("prediction"))
+
+    def _expected(self, rate: Column) -> Column:
+        return 1 / (1 + 1 / rate) if self.gives_odds else rate
 
 
 def fit_factor_model(rows: DataFrame, family: str, outcome: Column, weight: Column, spread: float = 0.5) -> FactorModel:
@@ -78,9 +87,29 @@ def fit_factor_model(rows: DataFrame, family: str, outcome: Column, weight: Colu
     return FactorModel(odds * unit, factors)
 
 
-def _fit_odds(cells: DataFrame, trials: float, spread: float) -> tuple[float, dict[str, float]]:
+def _join_levels(cells: DataFrame, table: DataFrame) -> DataFrame:
+    """One row per cell and level that is in `table`, with the table's columns."""
+    levels = cells.withColumn("level", F.explode("levels")).drop("levels")
+    return HotKeys.find(levels, ["level"], spread_by="_cell").join(levels, table, "level")
+
+
+def _fit_odds(cells: DataFrame, trials: float, spread: float) -> tuple[float, DataFrame]:
     """The base odds `outcome : against` and each level's factor, trusting the cells as much as that many `trials`."""
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS).fit(cells)
-    sides = encoder.transform(cells).selectExpr("features", "stack(2, 1D, outcome, 0D, against) AS (label, mass)")
+    levels = cells.selectExpr("0 AS model", "explode(levels) AS level").distinct()
+    numbered = OrderedGroups.of(levels, ["model"], ["level"]).scan(number=position()).to_frame()
+    slots = numbered.selectExpr("level", "int(number - 1) AS slot")
+    slots, measured = materialize_measuring(slots, "levels", width=F.count("*"))
+
+    # Spark has no function that makes a sparse vector, but it reads one from its stored form.
+    stored_form = f"0 AS type, {measured['width']} AS size, indices, array_repeat(1D, size(indices)) AS values"
+    vector = F.from_json(F.expr(f"to_json(struct(struct({stored_form}) AS it))"), StructType().add("it", VectorUDT()))
+    sides = (
+        _join_levels(cells.withColumn("_cell", F.to_json("levels")), slots)
+        .groupBy("_cell", "outcome", "against")
+        .agg(F.sort_array(F.collect_set("slot")).alias("indices"))
+        .select(vector["it"].alias("features"), F.expr("stack(2, 1D, outcome, 0D, against) AS (label, mass)"))
+    )
     fitted = LogisticRegression(weightCol="mass", regParam=1 / (spread**2 * trials), standardization=False).fit(sides)
-    return math.exp(fitted.intercept), dict(zip(encoder.vocabulary, map(math.exp, fitted.coefficients.toArray())))
+    effects = pa.table({"slot": range(measured["width"]), "effect": fitted.coefficients.toArray()})
+    factors = slots.join(cells.sparkSession.createDataFrame(effects), "slot")
+    return math.exp(fitted.intercept), factors.select("level", F.exp("effect").alias("factor"))

@@ -20,9 +20,6 @@ from bordereau.plans.losses import paid_per_sub_claim
 from bordereau.sources.mart import Mart
 from bordereau.sources.scratch import materialize
 
-# Claims with this many sub-claims or more are rated alike.
-_MANY_SUB_CLAIMS = 4
-
 
 def claim_frequency_model(
     mart: Mart, train_before: int, through: int, fields: Sequence[str] = ("territory", "credit_tier")
@@ -72,14 +69,14 @@ def claim_severity_model(mart: Mart, train_before: int, through: int) -> DataFra
     claim = ["claim_locator", "claim_product_name", "claim_created_timestamp"]
     own_levels = F.array(
         level("product", category("claim_product_name")),
-        level("sub_claims", F.least(F.count("*"), F.lit(_MANY_SUB_CLAIMS))),
+        level("sub_claims", F.count("*")),
     )
     peril_levels = F.sort_array(F.collect_set(level("peril", category("name"))))
     claims = (
         mart.claim_lines()
         .where(~F.col("discarded") & (F.col("claim_created_timestamp") < through))
-        .transform(lookup, paid_per_sub_claim(mart["claim_payable"]), "sub_claim_locator", "left")
-        .transform(lookup, mart.keyed("peril", "name"), "peril_locator", "left")
+        .transform(lookup, paid_per_sub_claim(mart["claim_payable"]), "sub_claim_locator", "left", "claim_locator")
+        .transform(lookup, mart.keyed("peril", "name"), "peril_locator", "left", "claim_locator")
         .groupBy(*claim)
         .agg(total("paid").alias("net_paid"), F.concat(own_levels, peril_levels).alias("levels"))
         .where("net_paid > 0")

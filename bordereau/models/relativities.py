@@ -1,27 +1,20 @@
 """Multiplicative claim frequency factors by Bailey's minimum bias method.
 
 The method balances territories and products in turn until both reproduce their claims. Each pass is a Spark job
-over the table of product-territory cells, which has no bound because a territory is free text. Only the product
-factors are kept between passes. A sparse table can need hundreds of passes, so where the cells are few enough to
-fetch, the passes start from factors that were balanced in memory.
+over the table of product-territory cells, and both sets of factors are tables too, so none of the three has a
+bound. Only the product factors are stored between passes.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.functions.columns import collection_literal
 from bordereau.functions.text import category
 from bordereau.models.experience import policy_experience
+from bordereau.models.glm import level
+from bordereau.operators.joins import HotKeys
 from bordereau.plans.custom_fields import policy_field_values
 from bordereau.sources.mart import Mart
-from bordereau.sources.scratch import materialize
-
-MAX_PRODUCTS = 10_000
-MAX_CELLS_IN_MEMORY = 10_000
-
-# A product may be null, and a map key may not.
-_PRODUCT_KEY = "coalesce('=' || product_name, '')"
+from bordereau.sources.scratch import materialize, materialize_measuring
 
 
 def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max_passes: int = 2_000) -> DataFrame:
@@ -38,46 +31,30 @@ def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max
         .join(territories, "policy_locator", "left")
         .groupBy("product_name", "territory")
         .agg(F.sum("exposure_years").alias("exposure_years"), F.sum("claims").alias("claims"))
+        # As levels, a null product or territory can be joined on like any other.
+        .withColumns({"product": level("product", "product_name"), "place": level("territory", "territory")})
+        .withColumn("cell", F.xxhash64("product", "place"))
         .transform(materialize, "rating-cells")
     )
-    fetched = cells.selectExpr(f"{_PRODUCT_KEY} AS product", "*").take(MAX_CELLS_IN_MEMORY + 1)
-    factors = _balance_in_memory(fetched, max_passes) if len(fetched) <= MAX_CELLS_IN_MEMORY else {}
+    hot = HotKeys.find(cells, ["product", "place"], spread_by="cell")
+    unbalanced = F.count_if(F.expr("abs(fitted_claims - claims)") > tolerance * F.greatest("claims", F.lit(50)))
+    rated = _balance_territories(cells.withColumn("product_factor", F.lit(1.0)), hot)
     for _ in range(max_passes):
-        rated = _balance_territories(cells, factors)
-        products = rated.groupBy(F.expr(_PRODUCT_KEY)).sum("claims", "fitted_claims").take(MAX_PRODUCTS + 1)
-        if len(products) > MAX_PRODUCTS:
-            raise ValueError(f"more than {MAX_PRODUCTS} products are too many to rate")
-        if all(abs(fitted - actual) <= tolerance * max(actual, 50) for _, actual, fitted in products):
-            return rated
-        factors = {key: factors.get(key, 1.0) * actual / fitted if actual else 0.0 for key, actual, fitted in products}
+        totals = (F.sum(name).alias(name) for name in ("claims", "fitted_claims"))
+        products = rated.groupBy("product").agg(*totals, _balancing_factor("territory_factor", "product_factor"))
+        products, measured = materialize_measuring(products, "product-factors", unbalanced=unbalanced)
+        if not measured["unbalanced"]:
+            return rated.drop("product", "place", "cell")
+        rated = _balance_territories(hot.join(cells, products.select("product", "product_factor"), "product"), hot)
     raise RuntimeError(f"the rating factors did not balance in {max_passes} passes")
 
 
-def _balance_territories(cells: DataFrame, product_factors: dict[str, float]) -> DataFrame:
-    """Given the product factors, which default to 1, the territory factors that reproduce each territory's claims."""
-    factor_of = collection_literal(product_factors, "map<string, double>")
-    # A territory has at most one cell per product.
-    territory = Window.partitionBy("territory")
-    unrated = F.sum(F.col("exposure_years") * F.col("product_factor")).over(territory)
-    return (
-        cells.withColumn("product_factor", F.coalesce(factor_of[F.expr(_PRODUCT_KEY)], F.lit(1.0)))
-        .withColumn("territory_factor", F.coalesce(F.try_divide(F.sum("claims").over(territory), unrated), F.lit(0.0)))
-        .withColumn("fitted_claims", F.expr("exposure_years * product_factor * territory_factor"))
-    )
-
-
-def _balance_in_memory(cells: list[Row], passes: int) -> dict[str, float]:
-    products, product = np.unique(np.array([cell.product for cell in cells], dtype=object), return_inverse=True)
-    _, territory = np.unique([repr(cell.territory) for cell in cells], return_inverse=True)
-    years, claims = np.array([cell.exposure_years for cell in cells]), np.array([cell.claims for cell in cells])
+def _balance_territories(cells: DataFrame, hot: HotKeys) -> DataFrame:
+    """Adds to cells with a `product_factor` the territory factors that reproduce each territory's claims."""
+    factors = cells.groupBy("place").agg(_balancing_factor("product_factor", "territory_factor"))
+    rated = hot.join(cells, factors, "place")
+    return rated.withColumn("fitted_claims", F.expr("exposure_years * product_factor * territory_factor"))
 
-    def balanced(group: np.ndarray, other_factor: np.ndarray) -> np.ndarray:
-        unrated = np.bincount(group, years * other_factor)
-        return np.bincount(group, claims) / np.where(unrated > 0, unrated, 1)
 
-    factors = np.ones(len(products))
-    for _ in range(passes):
-        before, factors = factors, balanced(product, balanced(territory, factors[product])[territory])
-        if np.allclose(before, factors, rtol=1e-9, atol=0):
-            break
-    return dict(zip(products, factors.tolist()))
+def _balancing_factor(other_factor: str, name: str) -> Column:
+    return F.expr(f"coalesce(try_divide(sum(claims), sum(exposure_years * {other_factor})), 0) AS {name}")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from bordereau import Mart, read_extract
 from bordereau.functions.dates import DAY_MILLIS, YEAR_MILLIS
-from bordereau.models import predictions, presets, relativities
+from bordereau.models import predictions, presets
 from bordereau.models.experience import attributes_at_inception
 from bordereau.models.glm import fit_factor_model
 from bordereau.models.unusual_payments import unusual_claim_payables
 from bordereau.sample_parameters import HISTORY, MIDDLE_OF_2022, START_OF_2022, START_OF_2023
+from tests.support.book import field, times
 from tests.support.compare import assert_matches_sql, connect, frame, rows_of
-from tests.support.extracts import supplied
+from tests.support.extracts import supplied, write_extract
 
 EXPERIENCE = f"""
     SELECT pol.locator AS policy_locator, product_name, policy_start_timestamp,
@@ -108,14 +109,33 @@ def test_the_lapse_model_separates_and_is_calibrated(spark):
     assert scored.lapse_probability.mean() == pytest.approx(scored.lapsed.mean(), abs=0.04)
 
 
-def test_the_outcomes_of_scored_policies_influence_nothing(spark):
+def assert_same_predictions(model, mart, train_before, **changed_tables):
+    changed = Mart(mart.spark, lambda table: changed_tables.get(table, mart[table]), "changed")
+    before, after = (rows_of(model(source, train_before, HISTORY.end)) for source in (mart, changed))
+    assert [row[:-1] for row in before] != [row[:-1] for row in after]
+    assert {row[0]: row[-1] for row in after} == pytest.approx({row[0]: row[-1] for row in before})
+
+
+def test_the_claims_of_scored_policies_influence_nothing(spark):
     mart = read_extract(spark, supplied("sf0.01"))
     scored = mart.keyed("policy", where=F.col("policy_start_timestamp") >= MIDDLE_OF_2022)
-    blind_claims = mart["claim"].join(scored, "policy_locator", "left_anti")
-    blind = Mart(spark, lambda table: blind_claims if table == "claim" else mart[table], "blind")
-    results = (predictions.claim_frequency_model(source, MIDDLE_OF_2022, HISTORY.end) for source in (mart, blind))
-    seen, unseen = (dict(rows_of(result, "policy_locator", "expected_claims")) for result in results)
-    assert unseen == pytest.approx(seen)
+    claims = mart["claim"].join(scored, "policy_locator", "left_anti")
+    assert_same_predictions(predictions.claim_frequency_model, mart, MIDDLE_OF_2022, claim=claims)
+
+
+def test_the_lapses_of_scored_policies_influence_nothing(spark):
+    mart = read_extract(spark, supplied("sf0.01"))
+    scored = mart.keyed("policy", where=F.col("policy_start_timestamp") >= START_OF_2022)
+    changes = mart["policy_modification"].join(scored, "policy_locator", "left_anti")
+    assert_same_predictions(predictions.lapse_model, mart, START_OF_2022, policy_modification=changes)
+
+
+def test_the_payments_on_scored_claims_influence_nothing(spark):
+    mart = read_extract(spark, supplied("sf0.01"))
+    factors = mart.claim_lines().groupBy("sub_claim_locator")
+    factors = factors.agg(F.expr(f"if(min(claim_created_timestamp) >= {MIDDLE_OF_2022}, 9, 1) AS factor"))
+    payables = mart["claim_payable"].join(factors, "sub_claim_locator").withColumn("amount", F.expr("amount * factor"))
+    assert_same_predictions(predictions.claim_severity_model, mart, MIDDLE_OF_2022, claim_payable=payables)
 
 
 def test_attributes_come_from_the_earliest_segments_only(mart_of):
@@ -145,7 +165,8 @@ def test_a_factor_model_recovers_known_effects_and_tolerates_unseen_levels(spark
     model = fit_factor_model(cells, family, F.col("outcome"), F.lit(1e6))
     predicted = {tuple(row.levels): row.prediction for row in model.predict(cells).collect()}
     assert predicted == pytest.approx(means, rel=1e-3)
-    assert model.factors["age=3"] / model.factors["age=1"] == pytest.approx(3, rel=1e-3)
+    factors = dict(model.factors.collect())
+    assert factors["age=3"] / factors["age=1"] == pytest.approx(3, rel=1e-3)
     unseen = model.predict(frame(spark, "levels array<string>", [(["zone=9"],)])).first().prediction
     assert min(means.values()) < unseen < max(means.values())
 
@@ -159,6 +180,12 @@ def test_a_factor_model_stays_sound_on_lopsided_outcomes(spark, family):
     assert max(predicted, key=lambda row: row.prediction).outcome == 1e7
 
 
+def test_each_of_6000_levels_gets_its_own_rate(spark):
+    zones = spark.range(6000).selectExpr("array('zone=' || id) AS levels", "if(id % 2 = 0, 0.02D, 0.2D) AS rate")
+    scored = fit_factor_model(zones, "poisson", 1e5 * F.col("rate"), F.lit(1e5)).predict(zones).toPandas()
+    assert len(scored) == 6000 and np.allclose(scored.prediction, scored.rate, rtol=0.02)
+
+
 def assert_balanced(spark, folder):
     rated = presets.rating_relativities(spark, folder)
     assert_matches_sql(rated.select(rated.columns[:4]), RATING_CELLS, folder)
@@ -170,12 +197,26 @@ def assert_balanced(spark, folder):
             assert group.fitted_claims.sum() == pytest.approx(group.claims.sum(), rel=0.001, abs=0.05)
 
 
-@pytest.mark.parametrize("cells_in_memory", [0, relativities.MAX_CELLS_IN_MEMORY])
-def test_relativities_balance_on_a_full_book_with_or_without_a_head_start(spark, monkeypatch, cells_in_memory):
-    monkeypatch.setattr(relativities, "MAX_CELLS_IN_MEMORY", cells_in_memory)
+def test_relativities_balance_on_a_full_book(spark):
     assert_balanced(spark, supplied("sf0.1"))
 
 
+def test_relativities_balance_on_over_10000_products_with_a_hot_territory(spark, tmp_path, as_on_a_cluster):
+    draw, book = random.Random(1), range(33_000)
+    owned = [(f"{owner}S{n}", level, f"{owner}{n}") for owner, level in zip("PE", ("policy", "exposure")) for n in book]
+    folder = write_extract(
+        tmp_path,
+        insurance_policy=[{"locator": f"P{n}", "product_name": str(n // 3)} | times(issued=0) for n in book],
+        exposure_peril=[{"locator": f"E{n}", "entity": "exposure", "owner_locator": f"P{n}"} for n in book],
+        policy_exposure_characteristics=[
+            dict(zip(("locator", "entity", "owner_locator"), row)) | times(start=0, end=YEAR_MILLIS) for row in owned
+        ],
+        characteristics_fields=[field(n, f"PS{n}", "territory", str(n % 3 and draw.randrange(50))) for n in book],
+        claim=[{"locator": f"C{n}", "policy_locator": f"P{draw.choice(book)}", "discarded": False} for n in book],
+    )
+    assert_balanced(spark, folder)
+
+
 def test_relativities_balance_on_odd_books(spark, extract):
     assert_balanced(spark, extract)
 
