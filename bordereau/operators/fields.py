@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.columns import collection_literal
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import HotKeys
 from bordereau.sources.schemas import LEVELS
 from bordereau.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ FIELD_LIST_SCHEMA = (
     "array<struct<parent_name: string, parent_locator: string, field_name: string, id: bigint, field_value: string>>"
 )
 SEPARATOR = ";"
-MAX_FIELD_COLUMNS = 10_000
+SEGMENT_KEYS = tuple(f"{level}_characteristics_locator" for level in LEVELS)
 
 _SEGMENT = ("characteristics_locator", "entity")
 
@@ -75,7 +75,7 @@ def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> Data
     instances before the second, so a segment may have any number of them.
     """
     values = fields.where("is_group = false").dropna(subset=["characteristics_locator", "field_name", "field_value"])
-    placed = _place(_instances(values, shown=F.lit(True))) if columns is None else _place_chosen(values, columns)
+    placed = _place_all(values) if columns is None else _place_chosen(values, columns)
     # Mostly each cell has one value. Otherwise the values of cell `n` run from `borders[n]` up to `borders[n + 1]`.
     borders = "filter(sequence(0, size(placed)), i -> get(placed, i).cell IS DISTINCT FROM get(placed, i - 1).cell)"
     repeats = "transform(sequence(borders[n], borders[n + 1] - 1), i -> placed[i].field_value)"
@@ -89,42 +89,44 @@ def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def cell_names(cells: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> list[str]:
-    """The column names that occur in `field_cells`, level by level. Fails if they are too many for a table."""
-    found = cells.select(F.explode(F.map_keys("cells")).alias("name")).distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(f"the custom fields need more than {max_columns} columns; choose some instead")
+def cell_names(cells: DataFrame) -> list[str]:
+    """The column names that occur in `field_cells`, level by level."""
+    found = cells.select(F.explode(F.map_keys("cells")).alias("name")).distinct().collect()
     return sorted((row.name for row in found), key=_display_order)
 
 
 def flatten_fields(
-    rows: DataFrame, fields: DataFrame, keep: Sequence[str], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    fields: DataFrame,
+    keep: Sequence[str],
+    columns: Sequence[str] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The `keep` columns of rows that have a `<level>_characteristics_locator` per level, then field columns.
+    """The `keep` columns of rows that have the `SEGMENT_KEYS`, then field columns. No row is added or lost.
 
-    With `columns` the result is lazy. Without, the columns are whichever occur on these rows' segments,
-    so the rows and their cells are computed and stored now. No row is added or lost either way.
+    Without `columns` they are whichever occur on these rows' segments, however many. The cells of all levels are
+    computed and stored now. They stay sparse through every shuffle, and become columns only in the last step.
+    Pass the rows' `hot` segments if they are known already.
     """
-    stored_cells = None
     if columns is None:
         rows = materialize(rows, "rows-to-flatten")
-        keys = ", ".join(f"{level}_characteristics_locator, '{level}'" for level in LEVELS)
+        keys = ", ".join(f"{key}, '{level}'" for level, key in zip(LEVELS, SEGMENT_KEYS))
         segments = rows.selectExpr(f"stack({len(LEVELS)}, {keys}) AS (characteristics_locator, entity)").distinct()
-        stored_cells = materialize(field_cells(fields.join(segments, list(_SEGMENT), "left_semi")), "field-cells")
-        columns = cell_names(stored_cells)
+        fields = fields.join(segments, list(_SEGMENT), "left_semi")
+    cells = materialize(field_cells(fields, columns), "field-cells")
+    columns = cell_names(cells) if columns is None else columns
+    hot = hot or HotKeys.find(rows, SEGMENT_KEYS[:2], spread_by=SEGMENT_KEYS[2])
 
-    picks = {}
+    dense, picks = [], {}
     # The policy level is the widest, so it is joined last and shuffled least.
-    for level in reversed(LEVELS):
-        names = [column for column in columns if _level_of(column) == level]
-        if names:
-            key = f"{level}_characteristics_locator"
-            cells = field_cells(fields, names) if stored_cells is None else stored_cells
-            texts = F.transform(collection_literal(names, "array<string>"), lambda name: F.col("cells")[name])
-            of_level = cells.where(f"entity = '{level}'").select("characteristics_locator", texts)
-            rows = lookup(rows, of_level.toDF(key, f"{level}_texts"), key, "left")
+    for level, key in zip(reversed(LEVELS), reversed(SEGMENT_KEYS)):
+        if names := [column for column in dict.fromkeys(columns) if _level_of(column) == level]:
+            sparse = cells.where(f"entity = '{level}'").select("characteristics_locator", _sparse(names))
+            sparse = sparse.toDF(key, f"{level}_cells")
+            rows = rows.join(sparse, key, "left") if level == "peril" else hot.join(rows, sparse, key, "left")
+            dense.append(f"{_dense(f'{level}_cells')} AS {level}_texts")
             picks |= {name: f"get({level}_texts, {place})" for place, name in enumerate(names)}
-    return rows.selectExpr(*keep, *(picks[column] for column in columns)).toDF(*keep, *columns)
+    return rows.selectExpr(*keep, *dense).selectExpr(*keep, *map(picks.get, columns)).toDF(*keep, *columns)
 
 
 def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -132,7 +134,7 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     The columns after `keep` become `field_cells`, a sorted list of `column=value` for each filled cell.
     """
-    headings = flat.columns[len(keep) :]
+    headings = [field.metadata.get("heading", field.name) for field in flat.schema.fields[len(keep) :]]
     places = [f"_cell_{n}" for n in range(len(headings))]
     texts = F.expr(f"CAST(array({', '.join(places)}) AS array<string>)")
     labelled = F.zip_with(
@@ -143,38 +145,56 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
     return flat.toDF(*keep, *places).select(*keep, F.sort_array(F.array_compact(labelled)).alias("field_cells"))
 
 
+def _sparse(names: Sequence[str]) -> Column:
+    """The map `cells` as an ascending list of each cell's `place` among `names`, from 1, and its `text`."""
+    listed = collection_literal(list(names), "array<string>")
+
+    def placed(cell: Column) -> Column:
+        return F.struct(F.array_position(listed, cell["key"]).cast("int").alias("place"), cell["value"].alias("text"))
+
+    return F.sort_array(F.transform(F.map_entries("cells"), placed))
+
+
+def _dense(sparse: str) -> str:
+    """SQL for the texts of a `_sparse` list at their places, with nulls between them, in linear time."""
+    gap = f"cell.place - coalesce(get({sparse}, n - 1).place, 0) - 1"
+    return f"flatten(transform({sparse}, (cell, n) -> concat(array_repeat(string(NULL), {gap}), array(cell.text))))"
+
+
 def _instances(values: DataFrame, shown: Column) -> DataFrame:
-    """One row per group instance, numbered `n`; a segment's plain fields count as one instance."""
-    instance = F.expr("if(parent_name IS NULL, NULL, parent_locator) AS instance")
+    """One row per group instance, numbered `n`, with those of its `entries` that are `shown`."""
     entry = F.when(shown, F.struct("id", "field_name", "field_value"))
     by_first_field = Window.partitionBy(*_SEGMENT, "parent_name").orderBy("first_id")
     return (
-        values.groupBy(*_SEGMENT, "parent_name", instance)
+        values.groupBy(*_SEGMENT, "parent_name", "parent_locator")
         .agg(F.min("id").alias("first_id"), F.collect_list(entry).alias("entries"))
         .withColumn("n", F.row_number().over(by_first_field))
     )
 
 
-def _place(instances: DataFrame) -> DataFrame:
-    """One row per value, with the name of its `cell`."""
-    return instances.selectExpr(*_SEGMENT, "concat(parent_name, '_', n) AS instance", "inline(entries)").selectExpr(
-        *_SEGMENT, "concat_ws('_', entity, instance, field_name) AS cell", "id", "field_value"
-    )
+def _place(plain: DataFrame, instances: DataFrame) -> DataFrame:
+    """One row per plain or grouped value, with the name of its `cell`."""
+    grouped = instances.selectExpr(*_SEGMENT, "concat(parent_name, '_', n) AS instance", "inline(entries)")
+    values = plain.selectExpr(*_SEGMENT, "NULL AS instance", "id", "field_name", "field_value").union(grouped)
+    return values.selectExpr(*_SEGMENT, "concat_ws('_', entity, instance, field_name) AS cell", "id", "field_value")
+
+
+def _place_all(values: DataFrame) -> DataFrame:
+    return _place(values.where("parent_name IS NULL"), _instances(values.where("parent_name IS NOT NULL"), F.lit(True)))
 
 
 def _place_chosen(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`_place` for the values that go to `columns`."""
     names = [column.partition("_")[2] for column in columns]
-    plain = values.where(F.col("parent_name").isNull() & F.col("field_name").isin(names))
-    placed = plain.selectExpr(*_SEGMENT, "concat_ws('_', entity, field_name) AS cell", "id", "field_value")
     # Groups and fields may have numbers in their own names, so any number in a column may be the instance.
     numbers = [number for name in names for number in re.finditer(r"_([1-9][0-9]{0,8})(?=_)", name)]
-    if numbers:
-        groups = [number.string[: number.start()] for number in numbers]
-        members = [number.string[number.end() + 1 :] for number in numbers]
-        instances = _instances(values.where(F.col("parent_name").isin(groups)), F.col("field_name").isin(members))
-        placed = placed.union(_place(instances.where(F.col("n") <= max(int(number[1]) for number in numbers))))
-    return placed.where(F.col("cell").isin(list(columns)))
+    groups = [number.string[: number.start()] for number in numbers]
+    members = [number.string[number.end() + 1 :] for number in numbers]
+    instances = _instances(values.where(F.col("parent_name").isin(groups)), F.col("field_name").isin(members))
+    return _place(
+        values.where(F.col("parent_name").isNull() & F.col("field_name").isin(names)),
+        instances.where(F.col("n") <= max((int(number[1]) for number in numbers), default=0)),
+    ).where(F.col("cell").isin(list(columns)))
 
 
 def _level_of(column: str) -> str:

@@ -1,18 +1,21 @@
 """What is insured, and when: cover at an instant, over a period and day by day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DEFAULT_ZONE, day_number, format_date, to_day_number
 from bordereau.functions.money import TOTAL, or_zero, total, total_or_zero
 from bordereau.functions.validity import covers, on_the_books, on_the_books_at, touches, unreplaced, unreplaced_at
-from bordereau.operators.fields import field_lists, flatten_fields
+from bordereau.operators.fields import SEGMENT_KEYS, field_lists, flatten_fields
 from bordereau.operators.intervals import assign_spans
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import HotKeys, lookup
 from bordereau.operators.periods import totals_by_period
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 from bordereau.sources.schemas import LEVELS
+from bordereau.sources.scratch import materialize
 
 _COVER = (
     "product_name",
@@ -30,7 +33,6 @@ _COVER = (
 ON_RISK_COLUMNS = (*_COVER, "policy_characteristics_locator", "exposure_characteristics_locator")
 ALL_POLICIES_COLUMNS = (*_COVER, "modification_name")
 
-_SEGMENT_KEYS = tuple(f"{level}_characteristics_locator" for level in LEVELS)
 _FIELD_LISTS = tuple(f"{level}_fields" for level in LEVELS)
 
 
@@ -40,17 +42,18 @@ def on_risk(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> Dat
     There is one row per peril segment that is current and running together with its exposure and policy
     segments. It shows today's knowledge of that date, and includes cover that was never issued.
     """
-    in_force = covers(as_of) & unreplaced()
-    rows = _with_field_lists(_cover(mart, product, in_force, in_force, tz), mart, product, in_force)
+    hot = hot_segment_links(mart)
+    rows = _with_field_lists(cover_at(mart, product, as_of, tz, hot), mart, hot)
     # The second sort key lets the range partitioner divide the rows of one large policy.
     return rows.orderBy("policy_id", "peril_characteristics_locator").select(*ON_RISK_COLUMNS, *_FIELD_LISTS)
 
 
-def on_risk_flat(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """The rows of `on_risk`, unsorted, with one column per custom field that occurs on them."""
-    in_force = covers(as_of) & unreplaced()
-    rows = _cover(mart, product, in_force, in_force, tz).select(*_COVER, *_SEGMENT_KEYS)
-    return flatten_fields(rows, mart.custom_fields(), keep=ON_RISK_COLUMNS)
+def on_risk_flat(
+    mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of `on_risk`, unsorted, with the field `columns`, or else one per custom field that occurs on them."""
+    hot = hot_segment_links(mart)
+    return flatten_fields(cover_at(mart, product, as_of, tz, hot), mart.custom_fields(), ON_RISK_COLUMNS, columns, hot)
 
 
 def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -58,15 +61,18 @@ def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAU
 
     Both ends count, and the exposure and policy segments may be in any state.
     """
-    cover = _cover_in_period(mart, product, start, end, tz)
-    rows = _with_field_lists(cover, mart, product, touches(start, end) & unreplaced())
+    hot = hot_segment_links(mart)
+    rows = _with_field_lists(cover_in_period(mart, product, start, end, tz, hot), mart, hot)
     return rows.select(*ALL_POLICIES_COLUMNS, *_FIELD_LISTS)
 
 
-def all_policies_flat(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """The rows of `all_policies` with one column per custom field that occurs on them."""
-    rows = _cover_in_period(mart, product, start, end, tz).select(*ALL_POLICIES_COLUMNS, *_SEGMENT_KEYS)
-    return flatten_fields(rows, mart.custom_fields(), keep=ALL_POLICIES_COLUMNS)
+def all_policies_flat(
+    mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of `all_policies` with the field `columns`, or else one per custom field that occurs on them."""
+    hot = hot_segment_links(mart)
+    rows = cover_in_period(mart, product, start, end, tz, hot)
+    return flatten_fields(rows, mart.custom_fields(), ALL_POLICIES_COLUMNS, columns, hot)
 
 
 def on_risk_as_known(mart: Mart, as_of: int, known_at: int) -> DataFrame:
@@ -167,7 +173,28 @@ def coverage_spans(mart: Mart) -> DataFrame:
     )
 
 
-def _cover(mart: Mart, product: str, peril_segments: Column, upper_segments: Column | None, tz: str) -> DataFrame:
+def hot_segment_links(mart: Mart) -> HotKeys:
+    """The parents, such as a group policy and its few policy segments, that hold very many peril segments."""
+    links = ["policy_locator", "peril_locator", "policy_modification_locator", *SEGMENT_KEYS[:2]]
+    return HotKeys.find(mart["peril_characteristics"], links, spread_by="peril_characteristics_locator")
+
+
+def cover_at(mart: Mart, product: str, as_of: int, tz: str, hot: HotKeys) -> DataFrame:
+    """The rows of `on_risk` with their segment keys in place of their fields."""
+    in_force = covers(as_of) & unreplaced()
+    return _cover(mart, product, in_force, in_force, tz, hot).select(*_COVER, *SEGMENT_KEYS)
+
+
+def cover_in_period(mart: Mart, product: str, start: int, end: int, tz: str, hot: HotKeys) -> DataFrame:
+    """The rows of `all_policies` with their segment keys in place of their fields."""
+    rows = _cover(mart, product, touches(start, end) & unreplaced(), None, tz, hot)
+    modifications = mart.keyed("policy_modification", "name AS modification_name")
+    return hot.join(rows, modifications, "policy_modification_locator").select(*ALL_POLICIES_COLUMNS, *SEGMENT_KEYS)
+
+
+def _cover(
+    mart: Mart, product: str, peril_segments: Column, upper_segments: Column | None, tz: str, hot: HotKeys
+) -> DataFrame:
     """The product's peril segments that pass the two filters, named and dated, with their segment keys."""
     policies = mart.keyed("policy", "product_name", "payment_schedule_name", where=F.col("product_name") == product)
     exposure_segments = mart.keyed("exposure_characteristics", "exposure_locator", where=upper_segments)
@@ -176,29 +203,24 @@ def _cover(mart: Mart, product: str, peril_segments: Column, upper_segments: Col
     return (
         mart["peril_characteristics"]
         .where(peril_segments)
-        .transform(lookup, policies, "policy_locator")
-        .transform(lookup, policy_segments, "policy_characteristics_locator")
-        .transform(lookup, exposure_segments, "exposure_characteristics_locator")
+        .withColumnRenamed("locator", "peril_characteristics_locator")
+        .transform(hot.join, policies, "policy_locator")
+        .transform(hot.join, policy_segments, "policy_characteristics_locator")
+        .transform(hot.join, exposure_segments, "exposure_characteristics_locator")
         .transform(lookup, mart.keyed("exposure", "name AS exposure_name"), "exposure_locator")
-        .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator")
+        .transform(hot.join, mart.keyed("peril", "name AS peril_name"), "peril_locator")
         .withColumns({name: format_date(instant, "yyyyMMdd", tz) for name, instant in dates.items()})
-        .withColumnsRenamed({"locator": "peril_characteristics_locator", "policy_locator": "policy_id"})
+        .withColumnRenamed("policy_locator", "policy_id")
     )
 
 
-def _cover_in_period(mart: Mart, product: str, start: int, end: int, tz: str) -> DataFrame:
-    rows = _cover(mart, product, touches(start, end) & unreplaced(), None, tz)
-    return lookup(rows, mart.keyed("policy_modification", "name AS modification_name"), "policy_modification_locator")
-
-
-def _with_field_lists(rows: DataFrame, mart: Mart, product: str, peril_segments: Column) -> DataFrame:
-    """Adds the three JSON lists. Each is built once per segment, and only for the product's chosen peril segments."""
-    segments = mart.keyed("peril_characteristics", "policy_locator", *_SEGMENT_KEYS[:2], where=peril_segments)
-    chosen = lookup(segments, mart.keyed("policy", where=F.col("product_name") == product), "policy_locator", "semi")
+def _with_field_lists(cover: DataFrame, mart: Mart, hot: HotKeys) -> DataFrame:
+    """Adds the three JSON lists. The cover is stored first, so that each is built only for the segments in it."""
+    rows = cover = materialize(cover, "cover")
     # The policy's list is the longest, so it is joined last and shuffled least.
-    for level in reversed(LEVELS):
-        key = f"{level}_characteristics_locator"
-        fields = mart[f"{level}_characteristics_fields"]
-        used = chosen.select(key) if level == "peril" else chosen.select(key).distinct()
-        rows = lookup(rows, field_lists(fields.join(used, key, "left_semi"), [key], f"{level}_fields"), key, "left")
+    for level, key in zip(reversed(LEVELS), reversed(SEGMENT_KEYS)):
+        used = cover.select(key) if level == "peril" else cover.select(key).distinct()
+        fields = mart[f"{level}_characteristics_fields"].join(used, key, "left_semi")
+        lists = field_lists(fields, [key], f"{level}_fields")
+        rows = rows.join(lists, key, "left") if level == "peril" else hot.join(rows, lists, key, "left")
     return rows

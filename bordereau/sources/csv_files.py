@@ -4,7 +4,10 @@ An output is a folder of RFC 4180 files, each with a header. A null is an empty
 `""`. Spaces, quotes and line breaks are kept. A marker is written last and names the number of files.
 """
 
+import logging
 import uuid
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,14 @@ from pyspark.sql.types import StructField, StructType
 
 from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
 
+logger = logging.getLogger(__name__)
+
 # Records may hold line breaks, so one task reads a whole file. This keeps the files to a task's size.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 _FILES = "part-*.csv"
+_WIDTH = "_COLUMNS."
+_DEFAULT_MAX_COLUMNS = 20_480
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 
@@ -28,6 +35,7 @@ def write_csv(rows: DataFrame, path: str, label: str = "output") -> None:
     folder.claim_for_output(rows, _FILES)
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(folder.path, mode="overwrite")
+    (folder / f"{_WIDTH}{len(rows.columns)}").touch()
     (folder / _marker(folder, label)).touch()
 
 
@@ -38,14 +46,22 @@ def is_complete(spark: SparkSession, path: str, label: str = "*") -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Reads a finished output back exactly as it was written. A header or record that does not fit fails the job."""
+    """Reads a finished output back exactly as it was written. A header or record that does not fit fails the job.
+
+    Headings may repeat, or differ in case alone. The later columns then get a number, as in `policy_id_2`, so that
+    each can be selected, and keep their `heading` in their metadata.
+    """
     # Spark reads `""` as null too, unless some other text stands for null. This one occurs nowhere.
     reader = _reader(spark, path).options(nullValue=uuid.uuid4().hex, mode="FAILFAST")
-    if len({name.lower() for name in schema.names}) == len(schema):
-        return reader.schema(schema).csv(escape_glob(path), enforceSchema=False)
-    # Field columns can differ in case alone, and Spark can read those only by position.
-    by_position = StructType([StructField(f"_c{n}", field.dataType) for n, field in enumerate(schema)])
-    return reader.schema(by_position).csv(escape_glob(path)).toDF(*schema.names)
+    names = _distinct_names(schema.names)
+    if renamed := [name for name, heading in zip(names, schema.names) if name != heading]:
+        logger.warning("%s repeats some headings, whose later columns are read as %s", path, ", ".join(renamed))
+    fields = [
+        field if name == field.name else StructField(name, field.dataType, metadata={"heading": field.name})
+        for name, field in zip(names, schema)
+    ]
+    # Renamed columns can be read only by position.
+    return reader.schema(StructType(fields)).csv(escape_glob(path), enforceSchema=bool(renamed))
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:
@@ -57,8 +73,21 @@ def count_records(spark: SparkSession, path: str) -> DataFrame:
 def _reader(spark: SparkSession, path: str) -> DataFrameReader:
     if not is_complete(spark, path):
         raise IncompleteOutputError(f"{path} is not a finished CSV output")
+    # The parser has to be told how wide a record may be before it has seen the header.
+    widths = (int(name.removeprefix(_WIDTH)) for name in Location(spark, path).names(f"{_WIDTH}*"))
+    reader = spark.read.option("maxColumns", max(widths, default=0) + _DEFAULT_MAX_COLUMNS)
     # Left unset, `charToEscapeQuoteEscaping` is NUL, and the parser drops that character from quoted text.
-    return spark.read.options(**_DIALECT, multiLine="true", charToEscapeQuoteEscaping='"')
+    return reader.options(**_DIALECT, multiLine="true", charToEscapeQuoteEscaping='"')
+
+
+def _distinct_names(headings: Sequence[str]) -> list[str]:
+    reserved, names = {heading.lower() for heading in headings}, {}
+    for name in headings:
+        if name.lower() in names:
+            name = next(f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in reserved)
+            reserved.add(name.lower())
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def _marker(folder: Location, label: str) -> str:

@@ -4,9 +4,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from bordereau.operators.fields import cell_names, field_cells, field_lists, flatten_fields, unpack_field_lists
+from bordereau.operators.fields import field_cells, field_lists, flatten_fields, unpack_field_lists
 from bordereau.sources.schemas import EXTRACT_SCHEMAS
-from tests.support.compare import frame, rows_of
+from tests.support.compare import frame, plan_of, rows_of
 from tests.support.extracts import AWKWARD_TEXTS
 
 SEGMENTS = (
@@ -95,9 +95,9 @@ def test_discovered_columns_are_those_of_the_rows_in_natural_order(spark):
     assert flatten_fields(frame(spark, SEGMENTS, [(1, "other", "S", "S")]), fields, ["n"]).columns == ["n"]
 
 
-def test_too_many_columns_fail_instead_of_being_cut(household):
-    with pytest.raises(ValueError, match="more than 4 columns"):
-        cell_names(field_cells(household), max_columns=4)
+def test_cells_stay_sparse_until_after_the_last_join(spark, household, as_on_a_cluster):
+    physical = plan_of(flatten_fields(frame(spark, SEGMENTS, [(1, "S", None, None)]), household, ["n"]))
+    assert physical.count("array_repeat") == 1 and physical.index("array_repeat") < physical.index("Join")
 
 
 def test_a_column_must_name_its_level(spark, household):

@@ -5,7 +5,10 @@ import re
 
 import pytest
 
-from bordereau.plans import presets
+from bordereau import read_extract
+from bordereau.operators.fields import field_cells
+from bordereau.plans import coverage, presets
+from bordereau.sample_parameters import AS_OF, PRODUCT
 from tests.support.compare import plan_of, settings
 from tests.support.extracts import supplied
 
@@ -36,19 +39,38 @@ def test_a_report_has_no_product_no_python_and_no_funnel(plan, name):
 @pytest.mark.parametrize(
     "name, pushed",
     [
-        ("on_risk", "GreaterThan(end_timestamp,1669100400000)"),
-        ("on_risk", "EqualTo(product_name,personal-auto)"),
         ("financial_transactions", "LessThan(posted_timestamp,1671692400000)"),
         ("gwp_by_product", "GreaterThanOrEqual(issued_timestamp,1669100400000)"),
         ("policy_grace_periods", "EqualTo(locator,POL-007d24d1a9)"),
         ("invoice_premium_transactions", "EqualTo(invoice_locator,INV-ce3ae1f5ea)"),
-        ("flatten_selected_fields", "In(field_name, [deductible,limit])"),
     ],
 )
 def test_filters_reach_the_scan(plan, name, pushed):
     assert pushed in plan(name)
 
 
+def test_cover_is_filtered_at_the_scan_and_joined_to_its_policy_once(spark, plan):
+    mart = read_extract(spark, supplied("sf0.001"))
+    cover = plan_of(coverage.cover_at(mart, PRODUCT, AS_OF, "UTC", coverage.hot_segment_links(mart)))
+    assert f"GreaterThan(end_timestamp,{AS_OF})" in cover and f"EqualTo(product_name,{PRODUCT})" in cover
+    assert cover.count("peril_characteristics.parquet") == cover.count("insurance_policy.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["on_risk", "all_policies"])
+def test_field_lists_are_built_from_the_stored_cover_and_not_shuffled_to_join_it(plan, name):
+    physical = plan(name)
+    assert not re.search("peril_characteristics.parquet|insurance_policy.parquet", physical)
+    assert not re.search(r"Exchange .*\n.*ObjectHashAggregate", physical)
+    assert physical.count("Exchange hashpartitioning") == 9
+
+
+def test_chosen_fields_of_all_levels_share_a_scan_of_plain_and_one_of_grouped_fields(spark, plan):
+    fields = read_extract(spark, supplied("sf0.001")).custom_fields()
+    cells = plan_of(field_cells(fields, ["policy_channel", "peril_limit", "exposure_lienholders_1_lender"]))
+    assert cells.count("characteristics_fields.parquet") == 2 and re.search(r"WindowGroupLimit .*Partial", cells)
+    assert "In(field_name, [channel,lienholders_1_lender,limit])" in cells and "EqualTo(parent_name,lienh" in cells
+
+
 def test_only_the_needed_columns_are_read(plan):
     read = {
         tuple(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: (.*)", plan("gwp_by_product"))
@@ -59,7 +81,7 @@ def test_only_the_needed_columns_are_read(plan):
     }
 
 
-@pytest.mark.parametrize("name", ["policy_status", "claim_reserves", "largest_claims", "flatten_selected_fields"])
+@pytest.mark.parametrize("name", ["policy_status", "claim_reserves", "largest_claims"])
 def test_leaders_are_chosen_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
