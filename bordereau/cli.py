@@ -68,7 +68,17 @@ def _run(options: argparse.Namespace) -> None:
         elif options.every:
             result.start(processingTime=options.every).awaitTermination()
         else:
-            _deliver(result.catch_up(), options)
+            _catch_up(result, options)
+
+
+def _catch_up(stream: LiveTable, options: argparse.Namespace) -> None:
+    stream.catch_up()
+    if options.compact:
+        stream.table.compact()
+    if options.superseded:
+        print(*stream.table.superseded(with_markers=True), sep="\n")
+    else:
+        _deliver(stream.read(), options)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -76,6 +86,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     if parameters.keys() & _STREAMS:
         parser.add_argument("--extract", metavar="FOLDER", required=True, help="the extract in which files arrive")
         parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop")
+        parser.add_argument("--compact", action="store_true", help="after catching up, merge the table into one part")
+        parser.add_argument("--superseded", action="store_true", help="after catching up, list what may be deleted")
     elif "mart" in parameters:
         source = parser.add_mutually_exclusive_group(required=True)
         source.add_argument("--extract", metavar="FOLDER", help="read the mart from an extract")
@@ -103,7 +115,7 @@ def _option_of(parameter: inspect.Parameter) -> dict:
         return option | {"metavar": "WHEN", "help": "an ISO date or time, or epoch milliseconds"}
     if parameter.annotation is Months:
         return option | {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "as yyyy-MM"}
-    if parameter.annotation == Sequence[str]:
+    if parameter.annotation in (Sequence[str], Sequence[str] | None):
         return option | {"nargs": "+"}
     return option | {"type": parameter.annotation if parameter.annotation in (int, float) else str}
 

@@ -49,7 +49,7 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class _Part:
+class Part:
     """The merged rows of the batches numbered `first` to `last`."""
 
     first: int
@@ -60,6 +60,15 @@ class _Part:
         return f"batches_{self.first}_{self.last}"
 
 
+def _uncontained(parts: Sequence[Part]) -> list[Part]:
+    """The parts that no wider part contains, oldest first."""
+    live: list[Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not live or part.last > live[-1].last:
+            live.append(part)
+    return live
+
+
 class KeyedTable:
     """A table in `folder` that takes numbered batches, from one writer at a time.
 
@@ -73,8 +82,8 @@ class KeyedTable:
         self._markers = self._folder / "_committed"
         self._layout = layout
         self._retention_seconds = retention_seconds
-        self._own_parts: set[_Part] = set()
-        self._superseded_at: dict[_Part, float] = {}
+        self._own_parts: set[Part] = set()
+        self._superseded_at: dict[Part, float] = {}
 
     def last_batch(self) -> int | None:
         """The number of the batch that was applied last; None for a new table."""
@@ -85,60 +94,61 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and last >= batch
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Inserts new keys and updates known ones by the merge rules. A repeated or stale batch is ignored."""
-        if self.has_seen(batch):
+    def upsert(self, batch: int, rows: DataFrame, parts: Sequence[Part] | None = None) -> None:
+        """Inserts new keys and updates known ones by the merge rules. A repeated or stale batch is ignored.
+
+        The markers are listed once, or not at all if the caller passes the `parts` that it has just looked at.
+        """
+        parts = self.parts() if parts is None else parts
+        if parts and parts[-1].last >= batch:
             return
-        self._commit(_Part(batch, batch), self._layout.merge(rows))
-        self._merge(self._due_for_merging())
+        self._commit(Part(batch, batch), self._layout.merge(rows))
+        self._merge(self._due_for_merging([*parts, Part(batch, batch)]))
         self._remove_expired()
 
     def read(self) -> DataFrame:
         """The table as it is now, one row per key."""
-        return self._read(self._live())
+        return self._read(self.parts())
 
     def compact(self) -> None:
         """Merges all parts into one, which is then read without a shuffle."""
-        self._merge(self._live())
-
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer needs, for a retention job to clear."""
-        live = self._live()
-        folders = (self._folder / part.name for part in self._committed() if part not in live)
-        return [folder.path for folder in folders if folder.exists()]
-
-    def _committed(self) -> list[_Part]:
-        return [_Part(*map(int, name.split("_")[1:])) for name in self._markers.names("batches_*")]
-
-    def _live(self) -> list[_Part]:
-        """The parts that no wider part contains, oldest first."""
-        live: list[_Part] = []
-        for part in sorted(self._committed(), key=lambda part: (part.first, -part.last)):
-            if not live or part.last > live[-1].last:
-                live.append(part)
-        return live
-
-    def _due_for_merging(self) -> list[_Part]:
+        self._merge(self.parts())
+
+    def superseded(self, with_markers: bool = False) -> list[str]:
+        """The folders that the table no longer needs, and if asked their markers, for a retention job to clear."""
+        committed = self._committed()
+        homes, live = [self._folder, self._markers] if with_markers else [self._folder], _uncontained(committed)
+        places = (home / part.name for home in homes for part in committed if part not in live)
+        return [place.path for place in places if place.exists()]
+
+    def parts(self) -> list[Part]:
+        """The parts that make up the table, oldest first."""
+        return _uncontained(self._committed())
+
+    def _committed(self) -> list[Part]:
+        return [Part(*map(int, name.split("_")[1:])) for name in self._markers.names("batches_*")]
+
+    def _due_for_merging(self, parts: Sequence[Part]) -> list[Part]:
         """The newest parts, back to where one is over twice as large as all after it, if they are enough."""
         due, size = [], 0
-        for part in reversed(self._live()):
+        for part in reversed(parts):
             part_size = (self._folder / part.name).size()
             if due and part_size > 2 * size:
                 break
             due, size = [part, *due], size + part_size
         return due if len(due) >= _PARTS_PER_MERGE else []
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
         paths = (escape_glob(f"{self._folder.path}/{part.name}") for part in parts)
         rows = self._spark.read.schema(self._layout.schema).parquet(*paths)
         return self._layout.merge(rows) if len(parts) > 1 else rows
 
-    def _merge(self, parts: Sequence[_Part]) -> None:
+    def _merge(self, parts: Sequence[Part]) -> None:
         if len(parts) > 1:
-            self._commit(_Part(parts[0].first, parts[-1].last), self._read(parts))
+            self._commit(Part(parts[0].first, parts[-1].last), self._read(parts))
             self._superseded_at.update({part: time.monotonic() for part in parts if part in self._own_parts})
 
-    def _commit(self, part: _Part, rows: DataFrame) -> None:
+    def _commit(self, part: Part, rows: DataFrame) -> None:
         # Without a marker, whatever lies here was left by an attempt that stopped.
         rows.write.parquet(f"{self._folder.path}/{part.name}", mode="overwrite")
         (self._markers / part.name).touch()

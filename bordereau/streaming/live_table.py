@@ -83,7 +83,8 @@ class LiveTable:
         return spark.read.schema(schema).parquet(*([escape_glob(folder)] if Location(spark, folder).exists() else []))
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
-        last = self.table.last_batch()
+        parts = self.table.parts()
+        last = parts[-1].last if parts else None
         if batch == last:
             return
         # Spark repeats only its last batch and skips none, so any other number would lose or double rows.
@@ -93,7 +94,7 @@ class LiveTable:
         # The upsert commits the batch, so the quarantine comes first, in a folder that a retry replaces.
         if self._reject is not None:
             self._reject(rows).write.parquet(f"{self._folder}/quarantine/batch={batch}", mode="overwrite")
-        self.table.upsert(batch, self._prepare(rows))
+        self.table.upsert(batch, self._prepare(rows), parts)
 
     def _out_of_step(self, direction: str) -> RuntimeError:
         return RuntimeError(f"the checkpoint in {self._folder} is {direction} its table; start in a new folder")

@@ -7,6 +7,7 @@ from bordereau.commands import COMMANDS
 from bordereau.equivalent_sql import statements
 from bordereau.sources.csv_files import count_records
 from tests.support.compare import assert_matches_sql, connect
+from tests.support.extracts import write_table
 
 SQL = statements()
 
@@ -58,3 +59,14 @@ def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path,
     with pytest.raises(SystemExit) as stopped:
         main(["policy_count", "--extract", str(tmp_path)])
     assert stopped.value.code == 1 and "the extract has no table insurance_policy" in capsys.readouterr().err
+
+
+def test_a_stream_is_compacted_and_lists_what_may_be_deleted(spark, tmp_path, capsys):
+    command = ["stream_payment_dedup", "--extract", str(tmp_path), "--output", str(tmp_path / "out")]
+    for batch, options in enumerate([[], ["--compact", "--superseded"]]):
+        payments = [{"invoice_locator": "I", "posted_timestamp": batch}]
+        write_table(tmp_path / "invoice_payment.parquet" / f"{batch}.parquet", "invoice_payment", payments)
+        capsys.readouterr()
+        main(command + options)
+    listed = [path.removeprefix(f"{tmp_path}/out/table/") for path in capsys.readouterr().out.split()]
+    assert listed == ["batches_0_0", "batches_1_1", "_committed/batches_0_0", "_committed/batches_1_1"]
