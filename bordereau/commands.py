@@ -7,8 +7,10 @@ from bordereau.jobs import (
     database_extract,
     exports,
     field_files,
+    journal,
     ledger_archive,
     load,
+    pricing_experience,
     segment_history,
     statements,
 )
@@ -23,6 +25,7 @@ from bordereau.plans import (
     custom_fields,
     earned,
     estimates,
+    incurred,
     ledger,
     lifecycle,
     losses,
@@ -93,7 +96,10 @@ REPORTS = (
     losses.loss_ratio,
     losses.largest_claims,
     losses.ceded_losses,
+    incurred.loss_run,
+    incurred.case_reserve_rollforward,
     reserving.loss_triangle,
+    reserving.incurred_loss_triangle,
     reserving.chain_ladder_reserves,
     reserving.cape_cod_reserves,
     reserving.unreported_claims,
@@ -113,7 +119,10 @@ JOBS = (
     exports.export_all_policies,
     exports.export_transaction_financial_impact,
     exports.export_financial_transactions,
+    exports.export_loss_run,
     exports.export_report_batch,
+    journal.general_ledger_journal,
+    pricing_experience.pricing_experience_table,
     load.mart_load,
     catalog.publish_catalog,
     database_extract.database_table_extract,

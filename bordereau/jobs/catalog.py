@@ -14,25 +14,26 @@ from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
 from bordereau.sources.mart import Mart
-from bordereau.sources.schemas import LEVELS, MART_SCHEMAS
+from bordereau.sources.schemas import LEVELS, MART_SCHEMAS, TABLE_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
 BUCKET_KEYS = {f"{level}_characteristics_fields": f"{level}_characteristics_locator" for level in LEVELS}
 
 
-def publish_catalog(mart: Mart, namespace: str, buckets: int) -> DataFrame:
+def publish_catalog(mart: Mart, namespace: str, buckets: int, with_reserves: bool = False) -> DataFrame:
     """Copies all 19 tables unchanged into a new `namespace`, and returns the number of rows in each.
 
     `read_catalog` opens the copy. Choose `buckets` so that the largest field table has about 200 MB in each. Nothing
-    is ever replaced: give each snapshot, and each attempt at one, a namespace of its own.
+    is ever replaced: give each snapshot, and each attempt at one, a namespace of its own. `with_reserves` adds the
+    log of case reserves.
     """
     if not re.fullmatch(r"\w+(\.\w+)*", namespace):
         raise ValueError(f"{namespace!r} is not a plain namespace")
     if buckets < 1:
         raise ValueError("there must be at least one bucket")
-    spark = mart.spark
-    checked = dict(zip(MART_SCHEMAS, run_together(spark, mart.__getitem__, MART_SCHEMAS)))
+    spark, tables = mart.spark, TABLE_SCHEMAS if with_reserves else MART_SCHEMAS
+    checked = dict(zip(tables, run_together(spark, mart.__getitem__, tables)))
     spark.sql(f"CREATE NAMESPACE {namespace}")
 
     def publish(table: str) -> DataFrame:
@@ -45,4 +46,4 @@ def publish_catalog(mart: Mart, namespace: str, buckets: int) -> DataFrame:
         logger.info("published %s", name)
         return spark.table(name).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
-    return reduce(DataFrame.union, run_together(spark, publish, MART_SCHEMAS))
+    return reduce(DataFrame.union, run_together(spark, publish, tables))

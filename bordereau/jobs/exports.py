@@ -1,4 +1,4 @@
-"""The four CSV exports, singly or as a batch that can be resumed.
+"""The CSV exports, singly or, for the four standard ones, as a batch that can be resumed.
 
 Each export is a folder of CSV files in the form that `sources.csv_files` describes, and a rerun replaces it.
 """
@@ -6,7 +6,7 @@ Each export is a folder of CSV files in the form that `sources.csv_files` descri
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE
 from bordereau.jobs.concurrency import run_together
 from bordereau.plans.coverage import all_policies_flat, on_risk_flat
+from bordereau.plans.incurred import loss_run
 from bordereau.plans.ledger import financial_transactions, transaction_financial_impact
 from bordereau.sources.csv_files import count_records, is_complete, read_csv, write_csv
 from bordereau.sources.mart import Mart
@@ -24,16 +25,30 @@ from bordereau.sources.scratch import temporary_tables
 logger = logging.getLogger(__name__)
 
 
-def export_on_risk(mart: Mart, product: str, as_of: int, output: str, tz: str = DEFAULT_ZONE) -> DataFrame:
-    """Exports a product's cover at `as_of`, with a column per custom field, and returns it as written."""
-    return _export(lambda: on_risk_flat(mart, product, as_of, tz), output)
+def export_on_risk(
+    mart: Mart, product: str, as_of: int, output: str, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Exports a product's cover at `as_of` and returns it as written.
+
+    It has a column per custom field, or just the field `columns` that are given.
+    """
+    return _export(lambda: on_risk_flat(mart, product, as_of, tz, columns), output)
 
 
 def export_all_policies(
-    mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE
+    mart: Mart,
+    product: str,
+    start: int,
+    end: int,
+    output: str,
+    tz: str = DEFAULT_ZONE,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Exports a product's cover in `[start, end]`, with a column per custom field, and returns it as written."""
-    return _export(lambda: all_policies_flat(mart, product, start, end, tz), output)
+    """Exports a product's cover in `[start, end]` and returns it as written.
+
+    It has a column per custom field, or just the field `columns` that are given.
+    """
+    return _export(lambda: all_policies_flat(mart, product, start, end, tz, columns), output)
 
 
 def export_transaction_financial_impact(mart: Mart, product: str, start: int, end: int, output: str) -> DataFrame:
@@ -46,6 +61,11 @@ def export_financial_transactions(mart: Mart, start: int, end: int, output: str)
     return _export(lambda: financial_transactions(mart, start, end), output)
 
 
+def export_loss_run(mart: Mart, as_of: int, output: str) -> DataFrame:
+    """Exports every claim with what is paid, outstanding and incurred at `as_of`, and returns it as written."""
+    return _export(lambda: loss_run(mart, as_of), output)
+
+
 def export_report_batch(
     mart: Mart, product: str, start: int, end: int, output: str, tz: str = DEFAULT_ZONE
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from bordereau.jobs.concurrency import run_together
 from bordereau.sources.files import Location, replace_parquet
 from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
-from bordereau.sources.schemas import MART_SCHEMAS
+from bordereau.sources.schemas import TABLE_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +37,18 @@ PARENT_LINKS = {
 }
 
 
-def mart_load(mart: Mart, output: str, with_policyholders: bool = False) -> DataFrame:
+def mart_load(mart: Mart, output: str, with_policyholders: bool = False, with_reserves: bool = False) -> DataFrame:
     """Writes each table to `output/<table>` and returns how many rows were read, loaded and quarantined.
 
     A row whose parent link is null, or whose period ends before it starts, goes to
     `output/quarantine/<table>` with a `quarantine_reason`. All others load unchanged, even repeats and links
     that lead nowhere. Every schema is checked before anything is replaced, and `read_tables` refuses the
-    folder until a load has finished. The register of policyholders usually comes from another system, so it
-    is copied only on request.
+    folder until a load has finished. The register of policyholders and the log of case reserves usually come
+    from other systems, so they are copied only on request.
     """
     spark = mart.spark
-    tables = [*PARENT_LINKS, "policyholder"] if with_policyholders else list(PARENT_LINKS)
+    on_request = {"policyholder": with_policyholders, "reserve_version": with_reserves}
+    tables = [*PARENT_LINKS, *(table for table, wanted in on_request.items() if wanted)]
     run_together(spark, lambda table: Location(spark, f"{output}/{table}").check_not_read_by(mart[table]), tables)
     with RunLog(spark, output).run():
         counts = run_together(spark, lambda table: _load_table(table, mart[table], output), tables)
@@ -79,6 +80,6 @@ def _quarantine_reason(table: str) -> Column:
         faults.append(F.when(F.col(PARENT_LINKS[table]).isNull(), f"{PARENT_LINKS[table]} is null"))
     for prefix in ("", "policy_"):
         start, end = f"{prefix}start_timestamp", f"{prefix}end_timestamp"
-        if start in MART_SCHEMAS[table].names:
+        if start in TABLE_SCHEMAS[table].names:
             faults.append(F.when(F.col(end) < F.col(start), f"{end} precedes {start}"))
     return F.concat_ws("; ", *faults)

@@ -5,10 +5,10 @@ Each writes below a fresh folder in the cluster's shared scratch space and retur
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.jobs import exports, ledger_archive, load, statements
+from bordereau.jobs import exports, journal, ledger_archive, load, pricing_experience, statements
 from bordereau.operators.fields import fold_field_columns
 from bordereau.plans.coverage import ALL_POLICIES_COLUMNS, ON_RISK_COLUMNS
-from bordereau.sample_parameters import EXPORT_END, EXPORT_START, PRODUCT
+from bordereau.sample_parameters import AS_OF, EXPORT_END, EXPORT_START, HISTORY, PRODUCT
 from bordereau.sources.extract import read_extract
 from bordereau.sources.scratch import new_folder
 
@@ -38,6 +38,11 @@ def export_financial_transactions(spark: SparkSession, folder: str) -> DataFrame
     return exports.export_financial_transactions(mart, EXPORT_START, EXPORT_END, output)
 
 
+def export_loss_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The loss run CSV for the reporting date, read back."""
+    return exports.export_loss_run(read_extract(spark, folder), AS_OF, new_folder(spark, "loss-run"))
+
+
 def export_report_batch(spark: SparkSession, folder: str) -> DataFrame:
     """All four CSV exports, and the number of records in each."""
     mart, output = read_extract(spark, folder), new_folder(spark, "exports")
@@ -54,6 +59,17 @@ def commission_statements(spark: SparkSession, folder: str) -> DataFrame:
     return statements.publish_commission_statements(read_extract(spark, folder), new_folder(spark, "statements"))
 
 
+def general_ledger_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the journal of all months, and gives its trial balance."""
+    return journal.general_ledger_journal(read_extract(spark, folder), new_folder(spark, "journal"))
+
+
+def pricing_experience_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the experience of every quarter of the book's history."""
+    mart, output = read_extract(spark, folder), new_folder(spark, "experience")
+    return pricing_experience.pricing_experience_table(mart, HISTORY.start, HISTORY.end, output)
+
+
 def ledger_incremental_export(spark: SparkSession, folder: str) -> DataFrame:
     """Archives the whole ledger in three runs, and totals the archive per month."""
     return ledger_archive.ledger_incremental_export(read_extract(spark, folder), new_folder(spark, "archive"), runs=3)

@@ -158,12 +158,17 @@ def claim_coverage_check(mart: Mart) -> DataFrame:
     It counts the covering segments and names the one issued last. The verdict is `unknown` without an
     incident time or a peril.
     """
+    return sub_claims_with_cover(mart)
+
+
+def sub_claims_with_cover(mart: Mart, *carried: str) -> DataFrame:
+    """The rows of `claim_coverage_check`, with the `carried` columns of their claim lines."""
     incident = ["peril_locator", "incident_timestamp"]
     sub_claims = (
         mart.claim_lines()
         .where("discarded = false")
         .transform(lookup, incidents(mart), "claim_locator", "left")
-        .select("claim_locator", "sub_claim_locator", *incident)
+        .select("claim_locator", "sub_claim_locator", *carried, *incident)
         .transform(materialize, "incidents")
     )
     segments = (

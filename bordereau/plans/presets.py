@@ -15,6 +15,7 @@ from bordereau.plans import (
     custom_fields,
     earned,
     estimates,
+    incurred,
     ledger,
     lifecycle,
     losses,
@@ -351,6 +352,16 @@ def loss_triangle(spark: SparkSession, folder: str) -> DataFrame:
     return reserving.loss_triangle(read_extract(spark, folder), HISTORY.start, HISTORY.end)
 
 
+def incurred_loss_triangle(spark: SparkSession, folder: str) -> DataFrame:
+    """Triangles of paid losses plus case reserves over the book's history."""
+    return reserving.incurred_loss_triangle(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+
+
+def case_reserve_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly movement of case reserves over the book's history."""
+    return incurred.case_reserve_rollforward(read_extract(spark, folder), HISTORY)
+
+
 def chain_ladder_reserves(spark: SparkSession, folder: str) -> DataFrame:
     """Chain-ladder reserves when the extract was cut."""
     return reserving.chain_ladder_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)
@@ -382,7 +393,7 @@ def approx_active_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated premium percentiles per product, currency and peril."""
+    """Premium percentiles per product, currency and peril."""
     return estimates.approx_premium_quantiles(read_extract(spark, folder))
 
 

@@ -14,11 +14,14 @@ from bordereau.functions.dates import DEFAULT_ZONE, quarter_label, quarter_numbe
 from bordereau.functions.money import TOTAL, prorate
 from bordereau.functions.validity import in_period, on_the_books
 from bordereau.operators.joins import lookup
+from bordereau.operators.latest import latest
 from bordereau.operators.periods import totals_by_period
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.claims import incidents
+from bordereau.plans.incurred import reserve_versions
 from bordereau.plans.losses import paid_per_sub_claim
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import materialize
 
 
 def loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -35,6 +38,25 @@ def loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> D
     )
 
 
+def incurred_loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """The rows of `loss_triangle` with the loss reserves that were outstanding at each age, and the two together.
+
+    A reserve carries forward until it is changed. `incurred` is the change from the age before, and may be negative.
+    """
+    claims = materialize(_accident_lines(mart, start, end, tz), "accident-lines")
+    paid, reserved = _paid_by_age(claims, mart, end, tz), _reserved_by_age(claims, mart, end, tz)
+    amounts = paid.unionByName(reserved, allowMissingColumns=True)
+    return _triangle(amounts, ["paid", "reserved"], end, tz).select(
+        *BOOK,
+        quarter_label("accident").alias("accident_quarter"),
+        "age",
+        F.col("paid_to_date").cast(TOTAL).alias("cumulative_paid"),
+        F.col("reserved_to_date").cast(TOTAL).alias("case_reserve"),
+        F.expr("paid_to_date + reserved_to_date").cast(TOTAL).alias("cumulative_incurred"),
+        F.expr("paid + reserved").cast(TOTAL).alias("incurred"),
+    )
+
+
 def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
     """Projects each accident quarter of `loss_triangle` to its ultimate cost, and what is left to pay.
 
@@ -105,18 +127,39 @@ def _accidents(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
     return happened.select("claim_locator", quarter_number("incident_timestamp", tz).alias("accident"))
 
 
-def _losses_by_age(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
-    """What each sub-claim was `paid` at each age. A claim without payments has a row too, so its quarter shows."""
-    losses = mart["claim_payable"].where((F.col("reserve_type") == "loss") & (F.col("created_timestamp") < end))
-    paid = paid_per_sub_claim(losses, quarter_number("created_timestamp", tz).alias("paid_in"))
+def _accident_lines(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
+    """The period's sub-claims by book and `accident`. A claim without any has a row too, so its quarter shows."""
     return (
         mart.claim_lines(keep_empty_claims=True)
         .where("discarded = false")
         .transform(lookup, _accidents(mart, start, end, tz), "claim_locator")
         .transform(lookup, policy_books(mart), "policy_locator")
-        .transform(lookup, paid, "sub_claim_locator", "left")
-        .selectExpr(*BOOK, "accident", "greatest(paid_in - accident, 0) AS age", "paid")
+        .select(*BOOK, "accident", "claim_locator", "sub_claim_locator", "loss_reserve_id")
+    )
+
+
+def _losses_by_age(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
+    return _paid_by_age(_accident_lines(mart, start, end, tz), mart, end, tz)
+
+
+def _paid_by_age(claims: DataFrame, mart: Mart, end: int, tz: str) -> DataFrame:
+    """What each of the `_accident_lines` was `paid` at each age. One without payments keeps a row."""
+    losses = mart["claim_payable"].where((F.col("reserve_type") == "loss") & (F.col("created_timestamp") < end))
+    paid = paid_per_sub_claim(losses, quarter_number("created_timestamp", tz).alias("paid_in"))
+    aged = lookup(claims, paid, "sub_claim_locator", "left", spread_by="claim_locator")
+    return aged.selectExpr(*BOOK, "accident", "greatest(paid_in - accident, 0) AS age", "paid")
+
+
+def _reserved_by_age(claims: DataFrame, mart: Mart, end: int, tz: str) -> DataFrame:
+    """By how much each of the `_accident_lines` was `reserved` higher at the end of an age than at its start."""
+    versions = reserve_versions(mart, end).withColumn("set_in", quarter_number("created_timestamp", tz))
+    # A reserve is cut to its last version of each quarter first.
+    before = F.lag("amount", default=0).over(Window.partitionBy("reserve_id").orderBy("set_in"))
+    changes = latest(versions, ["reserve_id", "set_in"], ["created_timestamp", "id"]).select(
+        F.col("reserve_id").alias("loss_reserve_id"), "set_in", (F.col("amount") - before).alias("reserved")
     )
+    aged = lookup(claims, changes, "loss_reserve_id")
+    return aged.selectExpr(*BOOK, "accident", "greatest(set_in - accident, 0) AS age", "reserved")
 
 
 def _earned_by_quarter(mart: Mart, start: int, end: int, tz: str) -> DataFrame:

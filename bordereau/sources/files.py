@@ -87,11 +87,19 @@ class Location:
         return self._file_system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
 
 
-def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Writes `rows` to a folder, in place of an earlier Parquet output there, and returns them as stored."""
-    Location(rows.sparkSession, path).claim_for_output(rows, "part-*.parquet")
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+def replace_parquet(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+    """Writes `rows` to a folder, in place of an earlier Parquet output there, and returns them as stored.
+
+    With `divided_by`, each value of that column gets a folder of its own, filled by as many tasks as it needs.
+    """
+    Location(rows.sparkSession, path).claim_for_output(rows, f"{divided_by}=*" if divided_by else "part-*.parquet")
+    writer = rows.hint("rebalance", divided_by).write.partitionBy(divided_by) if divided_by else rows.write
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*map(_quoted, rows.columns))
+
+
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
 
 
 def escape_glob(path: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bordereau.operators.joins import lookup, with_children
 from bordereau.sources.files import IncompleteOutputError, escape_glob
 from bordereau.sources.run_log import RunLog
-from bordereau.sources.schemas import LEVELS, MART_SCHEMAS, conform
+from bordereau.sources.schemas import LEVELS, TABLE_SCHEMAS, conform
 
 # The names that the columns of a claim and of its sub-claim take when they share a row.
 CLAIM_LINE_FROM_CLAIM = {
@@ -43,7 +43,7 @@ class Mart:
         self._open_table = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in MART_SCHEMAS:
+        if table not in TABLE_SCHEMAS:
             raise KeyError(f"the mart has no table {table!r}")
         return self._open_table(table)
 
@@ -77,7 +77,7 @@ class Mart:
     def _stack(self, levels: tuple[str, ...], table: str, key: str, stacked_key: str) -> DataFrame:
         parts = [
             self[table.format(level)]
-            .select(MART_SCHEMAS[table.format(level)].names)
+            .select(TABLE_SCHEMAS[table.format(level)].names)
             .withColumnRenamed(key.format(level), stacked_key)
             .withColumn("entity", F.lit(level))
             for level in levels
@@ -91,7 +91,7 @@ def read_tables(spark: SparkSession, folder: str) -> Mart:
         raise IncompleteOutputError(f"the last load of {folder} has not finished")
 
     def open_table(table: str) -> DataFrame:
-        return conform(table, spark.read.parquet(escape_glob(f"{folder}/{table}")), MART_SCHEMAS[table])
+        return conform(table, spark.read.parquet(escape_glob(f"{folder}/{table}")), TABLE_SCHEMAS[table])
 
     return Mart(spark, open_table, folder)
 
@@ -100,6 +100,6 @@ def read_catalog(spark: SparkSession, namespace: str) -> Mart:
     """A mart kept as the tables or views of one namespace in Spark's catalog."""
 
     def open_table(table: str) -> DataFrame:
-        return conform(table, spark.table(f"{namespace}.{table}"), MART_SCHEMAS[table])
+        return conform(table, spark.table(f"{namespace}.{table}"), TABLE_SCHEMAS[table])
 
     return Mart(spark, open_table, namespace)

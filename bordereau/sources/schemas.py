@@ -94,6 +94,10 @@ MART_SCHEMAS: dict[str, StructType] = {
     **_IN_BOTH_LAYOUTS,
 }
 
+# Not every mart keeps the log of its case reserves, and only the reports on incurred losses need it.
+OPTIONAL_SCHEMAS = {"reserve_version": _schema("id reserve_id amount created_timestamp")}
+TABLE_SCHEMAS = MART_SCHEMAS | OPTIONAL_SCHEMAS
+
 EXTRACT_SCHEMAS: dict[str, StructType] = {
     "customer": StructType([StructField("c_custkey", LongType())]),
     "insurance_policy": _schema(_POLICY, grace_periods=f"locator {_GRACE_PERIOD}"),
@@ -102,6 +106,7 @@ EXTRACT_SCHEMAS: dict[str, StructType] = {
     "characteristics_fields": _schema(f"id entity characteristics_locator {_FIELD}"),
     "claim": _schema(_CLAIM, sub_claims=f"locator {_SUB_CLAIM}"),
     **_IN_BOTH_LAYOUTS,
+    **OPTIONAL_SCHEMAS,
 }
 
 

@@ -227,6 +227,9 @@ class AwkwardRows:
             "created_timestamp": self.time(),
         }
 
+    def reserve_version(self) -> dict:
+        return {"reserve_id": self.pick(1, 1, 2, 3, 5), "amount": self.money(), "created_timestamp": self.time()}
+
     def tables(self) -> dict[str, list[dict]]:
         def keyed(kind: str, make, *arguments) -> list[dict]:
             return [make(*arguments) | {"locator": locator} for locator in self.keys[kind]]
@@ -250,4 +253,5 @@ class AwkwardRows:
             "claim": keyed("CLM", self.claim),
             "claim_version": self.numbered([self.version() for _ in range(350)]),
             "claim_payable": payables,
+            "reserve_version": self.numbered([self.reserve_version() for _ in range(200)]),
         }

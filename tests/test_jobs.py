@@ -16,11 +16,13 @@ from bordereau.jobs.ledger_archive import ledger_incremental_export, read_ledger
 from bordereau.jobs.load import mart_load
 from bordereau.jobs.segment_history import segment_history_upsert
 from bordereau.jobs.statements import publish_commission_statements
-from bordereau.plans.coverage import ON_RISK_COLUMNS
+from bordereau.operators.fields import fold_field_columns
+from bordereau.plans.coverage import ALL_POLICIES_COLUMNS, ON_RISK_COLUMNS
 from bordereau.sample_parameters import EXPORT_END, EXPORT_START, PRODUCT
 from bordereau.sources.csv_files import is_complete
 from bordereau.sources.files import IncompleteOutputError
 from bordereau.sources.schemas import SchemaError
+from tests.support.book import field, segment, times, upper_segments
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.extracts import supplied, write_extract, write_table
 from tests.support.stops import stopping_before_marker
@@ -40,26 +42,40 @@ def test_a_job_writes_what_its_sql_states(spark, awkward_extract, empty_extract,
     assert_matches_sql(getattr(presets, name)(spark, folder), SQL[name], folder)
 
 
-def test_an_export_is_plain_csv_with_a_column_per_field(mart_of, tmp_path):
-    # Made-up fields whose names and values are hard on CSV.
-    fields = [(None, "note", 'two\n"lines", '), (None, "Note", ""), ("drivers", "last.name", " Ørn ")]
-    links = {"policy_characteristics_locator": "policy", "exposure_characteristics_locator": "exposure"}
-    links |= {"policy_locator": "P", "peril_locator": "peril"}
-    term = {"start_timestamp": MAY, "end_timestamp": JUNE}
-    mart = mart_of(
-        insurance_policy=[{"locator": "P", "product_name": "auto"}],
-        exposure_peril=[{"locator": level, "entity": level} for level in ("exposure", "peril")],
-        policy_exposure_characteristics=[
-            {"locator": level, "entity": level, "owner_locator": level} | term for level in ("policy", "exposure")
-        ],
-        peril_characteristics=[{"locator": "A", "premium": Decimal("12.5")} | links | term],
+def with_policy_fields(book, fields):
+    """The book with cover in May, and (group, instance, name, value) fields on its policy segment."""
+    return book(
+        policy_exposure_characteristics=[row | times(start=MAY, end=JUNE) for row in upper_segments()],
+        peril_characteristics=[segment("A", "12.5", MAY, JUNE, issued=None)],
         characteristics_fields=[
-            {"id": n, "entity": "policy", "characteristics_locator": "policy", "is_group": False}
-            | {"parent_name": group, "field_name": name, "field_value": value}
-            for n, (group, name, value) in enumerate(fields)
+            field(n, "PS", name, value, parent_name=group, parent_locator=instance)
+            for n, (group, instance, name, value) in enumerate(fields)
         ],
     )
-    exports.export_on_risk(mart, "auto", MAY, str(tmp_path))
+
+
+def test_a_policy_with_2501_drivers_is_exported_and_read_back_whole(book, tmp_path):
+    fields = [("drivers", f"D{n}", name, f"{name}{n}") for n in range(1, 2502) for name in "abcd"]
+    (record,) = exports.export_on_risk(with_policy_fields(book, fields), "auto", MAY, str(tmp_path)).collect()
+    assert list(record.asDict().items())[len(ON_RISK_COLUMNS) :] == [
+        (f"policy_drivers_{n}_{name}", f"{name}{n}") for n in range(1, 2502) for name in "abcd"
+    ]
+
+
+def test_a_field_may_repeat_a_heading_and_columns_may_be_chosen(book, tmp_path, caplog):
+    mart = with_policy_fields(book, [(None, None, name, name.upper()) for name in ("id", "id_2", "other")])
+    written = exports.export_all_policies(mart, "auto", MAY, JUNE, str(tmp_path), columns=["policy_id", "policy_id_2"])
+    assert rows_of(written, "policy_id", "policy_id_3", "policy_id_2") == [("P", "ID", "ID_2")]
+    assert fold_field_columns(written, ALL_POLICIES_COLUMNS).first().field_cells == ["policy_id=ID", "policy_id_2=ID_2"]
+    assert all(",policy_id,policy_id_2\n" in file.read_text() for file in data_files(tmp_path))
+    assert "repeats some headings" in caplog.text
+
+
+def test_an_export_is_plain_csv_with_a_column_per_field(book, tmp_path):
+    # Made-up fields whose names and values are hard on CSV.
+    fields = [(None, None, "note", 'two\n"lines", '), (None, None, "Note", "")]
+    fields += [("drivers", None, "last.name", " Ørn ")]
+    exports.export_on_risk(with_policy_fields(book, fields), "auto", MAY, str(tmp_path))
     (record,) = (row for file in data_files(tmp_path) for row in csv.DictReader(io.StringIO(file.read_text("utf-8"))))
     assert (record["premium"], record["issued_date"], record["coverage_start"]) == ("12.5000", "", "20220501")
     assert list(record.items())[len(ON_RISK_COLUMNS) :] == [
