@@ -71,17 +71,21 @@ def labelled_sample(
     """Draws training texts by the hash of their id, so the sample does not depend on the partitioning.
 
     It holds at most `per_class` texts of each label, and none of over `max_bytes`. Rows without an id or a text,
-    and labels other than 0 and 1, are ignored. A document with both labels counts in both classes.
+    and labels other than 0 and 1, are ignored. An id with both labels counts in both classes, and of several texts
+    under one id the first in code point order is taken.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)").distinct()
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     totals = dict(known.groupBy("label").count().collect())
-    lots = [F.xxhash64("doc_id"), "doc_id"]
-
-    def draw(value: int) -> list[str]:
-        chosen = known.where(F.col("label") == value).orderBy(*lots).limit(per_class)
-        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-        texts = texts.where(F.octet_length("text") <= max_bytes).orderBy(*lots, "text").limit(per_class)
-        return [row.text for row in texts.collect()]
-
-    return LabelledSample(draw(0), draw(1), totals.get(0, 0), totals.get(1, 0))
+    lots = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot", "doc_id")
+    drawn = [[row.doc_id for row in lots.where(F.col("label") == value).take(per_class)] for value in (0, 1)]
+    # As a plain filter, the ids let a scan skip the files and pages that hold none of them.
+    fetched = docs.select("doc_id", "text").where(is_among("doc_id", drawn[0] + drawn[1]))
+    texts = dict(fetched.where(F.octet_length("text") <= max_bytes).groupBy("doc_id").agg(F.min("text")).collect())
+    bad, good = ([texts[doc_id] for doc_id in ids if doc_id in texts] for ids in drawn)
+    return LabelledSample(bad, good, totals.get(0, 0), totals.get(1, 0))
+
+
+def is_among(column: str, ids: Sequence[int]) -> Column:
+    """`isin` for a bounded list of integers, which reaches the JVM in one call."""
+    return F.expr(f"{column} IN ({', '.join(f'{int(number)}L' for number in ids)})") if ids else F.lit(False)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bordereau.llm import page_features as marks
 from bordereau.llm.crf import Crf
+from bordereau.llm.documents import is_among
 from bordereau.llm.html_tree import TEXT, Node, parse
 from bordereau.llm.page_features import EDGE_KINDS, page_forest, surroundings
 from bordereau.llm.tasks import per_text
@@ -25,13 +26,11 @@ _PAGES_AT_ONCE = 256
 
 
 def sample_pages(pages: DataFrame, size: int = 200, max_bytes: int = 131_072) -> list[str]:
-    """At most `size` pages with an `<article>`, none of over `max_bytes`, drawn by the hash of their markup."""
-    usable = pages.select("html").where((F.octet_length("html") <= max_bytes) & F.col("html").contains("<article"))
-    usable = usable.withColumn("lot", F.xxhash64("html"))
-    # The lots are drawn first, so that no task has to send its own best pages.
-    drawn = usable.select("lot").distinct().orderBy("lot").limit(size)
-    chosen = usable.join(F.broadcast(drawn), "lot", "left_semi").dropDuplicates(["lot"])
-    return sorted(row.html for row in chosen.collect())
+    """Draws `size` pages by the hash of their id, and gives those with an `<article>` and within `max_bytes`."""
+    lots = pages.select("page_id").dropna().withColumn("lot", F.xxhash64("page_id")).orderBy("lot", "page_id")
+    drawn = pages.select("page_id", "html").where(is_among("page_id", [row.page_id for row in lots.take(size)]))
+    usable = drawn.where((F.octet_length("html") <= max_bytes) & F.col("html").contains("<article"))
+    return sorted(html for _, html in usable.groupBy("page_id").agg(F.min("html")).collect())
 
 
 def train_page_model(labelled: Iterable[str], self_labelled: Iterable[str] = ()) -> Crf:
