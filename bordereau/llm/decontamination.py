@@ -4,7 +4,8 @@ An item that may have `k` errors is split into `k + 1` pieces, one of which must
 automaton finds the hits of all pieces. Myers' distance verifies a hit on 2, 4, 8, ... pieces around it, each
 group with one error less than it has pieces (Navarro and Baeza-Yates, 1999), and last on the whole item.
 
-The benchmark is broadcast in blocks of bounded size, and the documents are scanned once per block.
+The benchmark is broadcast in blocks of bounded size, and the documents are scanned once per block. One block
+needs no shuffle. The matches of any further ones are stored and joined back.
 """
 
 from collections import defaultdict
@@ -15,7 +16,7 @@ from itertools import pairwise
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.llm.documents import KEY, keyed, unkeyed
@@ -28,6 +29,8 @@ ERROR_RATE = 0.1
 # The index of a block takes about 100 bytes per character in every Python worker.
 BLOCK_CHARS = 2_000_000
 
+_MATCHES = "matches array<struct<item_id: long, distance: int>>"
+
 
 def normalized(text: str) -> str:
     """Lower case, with one space for each run of white space, and none at the ends."""
@@ -46,18 +49,8 @@ def find_contamination(
     Null and blank texts, on either side, match nothing. Texts of any length are searched whole. Repeated items
     count once. Null and repeated ids pass through. An empty benchmark flags nothing, and no rows give no rows.
     """
-    rows = keyed(docs)
-    found = _matches(rows, benchmark, error_rate, block_chars).groupBy("key")
-    found = found.agg(F.array_sort(F.collect_set("match")).alias("matches"))
-    return (
-        rows.select("doc_id", F.struct(*KEY).alias("key"))
-        .join(found, "key", "left")
-        .selectExpr(
-            "doc_id",
-            "matches IS NOT NULL AS contaminated",
-            "bigint(coalesce(array_size(matches), 0)) AS n_items",
-            "coalesce(matches, array()) AS matches",
-        )
+    return _with_matches(docs, benchmark, error_rate, block_chars).selectExpr(
+        "doc_id", "size(matches) > 0 AS contaminated", "bigint(size(matches)) AS n_items", "matches"
     )
 
 
@@ -65,20 +58,23 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """The rows that `find_contamination` does not flag, with all their columns unchanged."""
-    rows = keyed(docs)
-    flagged = _matches(rows, benchmark, error_rate, block_chars).select("key").distinct()
-    return unkeyed(rows.withColumn("key", F.struct(*KEY)).join(flagged, "key", "left_anti"))
+    return unkeyed(_with_matches(docs, benchmark, error_rate, block_chars).where("size(matches) = 0"))
 
 
-def _matches(rows: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
+def _with_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    found = []
-    for items in _blocks(benchmark, block_chars):
-        search = partial(_search, PerWorker(rows.sparkSession, PieceIndex, items, error_rate))
-        matches = per_text(search, "matches array<struct<item_id: long, distance: int>>", "text")["matches"]
-        found.append(materialize(rows.select(F.struct(*KEY).alias("key"), F.explode(matches).alias("match")), "leaks"))
-    return reduce(DataFrame.union, found)
+
+    def search(items: list) -> Column:
+        return per_text(partial(_search, PerWorker(docs.sparkSession, PieceIndex, items, error_rate)), _MATCHES, "text")
+
+    rows = keyed(docs).withColumn("key", F.struct(*KEY))
+    matches, *further = (search(items)["matches"] for items in _blocks(benchmark, block_chars))
+    if further:
+        found = (materialize(rows.select("key", F.explode(block).alias("match")), "leaks") for block in further)
+        others = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("match").alias("others"))
+        rows, matches = rows.join(others, "key", "left"), F.concat(matches, F.coalesce("others", F.array()))
+    return rows.withColumn("matches", F.array_sort(F.array_distinct(matches)))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
