@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bordereau.functions.columns import collection_literal
 from bordereau.llm.arrays import ranges
 from bordereau.llm.documents import KEY, keyed, salt, unkeyed, with_group_minimum
 from bordereau.llm.tasks import per_text
@@ -70,17 +71,16 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
-    spark, pairs = fingerprints.sparkSession, []
     # Members that differ in no more bits than the distance cannot be told apart by any ring.
     crowded = F.col("size") > max(max_bucket, 2**max_distance)
     members = fingerprints.toDF("fingerprint").dropna().withColumn("ring", F.lit(_ALL_BITS).cast("long"))
-    rings = [_ALL_BITS]
+    rings, pairs = [_ALL_BITS], []
     while rings:
         # The chains, like the rings, are as many as the distance makes them, whatever the data.
-        chains = F.broadcast(_chain_table(spark, rings, max_distance))
+        chains_of_ring, prefixes_of_chain = _chain_literals(rings, max_distance)
         buckets = (
             members.distinct()
-            .join(chains, "ring")
+            .select("fingerprint", F.inline(chains_of_ring))
             .selectExpr("chain", "free", "fingerprint & ~free AS key", "fingerprint")
             # A bucket's members differ only in its free bits, which bounds this window too.
             .withColumn("size", F.count("*").over(Window.partitionBy("chain", "key")))
@@ -88,7 +88,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int
         )
         inner_rings = F.collect_set(F.when(crowded, F.col("free")))
         buckets, found = materialize_measuring(buckets, "simhash-buckets", rings=inner_rings)
-        pairs.append(_viable_pairs(buckets.where(~crowded), chains, max_distance))
+        pairs.append(_viable_pairs(buckets.where(~crowded), prefixes_of_chain, max_distance))
         members, rings = buckets.where(crowded).selectExpr("fingerprint", "free AS ring"), list(found["rings"])
     return reduce(DataFrame.union, pairs).distinct()
 
@@ -112,14 +112,21 @@ def _chains(ring: int, max_distance: int) -> Iterator[tuple[int, list[int]]]:
                 yield last + sum(chain[place] for place in unequal), list(accumulate(chain))
 
 
-def _chain_table(spark: SparkSession, rings: list[int], max_distance: int) -> DataFrame:
-    ring, free, prefixes = zip(*((ring, *chain) for ring in rings for chain in _chains(ring, max_distance)))
-    chains = pa.table({"chain": range(len(ring)), "ring": ring, "free": free, "prefixes": prefixes})
-    return spark.createDataFrame(chains)
+def _chain_literals(rings: list[int], max_distance: int) -> tuple[Column, Column]:
+    """The numbered chains of a row's `ring`, with their free bits, and the prefixes of a row's `chain`."""
+    chains, prefixes = {ring: [] for ring in rings}, []
+    for ring in rings:
+        for free, own_prefixes in _chains(ring, max_distance):
+            chains[ring].append({"chain": len(prefixes), "free": free})
+            prefixes.append(own_prefixes)
+    return (
+        collection_literal(chains, "map<string, array<struct<chain: int, free: long>>>")[F.expr("string(ring)")],
+        collection_literal(prefixes, "array<array<long>>")[F.col("chain")],
+    )
 
 
-def _viable_pairs(buckets: DataFrame, chains: DataFrame, max_distance: int) -> DataFrame:
-    ones = buckets.selectExpr("chain", "key", "fingerprint AS one").join(chains.select("chain", "prefixes"), "chain")
+def _viable_pairs(buckets: DataFrame, prefixes: Column, max_distance: int) -> DataFrame:
+    ones = buckets.selectExpr("chain", "key", "fingerprint AS one").withColumn("prefixes", prefixes)
     others = buckets.selectExpr("chain", "key", "fingerprint AS other")
     within_budgets = (
         F.expr(f"bit_count((one ^ other) & prefixes[{place}])") <= budget
