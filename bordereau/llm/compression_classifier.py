@@ -21,7 +21,7 @@ DICTIONARY_BYTES = 112_640
 _LEVEL = 3
 _FOLDS = 4
 # A long text would soon be its own best dictionary. In blocks, its end counts as much as its start.
-_BLOCK_BYTES = 1024
+_BLOCK_BYTES = 256
 # A text of this size is judged half by its compressed sizes, and half by what very short texts tend to be.
 _HALF_TRUST_BYTES = 64
 
@@ -53,7 +53,7 @@ def train_classifier(sample: LabelledSample) -> CompressionModel:
     """
     bad, good = ([text.encode() for text in texts] for texts in (sample.bad, sample.good))
     if not bad or not good:
-        return CompressionModel(b"", b"", np.array([np.log((sample.all_good + 1) / (sample.all_bad + 1)), 0, 0]))
+        return CompressionModel(b"", b"", np.array([np.log((sample.all_good + 1) / (sample.all_bad + 1)), 0, 0, 0]))
 
     evidence, labels = [], []
     for fold in range(_FOLDS):
@@ -90,10 +90,11 @@ def _compressed_sizes(dictionary: bytes, texts: Sequence[bytes]) -> np.ndarray:
 
 
 def _evidence(bad: bytes, good: bytes, texts: Sequence[bytes]) -> np.ndarray:
-    """Per text: 1, the bytes that the good dictionary saves per 100 of text, and how little text there is."""
+    """Per text: 1, what the good dictionary saves per 100 bytes of text and of output, and the text's shortness."""
     sizes = np.array([len(text) + _HALF_TRUST_BYTES for text in texts])
-    saved = _compressed_sizes(bad, texts) - _compressed_sizes(good, texts)
-    return np.column_stack([np.ones(len(texts)), 100 * saved / sizes, 4 * _HALF_TRUST_BYTES / sizes])
+    as_bad, as_good = _compressed_sizes(bad, texts), _compressed_sizes(good, texts)
+    saved, compressed = 100 * (as_bad - as_good), as_bad + as_good + _HALF_TRUST_BYTES
+    return np.column_stack([np.ones(len(texts)), saved / sizes, saved / compressed, 4 * _HALF_TRUST_BYTES / sizes])
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
