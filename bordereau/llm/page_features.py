@@ -5,16 +5,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from bordereau.llm.arrays import offsets_of, owners
+from bordereau.llm.arrays import offsets_of, owners, row_sums
 from bordereau.llm.crf import Forest
 from bordereau.llm.html_tree import TEXT, Node, is_hidden
 
 # What markup can say about an element. All but the first two are passed down to everything inside it.
-CONTENT, FURNITURE, ARTICLE, MAIN, ASIDE, HEADER, TITLE, HIDDEN = _MARKS = [1 << bit for bit in range(8)]
+CONTENT, FURNITURE, ARTICLE, ASIDE, HEADER, TITLE, HIDDEN = _MARKS = [1 << bit for bit in range(7)]
 
 _TAG_MARKS = {
     "article": CONTENT | ARTICLE,
-    "main": CONTENT | MAIN,
+    "main": CONTENT,
     "header": HEADER,
     "h1": TITLE,
     "form": FURNITURE,
@@ -73,11 +73,21 @@ def page_forest(pages: Sequence[Sequence[Node]]) -> Forest:
     parents = np.maximum(parents, 0) + roots
     is_text, plain = kinds == _KIND_OF_TAG[TEXT], chars - link_chars
     share = plain / np.maximum(plain[roots], 1)
+    has_title = np.array([node.has_title for page in pages for node in page], bool)
+    running_text = plain * (is_text & (marks & (FURNITURE | ASIDE | HEADER | TITLE | HIDDEN) == 0))
 
-    marked = [marks & mark != 0 for mark in _MARKS] + [marks & (HEADER | CONTENT) == HEADER | CONTENT, marks == 0]
+    def outside(mark: int) -> np.ndarray:
+        """Whether a node lacks this mark, on a page that gives it to a fair share of its running text."""
+        inside, in_all = (row_sums(text, offsets) for text in (running_text * (marks & mark != 0), running_text))
+        return (8 * inside > in_all)[owners(offsets)] & (marks & mark == 0)
+
+    # The marks are scaled up, so that the ridge penalty holds them back less than the weaker hints of the wording.
+    marked = [3 * (marks & mark == mark) for mark in (*_MARKS, HEADER | CONTENT)] + [marks == 0]
     wording = [link_chars / np.maximum(chars, 1), plain / (plain + 100)]
-    of_text = [*marked, *wording, prose, kinds[parents] == 0, depths <= 2]
-    of_element = [*marked, *wording, share, depths == 0, [node.has_title for page in pages for node in page]]
+    in_paragraph = kinds[parents] == _KIND_OF_TAG["p"]
+    placing = [in_paragraph, in_paragraph * wording[0], depths <= 2, outside(ARTICLE), outside(CONTENT)]
+    of_text = [*marked, *wording, *placing, prose]
+    of_element = [*marked, *wording, share, depths == 0, has_title]
     features = [np.eye(EDGE_KINDS)[kinds], np.column_stack(of_text) * is_text[:, None]]
     return Forest(np.hstack([*features, np.column_stack(of_element) * ~is_text[:, None]]), parents, depths, kinds)
 
@@ -92,7 +102,9 @@ def _own_marks(node: Node, page_chars: int) -> int:
         for word in _NAME_WORD.findall(" ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))):
             marks |= _WORD_MARKS.get(word.lower(), 0)
         marks |= HIDDEN if is_hidden(node.attributes) else 0
+    # What wraps the title and most text, or nearly all text, is no furniture, though it be a form or "has-sidebar".
     if node.has_title and node.tag not in ("h1", "header") and 2 * node.chars > page_chars:
-        # A wrapper of the title and most of the text is no furniture, though it be a form or "has-sidebar".
         return marks & ~(FURNITURE | ASIDE | HEADER)
+    if not marks & ASIDE and 10 * node.chars > 9 * page_chars:
+        return marks & ~FURNITURE
     return marks & ~CONTENT if marks & FURNITURE else marks

@@ -10,7 +10,7 @@ from html import escape
 from bordereau.llm import starter_lines
 
 
-def starter_pages(count: int = 400, seed: int = 0) -> list[str]:
+def starter_pages(count: int = 500, seed: int = 0) -> list[str]:
     """`count` pages; the same ones for the same `seed`."""
     draw = random.Random(seed)
     return [_Layout(draw).page() for _ in range(count)]
@@ -19,17 +19,27 @@ def starter_pages(count: int = 400, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, draw: random.Random):
         self._draw = draw
-        self._style = draw.choice(["semantic", "semantic", "named", "bare"])
+        self._style = draw.choice(["semantic", "named", "bare"])
+        self._marks_article = self._style != "bare" and draw.random() < 0.7
+        self._article_tag = draw.choice(["article", "article", "main"])
 
     def page(self) -> str:
+        if self._draw.random() < 0.15:
+            return self._article()
         title = f"<h1>{self._phrase()}</h1>"
         header = self._box("header", "site-header", self._sometimes(0.3, title) + self._notice(0.3) + self._menu())
         footer = self._box("footer", "footer", self._notice(1) + self._sometimes(0.5, self._links()))
         column = self._article() + self._sometimes(0.5, self._comments()) + self._sometimes(0.3, self._insert())
+        if self._marks_article and (self._style, self._article_tag) == ("semantic", "article"):
+            column += self._sometimes(0.3, self._unmarked_prose())
         if self._draw.random() < 0.5:
             column = self._box("main", "main", column)
         middle = [column, self._sometimes(0.6, self._sidebar()), self._sometimes(0.5, self._insert())]
+        if self._marks_article:
+            middle.append(self._sometimes(0.3, self._unmarked_prose()))
         self._draw.shuffle(middle)
+        if self._style == "bare" and self._draw.random() < 0.3:
+            middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
         body = self._draw.choice([header, self._menu(), ""]) + "".join(middle) + self._sometimes(0.8, footer)
         wrapper = self._draw.choice(["{}", "{}", "<div>{}</div>", '<div class="has-sidebar"><div>{}</div></div>'])
         return f"<html><body>{wrapper.format(body)}</body></html>"
@@ -41,12 +51,13 @@ class _Layout:
             parts += [self._paragraph(), self._sometimes(0.35, self._detail()), self._sometimes(0.15, self._insert())]
         if self._style == "bare" and self._draw.random() < 0.3:
             return "".join(part.replace(">", ' data-content="1">', "data-content" not in part) for part in parts)
-        return self._box("article", self._draw.choice(["post", "content", "story-body"]), "".join(parts), label=1)
+        name = self._draw.choice(["post", "content", "story-body"])
+        return self._box(self._article_tag, name, "".join(parts), label=1)
 
     def _paragraph(self) -> str:
         link = self._sometimes(0.3, f' <a href="/more">{self._phrase()}</a>.')
-        tag = self._draw.choice(["p"] * 7 + ["div"])
-        return f"<{tag}>{self._prose()}{link}</{tag}>"
+        tag = self._draw.choice(["p", "p", "p", "div"])
+        return f"<{tag}>{self._prose() if self._draw.random() < 0.85 else self._phrase()}{link}</{tag}>"
 
     def _detail(self) -> str:
         phrase = self._phrase
@@ -54,6 +65,7 @@ class _Layout:
             [
                 f"<h2>{phrase()}</h2>",
                 f"<p>{phrase()}</p>",
+                f'<p><a href="/source">{phrase()}</a></p>',
                 f"<ul><li>{phrase()}</li><li>{phrase()}</li><li>{self._prose(1)}</li></ul>",
                 f"<table><tr><td>{phrase()}</td><td>12</td></tr><tr><td>{phrase()}</td><td>7</td></tr></table>",
                 f"<blockquote><p>{self._prose(2)}</p></blockquote>",
@@ -75,6 +87,11 @@ class _Layout:
             choices += [self._box(tag, "share", text, label=0) for tag in ("aside", "footer")] + [self._comments()]
         return self._draw.choice(choices)
 
+    def _unmarked_prose(self) -> str:
+        """A blurb that only its place outside the marked article gives away."""
+        markup = self._draw.choice(["<div>{0}</div>", "<p>{0}</p>", "<section><h2>{1}</h2><p>{0}</p></section>"])
+        return markup.format(self._prose(2), self._phrase())
+
     def _comments(self) -> str:
         comments = (
             self._box("article", "entry", f'<div><a href="/user">{self._phrase()}</a></div><p>{self._prose()}</p>')
@@ -83,8 +100,9 @@ class _Layout:
         return f'<section id="comments" data-content="0"><h3>{self._phrase()}</h3>{"".join(comments)}</section>'
 
     def _sidebar(self) -> str:
-        blurb = "" if self._style == "bare" else self._sometimes(0.6, f"<p>{self._prose()}</p>")
-        return self._box("aside", "sidebar", f"<h3>{self._phrase()}</h3>{blurb}{self._links()}")
+        blurb = "" if self._style == "bare" else self._draw.choice(["", self._prose(), f"<p>{self._prose()}</p>"])
+        links = self._sometimes(0.5 if blurb else 1, f"<h3>{self._phrase()}</h3>{self._links()}")
+        return self._box("aside", "sidebar", blurb + links)
 
     def _menu(self) -> str:
         return self._box("nav", "menu", self._links())
@@ -98,8 +116,9 @@ class _Layout:
         return self._sometimes(chance, self._draw.choice([line, f"<p>{line}</p>"]))
 
     def _box(self, tag: str, name: str, inside: str, label: int | None = None) -> str:
-        tag = tag if self._style == "semantic" else "div"
-        named = f' class="{name}"' if self._style == "named" else ""
+        style = "bare" if tag in ("article", "main") and not self._marks_article else self._style
+        tag = tag if style == "semantic" else "div"
+        named = f' class="{name}"' if style == "named" else ""
         labelled = "" if label is None else f' data-content="{label}"'
         return f"<{tag}{named}{labelled}>{inside}</{tag}>"
 

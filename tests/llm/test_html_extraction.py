@@ -29,6 +29,7 @@ LAYOUTS = [
     f'<div id="cookieBar">{CHAT}</div><div class="entry-content">{BODY}<div class="ad-slot">{CHAT}</div></div>',
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}</table>",
     f'<form><div class="with-sidebar"><div>{LINKS}</div><div>{BODY}</div><div class="sidebar">{CHAT}</div></form>',
+    f"<main><article>{BODY}</article><section><h2>Your views</h2><p>{CHAT}</p></section></main><div>{CHAT}</div>",
     f'<main>{BODY}<div style="display: none">{CHAT}</div></main><div role="contentinfo">{CHAT}</div>',
 ]
 
