@@ -1,5 +1,6 @@
 """The public wording of common licences: their grants, their standard notices, and one-line statements."""
 
+import re
 from dataclasses import dataclass
 
 
@@ -88,6 +89,8 @@ _TEXTS = (
     Template("BSD-3-Clause", "bsd 3 clause license", "under the BSD 3-Clause License"),
     Template("Apache-2.0", "apache license 2", "the Apache License, Version 2.0"),
     Template("MPL-2.0", "mozilla license 2", "Mozilla Public License, Version 2.0"),
+    Template("GFDL-1.2", "documentation license 1.2", "GNU Free Documentation License, Version 1.2"),
+    Template("GFDL-1.3", "documentation license 1.3", "GNU Free Documentation License, Version 1.3"),
     Template("CC0-1.0", "cc 0 universal", "CC0 1.0 Universal"),
     Template("All-Rights-Reserved", "rights reserved", "All rights reserved"),
 )
@@ -96,6 +99,7 @@ _TEXTS = (
 _GNU = (
     ("GPL-2.0", "", "2"),
     ("GPL-3.0", "", "3"),
+    ("LGPL-2.0", "Library", "2"),
     ("LGPL-2.1", "Lesser", "2.1"),
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
@@ -119,7 +123,9 @@ def standard_templates() -> list[Template]:
         templates += [Template(name, f"gnu {kind} license {version}", wording) for wording in wordings]
     for short, spelled in _CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
-            wordings = (f"CC {short} {version}", f"Creative Commons {spelled} {version}")
+            older = spelled.replace("Derivatives", "Derivs")
+            names = dict.fromkeys([spelled, older, re.sub("(?<=[a-z])(?=[A-Z])", " ", spelled)])
+            wordings = (f"CC {short} {version}", *(f"Creative Commons {name} {version}" for name in names))
             templates += [Template(f"CC-{short}-{version}", wording, wording) for wording in wordings]
     tags = {template.license: f"SPDX-License-Identifier: {template.license}" for template in templates}
     return templates + [Template(name, tag, tag) for name, tag in tags.items()]
