@@ -134,6 +134,7 @@ def duplicate_claims(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
         .withColumn("incident_day", local_date("incident_timestamp", tz))
         .selectExpr("claim_locator", "policy_locator", *loss, "claim_created_timestamp AS created")
         .distinct()
+        .transform(materialize, "claimed-perils")
     )
     firsts = claimed.groupBy(*loss).agg(
         F.expr("min(struct(created IS NULL, created, claim_locator)).claim_locator AS first_claim_locator"),

@@ -82,11 +82,14 @@ def claim_payables(mart: Mart, start: int, end: int, restrict_to_window: bool =
     period limits only that flag, and all payables are listed, unless `restrict_to_window` is set.
     """
     original_in_period = F.col("reversed_locator").isNull() & in_period("created_timestamp", start, end)
-    payables = mart["claim_payable"].where(original_in_period) if restrict_to_window else mart["claim_payable"]
     reversals = mart["claim_payable"].where("reversed_locator IS NOT NULL")
     reversals = reversals.selectExpr(
-        "reversed_locator AS locator", "true AS may_be_flagged", "locator AS reversal", "comment AS reversal_comment"
+        "reversed_locator AS locator", "locator AS reversal", "comment AS reversal_comment"
     )
+    payables = with_children(mart["claim_payable"].where(original_in_period), reversals, ["locator"])
+    if not restrict_to_window:
+        never_flagged = mart["claim_payable"].where(~original_in_period.eqNullSafe(True))
+        payables = payables.unionByName(never_flagged, allowMissingColumns=True)
     sub_claims = (
         mart.claim_lines()
         .transform(lookup, mart.keyed("policy", "policyholder_locator", "currency"), "policy_locator")
@@ -94,9 +97,7 @@ def claim_payables(mart: Mart, start: int, end: int, restrict_to_window: bool =
         .transform(lookup, mart.keyed("exposure", "name AS exposure_name"), "exposure_locator")
     )
     return (
-        payables.withColumn("may_be_flagged", original_in_period)
-        .transform(with_children, reversals, ["locator", "may_be_flagged"])
-        .transform(lookup, sub_claims, "sub_claim_locator")
+        lookup(payables, sub_claims, "sub_claim_locator")
         .orderBy("created_timestamp", "locator", "reversal")
         .selectExpr(
             "policyholder_locator",

@@ -13,6 +13,7 @@ from bordereau.operators.latest import top_per_group
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.earned import earning_segments
 from bordereau.sources.mart import Mart
+from bordereau.sources.scratch import materialize
 
 
 def paid_per_sub_claim(payables: DataFrame, *also_by: Column) -> DataFrame:
@@ -45,6 +46,7 @@ def largest_claims(mart: Mart, limit: int = 10) -> DataFrame:
         .agg(total("paid").alias("net_paid"))
         .where("net_paid > 0")
         .withColumn("book", F.struct(*BOOK))
+        .transform(materialize, "claim-costs")
     )
     return (
         top_per_group(costs, ["book"], [F.desc("net_paid"), "claim_locator"], limit)

@@ -10,6 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Where every partition of the smaller side measures under this, hash it and spare sorting the larger side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A Bloom filter of one period's invoices keeps the other periods' ledger lines out of the shuffle. By default Spark
+    # builds one only from a table of 10 MB. These sizes hold 15 million keys in 16 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "15000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "15000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**27),
     # Recording the Python call site of every column expression costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One report generates more classes than the default cache of 100 holds.

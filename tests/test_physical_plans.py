@@ -89,3 +89,9 @@ def test_leaders_are_chosen_before_the_shuffle(plan, name):
 @pytest.mark.parametrize("name", ["payable_commissions", "unearned_premium_rollforward", "approx_active_policies"])
 def test_the_ledger_is_scanned_once(plan, name):
     assert plan(name).count("financial_transaction.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["payable_commissions", "paid_financial_transactions"])
+def test_a_large_ledger_is_filtered_by_the_invoices_of_the_period_before_its_shuffle(spark, plan, name):
+    with settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}):
+        assert re.search(r"Filter .*might_contain.*\(invoice_locator#\d+, 42\)", plan(name))
