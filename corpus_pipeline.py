@@ -5,12 +5,15 @@ labels and the benchmark. All but the last return the columns that they were giv
 included. Every stage reads whole texts of any length, and gives no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bordereau.llm import bpe, decontamination, line_dedup, presets, quality_rules, simhash
 from bordereau.llm.tokenizer_files import read_definition
-from bordereau.sources.scratch import materialize
+from bordereau.session import build_session
+from bordereau.sources.scratch import materialize, temporary_tables
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Runs the pipeline from the command line, and removes its intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    with temporary_tables():
+        run(SparkSession.getActiveSession() or build_session("corpus"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
