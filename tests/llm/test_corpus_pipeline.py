@@ -43,6 +43,7 @@ def test_each_stage_removes_its_own_cases(spark, definition, tmp_path):
     assert sorted(encoded, key=repr) == sorted(expected, key=repr)
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_from_the_command_line(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "ids")])
+    assert spark.read.parquet(str(tmp_path / "ids")).select("doc_id", "n_tokens", "ids").collect() == []
