@@ -98,6 +98,8 @@ REPORTS = (
     losses.ceded_losses,
     incurred.loss_run,
     incurred.case_reserve_rollforward,
+    incurred.stale_reserves,
+    incurred.reserve_runoff,
     reserving.loss_triangle,
     reserving.incurred_loss_triangle,
     reserving.chain_ladder_reserves,

@@ -7,7 +7,7 @@ without an amount or a time say nothing. A reserve counts as often as it is name
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.functions.dates import Months, month_label
+from bordereau.functions.dates import DAY_MILLIS, Months, month_label
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.operators.joins import lookup
 from bordereau.operators.latest import latest
@@ -17,6 +17,10 @@ from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
 
 RESERVE_TYPES = ("loss", "expense")
+FINISHED = ("closed", "denied")
+
+_STATE = ("claim_status", "incident_timestamp")
+_EACH_RESERVE = "stack(2, 'loss', loss_reserve_id, 'expense', expense_reserve_id) AS (reserve_type, reserve_id)"
 
 
 def reserve_versions(mart: Mart, before: int) -> DataFrame:
@@ -43,18 +47,16 @@ def loss_run(mart: Mart, as_of: int) -> DataFrame:
     Reserves count whatever the status, so one that was left standing on a closed claim shows.
     """
     amounts = [f"{kind}_{state}" for state in ("paid", "outstanding") for kind in RESERVE_TYPES]
-    state = ["claim_status", "incident_timestamp"]
-    versions = mart["claim_version"].where(F.col("created_timestamp") <= as_of)
     return (
         mart.claim_lines(keep_empty_claims=True)
         .where(~F.col("discarded") & (F.col("claim_created_timestamp") <= as_of))
         .transform(with_costs, mart, as_of + 1)
         .groupBy("claim_locator", "policy_locator")
         .agg(*(total_or_zero(amount).alias(amount) for amount in amounts))
-        .join(latest(versions, ["claim_locator"], ["id"]).select("claim_locator", *state), "claim_locator", "left")
+        .join(_states(mart, as_of), "claim_locator", "left")
         .transform(lookup, mart.keyed("policy", "policyholder_locator", *BOOK), "policy_locator")
         .withColumn("incurred", F.expr(" + ".join(amounts)).cast(TOTAL))
-        .select("claim_locator", "policyholder_locator", "policy_locator", *BOOK, *state, *amounts, "incurred")
+        .select("claim_locator", "policyholder_locator", "policy_locator", *BOOK, *_STATE, *amounts, "incurred")
     )
 
 
@@ -78,12 +80,11 @@ def case_reserve_rollforward(mart: Mart, months: Months) -> DataFrame:
         .groupBy("reserve_id", earlier.otherwise(months.first_closing_after("created_timestamp")).alias("month"))
         .agg(*(F.expr(f"sum({amount}) AS {name}") for name, amount in movements.items()))
     )
-    named = ", ".join(f"'{kind}', {kind}_reserve_id" for kind in RESERVE_TYPES)
     changes = (
         mart.claim_lines()
         .where("discarded = false")
         .transform(lookup, policy_books(mart), "policy_locator")
-        .selectExpr(*BOOK, f"stack({len(RESERVE_TYPES)}, {named}) AS (reserve_type, reserve_id)")
+        .selectExpr(*BOOK, _EACH_RESERVE)
         .groupBy(*BOOK, "reserve_type", "reserve_id")
         .count()
         .transform(lookup, monthly, "reserve_id")
@@ -98,3 +99,53 @@ def case_reserve_rollforward(mart: Mart, months: Months) -> DataFrame:
         *(F.col(name).cast(TOTAL) for name in ("established", "raised", "lowered")),
         F.col("net_to_date").cast(TOTAL).alias("closing"),
     )
+
+
+def stale_reserves(mart: Mart, as_of: int, idle_days: int = 180) -> DataFrame:
+    """The reserves of undiscarded claims that a handler should look at, with their balance at `as_of` and why.
+
+    A balance other than 0 is listed if it is `negative`, else if its claim's last saved status makes it `left on a
+    finished claim`, else if it has been `idle` for over `idle_days`. A claim lists a reserve once.
+    """
+    balances = latest(reserve_versions(mart, as_of + 1), ["reserve_id"], ["created_timestamp", "id"])
+    standing = balances.selectExpr("reserve_id", "amount AS balance", "created_timestamp AS set_at")
+    finding = (
+        F.when(F.col("balance") < 0, "negative")
+        .when(F.col("claim_status").isin(*FINISHED), "left on a finished claim")
+        .when(F.col("set_at") < as_of - idle_days * DAY_MILLIS, "idle")
+    )
+    return (
+        mart.claim_lines()
+        .where(~F.col("discarded") & (F.col("claim_created_timestamp") <= as_of))
+        .selectExpr("claim_locator", "policy_locator", _EACH_RESERVE)
+        .distinct()
+        .transform(lookup, standing.where("balance != 0"), "reserve_id")
+        .transform(lookup, _states(mart, as_of).drop("incident_timestamp"), "claim_locator", "left")
+        .withColumn("finding", finding)
+        .where("finding IS NOT NULL")
+    )
+
+
+def reserve_runoff(mart: Mart, start: int, end: int) -> DataFrame:
+    """How the case reserves that stood at `start` have turned out by `end`, per product and currency.
+
+    It follows the claims of `loss_run` at `start`. `development` is what has been `paid_since` plus what is
+    `still_outstanding`, less what was `reserved`. So it is positive where the reserves were too low.
+    """
+    costs = "loss_paid + expense_paid AS paid_{0}", "loss_outstanding + expense_outstanding AS outstanding_{0}"
+    then = loss_run(mart, start).selectExpr("claim_locator", *BOOK, *(cost.format("then") for cost in costs))
+    now = loss_run(mart, end).selectExpr("claim_locator", *(cost.format("now") for cost in costs))
+    amounts = {
+        "reserved": "outstanding_then",
+        "paid_since": "paid_now - paid_then",
+        "still_outstanding": "outstanding_now",
+        "development": "paid_now - paid_then + outstanding_now - outstanding_then",
+    }
+    totals = (total_or_zero(F.expr(amount)).alias(name) for name, amount in amounts.items())
+    return then.join(now, "claim_locator").groupBy(*BOOK).agg(F.count("*").alias("claims"), *totals)
+
+
+def _states(mart: Mart, as_of: int) -> DataFrame:
+    """Each claim's status and incident time as last saved by `as_of`."""
+    versions = mart["claim_version"].where(F.col("created_timestamp") <= as_of)
+    return latest(versions, ["claim_locator"], ["id"]).select("claim_locator", *_STATE)

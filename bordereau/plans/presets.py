@@ -362,6 +362,16 @@ def case_reserve_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return incurred.case_reserve_rollforward(read_extract(spark, folder), HISTORY)
 
 
+def stale_reserves(spark: SparkSession, folder: str) -> DataFrame:
+    """The reserves that need a handler's attention on the reporting date."""
+    return incurred.stale_reserves(read_extract(spark, folder), AS_OF)
+
+
+def reserve_runoff(spark: SparkSession, folder: str) -> DataFrame:
+    """How the case reserves of the middle of 2022 have turned out by the cut of the extract."""
+    return incurred.reserve_runoff(read_extract(spark, folder), MIDDLE_OF_2022, HISTORY.end)
+
+
 def chain_ladder_reserves(spark: SparkSession, folder: str) -> DataFrame:
     """Chain-ladder reserves when the extract was cut."""
     return reserving.chain_ladder_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)

@@ -8,7 +8,7 @@ from bordereau.jobs import journal
 from bordereau.jobs.exports import export_loss_run
 from bordereau.jobs.load import mart_load
 from bordereau.jobs.pricing_experience import pricing_experience_table
-from bordereau.plans.incurred import case_reserve_rollforward
+from bordereau.plans.incurred import case_reserve_rollforward, reserve_runoff, stale_reserves
 from bordereau.plans.reserving import incurred_loss_triangle
 from bordereau.sources.run_log import RunLog
 from tests.support.book import CLAIM, POLICY, SUB_CLAIM, line, payable, reserve, segment, version
@@ -69,6 +69,19 @@ def test_incurred_losses_develop_without_expenses(mart):
     ]
 
 
+def test_a_reserve_is_stale_once_it_is_idle_for_too_long_or_its_claim_closes(mart):
+    assert rows_of(stale_reserves(mart, APR, idle_days=31)) == []
+    assert rows_of(stale_reserves(mart, APR, idle_days=30)) == [("C", "P", "expense", 2, 40, MAR, "open", "idle")]
+    assert rows_of(stale_reserves(mart, APR + 1), "balance", "finding") == [
+        (40, "left on a finished claim"),
+        (300, "left on a finished claim"),
+    ]
+
+
+def test_reserves_of_940_ran_off_at_990(mart):
+    assert rows_of(reserve_runoff(mart, MAR, APR)) == [("auto", "USD", 1, 940, 650, 340, 50)]
+
+
 def test_the_loss_run_includes_its_instant(mart, tmp_path):
     export_loss_run(mart, JUL, str(tmp_path))
     assert rows_of(export_loss_run(mart, APR, str(tmp_path))) == [
