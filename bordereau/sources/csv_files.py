@@ -48,20 +48,21 @@ def is_complete(spark: SparkSession, path: str, label: str = "*") -> bool:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a finished output back exactly as it was written. A header or record that does not fit fails the job.
 
-    Headings may repeat, or differ in case alone. The later columns then get a number, as in `policy_id_2`, so that
-    each can be selected, and keep their `heading` in their metadata.
+    A heading may repeat. Its later columns then get a number, as in `policy_id_2`, so that each can be selected, and
+    keep their `heading` in their metadata.
     """
     # Spark reads `""` as null too, unless some other text stands for null. This one occurs nowhere.
     reader = _reader(spark, path).options(nullValue=uuid.uuid4().hex, mode="FAILFAST")
     names = _distinct_names(schema.names)
     if renamed := [name for name, heading in zip(names, schema.names) if name != heading]:
         logger.warning("%s repeats some headings, whose later columns are read as %s", path, ", ".join(renamed))
-    fields = [
-        field if name == field.name else StructField(name, field.dataType, metadata={"heading": field.name})
-        for name, field in zip(names, schema)
+    if len({name.lower() for name in schema.names}) == len(schema):
+        return reader.schema(schema).csv(escape_glob(path), enforceSchema=False)
+    # Headings that repeat, or differ in case alone, can be read only by position.
+    by_position = [
+        StructField(f"_c{n}", field.dataType, metadata={"heading": field.name}) for n, field in enumerate(schema)
     ]
-    # Renamed columns can be read only by position.
-    return reader.schema(StructType(fields)).csv(escape_glob(path), enforceSchema=bool(renamed))
+    return reader.schema(StructType(by_position)).csv(escape_glob(path)).toDF(*names)
 
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:
@@ -83,11 +84,11 @@ def _reader(spark: SparkSession, path: str) -> DataFrameReader:
 def _distinct_names(headings: Sequence[str]) -> list[str]:
     reserved, names = {heading.lower() for heading in headings}, {}
     for name in headings:
-        if name.lower() in names:
+        if name in names:
             name = next(f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in reserved)
             reserved.add(name.lower())
-        names[name.lower()] = name
-    return list(names.values())
+        names[name] = None
+    return list(names)
 
 
 def _marker(folder: Location, label: str) -> str:
