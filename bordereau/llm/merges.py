@@ -20,7 +20,7 @@ WORD_END = b"\xff"
 LEAF_BYTES = 1024
 
 _FIRST_WINDOW = 4
-# Merging in step takes a round per byte of the longest word, so longer words are merged one by one.
+# Merging in step takes a pass per byte of the longest word, so longer words are merged one by one.
 _IN_STEP_BYTES = 48
 
 

@@ -141,7 +141,7 @@ class _Routing:
             text, first, lengths, minimisers = self.super_kmers(words)
             ids, versions = (batch[name].to_numpy()[text] for name in KEY)
             origins = np.stack([ids, versions.view(np.uint32), first - words.offsets[text], lengths])
-            strings = np.array(words.phrases(first, lengths), object)
+            strings = np.fromiter(words.phrases(first, lengths), object, len(first))
 
             # A copy of an earlier document's string needs no counting. It travels without words, to any bucket.
             copies = _after_the_first(pa.array(strings, pa.large_binary()).dictionary_encode().indices.to_numpy(), ids)
@@ -216,7 +216,8 @@ def _count_windows(
 
     if not whole:
         rest = np.delete(np.arange(len(first)), later)
-        yield findings(string[rest], start[rest], start[rest] + window_words, words.phrases(first[rest], window_words))
+        open_windows = list(words.phrases(first[rest], window_words))
+        yield findings(string[rest], start[rest], start[rest] + window_words, open_windows)
 
 
 def _cut_spans(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

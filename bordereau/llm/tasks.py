@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bordereau.functions.columns import as_column
 from bordereau.llm.arrays import bounded_ranges
 
 # The arrays that are derived from this much text take some 100 MB. A longer text is a batch of its own.
@@ -32,7 +33,7 @@ class PerWorker[T]:
 
 def filled(text: Column | str) -> Column:
     """The text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from bordereau.llm.arrays import binary_array, bytes_of, offsets_of, ranges, rep
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _SPACE = ord(" ")
+_AT_ONCE = 1 << 14
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -59,10 +62,14 @@ class Words:
         encoded = binary_array(self.data, self.starts).dictionary_encode()
         return encoded.dictionary.view(pa.large_string()), encoded.indices
 
-    def phrases(self, first: np.ndarray, length: np.ndarray | int) -> list[bytes]:
-        """The `length` words from each of the `first` on, joined by spaces."""
-        data, ends = self.data.tobytes(), self.starts[first + length] - 1
-        return [data[start:end] for start, end in zip(self.starts[first].tolist(), ends.tolist())]
+    def phrases(self, first: np.ndarray, length: np.ndarray | int) -> Iterator[bytes]:
+        """The `length` words from each of the `first` on, joined by spaces. Only a few exist at any one time."""
+        data, starts, ends = self.data.tobytes(), self.starts[first], self.starts[first + length] - 1
+
+        def some(part: slice) -> list[bytes]:
+            return [data[start:end] for start, end in zip(starts[part].tolist(), ends[part].tolist())]
+
+        return chain.from_iterable(some(slice(at, at + _AT_ONCE)) for at in range(0, len(first), _AT_ONCE))
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text of every `length` consecutive words that lie in one text."""

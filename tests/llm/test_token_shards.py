@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from bordereau.llm import presets
+from bordereau.llm import presets, token_shards
 from bordereau.llm.simple8b import BLOCK_VALUES, COUNTS, WIDTHS, Packed
 from bordereau.llm.token_shards import MAGIC, parse_frame, read_token_shards, write_token_shards
 from bordereau.llm.tokenizer_files import LibraryEncoder, load_tokenizer, read_definition
@@ -90,3 +91,17 @@ def test_the_preset_gives_places_and_checksums(spark, definition):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert rows_of(presets.packed_token_digests(spark, supplied("sf0.001"))) == expected
+
+
+def test_a_task_that_fails_after_writing_its_shard_doubles_nothing(spark, definition, tmp_path, monkeypatch):
+    write = token_shards._write_shard
+
+    def fail_once(*arguments):
+        yield from write(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a loss that is made up for the test")
+
+    monkeypatch.setattr(token_shards, "_write_shard", fail_once)
+    write_token_shards(documents(spark, [(2, "hello"), (1, "")]), str(tmp_path), definition, end_id=1)
+    assert len(list(tmp_path.glob("*.s8b"))) == 2
+    assert rows_of(read_token_shards(spark, str(tmp_path))) == [(1, 0, 1, [1]), (2, 1, 2, [3306, 1])]
