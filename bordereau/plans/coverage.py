@@ -86,14 +86,16 @@ def on_risk_as_known(mart: Mart, as_of: int, known_at: int) -> DataFrame:
         "exposure_characteristics", "exposure_locator", replaced("exposure"), where=running & believed
     )
     policy_segments = mart.keyed("policy_characteristics", replaced("policy"), where=running & believed)
+    hot = hot_segment_links(mart)
     return (
         mart["peril_characteristics"]
         .where(running & on_the_books_at(known_at))
-        .transform(lookup, exposure_segments, "exposure_characteristics_locator")
-        .transform(lookup, policy_segments, "policy_characteristics_locator")
-        .transform(lookup, mart.keyed("policy", "product_name"), "policy_locator")
+        .withColumnRenamed("locator", "peril_characteristics_locator")
+        .transform(hot.join, exposure_segments, "exposure_characteristics_locator")
+        .transform(hot.join, policy_segments, "policy_characteristics_locator")
+        .transform(hot.join, mart.keyed("policy", "product_name"), "policy_locator")
         .selectExpr(
-            "locator AS peril_characteristics_locator",
+            "peril_characteristics_locator",
             "policy_locator",
             "product_name",
             "exposure_locator",
