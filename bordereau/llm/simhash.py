@@ -162,7 +162,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> dict:
     lengths = np.clip(words.counts, 1, shingle_words)
     counts = words.counts - lengths + 1
     shingles = words.phrases(ranges(words.offsets[:-1], counts), np.repeat(lengths, counts))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(shingles))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8", counts.sum())
 
     worded = np.flatnonzero(counts)
     starts, majority = (np.cumsum(counts) - counts)[worded], np.zeros((len(counts), 64), bool)
