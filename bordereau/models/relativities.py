@@ -3,6 +3,10 @@
 The method balances territories and products in turn until both reproduce their claims. Each pass is a Spark job
 over the table of product-territory cells, and both sets of factors are tables too, so none of the three has a
 bound. Only the product factors are stored between passes.
+
+On a sparse table the factors creep in one direction for hundreds of passes. So while their steps keep improving
+the fit, a pass starts one step further on (O'Donoghue and Candès, "Adaptive restart for accelerated gradient
+schemes", 2015).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,14 +42,18 @@ def rating_relativities(mart: Mart, through: int, tolerance: float = 0.0005, max
     )
     hot = HotKeys.find(cells, ["product", "place"], spread_by="cell")
     unbalanced = F.count_if(F.expr("abs(fitted_claims - claims)") > tolerance * F.greatest("claims", F.lit(50)))
-    rated = _balance_territories(cells.withColumn("product_factor", F.lit(1.0)), hot)
+    progress = F.expr("coalesce(sum((claims - fitted_claims) * ln(step)), 0)")
+    guessed, good_passes = cells.withColumns(dict.fromkeys(["product_factor", "last_balanced"], F.lit(1.0))), 0
     for _ in range(max_passes):
-        totals = (F.sum(name).alias(name) for name in ("claims", "fitted_claims"))
-        products = rated.groupBy("product").agg(*totals, _balancing_factor("territory_factor", "product_factor"))
-        products, measured = materialize_measuring(products, "product-factors", unbalanced=unbalanced)
+        rated = _balance_territories(guessed, hot)
+        products = _balance_products(rated)
+        products, measured = materialize_measuring(products, "products", unbalanced=unbalanced, progress=progress)
         if not measured["unbalanced"]:
-            return rated.drop("product", "place", "cell")
-        rated = _balance_territories(hot.join(cells, products.select("product", "product_factor"), "product"), hot)
+            return rated.drop("product", "place", "cell", "last_balanced")
+        good_passes = good_passes + 1 if measured["progress"] > 0 else 0
+        guess = "balanced * step" if good_passes > 2 else "balanced"
+        factors = products.selectExpr("product", f"{guess} AS product_factor", "balanced AS last_balanced")
+        guessed = hot.join(cells, factors, "product")
     raise RuntimeError(f"the rating factors did not balance in {max_passes} passes")
 
 
@@ -56,5 +64,12 @@ def _balance_territories(cells: DataFrame, hot: HotKeys) -> DataFrame:
     return rated.withColumn("fitted_claims", F.expr("exposure_years * product_factor * territory_factor"))
 
 
+def _balance_products(rated: DataFrame) -> DataFrame:
+    """Per product its claims, the `balanced` factor that would reproduce them, and its `step` from the last one."""
+    totals = (F.sum(name).alias(name) for name in ("claims", "fitted_claims"))
+    products = rated.groupBy("product", "last_balanced").agg(*totals, _balancing_factor("territory_factor", "balanced"))
+    return products.withColumn("step", F.expr("if(balanced * last_balanced > 0, balanced / last_balanced, 1)"))
+
+
 def _balancing_factor(other_factor: str, name: str) -> Column:
     return F.expr(f"coalesce(try_divide(sum(claims), sum(exposure_years * {other_factor})), 0) AS {name}")

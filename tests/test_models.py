@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bordereau import Mart, read_extract
 from bordereau.functions.dates import DAY_MILLIS, YEAR_MILLIS
-from bordereau.models import predictions, presets
+from bordereau.models import predictions, presets, relativities
 from bordereau.models.experience import attributes_at_inception
 from bordereau.models.glm import fit_factor_model
 from bordereau.models.unusual_payments import unusual_claim_payables
@@ -221,6 +221,10 @@ def test_relativities_balance_on_odd_books(spark, extract):
     assert_balanced(spark, extract)
 
 
+def test_a_book_that_creeps_to_its_balance_needs_few_passes(spark, awkward_extract):
+    assert relativities.rating_relativities(read_extract(spark, awkward_extract), HISTORY.end, max_passes=15).collect()
+
+
 def test_every_payment_is_ranked_once_in_order_of_score(spark, extract, as_on_a_cluster):
     ranked = presets.unusual_claim_payables(spark, extract).collect()
     payables = connect(extract).sql("SELECT locator FROM claim_payable").fetchall()

@@ -1,7 +1,6 @@
 """Each report's boundaries and special cases, on rows small enough to work the answer out by hand."""
 
 import time
-from decimal import Decimal
 
 import pytest
 
