@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 from bordereau.functions.columns import as_column
 from bordereau.llm.arrays import bounded_ranges
 
-# The arrays that are derived from this much text take some 100 MB. A longer text is a batch of its own.
-BATCH_BYTES = 3 << 20
+# The arrays that are derived from a batch take some 30 times its size. A longer text is a batch of its own.
+BATCH_BYTES = 1 << 20
+# For steps that gain from what the texts of a batch have in common.
+LARGE_BATCH_BYTES = 3 << 20
 
 
 class PerWorker[T]:
@@ -41,10 +43,12 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches of about `BATCH_BYTES` of `column` at most."""
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of about `limit` bytes of `column` at most."""
     for batch in filter(len, batches):
-        for start, stop in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), BATCH_BYTES):
+        for start, stop in bounded_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[start:stop]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.arrays import binary_array, list_array
 from bordereau.llm.documents import keyed, shuffle_partitions
 from bordereau.llm.simple8b import Packed
-from bordereau.llm.tasks import PerWorker, arrow_schema, filled, text_batches
+from bordereau.llm.tasks import LARGE_BATCH_BYTES, PerWorker, arrow_schema, filled, text_batches
 from bordereau.llm.tokenizer_files import LibraryEncoder
 from bordereau.operators.ordered import OrderedGroups, running_sum
 from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
@@ -103,7 +103,7 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 def _write_shard(
     uri: str, encoder: PerWorker[LibraryEncoder], end_id: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    batches = text_batches(batches)
+    batches = text_batches(batches, limit=LARGE_BATCH_BYTES)
     if (first := next(batches, None)) is None:
         return
     files, folder = _open_folder(uri)
