@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 
 from bordereau.llm.compression_classifier import train_dictionary
 from bordereau.llm.documents import KEY, keyed, shuffle_partitions, with_group_minimum
-from bordereau.llm.tasks import arrow_schema, filled, text_batches
+from bordereau.llm.tasks import LARGE_BATCH_BYTES, arrow_schema, filled, text_batches
 from bordereau.llm.words import WHITE_SPACE, Words, scramble
 from bordereau.sources.scratch import materialize
 
 # The text whose windows go to one bucket. A part of a bucket may hold this many times as many bytes.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 2 << 20
 _PART_FACTOR = 5
 
 _MINIMISER_WORDS = 3
@@ -72,7 +72,7 @@ def _repeated_spans(rows: DataFrame, window_words: int, bucket_bytes: int) -> Da
     routing = _fit_routing(rows, window_words, bucket_bytes)
     findings = materialize(
         rows.mapInArrow(routing.pack, "bucket long, parcel binary")
-        .repartition("bucket")
+        .repartitionById(shuffle_partitions(rows.sparkSession), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_count_buckets, routing, _PART_FACTOR * bucket_bytes, arrow_schema(_FINDINGS)), _FINDINGS),
         "repeated-spans",
@@ -83,7 +83,9 @@ def _repeated_spans(rows: DataFrame, window_words: int, bucket_bytes: int) -> Da
 
 def _fit_routing(rows: DataFrame, window_words: int, bucket_bytes: int) -> _Routing:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = max(math.ceil(size / bucket_bytes), 4 * shuffle_partitions(rows.sparkSession))
+    # Every task gets equally many buckets.
+    tasks = shuffle_partitions(rows.sparkSession)
+    buckets = tasks * math.ceil(size / bucket_bytes / tasks)
     plain = _Routing(window_words, buckets, np.zeros(0, np.int64), b"")
     sample = rows.sample(min(_SAMPLE_BYTES / size, 0.1), seed=1)
     sample = materialize(sample.mapInArrow(plain.describe, "minimiser long, words binary"), "minimisers")
@@ -136,7 +138,7 @@ class _Routing:
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A parcel is a line per super-k-mer, then their origins: id, version, first word and number of words."""
         compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(self.dictionary), write_dict_id=False)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, limit=LARGE_BATCH_BYTES):
             words = Words.of(batch["text"])
             text, first, lengths, minimisers = self.super_kmers(words)
             ids, versions = (batch[name].to_numpy()[text] for name in KEY)
