@@ -58,10 +58,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     A null id comes last, a tie goes to the text with the least hash, and of repeated rows one stays.
     """
-    rows = keyed(docs)
-    chosen = _components(rows, shingle_words, max_distance).where("chosen").select(F.struct(*KEY).alias("key"))
-    unique = rows.withColumn("key", F.struct(*KEY)).dropDuplicates(["key"])
-    return unkeyed(unique.join(chosen.distinct(), "key", "left_semi"))
+    # One key that is never null, and an inner join, let both steps share a single shuffle of the texts.
+    rows, key = keyed(docs), F.concat_ws(" ", *(F.col(name).cast("string") for name in KEY))
+    chosen = _components(rows, shingle_words, max_distance).where("chosen").select(key.alias("key")).distinct()
+    return unkeyed(rows.withColumn("key", key).dropDuplicates(["key"]).join(chosen, "key"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 64) -> DataFrame:

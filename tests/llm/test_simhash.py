@@ -1,6 +1,7 @@
 """SimHash groups against the comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import xxhash
 from bordereau.llm import presets
 from bordereau.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import bag, documents, prose, with_odd_rows
-from tests.support.compare import frame, rows_of
+from tests.support.compare import frame, plan_of, rows_of
 from tests.support.extracts import supplied
 
 
@@ -61,7 +62,7 @@ def test_chains_of_edits_copies_and_odd_rows(spark):
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) + 5
     assert bag(near_duplicates(docs), "*") == Counter(expected)
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and len(re.findall(r"Exchange hashpartitioning\(\S*key#", plan_of(kept))) == 2
     assert bag(kept, "doc_id", "fingerprint") == Counter({(row[2], "fingerprint") for row in expected})
 
 
