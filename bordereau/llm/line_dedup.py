@@ -1,12 +1,16 @@
 """Deletes runs of lines that have occurred before, with Spark's built-in functions alone.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least line hash of every window of `min_lines`, so
-two texts that share a run of that length are sure to share a fingerprint inside it. Positions with a common
-fingerprint are joined, and extended to the left and to the right. Each is matched with the earliest position
-that extends alike, never with all others, so a line that is in a third of the documents costs no more than any
-other. Matches that overlap or touch then merge into whole runs.
+A window is `min_lines` consecutive lines, or fewer that hold `min_words`, such as one long paragraph. Winnowing
+(Schleimer, Wilkerson and Aiken, 2003) keeps the least line hash of every window, so two texts that share a run of
+either size are sure to share a fingerprint inside it. Positions with a common fingerprint are joined, and extended
+to the left and to the right. Each is matched with the earliest position that extends alike, never with all
+others, so a line that is in a third of the documents costs no more than any other. Matches that overlap or touch
+then merge into whole runs.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,60 +18,85 @@ from bordereau.llm.documents import KEY, keyed, unkeyed, with_group_minimum
 from bordereau.llm.words import WHITE_SPACE
 from bordereau.sources.scratch import materialize
 
+MIN_LINES = 3
+MIN_WORDS = 50
+
 
-def dedup_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Per row: `doc_id`, the remaining `text`, `n_lines`, `n_removed_lines` and the deleted `runs`.
 
-    A line goes if it is in a run of `min_lines` that also starts earlier: in a document with a smaller id, or
-    further up in its own. Runs are judged on the input. Lines are compared by a 64-bit hash, without the white
-    space around them. Blank lines neither count nor end a run, and go only from inside one. A run gives its
-    `first_line` and `last_line`, counted from 0, and the `source_doc_id` in which its start first occurs.
+    A line goes if it is in a run that has `min_lines` or `min_words` and also starts earlier: in a document with
+    a smaller id, or further up in its own. Runs are judged on the input. Lines are compared by a 64-bit hash,
+    without the white space around them. Blank lines neither count nor end a run, and go only from inside one. A
+    run gives its `first_line` and `last_line`, counted from 0, and the `source_doc_id` in which its start first
+    occurs.
 
     A null text stays null and has no lines. A text that is all repeats becomes empty. The work is linear in a
     text's length. Rows without an id are left as they are and are no source. Repeated rows get equal results, and
     different texts under one id are ordered by their hash. No rows give no rows.
     """
-    return _without_runs(keyed(docs), min_lines).select("doc_id", "text", "n_lines", "n_removed_lines", "runs")
+    shortened = _without_runs(keyed(docs), _Windows(min_lines, min_words))
+    return shortened.select("doc_id", "text", "n_lines", "n_removed_lines", "runs")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of `docs`, with the `text` that `dedup_lines` leaves."""
-    return unkeyed(_without_runs(keyed(docs), min_lines))
+    return unkeyed(_without_runs(keyed(docs), _Windows(min_lines, min_words)))
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The runs of `min_lines`, and the shorter ones with `min_words`. They cover every run that may be deleted."""
+
+    min_lines: int
+    min_words: int
+
+    def __post_init__(self):
+        if min(self.min_lines, self.min_words) < 1:
+            raise ValueError("min_lines and min_words must be at least 1")
+
+    def each(self, lines: str, describe: Callable[[Column, Column], Column]) -> Column:
+        """An array of `describe(window, number of lines before it)` for the windows of the array `lines`."""
+
+        def starting_at(_: Column, before: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.lit(self.min_lines), F.size(lines) - before))
+            runs = F.transform(lengths, lambda length: F.slice(lines, before + 1, length))
+            return F.transform(F.filter(runs, self._is_window), lambda window: describe(window, before))
 
+        return F.flatten(F.transform(lines, starting_at))
 
-def _winnow(rows: DataFrame, min_lines: int) -> DataFrame:
+    def _is_window(self, run: Column) -> Column:
+        words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
+        return (F.size(run) == self.min_lines) | (words >= self.min_words)
+
+
+def _winnow(rows: DataFrame, windows: _Windows) -> DataFrame:
     """A row per window minimum: its `fingerprint`, and the numbered line hashes within reach as `context`."""
-    hashed = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.struct(
-            number.alias("line"), F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE))).alias("hash")
-        ),
-    )
-    lines = rows.select(*KEY, F.filter(hashed, lambda line: line["hash"] != F.xxhash64(F.lit(""))).alias("lines"))
 
-    def lowest(start: Column) -> Column:
-        window = F.slice("lines", start, min_lines)["hash"]
-        return (start - 1 + F.array_position(window, F.array_min(window))).cast("int")
+    def hashed(line: Column, number: Column) -> Column:
+        # A line with `min_words` is a window however many more it has, so they need no counting.
+        words = F.size(F.split(line, f"[{WHITE_SPACE}]+", windows.min_words))
+        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), words.alias("words"))
+
+    def lowest(window: Column, before: Column) -> Column:
+        return (before + F.array_position(window["hash"], F.array_min(window["hash"]))).cast("int")
 
     def selected(place: Column) -> Column:
-        start = F.greatest(place - min_lines + 1, F.lit(1))
-        context = F.slice("lines", start, place + min_lines - start)
+        start = F.greatest(place - windows.min_lines + 1, F.lit(1))
+        context = F.slice("lines", start, place + windows.min_lines - start)
         return F.struct(F.element_at("lines", place)["hash"].alias("fingerprint"), context.alias("context"))
 
-    minima = F.array_distinct(F.transform(_window_starts("lines", min_lines), lowest))
-    return lines.select(*KEY, F.inline(F.transform(minima, selected)))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    lines = F.filter(F.transform(trimmed, hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
+    minima = F.array_distinct(windows.each("lines", lowest))
+    return rows.select(*KEY, lines.alias("lines")).select(*KEY, F.inline(F.transform(minima, selected)))
 
 
-def _window_starts(lines: str, length: int) -> Column:
-    last = F.size(lines) - length + 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last))
-
-
-def _later_matches(positions: DataFrame, min_lines: int) -> DataFrame:
-    """Extends each shared fingerprint by every split of the window into left and right; keeps all but the first."""
+def _later_matches(positions: DataFrame, windows: _Windows) -> DataFrame:
+    """Extends each shared fingerprint to the left and right into every window around it; keeps all but the first."""
     placed = positions.withColumn("place", F.xxhash64(*KEY, F.col("context")[0]["line"]))
     shared = with_group_minimum(placed, ["fingerprint"], "place", min_size=2)
-    extensions = F.transform(_window_starts("context", min_lines), lambda start: F.slice("context", start, min_lines))
+    extensions = windows.each("context", lambda window, _: window)
     extended = (
         shared.select(*KEY, "fingerprint", F.explode(extensions).alias("match"))
         # A window with a lesser hash in it is reached from that fingerprint.
@@ -86,8 +115,13 @@ def _later_matches(positions: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _runs(matches: DataFrame) -> DataFrame:
-    """Merges each document's matches. They have equally many lines, so they end in the order in which they start."""
+    """Merges each document's matches.
+
+    Every window inside a match is a match too, so the longest matches of each start end in the order in which they
+    start, and only neighbours need comparing.
+    """
     ordered = F.expr("array_sort(collect_set(struct(first_line, last_line, source_doc_id))) AS matches")
+    longest = "filter(matches, (match, i) -> NOT get(matches, i + 1).first_line <=> match.first_line) AS matches"
     merged = """
         zip_with(
             filter(matches, (match, i) -> coalesce(match.first_line > get(matches, i - 1).last_line + 1, true)),
@@ -97,13 +131,11 @@ def _runs(matches: DataFrame) -> DataFrame:
             )
         ) AS runs
     """
-    return matches.groupBy(*KEY).agg(ordered).selectExpr(*KEY, merged)
+    return matches.groupBy(*KEY).agg(ordered).selectExpr(*KEY, longest).selectExpr(*KEY, merged)
 
 
-def _without_runs(rows: DataFrame, min_lines: int) -> DataFrame:
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
-    positions = materialize(_winnow(rows.where("doc_id IS NOT NULL"), min_lines), "line-fingerprints")
+def _without_runs(rows: DataFrame, windows: _Windows) -> DataFrame:
+    positions = materialize(_winnow(rows.where("doc_id IS NOT NULL"), windows), "line-fingerprints")
     between_runs = """
         flatten(zip_with(
             concat(array(-1), runs.last_line),
@@ -112,7 +144,7 @@ def _without_runs(rows: DataFrame, min_lines: int) -> DataFrame:
         ))
     """
     return (
-        rows.join(_runs(_later_matches(positions, min_lines)), KEY, "left")
+        rows.join(_runs(_later_matches(positions, windows)), KEY, "left")
         .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "doc_id",

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.documents import with_group_minimum
 from bordereau.llm.line_dedup import dedup_lines, drop_repeated_lines
 from bordereau.llm.words import WHITE_SPACE
-from tests.llm.corpus import bag, documents, with_odd_rows
+from tests.llm.corpus import bag, documents, prose, with_odd_rows, words_of
 from tests.support.compare import plan_of, rows_of, settings
 
 
@@ -37,6 +38,42 @@ def test_every_later_run_goes_and_nothing_else(spark, min_lines):
     )
 
 
+def plain_dedup_of_all_runs(rows, min_lines: int, min_words: int) -> Counter:
+    seen, results = set(), Counter()
+    for doc_id, text in sorted(rows):
+        lines, gone = text.split("\n"), set()
+        filled = [(number, line.strip(WHITE_SPACE)) for number, line in enumerate(lines) if words_of(line)]
+        for start, stop in combinations(range(len(filled) + 1), 2):
+            numbers, run = zip(*filled[start:stop])
+            if run in seen and (len(run) >= min_lines or len(words_of(" ".join(run))) >= min_words):
+                gone.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(run)
+        results[doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)] += 1
+    return results
+
+
+@pytest.mark.parametrize(("min_lines", "min_words"), [(3, 4), (5, 6)])
+def test_runs_of_few_lines_go_if_they_have_enough_words(spark, min_lines, min_words):
+    draw = random.Random(min_words)
+    lines = ["", *(" \t".join([str(number)] * words) for number, words in enumerate([1] * 12 + [2, 2, 3, 4, 7]))]
+    rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(1, 14)))) for doc_id in draw.sample(range(999), 150)]
+    result = dedup_lines(documents(spark, rows), min_lines, min_words)
+    assert bag(result, "doc_id", "text", "n_removed_lines") == plain_dedup_of_all_runs(rows, min_lines, min_words)
+
+
+def test_a_repeated_paragraph_goes_with_the_short_lines_that_repeat_beside_it(spark):
+    fifty, forty_nine = (prose(random.Random(words), words, per_line=words) for words in (50, 49))
+    first = f"{fifty}\nby Ann\n{forty_nine}"
+    texts = [first, f"a\n{fifty}\nb", f"{fifty}\nby Ann\nc", f"d\n{forty_nine}", f"e\nby Ann\n{forty_nine}"]
+    assert rows_of(dedup_lines(documents(spark, list(enumerate(texts)))), "doc_id", "text", "runs") == [
+        (0, first, []),
+        (1, "a\nb", [(1, 1, 0)]),
+        (2, "c", [(0, 1, 0)]),
+        (3, texts[3], []),
+        (4, "e", [(1, 2, 0)]),
+    ]
+
+
 def test_runs_by_hand_without_python_in_the_plan(spark):
     # Document 1 holds every line first, but no run of them.
     rows = [(1, "d\nc\nb\na"), (2, "a\nb\nc\nd"), (3, "x\na\n\nb\nc\nd\n\ny\nb\nc"), (4, "b\nc\nd"), (5, None)]
