@@ -27,9 +27,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MI
 
     A line goes if it is in a run that has `min_lines` or `min_words` and also starts earlier: in a document with
     a smaller id, or further up in its own. Runs are judged on the input. Lines are compared by a 64-bit hash,
-    without the white space around them. Blank lines neither count nor end a run, and go only from inside one. A
-    run gives its `first_line` and `last_line`, counted from 0, and the `source_doc_id` in which its start first
-    occurs.
+    without the white space around them, and spaces or tabs part their words. Blank lines neither count nor end a
+    run, and go only from inside one. A run gives its `first_line` and `last_line`, counted from 0, and the
+    `source_doc_id` in which its start first occurs.
 
     A null text stays null and has no lines. A text that is all repeats becomes empty. The work is linear in a
     text's length. Rows without an id are left as they are and are no source. Repeated rows get equal results, and
@@ -70,13 +70,18 @@ class _Windows:
         return (F.size(run) == self.min_lines) | (words >= self.min_words)
 
 
+def _word_count(line: Column) -> Column:
+    """The words of a trimmed line. Where single spaces part them, counting those spares a regular expression."""
+    uneven = line.contains("  ") | line.contains("\t")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return F.when(uneven, F.size(F.split(line, "[ \t]+"))).otherwise(spaces + 1)
+
+
 def _winnow(rows: DataFrame, windows: _Windows) -> DataFrame:
     """A row per window minimum: its `fingerprint`, and the numbered line hashes within reach as `context`."""
 
     def hashed(line: Column, number: Column) -> Column:
-        # A line with `min_words` is a window however many more it has, so they need no counting.
-        words = F.size(F.split(line, f"[{WHITE_SPACE}]+", windows.min_words))
-        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), words.alias("words"))
+        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), _word_count(line).alias("words"))
 
     def lowest(window: Column, before: Column) -> Column:
         return (before + F.array_position(window["hash"], F.array_min(window["hash"]))).cast("int")

@@ -55,7 +55,7 @@ def plain_dedup_of_all_runs(rows, min_lines: int, min_words: int) -> Counter:
 @pytest.mark.parametrize(("min_lines", "min_words"), [(3, 4), (5, 6)])
 def test_runs_of_few_lines_go_if_they_have_enough_words(spark, min_lines, min_words):
     draw = random.Random(min_words)
-    lines = ["", *(" \t".join([str(number)] * words) for number, words in enumerate([1] * 12 + [2, 2, 3, 4, 7]))]
+    lines = ["", *map(str, range(12)), " a b\r", "c    d", "e\tf g", "h i j k", "l m \t n o p q r"]
     rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(1, 14)))) for doc_id in draw.sample(range(999), 150)]
     result = dedup_lines(documents(spark, rows), min_lines, min_words)
     assert bag(result, "doc_id", "text", "n_removed_lines") == plain_dedup_of_all_runs(rows, min_lines, min_words)
