@@ -102,13 +102,11 @@ def transaction_financial_impact(mart: Mart, product: str, start: int, end: int)
 
 def ledger_running_balance(mart: Mart) -> DataFrame:
     """Each posted line with its number and the balance in its policy's account, by posted time and id."""
-    lines = (
-        mart["financial_transaction"]
-        .where("policy_locator IS NOT NULL AND posted_timestamp IS NOT NULL")
-        .select("id", "policy_locator", "posted_timestamp", "amount")
-    )
+    ledger = mart["financial_transaction"].select("id", "policy_locator", "posted_timestamp", "amount")
+    lines = ledger.where("policy_locator IS NOT NULL AND posted_timestamp IS NOT NULL")
     return (
-        OrderedGroups.of(lines, ["policy_locator"], ["posted_timestamp", "id"])
+        # Unfiltered, the ledger is counted from its Parquet footers, without reading a column.
+        OrderedGroups.of(lines, ["policy_locator"], ["posted_timestamp", "id"], sample_from=ledger)
         .scan(line_number=position(), balance=running_sum("amount"))
         .to_frame()
         .withColumn("balance", F.col("balance").cast(TOTAL))

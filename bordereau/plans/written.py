@@ -83,19 +83,18 @@ def written_premium(mart: Mart, start: int, end: int, as_of: int, tz: str = DEFA
     """
     policies = mart.keyed("policy", where=F.col("issued_timestamp").between(start, end))
     exposures = lookup(mart.keyed("exposure", "policy_locator", "name AS exp_name"), policies, "policy_locator")
-    per_peril = (
+    perils = lookup(mart.keyed("peril", "exposure_locator", "name AS per_name"), exposures, "exposure_locator")
+    return (
         mart["peril_characteristics"]
         .where((F.col("created_timestamp") <= as_of) & unreplaced_at(as_of))
-        .groupBy("peril_locator")
+        .select("peril_locator", "start_timestamp", "end_timestamp", "premium")
+        .transform(lookup, perils, "peril_locator")
+        .groupBy(*perils.columns)
         .agg(
             F.min("start_timestamp").alias("first_start"),
             F.max("end_timestamp").alias("last_end"),
             total("premium").alias("premium"),
         )
-    )
-    return (
-        per_peril.join(mart.keyed("peril", "exposure_locator", "name AS per_name"), "peril_locator")
-        .transform(lookup, exposures, "exposure_locator")
         .select(
             F.col("policy_locator").alias("locator"),
             "exp_name",
