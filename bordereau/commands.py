@@ -103,6 +103,7 @@ REPORTS = (
     reserving.loss_triangle,
     reserving.incurred_loss_triangle,
     reserving.chain_ladder_reserves,
+    reserving.incurred_chain_ladder,
     reserving.cape_cod_reserves,
     reserving.unreported_claims,
     estimates.approx_active_policies,

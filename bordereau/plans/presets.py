@@ -377,6 +377,11 @@ def chain_ladder_reserves(spark: SparkSession, folder: str) -> DataFrame:
     return reserving.chain_ladder_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)
 
 
+def incurred_chain_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """Case and bulk reserves when the extract was cut."""
+    return reserving.incurred_chain_ladder(read_extract(spark, folder), HISTORY.start, HISTORY.end)
+
+
 def cape_cod_reserves(spark: SparkSession, folder: str) -> DataFrame:
     """Premium-based reserves when the extract was cut."""
     return reserving.cape_cod_reserves(read_extract(spark, folder), HISTORY.start, HISTORY.end)

@@ -43,10 +43,7 @@ def incurred_loss_triangle(mart: Mart, start: int, end: int, tz: str = DEFAULT_Z
 
     A reserve carries forward until it is changed. `incurred` is the change from the age before, and may be negative.
     """
-    claims = materialize(_accident_lines(mart, start, end, tz), "accident-lines")
-    paid, reserved = _paid_by_age(claims, mart, end, tz), _reserved_by_age(claims, mart, end, tz)
-    amounts = paid.unionByName(reserved, allowMissingColumns=True)
-    return _triangle(amounts, ["paid", "reserved"], end, tz).select(
+    return _paid_and_reserved(mart, start, end, tz).select(
         *BOOK,
         quarter_label("accident").alias("accident_quarter"),
         "age",
@@ -71,6 +68,30 @@ def chain_ladder_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZO
     )
 
 
+def incurred_chain_ladder(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
+    """Projects each accident quarter of `incurred_loss_triangle` to its ultimate cost.
+
+    Case reserves are set long before claims are paid, so this gives a young quarter a reserve where the paid chain
+    ladder gives none. The `reserve` left to pay is the `case_reserve` plus a `bulk_reserve` for claims yet to be
+    made or to grow. That is negative where case reserves tend to be set too high.
+    """
+    triangle = _paid_and_reserved(mart, start, end, tz)
+    incurred = triangle.withColumn("incurred_to_date", F.expr("paid_to_date + reserved_to_date").cast(TOTAL))
+    return (
+        _project(incurred, "incurred_to_date", "paid_to_date", "reserved_to_date")
+        .select(
+            *BOOK,
+            "accident_quarter",
+            F.col("paid_to_date").cast(TOTAL),
+            F.col("reserved_to_date").cast(TOTAL).alias("case_reserve"),
+            "factor_to_ultimate",
+            F.expr("incurred_to_date * factor_to_ultimate AS ultimate"),
+            F.expr("incurred_to_date * (factor_to_ultimate - 1) AS bulk_reserve"),
+        )
+        .withColumn("reserve", F.expr("case_reserve + bulk_reserve"))
+    )
+
+
 def cape_cod_reserves(mart: Mart, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
     """What is left to pay on each accident quarter, judged by its premium rather than by its first payments.
 
@@ -162,6 +183,13 @@ def _reserved_by_age(claims: DataFrame, mart: Mart, end: int, tz: str) -> DataFr
     return aged.selectExpr(*BOOK, "accident", "greatest(set_in - accident, 0) AS age", "reserved")
 
 
+def _paid_and_reserved(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
+    """The `_triangle` of the measures `paid` and `reserved`."""
+    claims = materialize(_accident_lines(mart, start, end, tz), "accident-lines")
+    paid, reserved = _paid_by_age(claims, mart, end, tz), _reserved_by_age(claims, mart, end, tz)
+    return _triangle(paid.unionByName(reserved, allowMissingColumns=True), ["paid", "reserved"], end, tz)
+
+
 def _earned_by_quarter(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
     """What each current segment `earned` in each `accident` quarter of the period, by the millisecond."""
     begins, ends = F.greatest("start_timestamp", F.lit(start)), F.least("end_timestamp", F.lit(end))

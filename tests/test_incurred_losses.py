@@ -9,7 +9,7 @@ from bordereau.jobs.exports import export_loss_run
 from bordereau.jobs.load import mart_load
 from bordereau.jobs.pricing_experience import pricing_experience_table
 from bordereau.plans.incurred import case_reserve_rollforward, reserve_runoff, stale_reserves
-from bordereau.plans.reserving import incurred_loss_triangle
+from bordereau.plans.reserving import incurred_chain_ladder, incurred_loss_triangle
 from bordereau.sources.run_log import RunLog
 from tests.support.book import CLAIM, POLICY, SUB_CLAIM, line, payable, reserve, segment, version
 from tests.support.compare import rows_of
@@ -136,3 +136,29 @@ def test_a_damaged_journal_is_never_marked_as_finished(spark, mart, tmp_path, mo
     with pytest.raises(journal.JournalError, match=message):
         journal.general_ledger_journal(mart, str(tmp_path))
     assert RunLog(spark, str(tmp_path)).interrupted() == 1
+
+
+def test_the_incurred_chain_ladder_reserves_a_quarter_without_payments(book):
+    mart = book(
+        claim=[
+            CLAIM | {"sub_claims": [SUB_CLAIM | {"loss_reserve_id": 1}]},
+            CLAIM | {"locator": "D", "sub_claims": [SUB_CLAIM | {"locator": "T", "loss_reserve_id": 2}]},
+        ],
+        claim_version=[
+            version(1, "open", JAN, incident=JAN),
+            version(2, "open", APR, incident=APR) | {"claim_locator": "D"},
+        ],
+        reserve_version=[
+            reserve(1, 1, 400, JAN),
+            reserve(2, 1, 100, APR),
+            reserve(3, 2, 200, APR),
+            reserve(4, 2, None, APR + 1),
+            reserve(5, 2, 999, JUL),
+        ],
+        claim_payable=[payable("X", 500, APR)],
+    )
+    # The first quarter's 400 grew by half, to 500 paid and 100 reserved.
+    assert rows_of(incurred_chain_ladder(mart, JAN, JUL)) == [
+        ("auto", "USD", "2022-Q1", 500, 100, 1.0, 600.0, 0.0, 100.0),
+        ("auto", "USD", "2022-Q2", 0, 200, 1.5, 300.0, 100.0, 300.0),
+    ]
