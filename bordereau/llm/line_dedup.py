@@ -1,4 +1,4 @@
-"""Deletes runs of lines that have occurred before, with Spark's built-in functions alone.
+"""Deletes lines and runs of lines that have occurred before, with Spark's built-in functions alone.
 
 A window is `min_lines` consecutive lines, or fewer that hold `min_words`, such as one long paragraph. Winnowing
 (Schleimer, Wilkerson and Aiken, 2003) keeps the least line hash of every window, so two texts that share a run of
@@ -6,6 +6,9 @@ either size are sure to share a fingerprint inside it. Positions with a common f
 to the left and to the right. Each is matched with the earliest position that extends alike, never with all
 others, so a line that is in a third of the documents costs no more than any other. Matches that overlap or touch
 then merge into whole runs.
+
+With `min_words=1` every line is a window and so a fingerprint, and no repeated line is missed. The longer windows
+then carry a run across the blank lines inside it.
 """
 
 from collections.abc import Callable
@@ -18,7 +21,7 @@ from bordereau.llm.documents import KEY, keyed, unkeyed, with_group_minimum
 from bordereau.llm.words import WHITE_SPACE
 from bordereau.sources.scratch import materialize
 
-MIN_LINES = 3
+MIN_LINES = 2
 MIN_WORDS = 50
 
 
@@ -29,11 +32,12 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MI
     a smaller id, or further up in its own. Runs are judged on the input. Lines are compared by a 64-bit hash,
     without the white space around them, and spaces or tabs part their words. Blank lines neither count nor end a
     run, and go only from inside one. A run gives its `first_line` and `last_line`, counted from 0, and the
-    `source_doc_id` in which its start first occurs.
+    `source_doc_id` in which the longest repeated window at its start first occurs. With `min_words=1`, a line
+    stays only where it first occurs, however short it is.
 
-    A null text stays null and has no lines. A text that is all repeats becomes empty. The work is linear in a
-    text's length. Rows without an id are left as they are and are no source. Repeated rows get equal results, and
-    different texts under one id are ordered by their hash. No rows give no rows.
+    A null text stays null and has no lines. A text that is all repeats keeps blank lines at most. The work is linear
+    in a text's length. Rows without an id are left as they are and are no source. Repeated rows get equal results,
+    and different texts under one id are ordered by their hash. No rows give no rows.
     """
     shortened = _without_runs(keyed(docs), _Windows(min_lines, min_words))
     return shortened.select("doc_id", "text", "n_lines", "n_removed_lines", "runs")
@@ -81,7 +85,9 @@ def _winnow(rows: DataFrame, windows: _Windows) -> DataFrame:
     """A row per window minimum: its `fingerprint`, and the numbered line hashes within reach as `context`."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), _word_count(line).alias("words"))
+        # Every line that is not blank has a word, so there is nothing to count where one is enough.
+        words = F.lit(1) if windows.min_words == 1 else _word_count(line)
+        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), words.alias("words"))
 
     def lowest(window: Column, before: Column) -> Column:
         return (before + F.array_position(window["hash"], F.array_min(window["hash"]))).cast("int")

@@ -84,8 +84,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of at least three lines or 50 words that have occurred before."""
-    return line_dedup.dedup_lines(read_table(spark, folder, "documents"), min_lines=3, min_words=50)
+    """Every document without the lines that have occurred before, alone or in runs."""
+    return line_dedup.dedup_lines(read_table(spark, folder, "documents"), min_lines=2, min_words=1)
 
 
 def round_trip_digests(spark: SparkSession, folder: str) -> DataFrame:

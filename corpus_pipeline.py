@@ -22,12 +22,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes later runs of at least three lines or 50 words, and recounts `n_chars`.
+    """Deletes every line that has occurred before, alone or in a run, and recounts `n_chars`.
 
     Every row stays, even if it is emptied. Null texts and rows without an id are unchanged, and repeated rows
     are treated alike.
     """
-    shortened = line_dedup.drop_repeated_lines(docs, min_lines=3, min_words=50)
+    shortened = line_dedup.drop_repeated_lines(docs, min_lines=2, min_words=1)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from bordereau.llm import presets
 from bordereau.llm.tokenizer_files import load_tokenizer
 from bordereau.sources.scratch import materialize
 from tests.llm.corpus import CLASHING, bag, documents, prose, with_odd_rows
@@ -43,6 +44,16 @@ def test_each_stage_removes_its_own_cases(spark, definition, tmp_path):
     assert sorted(encoded, key=repr) == sorted(expected, key=repr)
 
 
+def test_short_headers_and_footers_go_in_the_stage_and_in_the_preset(spark, tmp_path):
+    # The pages are made up for this test.
+    texts = ["Home\n\nNews\none\nBye", "Home\n\nNews\ntwo", "three\nBye", "four\nfive\nfour", "Bye"]
+    docs = write_corpus(spark, tmp_path, list(enumerate(texts)))
+    expected = list(enumerate([texts[0], "two", "three", "four\nfive", ""]))
+    staged = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    for result in (staged, presets.deduplicated_lines(spark, str(tmp_path))):
+        assert sorted(bag(result, "doc_id", "text").elements()) == expected
+
+
 def test_empty_tables_from_the_command_line(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "ids")])

@@ -61,6 +61,17 @@ def test_runs_of_few_lines_go_if_they_have_enough_words(spark, min_lines, min_wo
     assert bag(result, "doc_id", "text", "n_removed_lines") == plain_dedup_of_all_runs(rows, min_lines, min_words)
 
 
+def test_with_one_word_enough_a_line_stays_only_where_it_first_occurs(spark):
+    draw = random.Random(7)
+    lines = ["", " \t"] * 20 + ["a b", " a b\r"] * 10 + [*map(str, range(200))]
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(1, 14))) for _ in range(100)]
+    rows = list(zip(draw.sample(range(999), 120), texts + texts[:20]))
+    result = bag(dedup_lines(documents(spark, rows), min_words=1), "doc_id", "text", "n_removed_lines")
+    assert result == plain_dedup_of_all_runs(rows, min_lines=1, min_words=1)
+    kept = [line.strip() for _, text, _ in result for line in text.split("\n") if line.strip()]
+    assert sorted(kept) == sorted({line.strip() for text in texts for line in text.split("\n")} - {""})
+
+
 def test_a_repeated_paragraph_goes_with_the_short_lines_that_repeat_beside_it(spark):
     fifty, forty_nine = (prose(random.Random(words), words, per_line=words) for words in (50, 49))
     first = f"{fifty}\nby Ann\n{forty_nine}"
@@ -79,6 +90,13 @@ def test_runs_by_hand_without_python_in_the_plan(spark):
     rows = [(1, "d\nc\nb\na"), (2, "a\nb\nc\nd"), (3, "x\na\n\nb\nc\nd\n\ny\nb\nc"), (4, "b\nc\nd"), (5, None)]
     result = dedup_lines(documents(spark, rows))
     assert rows_of(result) == [
+        (1, "d\nc\nb\na", 4, 0, []),
+        (2, "a\nb\nc\nd", 4, 0, []),
+        (3, "x\n\ny", 10, 7, [(1, 5, 2), (8, 9, 2)]),
+        (4, "", 3, 3, [(0, 2, 2)]),
+        (5, None, 0, 0, []),
+    ]
+    assert rows_of(dedup_lines(documents(spark, rows), min_lines=3, min_words=50)) == [
         (1, "d\nc\nb\na", 4, 0, []),
         (2, "a\nb\nc\nd", 4, 0, []),
         (3, "x\n\ny\nb\nc", 10, 5, [(1, 5, 2)]),
