@@ -37,6 +37,14 @@ def repeated(values: np.ndarray) -> np.ndarray:
     return found
 
 
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, its first place in an ascending array, or -1 if it is not there."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cuts rows into consecutive (start, stop) ranges, each within `limit` but for its last row."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit)) + 1
@@ -53,6 +61,11 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text, as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The inverse of `bytes_of`, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

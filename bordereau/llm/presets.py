@@ -17,16 +17,21 @@ from bordereau.llm import (
     quality_rules,
     simhash,
     substring_dedup,
+    token_alignment,
+    token_counts,
     token_shards,
 )
 from bordereau.llm.crf import Crf
 from bordereau.llm.documents import labelled_sample
+from bordereau.llm.pretokens import TokenizerFile
 from bordereau.llm.starter_pages import starter_pages
 from bordereau.llm.tokenizer_files import read_definition
 from bordereau.sources.files import escape_glob
 from bordereau.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 1
 
 _HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -109,3 +114,16 @@ def deduplicated_word_digests(spark: SparkSession, folder: str) -> DataFrame:
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states or quotes."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes and byte-level tokens, and whether it overflows a context of 1,024."""
+    docs = read_table(spark, folder, "documents")
+    return token_counts.count_tokens(docs, TokenizerFile.read(BYTE_TOKENIZER), limit=1024)
+
+
+def token_alignment_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens align, as counts and a digest of the groups."""
+    a, b = map(TokenizerFile.read, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents"), a, b, as_text=True).documents
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")

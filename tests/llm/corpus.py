@@ -3,10 +3,15 @@
 import random
 import re
 from collections import Counter
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
+from bordereau.llm.pretokens import TokenizerFile
 from tests.support.compare import frame
 
 Row = tuple[int | None, str | None]
@@ -64,3 +69,28 @@ def documents(spark: SparkSession, rows: list[Row]) -> DataFrame:
 def bag(result: DataFrame, *columns: str) -> Counter:
     """The chosen columns as a multiset of tuples."""
     return Counter(tuple(row) for row in result.select(*columns).collect())
+
+
+def library_encoder(file: TokenizerFile, plain_specials: bool = False) -> Callable[[str], list[int]]:
+    """Encodes a whole text with the file's own library."""
+    if file.name.endswith(".model"):
+        return SentencePieceProcessor(model_proto=file.content).encode
+    tokenizer = Tokenizer.from_buffer(file.content)
+    tokenizer.encode_special_tokens = plain_specials
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def plain_runs(words: list, min_words: int = 24, min_periods: int = 3) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, found by trying each period at each place."""
+    letters, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_periods + 1):
+        edges = np.flatnonzero(np.diff(letters[period:] == letters[:-period], prepend=False, append=False))
+        stretches = np.column_stack([edges[::2], edges[1::2] - edges[::2] + period])
+        for start, length in stretches[stretches[:, 1] >= max(min_words, min_periods * period)].tolist():
+            periods.setdefault((start, length), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def without_runs(words: list[str], runs: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
