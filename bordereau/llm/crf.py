@@ -7,6 +7,7 @@ in which each node's parent is the node before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,11 @@ class Forest:
         nodes = np.arange(len(features))
         return cls(features, nodes - 1, nodes - offsets[owners(offsets)], np.zeros_like(nodes))
 
+    def pruned(self, kept: np.ndarray) -> Forest:
+        """The nodes that are `kept`, which their parents must be too."""
+        parents = (np.cumsum(kept) - 1)[self.parents[kept]]
+        return Forest(self.features[kept], parents, self.depths[kept], self.edge_kinds[kept])
+
     def levels(self) -> list[np.ndarray]:
         """The nodes of depth 1, 2 and so on. The messages of a level are passed together, for all trees."""
         return np.split(np.argsort(self.depths, kind="stable"), offsets_of(np.bincount(self.depths))[1:-1])[1:]
@@ -53,8 +59,13 @@ class Crf:
     leave: np.ndarray
 
     @classmethod
-    def fit(cls, forest: Forest, labels: np.ndarray, edge_kinds: int = 1, ridge: float = 1.0) -> Crf:
-        """The weights under which `labels` are likeliest."""
+    def fit(
+        cls, forest: Forest, labels: np.ndarray, edge_kinds: int = 1, ridge: float = 1.0, loose: Sequence[int] = ()
+    ) -> Crf:
+        """The weights under which `labels` are likeliest.
+
+        The `loose` kinds of edge keep a `leave` of 0, so that no number of boilerplate children sways their parent.
+        """
         width = forest.features.shape[1]
         above = np.where(forest.depths > 0, labels[forest.parents], labels)
 
@@ -66,10 +77,12 @@ class Crf:
             return np.concatenate([np.einsum("n,nf->f", content, forest.features), *by_kind])
 
         observed = totals(labels.astype(float), labels & ~above, ~labels & above)
+        free = ~np.isin(np.arange(len(observed)) - width - edge_kinds, loose)
 
         def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
             found = model(weights).sum_product(forest)
-            return found.log_partition - weights @ observed, totals(found.content, found.entered, found.left) - observed
+            expected = totals(found.content, found.entered, found.left)
+            return found.log_partition - weights @ observed, free * (expected - observed)
 
         return model(minimize(loss, len(observed), ridge))
 

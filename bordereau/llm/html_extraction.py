@@ -1,28 +1,30 @@
 """Extracts the main text of web pages with a graphical model that has the shape of each page's tree.
 
-Every element and block of text is a variable that says whether it holds content, and a potential ties it to its
-parent. Sum-product messages up and down the tree give each block its marginal probability, so a short line
-stays with the article around it, and a long one goes with its sidebar. There is no shuffle.
+Every block element, custom element, block of text and named inline element is a variable that says whether it holds
+content, and a potential ties it to its parent. Sum-product messages up and down the tree give each its marginal
+probability, so a short line stays with the article around it, a long one goes with its sidebar, and an advert leaves
+the sentence that it interrupts. There is no shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, compress, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.llm import page_features as marks
 from bordereau.llm.crf import Crf
 from bordereau.llm.documents import is_among
-from bordereau.llm.html_tree import TEXT, Node, parse
-from bordereau.llm.page_features import EDGE_KINDS, page_forest, surroundings
+from bordereau.llm.html_tree import NAMING, Node, is_custom, is_hidden, parse, text_of
+from bordereau.llm.page_features import EDGE_KINDS, LOOSE_KINDS, page_forest
 from bordereau.llm.tasks import per_text
 
 # The nodes of this many pages pass their messages together.
 _PAGES_AT_ONCE = 256
+# Elements that are no part of an article's text, wherever they stand in it.
+_BESIDE_THE_TEXT = frozenset("aside button dialog footer form menu nav".split())
 
 
 def sample_pages(pages: DataFrame, size: int = 200, max_bytes: int = 131_072) -> list[str]:
@@ -36,20 +38,24 @@ def sample_pages(pages: DataFrame, size: int = 200, max_bytes: int = 131_072) ->
 def train_page_model(labelled: Iterable[str], self_labelled: Iterable[str] = ()) -> Crf:
     """Fits the model to `labelled` pages, such as `starter_pages`, and to pages that label themselves.
 
-    In a labelled page, `data-content="1"` or `"0"` on a block element labels all that is in it, and the rest is
-    boilerplate. In a self-labelled one, as from `sample_pages`, the content is the `<article>` without its
-    furniture. The model never sees `data-content`.
+    In a labelled page, `data-content="1"` or `"0"` on a node labels all that is in it, and the rest is boilerplate.
+    The model never sees that attribute. A page such as those of `sample_pages` labels itself if its only `<article>`
+    has an `<h1>`: what is outside is boilerplate, and plain text inside is content. Named elements inside stay
+    unlabelled, since only their names could tell, and those are what the model has to learn about.
     """
-    pages, labels = [], []
-    for source, label in ((labelled, _labels_from_attribute), (self_labelled, _labels_from_markup)):
-        for nodes in map(parse, source):
-            pages.append(nodes)
-            labels += _holds_content(nodes, label(nodes))
-    return Crf.fit(page_forest(pages), np.array(labels, bool), EDGE_KINDS, ridge=0.3)
+    examples = [(nodes, _labels_from_attribute(nodes)) for nodes in map(parse, labelled)]
+    examples += [(nodes, labels) for nodes in map(parse, self_labelled) if (labels := _labels_from_tags(nodes))]
+    known = np.array([label is not None for _, labels in examples for label in labels], bool)
+    holds = np.array([label for example in examples for label in _holds_content(*example)], bool)
+    forest = page_forest([nodes for nodes, _ in examples]).pruned(known)
+    return Crf.fit(forest, holds[known], EDGE_KINDS, ridge=0.1, loose=LOOSE_KINDS)
 
 
 def main_text(html: Column | str, model: Crf, threshold: float = 0.5) -> Column:
-    """The page's blocks of text whose marginal is `threshold` or more, in page order, one per line."""
+    """The page's blocks of text whose marginal is `threshold` or more, in page order, one per line.
+
+    An inline element stays in its block if it is that likely given the block.
+    """
     return per_text(partial(_extract, model, threshold), "text string", html)["text"]
 
 
@@ -58,12 +64,26 @@ def extract_main_text(pages: DataFrame, model: Crf, threshold: float = 0.5) -> D
 
     Null or empty markup, and a page without content, give an empty text. Pages of any size and depth are read
     whole. Rows are handled one by one, so null and repeated ids pass through, and no rows give no rows. Other
-    columns are never read.
+    columns are neither read nor returned.
     """
     extracted = pages.select("page_id", "url", main_text("html", model, threshold).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def page_texts(markup: Iterable[str], model: Crf, threshold: float = 0.5) -> Iterator[str]:
+    """The `main_text` of pages that are at hand, as in a task or when trying out a model."""
+    for pages in batched(map(parse, markup), _PAGES_AT_ONCE):
+        marginals = iter(model.sum_product(page_forest(pages)).content.tolist())
+        for page in pages:
+            chances, wanted = list(islice(marginals, len(page))), []
+            for node, chance in zip(page, chances):
+                if node.inline:
+                    wanted.append(wanted[node.parent] and chance >= threshold * chances[node.parent])
+                else:
+                    wanted.append(chance >= threshold)
+            yield text_of(compress(page, wanted))
+
+
 def _labels_from_attribute(nodes: Sequence[Node]) -> list[bool]:
     labels = [False]
     for node in nodes[1:]:
@@ -72,22 +92,27 @@ def _labels_from_attribute(nodes: Sequence[Node]) -> list[bool]:
     return labels
 
 
-def _labels_from_markup(nodes: Sequence[Node]) -> list[bool]:
-    telling = marks.ARTICLE | marks.FURNITURE | marks.ASIDE | marks.HIDDEN
-    return [found & telling == marks.ARTICLE for found in surroundings(nodes)]
-
-
-def _holds_content(nodes: Sequence[Node], labels: Sequence[bool]) -> list[bool]:
-    """The labels of the blocks of text, and for each element whether a content block is below it."""
-    holds = [label and node.tag == TEXT for node, label in zip(nodes, labels)]
+def _labels_from_tags(nodes: Sequence[Node]) -> list[bool | None]:
+    """Each node's label, or None where the tags do not give it. There are none if they give no article."""
+    labels: list[bool | None] = [False]
+    for node in nodes[1:]:
+        label = labels[node.parent]
+        if label and (node.tag in _BESIDE_THE_TEXT or is_hidden(node.attributes)):
+            label = False
+        elif label and (is_custom(node.tag) or not node.attributes.keys().isdisjoint(NAMING)):
+            label = None
+        labels.append(node.tag == "article" or label)
+    articles = sum(node.tag == "article" for node in nodes)
+    return labels if articles == 1 and any(label and node.tag == "h1" for node, label in zip(nodes, labels)) else []
+
+
+def _holds_content(nodes: Sequence[Node], labels: Sequence[bool | None]) -> list[bool]:
+    """For each node, whether its own text or any below it is content."""
+    holds = [bool(label and node.text) for node, label in zip(nodes, labels)]
     for place in range(len(nodes) - 1, 0, -1):
         holds[nodes[place].parent] |= holds[place]
     return holds
 
 
 def _extract(model: Crf, threshold: float, markup: pa.Array) -> dict:
-    texts = []
-    for pages in batched(map(parse, markup.to_pylist()), _PAGES_AT_ONCE):
-        wanted = iter((model.sum_product(page_forest(pages)).content >= threshold).tolist())
-        texts += ["\n".join(node.text for node in page if next(wanted) and node.text) for page in pages]
-    return {"text": texts}
+    return {"text": list(page_texts(markup.to_pylist(), model, threshold))}

@@ -1,13 +1,20 @@
-"""Reads HTML, however broken, into a tree of block elements whose leaves are blocks of text."""
+"""Reads HTML, however broken, into a tree of elements and blocks of text.
+
+An inline element with a name of its own, such as `<span class="ad">`, is a node below its block, which it does not
+split. A custom or inline element that wraps blocks is a node above them.
+"""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 TEXT = "#text"
 
-# The elements that start a new block of text. Any other only styles the text that it is in.
+# The elements that start a new block of text.
 _BLOCKS = frozenset(
     """
     address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
@@ -27,12 +34,17 @@ _ENDED_BY = {
 }
 # Inline elements that have no end tag.
 _VOID = frozenset("area base br col embed img input link meta source track wbr".split())
+# Elements that show no text, and may hold others of their kind.
+_UNSHOWN = frozenset(["svg", "template"])
+# Their names describe the whole page, which the root stands for.
+_PAGE = frozenset(["html", "head", "body"])
+NAMING = ("class", "id", "role")
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-        | (script|style|title|textarea|select|noscript|template|iframe|svg)(?=[\s>]){_ATTRIBUTES}(?<!/)>
+        | (script|style|title|textarea|select|noscript|iframe)(?=[\s>]){_ATTRIBUTES}(?<!/)>
             .*?(?:</\1\s*>|\Z)
         | (/?)([a-z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)
         | [!?/][^>]*(?:>|\Z)
@@ -47,16 +59,19 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(slots=True)
 class Node:
-    """An element, or a block of `text`. The counts include everything below it."""
+    """An element, or a block of text. Its own `runs` of text each have their place in the page and their line."""
 
     tag: str
     parent: int
     depth: int
-    attributes: dict[str, str] = field(default_factory=dict)
-    text: str = ""
-    chars: int = 0
+    attributes: dict[str, str]
+    inline: bool = False
+    runs: list[tuple[int, int, str]] = field(default_factory=list)
     link_chars: int = 0
-    has_title: bool = False
+
+    @property
+    def text(self) -> str:
+        return _tidied(self.runs)
 
 
 def is_hidden(attributes: dict[str, str]) -> bool:
@@ -64,86 +79,149 @@ def is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
 
 
+def is_custom(tag: str) -> bool:
+    """Whether the site has made this tag up."""
+    return "-" in tag or ":" in tag
+
+
+def text_of(nodes: Iterable[Node]) -> str:
+    """The own text of these nodes of one page, in page order and with a line per block."""
+    lines = groupby(sorted(run for node in nodes for run in node.runs), itemgetter(1))
+    return "\n".join(filter(None, (_tidied(runs) for _, runs in lines)))
+
+
 def parse(html: str) -> list[Node]:
     """The nodes in page order, from a root for the whole page. The time is linear, and any depth will do.
 
-    Comments, scripts, styles and the like are skipped. In a block, character references are decoded, white space
-    and line breaks become one space, and the ends are trimmed. Empty blocks are left out.
+    Comments, scripts, styles, templates and the like are skipped. In a block, character references are decoded, white
+    space and line breaks become one space, and the ends are trimmed.
     """
-    builder, position = _Builder(), 0
-    for markup in _MARKUP.finditer(html):
-        builder.add_text(html[position : markup.start()])
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if closing:
-            builder.end(tag.lower())
-        elif tag:
-            builder.start(tag.lower(), attributes)
-    builder.add_text(html[position:])
-    return builder.finish()
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    marks = list(_MARKUP.finditer(html))
+    tags = [(mark[3] or "").lower() for mark in marks]
+    ends, wrapping = _pair(marks, tags)
+    builder, position, shown_from = _Builder(), 0, 0
+    for number, (mark, tag) in enumerate(zip(marks, tags)):
+        if number >= shown_from:
+            builder.add_text(html[position : mark.start()])
+            if mark[2]:
+                builder.end(tag, number)
+            elif tag in _UNSHOWN:
+                shown_from = ends.get(number, len(marks)) + 1
+            elif tag:
+                builder.start(tag, mark[4], ends.get(number), number in wrapping)
+                if ends.get(number) == number:
+                    builder.end(tag, number)
+        position = mark.end()
+    builder.add_text(html[position:] if shown_from <= len(marks) else "")
+    return builder.nodes
+
+
+def _tidied(runs: Iterable[tuple[int, int, str]]) -> str:
+    return " ".join("".join([text for _, _, text in runs]).split())
+
+
+def _pair(marks: list[re.Match], tags: list[str]) -> tuple[dict[int, int], set[int]]:
+    """The end tag of each inline or custom start tag that has one, and those start tags that wrap a block."""
+    ends, wrapping, unclosed, last_block = {}, set(), defaultdict(list), -1
+    for number, (mark, tag) in enumerate(zip(marks, tags)):
+        if tag in _BLOCKS:
+            last_block = last_block if mark[2] else number
+        elif mark[2]:
+            if unclosed[tag]:
+                ends[start := unclosed[tag].pop()] = number
+                if start < last_block:
+                    wrapping.add(start)
+        elif tag and mark[4].endswith("/") and tag != "a":
+            ends[number] = number
+        else:
+            unclosed[tag].append(number)
+    # Left open, a custom element reaches to the end of its parent, and an inline one only to the end of its block.
+    wrapping.update(start for tag in filter(is_custom, unclosed) for start in unclosed[tag] if start < last_block)
+    return ends, wrapping
 
 
 class _Builder:
     def __init__(self):
-        self._nodes = [Node("body", -1, 0)]
+        self.nodes = [Node("body", -1, 0, {})]
         self._open, self._open_tags = [0], Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        self._link_depth = 0
-        self._hidden_inline: list[str] = []
+        # The block of text that is being read, and the inline elements that are open in it.
+        self._holders: list[int] = []
+        self._awaited: dict[int | None, tuple[int, list[int], int]] = {}
+        self._runs = self._lines = self._line = self._link_depth = 0
 
     def add_text(self, text: str) -> None:
-        if text and not self._hidden_inline:
-            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
-            self._link_chars += len(text) if self._link_depth else 0
-
-    def start(self, tag: str, written: str) -> None:
+        if text and (self._holders or not text.isspace()):
+            holder = self.nodes[self._holder()]
+            self._runs += 1
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            holder.runs.append((self._runs, self._line, text))
+            holder.link_chars += len(text) if self._link_depth else 0
+
+    def start(self, tag: str, written: str, end: int | None, wraps_blocks: bool) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
+        if tag == "a" and "href" in attributes:
+            self._link_depth = len(self._open)
         if tag in _BLOCKS:
             self._end_block()
-            while (top := self._nodes[self._open[-1]].tag) == "p" or top in _ENDED_BY.get(tag, ()):
+            while (top := self.nodes[self._open[-1]].tag) == "p" or top in _ENDED_BY.get(tag, ()):
                 self._pop()
             if tag != "hr":
-                self._nodes.append(Node(tag, self._open[-1], len(self._open), attributes, has_title=tag == "h1"))
-                self._open.append(len(self._nodes) - 1)
-                self._open_tags[tag] += 1
-        elif tag in _VOID:
+                self._push(tag, attributes)
+        elif tag in _VOID or tag in _PAGE:
             self.add_text(" " if tag == "br" else "")
-        elif is_hidden(attributes) or self._hidden_inline[-1:] == [tag]:
-            self._hidden_inline.append(tag)
-        elif tag == "a" and "href" in attributes:
-            self._link_depth = len(self._open)
-
-    def end(self, tag: str) -> None:
-        if self._open_tags[tag]:
+        elif tag == "code" or is_custom(tag) or is_hidden(attributes) or not attributes.keys().isdisjoint(NAMING):
+            if wraps_blocks:
+                self._awaited[end] = self._push(tag, attributes), self._holders, self._line
+                self._holders = []
+            else:
+                self._holders.append(self._add(tag, self._holder(), attributes, inline=True))
+                self._awaited[end] = self._holders[-1], self._holders, self._line
+
+    def end(self, tag: str, number: int) -> None:
+        if tag == "a":
+            self._link_depth = 0
+        if number in self._awaited:
+            self._close(*self._awaited.pop(number))
+        elif tag in _BLOCKS and self._open_tags[tag]:
             self._end_block()
             while self._pop() != tag:
                 pass
         elif tag == "p":
             self._end_block()
-        elif self._hidden_inline[-1:] == [tag]:
-            self._hidden_inline.pop()
-        elif tag == "a":
-            self._link_depth = 0
 
-    def finish(self) -> list[Node]:
-        self._end_block()
-        for node in reversed(self._nodes[1:]):
-            parent = self._nodes[node.parent]
-            parent.chars += node.chars
-            parent.link_chars += node.link_chars
-            parent.has_title |= node.has_title
-        return self._nodes
+    def _close(self, node: int, holders: list[int], line: int) -> None:
+        """Ends an inline or custom element, unless its parent has, and goes on with the block that it stood in."""
+        depth = self.nodes[node].depth
+        if self.nodes[node].inline:
+            while holders[-1] >= node:
+                holders.pop()
+        elif self._open[depth : depth + 1] == [node]:
+            while len(self._open) > depth:
+                self._pop()
+            self._holders, self._line = holders, line
+
+    def _holder(self) -> int:
+        if not self._holders:
+            self._holders.append(self._add(TEXT, self._open[-1], {}))
+        return self._holders[-1]
+
+    def _add(self, tag: str, parent: int, attributes: dict[str, str], inline: bool = False) -> int:
+        self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, attributes, inline))
+        return len(self.nodes) - 1
+
+    def _push(self, tag: str, attributes: dict[str, str]) -> int:
+        self._open.append(self._add(tag, self._open[-1], attributes))
+        self._open_tags[tag] += 1
+        return self._open[-1]
 
     def _pop(self) -> str:
-        tag = self._nodes[self._open.pop()].tag
+        tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         return tag
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).removeprefix("\N{BYTE ORDER MARK}").split()):
-            links = min(self._link_chars, len(text))
-            self._nodes.append(Node(TEXT, self._open[-1], len(self._open), {}, text, len(text), links))
-        self._pieces, self._link_chars, self._hidden_inline = [], 0, []
+        self._lines += 1
+        self._holders, self._line = [], self._lines

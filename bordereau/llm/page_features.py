@@ -1,41 +1,33 @@
-"""Describes the nodes of parsed pages to the tree model: their markup, their surroundings and their text."""
+"""Describes the nodes of parsed pages to the tree model: their markup, their surroundings and their text.
 
-import re
-from collections.abc import Sequence
+Sizes enter only as smooth shares, so no threshold tips a page over. Comments and hidden text count towards no
+ancestor, so however much of them a page has, the rest is described alike.
+"""
+
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from bordereau.llm.arrays import offsets_of, owners, row_sums
+from bordereau.llm.arrays import offsets_of, owners
 from bordereau.llm.crf import Forest
-from bordereau.llm.html_tree import TEXT, Node, is_hidden
-
-# What markup can say about an element. All but the first two are passed down to everything inside it.
-CONTENT, FURNITURE, ARTICLE, ASIDE, HEADER, TITLE, HIDDEN = _MARKS = [1 << bit for bit in range(7)]
-
-_TAG_MARKS = {
-    "article": CONTENT | ARTICLE,
-    "main": CONTENT,
-    "header": HEADER,
-    "h1": TITLE,
-    "form": FURNITURE,
-    **dict.fromkeys(["nav", "aside", "footer", "menu", "dialog", "button"], FURNITURE | ASIDE),
-}
-# Words that sites use in the class, id and role of an element.
-_WORD_MARKS = {
-    **dict.fromkeys("article content entry main post story".split(), CONTENT),
-    **dict.fromkeys("header masthead".split(), HEADER),
-    **dict.fromkeys(
-        """
-        ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
-        consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal login menu modal nav navbar
-        navigation newsletter notice pager pagination popup promo recommended related search share sharing side
-        sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-        """.split(),
-        FURNITURE,
-    ),
-    **dict.fromkeys("comment comments discussion replies reply respond responses".split(), FURNITURE | ASIDE),
-}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from bordereau.llm.html_tree import TEXT, Node
+from bordereau.llm.page_marks import (
+    ARTICLE,
+    ASIDE,
+    BOX,
+    CODE,
+    COMMENTS,
+    CONTENT,
+    FORM,
+    FURNITURE,
+    HEADER,
+    HEADINGS,
+    HIDDEN,
+    TITLE,
+    TOPIC,
+    opening_heading,
+    own_marks,
+)
 
 # The kinds of node, each with potentials of its own on the edge to its parent. All other tags are kind 0.
 _KINDS = [
@@ -47,64 +39,85 @@ _KINDS = [
     "li dd dt thead tbody tfoot tr td th caption",
 ]
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
-EDGE_KINDS = len(_KINDS)
-
+# Two more: inline elements, and nodes that are boxed off or show no text.
+_INLINE, _APART = LOOSE_KINDS = len(_KINDS), len(_KINDS) + 1
+EDGE_KINDS = len(_KINDS) + len(LOOSE_KINDS)
 
-def surroundings(nodes: Sequence[Node]) -> list[int]:
-    """Each node's marks, with those of its ancestors. Of `CONTENT` and `FURNITURE`, the nearest one holds."""
-    marks = [0]
-    for node in nodes[1:]:
-        own = _own_marks(node, nodes[0].chars)
-        above = marks[node.parent] & ~(CONTENT | FURNITURE) if own & (CONTENT | FURNITURE) else marks[node.parent]
-        marks.append(own | above)
-    return marks
+_SENTENCE_ENDS = (".", "!", "?", '"', "”", "。")
 
 
 def page_forest(pages: Sequence[Sequence[Node]]) -> Forest:
     """The nodes of all pages, one page after the other."""
     offsets = offsets_of([len(page) for page in pages])
-    roots = offsets[owners(offsets)]
-    described = [
-        (node.parent, node.depth, _KIND_OF_TAG.get(node.tag, 0), marks, node.chars, node.link_chars, _is_prose(node))
-        for page in pages
-        for node, marks in zip(page, surroundings(page))
-    ]
-    parents, depths, kinds, marks, chars, link_chars, prose = np.array(described, np.int64).reshape(-1, 7).T
-    parents = np.maximum(parents, 0) + roots
-    is_text, plain = kinds == _KIND_OF_TAG[TEXT], chars - link_chars
-    share = plain / np.maximum(plain[roots], 1)
-    has_title = np.array([node.has_title for page in pages for node in page], bool)
-    running_text = plain * (is_text & (marks & (FURNITURE | ASIDE | HEADER | TITLE | HIDDEN) == 0))
-
-    def outside(mark: int) -> np.ndarray:
-        """Whether a node lacks this mark, on a page that gives it to a fair share of its running text."""
-        inside, in_all = (row_sums(text, offsets) for text in (running_text * (marks & mark != 0), running_text))
-        return (8 * inside > in_all)[owners(offsets)] & (marks & mark == 0)
-
+    page_of = owners(offsets)
+    described = np.array([row for page in pages for row in _describe(page)], np.int64).reshape(-1, 11).T
+    parents, box, topic = described[:3] + offsets[page_of]
+    depths, kinds, own, marks, is_part = described[3:8]
+    tree = Forest(np.zeros((len(kinds), 0)), parents, depths, kinds)
+    counts = np.column_stack([*described[8:], own & TITLE > 0, own & CONTENT > 0, own & ARTICLE > 0])
+    chars, link_chars, sentences, titles, entries, articles = _totals(tree, counts, own & (COMMENTS | HIDDEN) == 0).T
+
+    def has(mark: int, among: np.ndarray = marks) -> np.ndarray:
+        return among & mark > 0
+
+    def on_page(values: np.ndarray) -> np.ndarray:
+        return np.bincount(page_of, values)[page_of]
+
+    is_text, is_inline, plain = kinds == _KIND_OF_TAG[TEXT], kinds == _INLINE, chars - link_chars
+    share = plain / np.maximum(plain[offsets[page_of]], 1) * ~has(COMMENTS | HIDDEN)
+    links = link_chars / np.maximum(chars, 1)
+    # A form, or a layout named after its sidebar, may wrap the whole page.
+    may_wrap = has(FURNITURE | FORM) & ~has(COMMENTS | ASIDE)
+    readable = plain * (is_text & ~has(HEADER | TITLE | HIDDEN))
+    running_text = readable * np.where(has(BOX), may_wrap * share[box] ** 4, 1)
+
+    def outside(mark: int, held: np.ndarray) -> np.ndarray:
+        """For a node apart from this mark, nearly 1 if the page gives the mark to a fair share of its running text."""
+        inside = 16 * on_page(running_text * has(mark))
+        return inside / np.maximum(inside + on_page(running_text * ~has(mark)), 1) * (~has(mark) & (held == 0))
+
+    marked = [has(mark) for mark in (CONTENT, ARTICLE, BOX, FURNITURE, FORM, COMMENTS, ASIDE, HEADER, TITLE, HIDDEN)]
+    marked += [has(HEADER) & has(CONTENT), has(BOX) & has(ARTICLE), has(BOX) & has(CONTENT)]
+    all_boxed = 50 / (50 + on_page(readable * ~has(BOX)))
+    of_box = [titles[box] > 0, share[box], share[box] * all_boxed, share[box] * has(CONTENT), has(ARTICLE, own[box])]
+    marked += [may_wrap * hint for hint in (*of_box, has(CONTENT, marks[parents[box]]))]
+    of_topic = [1, is_part[topic], links[topic], (entries[topic] > 0) & ~has(CONTENT, own[topic])]
+    marked += [has(TOPIC) * hint for hint in (*of_topic, has(CONTENT, marks[topic]))]
+    marked += [outside(ARTICLE, articles), outside(CONTENT, entries)]
     # The marks are scaled up, so that the ridge penalty holds them back less than the weaker hints of the wording.
-    marked = [3 * (marks & mark == mark) for mark in (*_MARKS, HEADER | CONTENT)] + [marks == 0]
-    wording = [link_chars / np.maximum(chars, 1), plain / (plain + 100)]
+    shared = [*(3 * hint for hint in marked), marks & ~CODE == 0, links, plain / (plain + 100)]
     in_paragraph = kinds[parents] == _KIND_OF_TAG["p"]
-    placing = [in_paragraph, in_paragraph * wording[0], depths <= 2, outside(ARTICLE), outside(CONTENT)]
-    of_text = [*marked, *wording, *placing, prose]
-    of_element = [*marked, *wording, share, depths == 0, has_title]
-    features = [np.eye(EDGE_KINDS)[kinds], np.column_stack(of_text) * is_text[:, None]]
-    return Forest(np.hstack([*features, np.column_stack(of_element) * ~is_text[:, None]]), parents, depths, kinds)
-
-
-def _is_prose(node: Node) -> bool:
-    return node.text.endswith((".", "!", "?", '"', "”", "。"))
-
-
-def _own_marks(node: Node, page_chars: int) -> int:
-    marks = _TAG_MARKS.get(node.tag, 0)
-    if node.attributes:
-        for word in _NAME_WORD.findall(" ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))):
-            marks |= _WORD_MARKS.get(word.lower(), 0)
-        marks |= HIDDEN if is_hidden(node.attributes) else 0
-    # What wraps the title and most text, or nearly all text, is no furniture, though it be a form or "has-sidebar".
-    if node.has_title and node.tag not in ("h1", "header") and 2 * node.chars > page_chars:
-        return marks & ~(FURNITURE | ASIDE | HEADER)
-    if not marks & ASIDE and 10 * node.chars > 9 * page_chars:
-        return marks & ~FURNITURE
-    return marks & ~CONTENT if marks & FURNITURE else marks
+    placing = [in_paragraph, in_paragraph * links, depths <= 2]
+    by_role = (
+        (is_text, [*shared, *placing, sentences > 0]),
+        (is_inline, [3 * has(mark, own) for mark in (BOX | HIDDEN, TOPIC)]),
+        (~is_text & ~is_inline, [*shared, share, depths == 0, titles > 0]),
+    )
+    edge_kinds = np.where(~is_inline & (has(BOX | HIDDEN, own) | (chars == 0)), _APART, kinds)
+    features = [np.column_stack(hints) * role[:, None] for role, hints in by_role]
+    features += [np.eye(EDGE_KINDS)[edge_kinds], 3 * (~is_inline & (chars == 0))[:, None]]
+    return Forest(np.hstack(features), parents, depths, edge_kinds)
+
+
+def _describe(nodes: Sequence[Node]) -> Iterator[tuple]:
+    """Per node: its parent, its nearest box and topic, depth and kind, own and passed-down marks, and its own text."""
+    passed = [(0, 0, 0)]
+    yield (0,) * 11
+    for place, node in enumerate(nodes[1:], 1):
+        above, box, topic = passed[node.parent]
+        own = own_marks(nodes, place, bool(above & CODE))
+        # All marks are passed down, but a box inside the content is not content on that account.
+        marks = own | (above & ~CONTENT if own & BOX else above)
+        box, topic = place if own & BOX else box, place if own & TOPIC else topic
+        passed.append((marks, box, topic))
+        is_part = own & TOPIC and (node.tag in HEADINGS or node.tag == "section" or opening_heading(nodes, place))
+        kind, text = _INLINE if node.inline else _KIND_OF_TAG.get(node.tag, 0), node.text if node.runs else ""
+        wording = len(text), min(node.link_chars, len(text)), text.endswith(_SENTENCE_ENDS)
+        yield node.parent, box, topic, node.depth, kind, own, marks, bool(is_part), *wording
+
+
+def _totals(tree: Forest, values: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Adds the `values` of each `counted` node, with all that it has gathered, to those of its parent."""
+    for nodes in reversed(tree.levels()):
+        np.add.at(values, tree.parents[nodes], values[nodes] * counted[nodes, None])
+    return values

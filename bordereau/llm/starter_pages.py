@@ -1,6 +1,6 @@
 """Labelled pages in common layouts, which start off the page model where no pages were labelled by hand.
 
-They vary what a real site varies: semantic tags, telling class names or neither, and the furniture around and
+They vary what a real site varies: semantic tags, telling or misleading names or none, and the furniture around and
 inside the article. `data-content` carries the labels, as `html_extraction.train_page_model` reads them.
 """
 
@@ -9,6 +9,32 @@ from html import escape
 
 from bordereau.llm import starter_lines
 
+# Markup that sounds like furniture and holds content, with a place for that.
+_WRAPPERS = (
+    '<div class="has-sidebar"><div>{}</div></div>',
+    '<div class="sidebar-layout">{}</div>',
+    '<div id="menu-push"><div>{}</div></div>',
+    "<form>{}</form>",
+)
+_ARTICLE_CLASSES = ("tag-cookies", "comments-open", "with-ads", "sponsored", "social", "search-result")
+_PART_IDS = ("responses", "legal-history", "side-notes", "related-work", "informed-consent")
+# Inline markup within the text of an article, and inline furniture.
+_INLINE_CONTENT = (
+    '<span class="term">{}</span>',
+    '<em id="note-4">{}</em>',
+    '<a class="source" href="/source">{}</a>',
+    '<mark class="search-hit">{}</mark>',
+    "<unit-value>{}</unit-value>",
+    '<code><span class="token comment">{}</span></code>',
+)
+_INLINE_FURNITURE = (
+    '<span class="sponsored" data-content="0">{}</span>',
+    '<a class="share" href="/share" data-content="0">{}</a>',
+    '<span class="comment-count" data-content="0">{}</span>',
+    '<span hidden data-content="0">{}</span>',
+    '<inline-ad data-content="0">{}</inline-ad>',
+)
+
 
 def starter_pages(count: int = 500, seed: int = 0) -> list[str]:
     """`count` pages; the same ones for the same `seed`."""
@@ -16,6 +42,10 @@ def starter_pages(count: int = 500, seed: int = 0) -> list[str]:
     return [_Layout(draw).page() for _ in range(count)]
 
 
+def _is_labelled(markup: str) -> bool:
+    return "data-content" in markup.partition(">")[0]
+
+
 class _Layout:
     def __init__(self, draw: random.Random):
         self._draw = draw
@@ -29,7 +59,11 @@ class _Layout:
         title = f"<h1>{self._phrase()}</h1>"
         header = self._box("header", "site-header", self._sometimes(0.3, title) + self._notice(0.3) + self._menu())
         footer = self._box("footer", "footer", self._notice(1) + self._sometimes(0.5, self._links()))
+        if self._draw.random() < 0.04:
+            return self._sometimes(0.5, header) + self._insert() + self._sometimes(0.5, footer)
         column = self._article() + self._sometimes(0.5, self._comments()) + self._sometimes(0.3, self._insert())
+        if self._style != "bare":
+            column += self._sometimes(0.2, self._discussion()) + self._sometimes(0.15, self._teaser())
         if self._marks_article and (self._style, self._article_tag) == ("semantic", "article"):
             column += self._sometimes(0.3, self._unmarked_prose())
         if self._draw.random() < 0.5:
@@ -41,26 +75,31 @@ class _Layout:
         if self._style == "bare" and self._draw.random() < 0.3:
             middle = ["<table><tr>", *(f"<td>{part}</td>" for part in middle), "</tr></table>"]
         body = self._draw.choice([header, self._menu(), ""]) + "".join(middle) + self._sometimes(0.8, footer)
-        wrapper = self._draw.choice(["{}", "{}", "<div>{}</div>", '<div class="has-sidebar"><div>{}</div></div>'])
+        wrapper = self._draw.choice([*["{}"] * 5, *["<div>{}</div>"] * 2, "<app-shell>{}</app-shell>", *_WRAPPERS])
         return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
-        title = f"<h1>{self._phrase()}</h1>"
+        title = "<h{0}>{1}</h{0}>".format(self._draw.choice([1, 1, 1, 2]), self._phrase())
         parts = [self._draw.choice([title, title, title, self._box("header", "entry-header", title), ""])]
         for _ in range(self._draw.choice([1, 1, 2, 4, 7])):
             parts += [self._paragraph(), self._sometimes(0.35, self._detail()), self._sometimes(0.15, self._insert())]
         if self._style == "bare" and self._draw.random() < 0.3:
-            return "".join(part.replace(">", ' data-content="1">', "data-content" not in part) for part in parts)
+            return "".join(part.replace(">", ' data-content="1">', not _is_labelled(part)) for part in parts)
         name = self._draw.choice(["post", "content", "story-body"])
+        if self._marks_article and self._draw.random() < 0.3:
+            tag, misleading = self._article_tag, self._draw.choice(_ARTICLE_CLASSES)
+            return f'<{tag} class="{name} {misleading}" data-content="1">{"".join(parts)}</{tag}>'
         return self._box(self._article_tag, name, "".join(parts), label=1)
 
     def _paragraph(self) -> str:
         link = self._sometimes(0.3, f' <a href="/more">{self._phrase()}</a>.')
+        for chance, markup in ((0.25, _INLINE_CONTENT), (0.15, _INLINE_FURNITURE)):
+            link += self._sometimes(chance, " " + self._draw.choice(markup).format(self._phrase()))
         tag = self._draw.choice(["p", "p", "p", "div"])
         return f"<{tag}>{self._prose() if self._draw.random() < 0.85 else self._phrase()}{link}</{tag}>"
 
     def _detail(self) -> str:
-        phrase = self._phrase
+        phrase, part = self._phrase, self._draw.choice(_PART_IDS)
         return self._draw.choice(
             [
                 f"<h2>{phrase()}</h2>",
@@ -71,6 +110,11 @@ class _Layout:
                 f"<blockquote><p>{self._prose(2)}</p></blockquote>",
                 f"<section><h2>{phrase()}</h2><div><p>{self._prose()}</p></div></section>",
                 f"<pre>{phrase()}</pre>",
+                f'<p><span class="lead">{self._prose(2)}</span></p>',
+                f"<rich-text><p>{self._prose(2)}</p></rich-text>",
+                f'<h2 id="{part}">{phrase()}</h2>',
+                f'<section id="{part}">{self._sometimes(0.7, f"<h2>{phrase()}</h2>")}<p>{self._prose()}</p></section>',
+                f'<div id="{part}"><h3>{phrase()}</h3><p>{self._prose()}</p></div>',
             ]
         )
 
@@ -85,6 +129,8 @@ class _Layout:
             text = self._draw.choice([self._prose(), f"<p>{self._prose()}</p>", self._phrase(), self._notice(1)])
             choices += [f'<div class="{name}" data-content="0">{text}</div>' for name in ("ad", "cookie-notice")]
             choices += [self._box(tag, "share", text, label=0) for tag in ("aside", "footer")] + [self._comments()]
+            choices += [f'<{tag} data-content="0">{text}</{tag}>' for tag in ("promo-box", "user-comments")]
+            choices += [f'<div id="{name}" data-content="0">{self._links()}</div>' for name in ("social", "related")]
         return self._draw.choice(choices)
 
     def _unmarked_prose(self) -> str:
@@ -92,12 +138,21 @@ class _Layout:
         markup = self._draw.choice(["<div>{0}</div>", "<p>{0}</p>", "<section><h2>{1}</h2><p>{0}</p></section>"])
         return markup.format(self._prose(2), self._phrase())
 
-    def _comments(self) -> str:
+    def _teaser(self) -> str:
+        """Another article's opening, which is marked as content and as furniture at once."""
+        markup = self._draw.choice(['<article class="post related">{}</article>', '<div class="promo story">{}</div>'])
+        return markup.format(f"<h3>{self._phrase()}</h3><p>{self._prose(2)}</p>")
+
+    def _discussion(self) -> str:
+        """Furniture after the article, under a name that a part of the article could have too."""
+        return self._draw.choice([self._comments("responses"), f'<div id="legal">{self._prose(1)}</div>'])
+
+    def _comments(self, name: str = "comments") -> str:
         comments = (
             self._box("article", "entry", f'<div><a href="/user">{self._phrase()}</a></div><p>{self._prose()}</p>')
             for _ in range(self._draw.randint(1, 4))
         )
-        return f'<section id="comments" data-content="0"><h3>{self._phrase()}</h3>{"".join(comments)}</section>'
+        return f'<section id="{name}" data-content="0"><h3>{self._phrase()}</h3>{"".join(comments)}</section>'
 
     def _sidebar(self) -> str:
         blurb = "" if self._style == "bare" else self._draw.choice(["", self._prose(), f"<p>{self._prose()}</p>"])

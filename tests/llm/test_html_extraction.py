@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -9,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bordereau.llm import presets
-from bordereau.llm.html_extraction import extract_main_text, sample_pages, train_page_model
-from bordereau.llm.html_tree import parse
+from bordereau.llm.html_extraction import extract_main_text, page_texts, sample_pages, train_page_model
+from bordereau.llm.html_tree import parse, text_of
 from bordereau.llm.starter_pages import starter_pages
 from tests.support.compare import frame, rows_of
 from tests.support.extracts import supplied
@@ -32,6 +33,35 @@ LAYOUTS = [
     f"<main><article>{BODY}</article><section><h2>Your views</h2><p>{CHAT}</p></section></main><div>{CHAT}</div>",
     f'<main>{BODY}<div style="display: none">{CHAT}</div></main><div role="contentinfo">{CHAT}</div>',
 ]
+LAYOUTS += [
+    f'<article class="post category-legal">{BODY}</article>',
+    f'<article class="post has-comments">{BODY.replace("h1", "h2")}</article>',
+    f'<nav>{LINKS}</nav><article class="post legal">{BODY.replace("h1", "h2")}</article><footer>{CHAT}</footer>',
+    f'<body class="sidebar-left"><site-frame><div id="content-sidebar-wrap"><main>{BODY}</main></div></site-frame>',
+    f'<main><article>{BODY}</article><div id="discussion"><p>{CHAT}</p></div></main>',
+    f"<article>{BODY.replace('<h2>', '<section id=discussion><h2>').replace('<ul>', '</section><ul>')}</article>",
+    f"<article>{BODY.replace('<h2>', '<h2 id=social-effects>')}</article>",
+    f"<article>{BODY.replace('<p>', '<p><span class=lead>').replace('</p>', '</span></p>')}</article>",
+    f"<article>{BODY.replace('autumn', '<a class=related href=/rain>aut</a><x-tip>umn</x-tip>')}</article>",
+]
+# What can stand within an article, even in the middle of a sentence, and is no part of it.
+INSERTS = [
+    f'<span class="advertisement">{CHAT}</span>',
+    '<ins class="adsbygoogle">Buy <b>honey</b> now</ins>',
+    f'<reader-comments class="comments"><p>{CHAT}</p><p>{CHAT}</p></reader-comments>',
+    f"<x-modal hidden><p>{CHAT}<p>{CHAT}</x-modal>",
+    f"<template><p>{CHAT}</p><template><p>{CHAT}</p></template><p>{CHAT}</p></template>",
+    f'<span class="ad"><div>{CHAT}</div></span>',
+    f"<amp-ad>{CHAT}</amp-ad>",
+    "<span hidden>no <span>no</span> no</span>",
+    '<share-icon/><span class="ad"/>',
+]
+COMMENTS = [
+    ('<section id="comments"><h2>Comments</h2>{}</section>', f"<p>{CHAT}</p>"),
+    ("{}", f'<div class="comment"><a href="/ann">Ann</a><div class="content"><p>{CHAT}</p></div></div>'),
+    ('<div><ol class="comment-list">{}</ol></div>', f"<li><article><p>{CHAT}</p></article></li>"),
+    ("<reader-comments>{}</reader-comments>", f"<p>{CHAT}</p>"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -51,17 +81,21 @@ def pages_of(spark, rows):
         ('<script>x = "</p><p>no"</script><STYLE>p{}</STYLE><!-- <p>no --><title>no</title>yes', ["yes"]),
         ('<p title="a > b">1 < 2 <3</p></div></p>tail<hr>end', ["1 < 2 <3", "tail", "end"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", ["a", "b", "c", "d"]),
-        ("<p>a <span hidden>no <span>no</span> no</span>b<svg><text>no</text></svg>", ["a b"]),
+        ("<p>a <span hidden>no <span>no</span> no</span>b<svg><text>no</text></svg>", ["a b", "no no no"]),
         ("text<script>never closed", ["text"]),
+        ("a<svg><svg></svg>no</svg>b<svg/>c<template>never closed", ["abc"]),
         (f"&#{'9' * 5000};", ["�"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_of_text(markup, blocks):
     assert [node.text for node in parse(markup) if node.text] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> </tr> <div </div> <!-- --> <a href=' ' > x &".split())))
+SOUP = "<p> </p> <li> <td> </tr> <div </div> <!-- --> <a href=' ' > x & <x-y> </x-y> <b id=1 </b> <svg> </svg>"
+
+
+@given(st.lists(st.sampled_from(SOUP.split())))
 def test_any_soup_of_tags_is_a_tree(pieces):
     nodes = parse(" ".join(pieces))
     assert all(node.parent < n and node.depth == nodes[node.parent].depth + 1 for n, node in enumerate(nodes) if n)
@@ -72,6 +106,54 @@ def test_unseen_layouts(spark, model):
     assert rows_of(extracted) == [(number, None, TEXT, len(TEXT)) for number in range(len(LAYOUTS))]
 
 
+def test_inline_and_custom_elements_are_nodes_that_leave_their_block_whole():
+    nodes = parse('<p>a<b>b</b> <i class="c">c <x-d>d</x-d></i>e<x-f><div>f</div></x-f>g<i id="open">h<p>i')
+    assert [(node.tag, node.parent, node.text) for node in nodes[1:]] == [
+        ("p", 0, ""),
+        ("#text", 1, "ab eg"),
+        ("i", 2, "c"),
+        ("x-d", 3, "d"),
+        ("x-f", 1, ""),
+        ("div", 5, ""),
+        ("#text", 6, "f"),
+        ("i", 2, "h"),
+        ("p", 0, ""),
+        ("#text", 9, "i"),
+    ]
+    assert text_of(nodes) == "ab c de\nf\ngh\ni" and text_of(nodes[:3] + nodes[8:]) == "ab egh\ni"
+
+
+@pytest.mark.parametrize("insert", INSERTS, ids=range(len(INSERTS)))
+@pytest.mark.parametrize("before", ["<h2>", "</article>", "of their hives"])
+def test_adverts_comments_and_hidden_text_leave_the_article(model, insert, before):
+    assert list(page_texts([f"<article>{BODY}</article>".replace(before, insert + before)], model)) == [TEXT]
+
+
+@pytest.mark.parametrize(("thread", "comment"), COMMENTS, ids=range(len(COMMENTS)))
+def test_adding_comments_never_changes_the_text(model, thread, comment):
+    for count in (1, 4, 200):
+        added = thread.format(comment * count)
+        pages = [page for layout in LAYOUTS for page in (layout + added, layout.replace("</ul>", f"</ul>{added}"))]
+        assert list(page_texts(pages, model)) == [TEXT] * len(pages)
+
+
+def test_names_that_come_from_headings_or_colour_code_are_no_furniture(model):
+    part = f'<div id="cookie-recipes"><h2>Cookie recipes</h2><pre>x = 1 <i class="comment"># {ONE}</i></pre></div>'
+    assert list(page_texts([f"<article>{BODY}{part}</article>"], model)) == [f"{TEXT}\nCookie recipes\nx = 1 # {ONE}"]
+
+
+def test_held_out_starter_pages(model):
+    pages, expected = starter_pages(300, seed=1), []
+    for nodes in map(parse, pages):
+        labels = ["0"]
+        for node in nodes[1:]:
+            labels.append(node.attributes.get("data-content", labels[node.parent]))
+        expected.append(Counter(text_of(node for node, label in zip(nodes, labels) if label == "1").split()))
+    found = [Counter(text.split()) for text in page_texts(pages, model)]
+    right = sum((ours & theirs).total() for ours, theirs in zip(found, expected))
+    assert right >= 0.99 * max(sum(map(Counter.total, found)), sum(map(Counter.total, expected)))
+
+
 def test_odd_rows(spark, model):
     long_page, deep_page = f"<article>{BODY * 3000}</article>", f"{'<div>' * 3000}<article><p>😀 {ONE}"
     rows = [(None, None), (1, ""), (2, f"<nav>{LINKS}</nav>"), (3, BODY), (3, BODY), (4, long_page), (5, deep_page)]
