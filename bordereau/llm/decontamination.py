@@ -1,163 +1,96 @@
 """Finds benchmark items in documents, even with a share of their characters edited.
 
-An item that may have `k` errors is split into `k + 1` pieces, one of which must then occur exactly. One
-automaton finds the hits of all pieces. Myers' distance verifies a hit on 2, 4, 8, ... pieces around it, each
-group with one error less than it has pieces (Navarro and Baeza-Yates, 1999), and last on the whole item.
-
-The benchmark is broadcast in blocks of bounded size, and the documents are scanned once per block. One block
-needs no shuffle. The matches of any further ones are stored and joined back.
+An item that may have `k` errors is split into `k + 1` pieces, one of which must then occur exactly. Myers' distance
+verifies the hits, as `pigeonhole` describes. The corpus is searched in one scan, whatever the benchmark's size.
+One that measures at most `block_chars` is broadcast, and needs no shuffle. A larger one is joined by `piece_join`.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bordereau.llm.documents import KEY, keyed, unkeyed
-from bordereau.llm.edit_distance import least_distance, letter_masks
+from bordereau.llm.documents import identity, is_cut_from, keyed, line_hashes, unkeyed
+from bordereau.llm.piece_join import PieceTables
+from bordereau.llm.pigeonhole import PieceIndex
 from bordereau.llm.tasks import PerWorker, filled, per_text
-from bordereau.operators.ordered import OrderedGroups, running_sum
-from bordereau.sources.scratch import materialize, materialize_measuring
+from bordereau.operators.joins import lookup
+from bordereau.sources.scratch import materialize
 
 ERROR_RATE = 0.1
-# The index of a block takes about 100 bytes per character in every Python worker.
+# Building the index of a broadcast benchmark takes about 100 bytes per character in every Python worker.
 BLOCK_CHARS = 2_000_000
 
 _MATCHES = "matches array<struct<item_id: long, distance: int>>"
 
 
-def normalized(text: str) -> str:
-    """Lower case, with one space for each run of white space, and none at the ends."""
-    return " ".join(text.lower().split())
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """Per row: `doc_id`, `contaminated`, `n_items` and its `matches` of `item_id` and `distance`.
 
     `benchmark` has an integer `item_id` and a `text`. An item matches if at most `error_rate` of its length,
-    rounded down, in character edits make it part of the document. Both are `normalized` first. Every item
-    counts, however short, so leave out any that honest text may hold.
+    rounded down, in character edits make it part of the document. Both are lower-cased first, and their white space
+    is merged. Every item counts, however short, so leave out any that honest text may hold.
 
     Null and blank texts, on either side, match nothing. Texts of any length are searched whole. Repeated items
     count once. Null and repeated ids pass through. An empty benchmark flags nothing, and no rows give no rows.
+    Other columns of either table are neither read nor returned.
     """
-    return _with_matches(docs, benchmark, error_rate, block_chars).selectExpr(
+    prepared = _prepare(benchmark, error_rate, block_chars)
+    if isinstance(prepared, PieceTables):
+        found = lookup(*prepared.search(docs), "identity", "left")
+    else:
+        found = keyed(docs).withColumn("matches", prepared)
+    matches = F.array_sort(F.array_distinct(F.coalesce("matches", F.array())))
+    return found.withColumn("matches", matches).selectExpr(
         "doc_id", "size(matches) > 0 AS contaminated", "bigint(size(matches)) AS n_items", "matches"
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    block_chars: int = BLOCK_CHARS,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows that `find_contamination` does not flag, with all their columns unchanged."""
-    return unkeyed(_with_matches(docs, benchmark, error_rate, block_chars).where("size(matches) = 0"))
-
+    """The rows that `find_contamination` does not flag, with all their columns unchanged.
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float, block_chars: int) -> DataFrame:
+    Deleting some lines of a quoted item hides it and leaves the rest. Give the documents as they were before as
+    `uncut`, and a row also goes if it was cut from a flagged text under the same id.
+    """
+    prepared = _prepare(benchmark, error_rate, block_chars)
+    select = _select_joined if isinstance(prepared, PieceTables) else _select_in_place
+    rows = keyed(docs)
+    if uncut is not None:
+        flagged = select(prepared, keyed(uncut), flagged=True)
+        sources = flagged.select(F.col("doc_id").alias("source_id"), line_hashes("text").alias("source_lines"))
+        hidden = F.expr("doc_id = source_id") & is_cut_from(line_hashes("text"), "source_lines")
+        rows = rows.join(materialize(sources.distinct(), "uncut-leaks"), hidden, "left_anti")
+    return unkeyed(select(prepared, rows, flagged=False))
+
+
+def _prepare(benchmark: DataFrame, error_rate: float, block_chars: int) -> Column | PieceTables:
+    """The matches of the column `text` if the benchmark is small enough to broadcast, and else its tables."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
+    items = benchmark.select(F.col("item_id").cast("long"), filled("text").alias("text"))
+    if (items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) > block_chars:
+        return PieceTables.of(items, error_rate)
+    index = PerWorker(benchmark.sparkSession, PieceIndex, list(map(tuple, items.collect())), error_rate)
+    return per_text(partial(_search, index), _MATCHES, "text")["matches"]
+
+
+def _select_in_place(matches: Column, rows: DataFrame, flagged: bool) -> DataFrame:
+    return rows.where((F.size(matches) > 0) == flagged)
+
 
-    def search(items: list) -> Column:
-        return per_text(partial(_search, PerWorker(docs.sparkSession, PieceIndex, items, error_rate)), _MATCHES, "text")
-
-    rows = keyed(docs).withColumn("key", F.struct(*KEY))
-    matches, *further = (search(items)["matches"] for items in _blocks(benchmark, block_chars))
-    if further:
-        found = (materialize(rows.select("key", F.explode(block).alias("match")), "leaks") for block in further)
-        others = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("match").alias("others"))
-        rows, matches = rows.join(others, "key", "left"), F.concat(matches, F.coalesce("others", F.array()))
-    return rows.withColumn("matches", F.array_sort(F.array_distinct(matches)))
-
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    """At least one block. Each is within `block_chars` but for its first item."""
-    items = benchmark.select(F.col("item_id").cast("long"), filled("text").alias("text"), F.lit(0).alias("whole"))
-    in_order = OrderedGroups.of(items.distinct(), ["whole"], ["item_id", "text"])
-    placed = in_order.scan(end=running_sum(F.length("text") + 1)).to_frame()
-    numbered = placed.selectExpr("item_id", "text", f"(end - 1) div {block_chars} AS block")
-    stored, measured = materialize_measuring(numbered, "benchmark", blocks=F.collect_set("block"))
-    for block in sorted(measured["blocks"]) or [0]:
-        yield [(item.item_id, item.text) for item in stored.where(F.col("block") == block).collect()]
-
-
-@dataclass(frozen=True)
-class _Item:
-    item_id: int | None
-    masks: dict[str, int]
-    cuts: list[int]
-
-    @property
-    def pieces(self) -> int:
-        return len(self.cuts) - 1
-
-    def reach(self, origin: int, first: int, last: int) -> tuple[int, int]:
-        """Where the pieces from `first` up to `last` can lie, given a hit that puts the item's start at `origin`."""
-        errors = last - first - 1
-        return max(origin + self.cuts[first] - errors, 0), origin + self.cuts[last] + errors
-
-    def is_plausible(self, text: str, origin: int, piece: int) -> bool:
-        """Whether ever larger groups of pieces around a hit stay within their share of the errors."""
-        size = 2
-        while size < self.pieces:
-            first = piece - piece % size
-            last = min(first + size, self.pieces)
-            start, stop = self.reach(origin, first, last)
-            if least_distance(self.masks, self.cuts[first], self.cuts[last], text[start:stop]) >= last - first:
-                return False
-            size *= 2
-        return True
-
-
-class PieceIndex:
-    """The pieces of a block of (item id, text) pairs."""
-
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float):
-        self._items: list[_Item] = []
-        owners = defaultdict(list)
-        for item_id, text in dict.fromkeys((item_id, normalized(text)) for item_id, text in items):
-            if text:
-                pieces = int(len(text) * error_rate + 1e-9) + 1
-                cuts = [len(text) * piece // pieces for piece in range(pieces + 1)]
-                for piece, (start, stop) in enumerate(pairwise(cuts)):
-                    owners[text[start:stop]].append((len(self._items), piece))
-                self._items.append(_Item(item_id, letter_masks(text), cuts))
-        self._automaton = ahocorasick.Automaton()
-        for spelling, owned in owners.items():
-            self._automaton.add_word(spelling, owned)
-        self._automaton.make_automaton()
-
-    def search(self, text: str) -> list[tuple[int | None, int]]:
-        """The id and the least distance of each item that is in `text`."""
-        text, found = normalized(text), []
-        for number, regions in self._regions(text).items():
-            item = self._items[number]
-            distance = min(least_distance(item.masks, 0, item.cuts[-1], text[start:stop]) for start, stop in regions)
-            if distance < item.pieces:
-                found.append((item.item_id, distance))
-        return found
-
-    def _regions(self, text: str) -> dict[int, list[tuple[int, int]]]:
-        """Per item, the stretches of `text` around its plausible hits."""
-        regions = defaultdict(list)
-        for end, owned in self._automaton.iter(text) if self._items else ():
-            for number, piece in owned:
-                item = self._items[number]
-                origin = end + 1 - item.cuts[piece + 1]
-                start, stop = item.reach(origin, 0, item.pieces)
-                known_start, known_stop = regions[number][-1] if number in regions else (0, 0)
-                if not known_start <= start <= stop <= known_stop and item.is_plausible(text, origin, piece):
-                    # The margin takes in the neighbouring hits, so repetitive text is verified only a few times.
-                    regions[number].append((max(start - item.cuts[-1], 0), stop + item.cuts[-1]))
-        return regions
+def _select_joined(tables: PieceTables, rows: DataFrame, flagged: bool) -> DataFrame:
+    _, matches = tables.search(rows)
+    return lookup(rows.withColumn("identity", identity()), matches, "identity", "left_semi" if flagged else "left_anti")
 
 
 def _search(index: PerWorker[PieceIndex], texts: pa.Array) -> dict:
-    return {"matches": list(map(index.get().search, texts.to_pylist()))}
+    return {"matches": index.get().search_all(texts.to_pylist())}

@@ -29,6 +29,22 @@ def unkeyed(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def identity() -> Column:
+    """A 128-bit digest of `doc_id` and `text` that is never null, so only repeated rows share it."""
+    named = F.concat_ws(" ", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.col("text").cast("string"))
+    return F.unhex(F.substring(F.sha2(named, 256), 1, 32))
+
+
+def line_hashes(text: Column | str) -> Column:
+    """A hash of each line, which is all that `is_cut_from` needs of a text."""
+    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line))
+
+
+def is_cut_from(lines: Column | str, source_lines: Column | str) -> Column:
+    """Whether a text has no line, empty ones apart, that a source lacks. Both are given by their `line_hashes`."""
+    return F.size(F.array_except(lines, F.array_append(source_lines, F.xxhash64(F.lit(""))))) == 0
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,33 +1,83 @@
-"""Approximate substring distance by the bit-parallel algorithm of Myers (1999)."""
+"""Approximate substring distance by the bit-parallel algorithm of Myers (1999), for many pairs at once."""
 
+from __future__ import annotations
 
-def letter_masks(pattern: str) -> dict[str, int]:
-    """For each character of `pattern`, the places at which it stands, as bits."""
-    masks: dict[str, int] = {}
-    for place, letter in enumerate(pattern):
-        masks[letter] = masks.get(letter, 0) | 1 << place
-    return masks
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
 
-def least_distance(masks: dict[str, int], start: int, stop: int, text: str) -> int:
-    """The fewest insertions, deletions and substitutions that make `pattern[start:stop]` a substring of `text`.
+from bordereau.llm.arrays import code_points, offsets_of
 
-    `masks` are the whole pattern's `letter_masks`. A column of the distance table is held as two integers of
-    any width: the rows at which it rises, and those at which it falls.
+# Patterns lie side by side in integers of about this many bits, which fit the processor's cache.
+_BITS_AT_ONCE = 1 << 17
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Strings as stretches of one array of code points. They may overlap."""
+
+    letters: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> Slices:
+        offsets = offsets_of([len(text) for text in texts])
+        return cls(code_points("".join(texts)), offsets[:-1], offsets[1:])
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.stops - self.starts
+
+    def __getitem__(self, chosen: np.ndarray) -> Slices:
+        return Slices(self.letters, self.starts[chosen], self.stops[chosen])
+
+    def within(self, starts: np.ndarray, stops: np.ndarray) -> Slices:
+        """The part of each string that lies between two places among the letters."""
+        return Slices(self.letters, np.clip(starts, self.starts, self.stops), np.clip(stops, self.starts, self.stops))
+
+    def rows(self, firsts: np.ndarray, width: int, filler: int) -> np.ndarray:
+        """A matrix of `width` letters from each of the `firsts` on, with `filler` outside the string."""
+        places = firsts[:, None] + np.arange(width)
+        inside = (places >= self.starts[:, None]) & (places < self.stops[:, None])
+        rows = np.full(places.shape, filler, np.int32)
+        rows[inside] = self.letters[places[inside]]
+        return rows
+
+
+def least_distances(patterns: Slices, texts: Slices) -> np.ndarray:
+    """For each pair, the fewest insertions, deletions and substitutions that make the pattern part of the text."""
+    distances = patterns.lengths
+    sizes = 64 * np.frexp(patterns.lengths)[1] + np.frexp(texts.lengths)[1]
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        lanes = max(_BITS_AT_ONCE // (distances[alike].max() + 8), 1)
+        for some in np.split(alike, range(lanes, len(alike), lanes)):
+            distances[some] = _side_by_side(patterns[some], texts[some])
+    return distances
+
+
+def _side_by_side(patterns: Slices, texts: Slices) -> np.ndarray:
+    """A column of all distance tables is two integers: the rows at which it rises, and those at which it falls.
+
+    Each pattern has a lane of whole bytes, and ends just below the lane's top bit, which stops the carries.
     """
-    distance = least = stop - start
-    rows, last_row = (1 << distance) - 1, 1 << distance - 1
-    rises, falls = rows, 0
-    for letter in text:
-        equal = masks.get(letter, 0) >> start & rows
-        level = ((equal & rises) + rises ^ rises) | equal | falls
-        grown, shrunk = falls | ~(level | rises), rises & level
-        if grown & last_row:
-            distance += 1
-        elif shrunk & last_row:
-            distance -= 1
-            if distance < least:
-                least = distance
-        grown <<= 1
-        rises, falls = (shrunk << 1 | ~(level | grown)) & rows, grown & level & rows
-    return least
+    lanes, lane_bytes = len(patterns.starts), patterns.lengths.max() // 8 + 1
+    spelled = patterns.rows(patterns.stops + 1 - 8 * lane_bytes, 8 * lane_bytes, -1)
+    rows = _packed(spelled >= 0)
+    last_rows = rows & ~(rows >> 1)
+    rises, falls, top_bytes = rows, 0, bytearray()
+    for column in texts.rows(texts.starts, texts.lengths.max(), -2).T:
+        equal = _packed(spelled == column[:, None])
+        level = ((equal & rises) + rises ^ rises | equal | falls) & rows
+        grown, shrunk = (falls | rows ^ (level | rises)) << 1, rises & level
+        changes = grown & last_rows << 1 | shrunk & last_rows
+        top_bytes += changes.to_bytes(lanes * lane_bytes, "little")[lane_bytes - 1 :: lane_bytes]
+        rises, falls = (shrunk << 1 | rows ^ (level | grown)) & rows, grown & level
+    tops = np.frombuffer(top_bytes, np.uint8).reshape(-1, lanes).astype(np.int32)
+    return patterns.lengths + np.cumsum((tops >> 7) - (tops >> 6 & 1), axis=0).min(axis=0, initial=0)
+
+
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")

@@ -1,19 +1,23 @@
 """Pigeonhole matching against the plain distance table."""
 
 import random
+import string
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bordereau.llm import presets
-from bordereau.llm.decontamination import PieceIndex, drop_contaminated, find_contamination
-from bordereau.llm.edit_distance import least_distance, letter_masks
+from bordereau.llm import pigeonhole, presets
+from bordereau.llm.decontamination import BLOCK_CHARS, drop_contaminated, find_contamination
+from bordereau.llm.edit_distance import Slices, least_distances
+from bordereau.llm.pigeonhole import PieceIndex, Pieces
 from tests.llm.corpus import bag, documents, prose, with_odd_rows
 from tests.support.compare import frame, rows_of
 from tests.support.extracts import supplied
 
 BENCHMARK = "item_id long, text string"
+STEM = "which of the following statements is true about"
 
 
 def table_distance(pattern: str, text: str) -> int:
@@ -25,11 +29,25 @@ def table_distance(pattern: str, text: str) -> int:
     return min(row)
 
 
+def words(draw: random.Random, count: int, letters: str = string.ascii_lowercase) -> str:
+    return " ".join("".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(count))
+
+
+def mistyped(draw: random.Random, text: str, edits: int) -> str:
+    """The text with typing errors that are made up for the test."""
+    letters = list(text)
+    for _ in range(edits):
+        place = draw.randint(0, len(letters))
+        letters[place : place + draw.randint(0, 1)] = "#" * draw.randint(0, 1)
+    return "".join(letters)
+
+
 @settings(deadline=None)
-@given(st.text("abé", min_size=1, max_size=90), st.text("abéc", max_size=120), st.text("ab", max_size=3))
-def test_the_bit_parallel_distance_is_that_of_the_table(pattern, text, around):
-    masks = letter_masks(around + pattern + around)
-    assert least_distance(masks, len(around), len(around + pattern), text) == table_distance(pattern, text)
+@given(st.lists(st.tuples(st.text("abé", max_size=90), st.text("abéc", max_size=120))), st.text("ab", max_size=3))
+def test_the_bit_parallel_distance_is_that_of_the_table(pairs, around):
+    padded, texts = Slices.of([around + pattern + around for pattern, _ in pairs]), Slices.of([t for _, t in pairs])
+    patterns = padded.within(padded.starts + len(around), padded.stops - len(around))
+    assert least_distances(patterns, texts).tolist() == [table_distance(*pair) for pair in pairs]
 
 
 def test_the_filters_lose_no_match():
@@ -49,7 +67,47 @@ def test_the_filters_lose_no_match():
     assert matched > 100
 
 
-def test_edited_items_are_found_in_odd_rows_whatever_the_blocks(spark):
+def test_the_work_does_not_grow_with_the_items_that_share_a_stem(monkeypatch):
+    draw, verified = random.Random(3), []
+    items = [f"{STEM} {words(draw, 12)}" for _ in range(5000)]
+    clean = " ".join(f"{STEM} {words(draw, 26, string.digits)}" for _ in range(20))
+    pieces = Pieces(items, 0.1)
+    assert (pieces.seed_starts + pieces.seed_lengths - pieces.items.starts[pieces.owners]).min() > len(STEM)
+
+    def counting(patterns: Slices, texts: Slices):
+        verified.append(len(patterns.starts))
+        return least_distances(patterns, texts)
+
+    monkeypatch.setattr(pigeonhole, "least_distances", counting)
+    for count in (100, 5000):
+        index = PieceIndex(list(enumerate(items[:count])), 0.1)
+        verified.clear()
+        assert index.search(clean) == [] and sum(verified) <= 20
+        assert [item for item, _ in index.search(f"{clean} {mistyped(draw, items[7], 9)}")] == [7]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_benchmark_of_many_blocks_is_joined_after_one_scan(spark):
+    draw, rows_read = random.Random(4), spark.sparkContext.accumulator(0)
+    # Tails this short leave pieces within the stem, which every document holds.
+    items = [f"{STEM} {words(draw, draw.randint(2, 14))}" for _ in range(25)] + ["ok", "yes, quite"]
+    texts = [f"{STEM} {mistyped(draw, draw.choice(items), draw.randint(0, 14))} {words(draw, 3)}" for _ in range(40)]
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, list(enumerate(texts)))
+    docs, benchmark = docs.mapInArrow(counted, docs.schema), frame(spark, BENCHMARK, list(enumerate(items)))
+    distances = ([table_distance(item, " ".join(text.split())) for item in items] for text in texts)
+    expected = [[(n, edits) for n, edits in enumerate(row) if edits <= len(items[n]) // 10] for row in distances]
+    assert rows_of(find_contamination(docs, benchmark, block_chars=50), "doc_id", "matches") == [*enumerate(expected)]
+    assert rows_read.value == len(texts) and 10 < sum(map(bool, expected)) < 40
+
+
+@pytest.mark.parametrize("block_chars", [70, BLOCK_CHARS])
+def test_edited_items_are_found_in_odd_rows_whatever_the_blocks(spark, block_chars):
     draw, item = random.Random(2), "which river flows through the old town of bern, ok"
     items = [(1, item), (1, item), (None, prose(draw, 12)), (3, None), (4, " \n")]
     # The item has 50 characters, so five edits are allowed. The typing errors are made up for the test.
@@ -57,19 +115,21 @@ def test_edited_items_are_found_in_odd_rows_whatever_the_blocks(spark):
     planted = [f"x {item.upper()}".replace(" ", " \n"), prose(draw, 50), five, six.replace("w", "#", 1), items[2][1]]
     docs, benchmark = documents(spark, with_odd_rows(list(enumerate(planted)))), frame(spark, BENCHMARK, items)
 
-    found = find_contamination(docs, benchmark, block_chars=70).collect()
+    found = find_contamination(docs, benchmark, block_chars=block_chars).collect()
     flagged = Counter((row.doc_id, *map(tuple, row.matches)) for row in found if row.contaminated)
     assert flagged == Counter([(0, (1, 0)), (2, (1, 5)), (4, (None, 0)), (9100, (1, 0)), (None, (1, 0))])
     assert len(found) == docs.count() and all(row.n_items == len(row.matches) for row in found)
-    kept = drop_contaminated(docs, benchmark)
+    kept = drop_contaminated(docs, benchmark, block_chars=block_chars)
     assert kept.dtypes == docs.dtypes
     assert bag(docs, "doc_id", "key") - bag(kept, "doc_id", "key") == Counter((row[0], "key") for row in flagged)
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("block_chars", [-1, BLOCK_CHARS])
+def test_empty_tables(spark, block_chars):
     nothing, one = frame(spark, BENCHMARK, []), frame(spark, BENCHMARK, [(1, "text")])
-    assert rows_of(find_contamination(documents(spark, [(1, "text")]), nothing)) == [(1, False, 0, [])]
-    assert find_contamination(documents(spark, []), one).isEmpty()
+    unflagged = find_contamination(documents(spark, [(1, "text")]), nothing, 0.1, block_chars)
+    assert rows_of(unflagged) == [(1, False, 0, [])]
+    assert find_contamination(documents(spark, []), one, 0.1, block_chars).isEmpty()
 
 
 def test_the_preset_flags_just_the_documents_that_quote_an_item(spark):
