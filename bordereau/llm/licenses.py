@@ -1,45 +1,63 @@
 """Finds licence texts and statements in documents by patience alignment with templates. There is no shuffle.
 
-A template's key words must all be aligned, so texts without them are passed over by one regular expression, and
-the others are aligned only around the places of the rarest one. Neither step loses a match.
+A template's anchors are its rarest words, and more of them than a match may lack, so every match holds one. An
+inverted index leads from a text's anchors to their templates, and each anchor proposes where its template starts.
+The alignment is tried there if enough of the template's words are near, and its coverage decides.
 """
 
+from __future__ import annotations
+
+import math
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
+from functools import cached_property
+from itertools import accumulate
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.llm.license_templates import Template, standard_templates
 from bordereau.llm.patience import align
-from bordereau.llm.tasks import per_text
-
-_WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "v": "version"}
+from bordereau.llm.tasks import PerWorker, per_text
+
+MIN_COVERAGE = 0.8
+
+# A word is a run of letters or a number, so "Version 2.0", "v. 2" and "2" are the same one.
+_WORD = re.compile(r"(?:[vV](?:ersion|ERSION)?\W{0,12}(?=\d))?([^\W\d_]+|\d+(?:\.\d+)*)")
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "sublicence": "sublicense",
+    **{f"{family}v": family for family in ("gpl", "lgpl", "agpl", "mpl")},
+}
+# A name is not read across the end of a sentence, nor out of a longer identifier.
+_SENTENCE_END = re.compile(r"\w\w[.!?]\s")
+_RUNS_ON = re.compile(r"-(?!only|or-later|licen[cs]e)\w", re.IGNORECASE)
 _MATCHES = "matches array<struct<license: string, coverage: double, start: int, stop: int>>"
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = 0.8
+    docs: DataFrame, templates: Sequence[Template] | None = None, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
     """Per row: `doc_id`, its best `license` and `coverage`, all its `licenses`, and the `matches`, best first.
 
     Coverage is the share of a template's words that are aligned with the text, regardless of case, punctuation
-    and layout. A match needs `min_coverage`, and may be up to half as long again as its template. Of matches that
-    overlap, the one with the most aligned words less missing and extra ones stays, and on a tie the first by name.
-    `start` and `stop` count code points. The default is `standard_templates`.
+    and layout. A match needs `min_coverage`, and may be longer than its template by half, or by a quarter for a name.
+    Of matches that overlap, the one with the most aligned words less missing and extra ones stays, and on a tie the
+    first by name. `start` and `stop` count code points. The default is `standard_templates`.
 
     A text without a match, null and empty ones too, has a null `license` and coverage 0. Texts of any length are
     searched whole. Rows are scanned one by one, so null and repeated ids pass through, and no rows give no rows.
+    Other columns are neither read nor returned.
     """
-    wordings = [_Wording.of(template) for template in (standard_templates() if templates is None else templates)]
-    matches = per_text(partial(_scan, wordings, min_coverage), _MATCHES, "text")["matches"]
-    return docs.select("doc_id", matches.alias("matches")).select(
+    written = list(map(astuple, standard_templates() if templates is None else templates))
+    # Built here too, so that a faulty template fails at once and not in every task.
+    AnchorIndex(written, min_coverage)
+    index = PerWorker(docs.sparkSession, AnchorIndex, written, min_coverage)
+    found = per_text(lambda texts: {"matches": list(map(index.get().scan, texts.to_pylist()))}, _MATCHES, "text")
+    return docs.select("doc_id", found["matches"].alias("matches")).select(
         "doc_id",
         F.get("matches", 0)["license"].alias("license"),
         F.coalesce(F.get("matches", 0)["coverage"], F.lit(0.0)).alias("coverage"),
@@ -48,77 +66,160 @@ def scan_licenses(
     )
 
 
-def _normalized(word: str) -> str:
-    word = word.lower().removesuffix(".0")
-    return _SPELLINGS.get(word, word)
+def words_of(text: str) -> list[str]:
+    """The words of a text as they are compared."""
+    words = " ".join([*_WORD.findall(text), ""]).lower().replace(".0 ", " ").split()
+    return words if _SPELLINGS.keys().isdisjoint(words) else list(map(_SPELLINGS.get, words, words))
 
 
 @dataclass(frozen=True, order=True)
-class _Match:
+class Match:
+    """An alignment from the `first` to the `last` word of a text. The better of two is the lesser."""
+
     penalty: int
     license: str
     first: int
     last: int
     coverage: float
+    is_name: bool
+
+
+class Wording:
+    """A template's words, how many of them a match `needs`, and the words of text that it may `span`."""
+
+    def __init__(self, template: Template, min_coverage: float):
+        self.license, self.words = template.license, words_of(template.text)
+        self.places, self.key_words = _places(self.words), set(words_of(template.key_words))
+        if not self.words or not self.key_words <= self.places.keys():
+            raise ValueError(f"a template of {template.license} needs a text, which must hold all its key words")
+        self.needs = max(math.ceil(min_coverage * len(self.words) - 1e-9), 1)
+        self.span = len(self.words) + len(self.words) // (4 if self.key_words else 2)
+        self.leeway = len(self.words) // 16 + 1
+
+    def anchors(self, frequency: Counter) -> list[str]:
+        """Its least frequent words, as few as no match can do without."""
+        rarest = sorted(self.key_words or self.places, key=lambda word: (frequency[word], -len(word), word))
+        before = accumulate((len(self.places[word]) for word in rarest), initial=0)
+        spared = 0 if self.key_words else len(self.words) - self.needs
+        return [word for word, count in zip(rarest, before) if count <= spared]
+
+    def match_near(self, words: list[str], origin: int) -> Match | None:
+        """The best `match_at` this origin or, as added and deleted words shift an anchor, at some around it."""
+        if (match := self.match_at(words, origin)) and match.penalty == -len(self.words):
+            return match
+        shifts = {sign * step for sign in (-1, 1) for step in (1, 2, self.leeway, 2 * self.leeway)}
+        return min(filter(None, [match, *(self.match_at(words, origin + shift) for shift in shifts)]), default=None)
+
+    def match_at(self, words: list[str], origin: int) -> Match | None:
+        """The best alignment within a few windows around a copy that starts at the word `origin`."""
+        found = []
+        # Narrow windows too, since words next to a copy can draw its anchors away.
+        for margin in sorted({0, self.leeway, self.span - len(self.words)}):
+            start = max(origin - margin, 0)
+            pairs = align(words[start : max(origin + len(self.words) + margin, 0)], self.words)
+            if len(pairs) >= self.needs and self.key_words <= {self.words[place] for _, place in pairs}:
+                first, last, coverage = start + pairs[0][0], start + pairs[-1][0], len(pairs) / len(self.words)
+                faults = len(self.words) + last + 1 - first - 2 * len(pairs)
+                if last - first < self.span:
+                    found.append(Match(faults - len(pairs), self.license, first, last, coverage, bool(self.key_words)))
+                if not faults:
+                    break
+        return min(found, default=None)
+
+    def possible_starts(self, words: list[str], places: dict[str, list[int]]) -> list[bool]:
+        """For each of a text's words, false if no match can start there.
+
+        The `span` from there must hold enough of the template's words, and the stretch around it must hold them in
+        order too, which tells the texts of one family apart without aligning them.
+        """
+        changes = [0] * (len(words) + 1)
+        for word in self.places.keys() & places.keys():
+            for place, crowding in zip(places[word], [-1] * len(self.places[word]) + places[word]):
+                changes[max(place - self.span, crowding) + 1] += 1
+                changes[place + 1] -= 1
+        starts = [shared >= self.needs for shared in accumulate(changes)]
+        for first in range(0, len(words), self.span):
+            near = slice(first, first + self.span)
+            if any(starts[near]) and self._longest_common(words[first : first + 2 * self.span]) < self.needs:
+                starts[near] = [False] * len(starts[near])
+        return starts
+
+    def _longest_common(self, words: list[str]) -> int:
+        """The length of a longest common subsequence, which no alignment exceeds (Crochemore and others, 2001)."""
+        unused = everything = (1 << len(self.words)) - 1
+        for mask in filter(None, map(self._masks.get, words)):
+            unused = (unused + (unused & mask) | unused & ~mask) & everything
+        return len(self.words) - unused.bit_count()
+
+    @cached_property
+    def _masks(self) -> dict[str, int]:
+        return {word: sum(1 << place for place in places) for word, places in self.places.items()}
+
+
+class AnchorIndex:
+    """Templates, given as the fields of `Template`, by their anchors."""
+
+    def __init__(self, templates: Iterable[tuple[str, str, str]], min_coverage: float = MIN_COVERAGE):
+        self.wordings = [Wording(Template(*template), min_coverage) for template in templates]
+        frequency = Counter(word for wording in self.wordings for word in wording.words)
+        self._postings = defaultdict(list)
+        for wording in self.wordings:
+            for word in wording.anchors(frequency):
+                self._postings[word].append(wording)
+
+    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
+        """The licence, coverage, start and stop of each match, best first."""
+        words, candidates = words_of(text), defaultdict(list)
+        counts = Counter(words)
+        for word in counts.keys() & self._postings.keys():
+            for wording in self._postings[word]:
+                candidates[wording].append(word)
+        if not (viable := [wording for wording in candidates if _may_hold(counts, len(words), wording)]):
+            return []
+        places = _places(words)
+        found = [match for wording in viable for match in _matches(wording, candidates[wording], words, places)]
+        return best_matches(text, found)
+
+
+def best_matches(text: str, matches: list[Match]) -> list[tuple[str, float, int, int]]:
+    """Those that no better one overlaps, as `AnchorIndex.scan` gives them."""
+    best, taken, spans = [], set(), [word.span() for word in _WORD.finditer(text)] if matches else []
+    for match in sorted(matches):
+        start, stop, held = spans[match.first][0], spans[match.last][1], range(match.first, match.last + 1)
+        misread = match.is_name and (_SENTENCE_END.search(text, start, stop) or _RUNS_ON.match(text, stop))
+        if not misread and taken.isdisjoint(held):
+            taken.update(held)
+            best.append((match.license, match.coverage, start, stop))
+    return best
 
 
-@dataclass(frozen=True)
-class _Wording:
-    license: str
-    words: list[str]
-    key_words: list[str]
-
-    @classmethod
-    def of(cls, template: Template) -> "_Wording":
-        words, key_words = (list(map(_normalized, _WORD.findall(text))) for text in (template.text, template.key_words))
-        if not key_words or not set(key_words) <= set(words):
-            raise ValueError(f"a template of {template.license} needs key words, and all must be in its text")
-        return cls(template.license, words, key_words)
-
-    def telltale(self) -> str:
-        """A pattern for the longest key word that is not a number, in any of its spellings."""
-        key = max(self.key_words, key=lambda word: (word.isalpha(), len(word)))
-        spellings = "|".join([re.escape(key), *(other for other, usual in _SPELLINGS.items() if usual == key)])
-        return f"(?:^|[^a-z])(?:{spellings})(?:[^a-z]|$)" if key.isalpha() else spellings
-
-    def matches(self, words: list[str], places: dict[str, list[int]], min_coverage: float) -> Iterator[_Match]:
-        rarest = min(self.key_words, key=lambda word: len(places.get(word, ())))
-        own_places = [place for place, word in enumerate(self.words) if word == rarest]
-        slack, reached = len(self.words) // 2 + 1, -1
-        for origin in sorted({place - own for place in places.get(rarest, ()) for own in own_places}):
-            # Without slack first, so that words next to an exact copy cannot draw its anchors away.
-            for margin in (0, slack) if origin > reached else ():
-                found = self._match(words, max(origin - margin, 0), max(origin + len(self.words) + margin, 0))
-                if found and found.coverage >= min_coverage and found.last - found.first < len(self.words) + slack:
-                    yield found
-                    if found.coverage == 1:
-                        reached = found.first
-                        break
-
-    def _match(self, words: list[str], start: int, stop: int) -> _Match | None:
-        pairs = align(words[start:stop], self.words)
-        if not {self.words[place] for _, place in pairs}.issuperset(self.key_words):
-            return None
-        first, last = start + pairs[0][0], start + pairs[-1][0]
-        missing, extra = len(self.words) - len(pairs), last + 1 - first - len(pairs)
-        return _Match(missing + extra - len(pairs), self.license, first, last, len(pairs) / len(self.words))
-
-
-def _scan(wordings: list[_Wording], min_coverage: float, texts: pa.Array) -> dict:
-    telltales = "|".join(sorted({wording.telltale() for wording in wordings}))
-    suspects = pc.match_substring_regex(texts, telltales, ignore_case=True).to_pylist()
-    search = partial(_best_matches, wordings, min_coverage)
-    return {"matches": [search(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]}
-
-
-def _best_matches(wordings: list[_Wording], min_coverage: float, text: str) -> list[tuple]:
-    found = list(_WORD.finditer(text))
-    words, places = [_normalized(word[0]) for word in found], defaultdict(list)
+def _places(words: list[str]) -> dict[str, list[int]]:
+    places: dict[str, list[int]] = {}
     for place, word in enumerate(words):
-        places[word].append(place)
-    best, taken = [], set()
-    for match in sorted(match for wording in wordings for match in wording.matches(words, places, min_coverage)):
-        if taken.isdisjoint(span := range(match.first, match.last + 1)):
-            taken.update(span)
-            best.append((match.license, match.coverage, found[match.first].start(), found[match.last].end()))
-    return best
+        places.setdefault(word, []).append(place)
+    return places
+
+
+def _may_hold(counts: Counter, size: int, wording: Wording) -> bool:
+    if size < wording.needs or not wording.key_words <= counts.keys():
+        return False
+    shared = counts.keys() & wording.places.keys()
+    return sum(min(counts[word], len(wording.places[word])) for word in shared) >= wording.needs
+
+
+def _matches(wording: Wording, anchors: list[str], words: list[str], places: dict[str, list[int]]) -> Iterator[Match]:
+    """Tries the starts that most anchors propose first. Anchors that lie within a match propose no other."""
+    starts_before, proposals = list(accumulate(wording.possible_starts(words, places), initial=0)), defaultdict(list)
+    for word in anchors:
+        for place in places[word]:
+            if starts_before[place + 1] > starts_before[max(place + 1 - wording.span, 0)]:
+                for own_place in wording.places[word]:
+                    proposals[place - own_place].append(place)
+    matched, tried = set(), set()
+    for origin in sorted(proposals, key=lambda origin: (-len(proposals[origin]), origin)):
+        # The windows of one attempt take in the neighbouring starts.
+        if (band := origin // wording.leeway) not in tried and not matched.issuperset(proposals[origin]):
+            tried.add(band)
+            if match := wording.match_near(words, origin):
+                matched.update(range(match.first, match.last + 1))
+                yield match

@@ -1,6 +1,7 @@
 """Patience alignment by hand and by brute force, and licence scans on planted notices."""
 
 import random
+from dataclasses import astuple
 from itertools import combinations, pairwise
 
 import pytest
@@ -8,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from bordereau.llm import presets
-from bordereau.llm.license_templates import Template, standard_templates
-from bordereau.llm.licenses import scan_licenses
+from bordereau.llm.license_templates import Template, read_templates, standard_templates
+from bordereau.llm.licenses import AnchorIndex, best_matches, scan_licenses, words_of
 from bordereau.llm.patience import align, longest_increasing
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.compare import rows_of
@@ -22,6 +23,20 @@ STATEMENTS = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "Released under the MIT License.": "MIT",
 }
+TEXTS = [template for template in standard_templates() if not template.key_words]
+
+
+@pytest.fixture(scope="module")
+def index():
+    return AnchorIndex(map(astuple, standard_templates()))
+
+
+def edited(draw: random.Random, text: str, share: float) -> str:
+    """The text with that share of its words replaced, deleted or added to. The edits are made up for the test."""
+    words = text.split()
+    for place in draw.sample(range(len(words)), max(round(share * len(words)), 1)):
+        words[place] = draw.choice([draw.choice(words), "", f"{words[place]} {draw.choice(words)}", "blank"])
+    return " ".join(words)
 
 
 @given(st.permutations(range(8)))
@@ -39,6 +54,16 @@ def test_an_alignment_pairs_equal_words_in_order(text, template):
     assert len(align(text, text)) == len(text)
 
 
+@given(st.lists(st.integers(0, 12), unique=True), st.lists(st.integers(0, 12), unique=True))
+def test_of_unique_words_the_alignment_is_a_longest_common_subsequence(text, template):
+    row = [0] * (len(template) + 1)
+    for word in text:
+        above, row = row, [0]
+        for place, other in enumerate(template):
+            row.append(max(above[place] + (word == other), above[place + 1], row[-1]))
+    assert len(align(text, template)) == row[-1]
+
+
 def test_words_become_anchors_in_the_gaps():
     assert align("x the y cat z the w".split(), "the cat the".split()) == [(1, 0), (3, 1), (5, 2)]
 
@@ -70,6 +95,64 @@ def test_coverage_counts_words_in_order_and_needs_the_key_words(spark):
         scan_licenses(documents(spark, []), [Template("Own", "plane", template.text)])
 
 
+@pytest.mark.parametrize(
+    ("text", "licenses"),
+    [
+        ("License: MIT", ["MIT"]),
+        ("# MIT License\n\nCopyright (c) Some Name", ["MIT"]),
+        ("Released under Apache License 2.0", ["Apache-2.0"]),
+        ("Licensed under GPLv3", ["GPL-3.0"]),
+        ("licenced under the LGPL v2.1 or CC-BY-SA 4.0", ["CC-BY-SA-4.0", "LGPL-2.1"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+        ("SPDX-License-Identifier: MIT-CMU", []),
+        ("Creative Commons Attribution-NonCommercial 2.5", []),
+        ("They lost the license. MIT has not commented on Apache 2.0 servers.", []),
+    ],
+)
+def test_short_forms_and_their_relatives(index, text, licenses):
+    assert sorted(name for name, *_ in index.scan(text)) == licenses
+
+
+def test_no_single_word_overrules_the_coverage(index):
+    grant = next(template.text for template in TEXTS if template.license == "MIT")
+    words = grant.split()
+    shortened = (" ".join(words[:place] + words[place + 1 :]) for place in range(len(words)))
+    for text in (grant.replace("sublicense", "sub-license"), *shortened):
+        ((name, coverage, _, _),) = index.scan(text)
+        assert name == "MIT" and 0.97 < coverage < 1
+
+
+def test_recall_with_a_twentieth_of_the_words_edited(index):
+    draw = random.Random(1)
+    trials = [template for template in TEXTS for _ in range(1 if len(template.text) > 2000 else 8)]
+    found = [index.scan(f"{prose(draw, 30)} {edited(draw, trial.text, 0.05)} {prose(draw, 30)}") for trial in trials]
+    assert all(found)
+    assert sum(matches[0][0] == trial.license for matches, trial in zip(found, trials)) >= 0.95 * len(trials)
+
+
+def test_the_scan_finds_what_aligning_every_template_at_every_word_does():
+    draw = random.Random(2)
+    templates = [template for template in standard_templates() if len(template.text) < 330]
+    templates = [template for template in templates if template.license in ("ISC", "MPL-2.0", "GPL-2.0", "GPL-3.0")]
+    index, matched = AnchorIndex(map(astuple, templates)), 0
+    for _ in range(40):
+        quoted = draw.choices(templates, [len(template.text) for template in templates], k=2)
+        text = " ".join(f"{edited(draw, one.text, draw.random() / 3)} {prose(draw, 3)}" for one in quoted)
+        words = words_of(text)
+        origins = ((wording, origin) for wording in index.wordings for origin in range(-wording.span, len(words)))
+        expected = best_matches(text, [match for wording, at in origins if (match := wording.match_at(words, at))])
+        assert index.scan(text) == expected
+        matched += len(expected)
+    assert matched > 40
+
+
+def test_templates_from_a_folder(tmp_path):
+    terms = prose(random.Random(3), 200)
+    (tmp_path / "Own-1.0.txt").write_text(terms)
+    assert AnchorIndex(map(astuple, read_templates(tmp_path))).scan(terms) == [("Own-1.0", 1.0, 0, len(terms) - 1)]
+
+
 def test_odd_rows(spark):
     rows = with_odd_rows([(0, "Under the MIT licence."), (1, "Students at MIT need no license to fish.")])
     found = rows_of(scan_licenses(documents(spark, rows)), "license", "coverage", "doc_id")
