@@ -7,8 +7,8 @@ to the left and to the right. Each is matched with the earliest position that ex
 others, so a line that is in a third of the documents costs no more than any other. Matches that overlap or touch
 then merge into whole runs.
 
-With `min_words=1` every line is a window and so a fingerprint, and no repeated line is missed. The longer windows
-then carry a run across the blank lines inside it.
+A line that repeats alone is below that guarantee. On request, a second step looks up just the lines that the runs
+have left, and deletes those too.
 """
 
 from collections.abc import Callable
@@ -25,27 +25,52 @@ MIN_LINES = 2
 MIN_WORDS = 50
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS, single_lines: bool = False
+) -> DataFrame:
     """Per row: `doc_id`, the remaining `text`, `n_lines`, `n_removed_lines` and the deleted `runs`.
 
-    A line goes if it is in a run that has `min_lines` or `min_words` and also starts earlier: in a document with
-    a smaller id, or further up in its own. Runs are judged on the input. Lines are compared by a 64-bit hash,
-    without the white space around them, and spaces or tabs part their words. Blank lines neither count nor end a
+    A line goes if it is in a run that has `min_lines`, or `min_words` unless that is None, and also starts earlier: in
+    a document with a smaller id, or further up in its own. Runs are judged on the input. Lines are compared by a 64-bit
+    hash, without the white space around them, and spaces or tabs part their words. Blank lines neither count nor end a
     run, and go only from inside one. A run gives its `first_line` and `last_line`, counted from 0, and the
-    `source_doc_id` in which the longest repeated window at its start first occurs. With `min_words=1`, a line
-    stays only where it first occurs, however short it is.
+    `source_doc_id` in which the longest repeated window at its start first occurs.
+
+    With `single_lines`, a line stays only where it first occurs, however short it is. The numbers of the lines that go
+    outside any run are then listed as `single_lines`, and counted as `n_single_lines` and among `n_removed_lines`.
 
     A null text stays null and has no lines. A text that is all repeats keeps blank lines at most. The work is linear
     in a text's length. Rows without an id are left as they are and are no source. Repeated rows get equal results,
-    and different texts under one id are ordered by their hash. No rows give no rows.
+    and different texts under one id are ordered by their hash. No rows give no rows. Other columns are neither read
+    nor returned.
+    """
+    shortened = _shortened(keyed(docs), _Windows(min_lines, min_words), single_lines)
+    singles = ["bigint(size(single_lines)) AS n_single_lines", "single_lines"] if single_lines else []
+    return shortened.selectExpr("doc_id", "text", "n_lines", "n_removed_lines", "runs", *singles)
+
+
+def drop_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int | None = MIN_WORDS,
+    single_lines: bool = False,
+    min_words_left: int = 0,
+) -> DataFrame:
+    """All columns of `docs`, with the `text` that `dedup_lines` leaves.
+
+    A row goes only if it loses lines and is left with fewer than `min_words_left`.
     """
-    shortened = _without_runs(keyed(docs), _Windows(min_lines, min_words))
-    return shortened.select("doc_id", "text", "n_lines", "n_removed_lines", "runs")
+    shortened = _shortened(keyed(docs), _Windows(min_lines, min_words), single_lines)
+    if min_words_left:
+        long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words_left}}}")
+        shortened = shortened.where((F.col("n_removed_lines") == 0) | long_enough)
+    return unkeyed(shortened)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
-    """All rows and columns of `docs`, with the `text` that `dedup_lines` leaves."""
-    return unkeyed(_without_runs(keyed(docs), _Windows(min_lines, min_words)))
+def line_fingerprints(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS) -> DataFrame:
+    """The `doc_id` and `fingerprint` of every position that winnowing selects for `dedup_lines` to join."""
+    windows = _Windows(min_lines, min_words)
+    return _winnow(_hashed(keyed(docs), windows), windows).select("doc_id", "fingerprint")
 
 
 @dataclass(frozen=True)
@@ -53,10 +78,10 @@ class _Windows:
     """The runs of `min_lines`, and the shorter ones with `min_words`. They cover every run that may be deleted."""
 
     min_lines: int
-    min_words: int
+    min_words: int | None
 
     def __post_init__(self):
-        if min(self.min_lines, self.min_words) < 1:
+        if self.min_lines < 1 or (self.min_words is not None and self.min_words < 1):
             raise ValueError("min_lines and min_words must be at least 1")
 
     def each(self, lines: str, describe: Callable[[Column, Column], Column]) -> Column:
@@ -70,6 +95,8 @@ class _Windows:
         return F.flatten(F.transform(lines, starting_at))
 
     def _is_window(self, run: Column) -> Column:
+        if self.min_words is None:
+            return F.size(run) == self.min_lines
         words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
         return (F.size(run) == self.min_lines) | (words >= self.min_words)
 
@@ -81,13 +108,29 @@ def _word_count(line: Column) -> Column:
     return F.when(uneven, F.size(F.split(line, "[ \t]+"))).otherwise(spaces + 1)
 
 
-def _winnow(rows: DataFrame, windows: _Windows) -> DataFrame:
-    """A row per window minimum: its `fingerprint`, and the numbered line hashes within reach as `context`."""
+def _hashed(rows: DataFrame, windows: _Windows) -> DataFrame:
+    """The `lines` of each row with an id, as their numbers and hashes, and their words where those matter."""
+
+    def described(line: Column, number: Column) -> Column:
+        words = [] if windows.min_words is None else [_word_count(line).alias("words")]
+        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), *words)
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    return rows.where("doc_id IS NOT NULL").select(*KEY, F.transform(trimmed, described).alias("lines"))
 
-    def hashed(line: Column, number: Column) -> Column:
-        # Every line that is not blank has a word, so there is nothing to count where one is enough.
-        words = F.lit(1) if windows.min_words == 1 else _word_count(line)
-        return F.struct(number.alias("line"), F.xxhash64(line).alias("hash"), words.alias("words"))
+
+def _not_blank(lines: Column | str) -> Column:
+    return F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
+
+
+def _lines_between(cuts: str) -> Column:
+    """The array `lines` without the ordered stretches from `first_line` to `last_line` in the array `cuts`."""
+    afters, befores = F.expr(f"array(-1) || {cuts}.last_line"), F.expr(f"{cuts}.first_line || array(size(lines))")
+    return F.flatten(F.zip_with(afters, befores, lambda after, before: F.slice("lines", after + 2, before - after - 1)))
+
+
+def _winnow(hashed: DataFrame, windows: _Windows) -> DataFrame:
+    """A row per window minimum: its `fingerprint`, and the numbered line hashes within reach as `context`."""
 
     def lowest(window: Column, before: Column) -> Column:
         return (before + F.array_position(window["hash"], F.array_min(window["hash"]))).cast("int")
@@ -97,10 +140,8 @@ def _winnow(rows: DataFrame, windows: _Windows) -> DataFrame:
         context = F.slice("lines", start, place + windows.min_lines - start)
         return F.struct(F.element_at("lines", place)["hash"].alias("fingerprint"), context.alias("context"))
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-    lines = F.filter(F.transform(trimmed, hashed), lambda line: line["hash"] != F.xxhash64(F.lit("")))
     minima = F.array_distinct(windows.each("lines", lowest))
-    return rows.select(*KEY, lines.alias("lines")).select(*KEY, F.inline(F.transform(minima, selected)))
+    return hashed.withColumn("lines", _not_blank("lines")).select(*KEY, F.inline(F.transform(minima, selected)))
 
 
 def _later_matches(positions: DataFrame, windows: _Windows) -> DataFrame:
@@ -145,24 +186,36 @@ def _runs(matches: DataFrame) -> DataFrame:
     return matches.groupBy(*KEY).agg(ordered).selectExpr(*KEY, longest).selectExpr(*KEY, merged)
 
 
-def _without_runs(rows: DataFrame, windows: _Windows) -> DataFrame:
-    positions = materialize(_winnow(rows.where("doc_id IS NOT NULL"), windows), "line-fingerprints")
-    between_runs = """
-        flatten(zip_with(
-            concat(array(-1), runs.last_line),
-            concat(runs.first_line, array(size(lines))),
-            (after, before) -> slice(lines, after + 2, before - after - 1)
-        ))
-    """
+def _single_lines(hashed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each document's lines outside its runs that have occurred before. No run holds a line's first occurrence."""
+    left = _not_blank(F.coalesce(_lines_between("runs"), "lines"))
+    lines = hashed.join(runs, KEY, "left").select(*KEY, F.inline(left))
+    placed = materialize(lines.select("hash", F.struct(*KEY, "line").alias("place")), "remaining-lines")
+    later = with_group_minimum(placed, ["hash"], "place", min_size=2).where("place > minimum").select("place.*")
+    return later.groupBy(*KEY).agg(F.array_sort(F.collect_set("line")).alias("single_lines"))
+
+
+def _shortened(rows: DataFrame, windows: _Windows, single_lines: bool) -> DataFrame:
+    hashed = materialize(_hashed(rows, windows), "line-hashes")
+    found = _runs(_later_matches(materialize(_winnow(hashed, windows), "line-fingerprints"), windows))
+    if single_lines:
+        runs = materialize(found, "line-runs")
+        found = runs.join(_single_lines(hashed, runs), KEY, "full")
+    else:
+        found = found.withColumn("single_lines", F.lit(None).cast("array<int>"))
+    as_runs = "transform(single_lines, line -> struct(line AS first_line, line AS last_line, doc_id AS source_doc_id))"
+    remaining = F.when(F.size("cuts") > 0, F.array_join(_lines_between("cuts"), "\n")).otherwise(F.col("text"))
     return (
-        rows.join(_runs(_later_matches(positions, windows)), KEY, "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .selectExpr(
+        rows.join(found, KEY, "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("runs", "single_lines")})
+        .withColumns({"lines": F.split("text", "\n"), "cuts": F.expr(f"sort_array(runs || {as_runs})")})
+        .select(
             "doc_id",
             "row",
-            f"if(runs IS NULL, text, array_join({between_runs}, '\\n')) AS text",
-            "bigint(coalesce(array_size(lines), 0)) AS n_lines",
-            "coalesce(aggregate(runs, 0L, (n, run) -> n + run.last_line - run.first_line + 1), 0) AS n_removed_lines",
-            "coalesce(runs, array()) AS runs",
+            remaining.alias("text"),
+            F.expr("bigint(coalesce(array_size(lines), 0)) AS n_lines"),
+            F.expr("aggregate(cuts, 0L, (n, cut) -> n + cut.last_line - cut.first_line + 1) AS n_removed_lines"),
+            "runs",
+            "single_lines",
         )
     )

@@ -89,8 +89,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that have occurred before, alone or in runs."""
-    return line_dedup.dedup_lines(read_table(spark, folder, "documents"), min_lines=2, min_words=1)
+    """Every document without its repeated runs of two lines or more, and then without its repeated single lines."""
+    docs = read_table(spark, folder, "documents")
+    return line_dedup.dedup_lines(docs, min_lines=2, min_words=None, single_lines=True)
 
 
 def round_trip_digests(spark: SparkSession, folder: str) -> DataFrame:

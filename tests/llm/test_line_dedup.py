@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bordereau.llm.documents import with_group_minimum
-from bordereau.llm.line_dedup import dedup_lines, drop_repeated_lines
+from bordereau.llm.line_dedup import dedup_lines, drop_repeated_lines, line_fingerprints
 from bordereau.llm.words import WHITE_SPACE
 from tests.llm.corpus import bag, documents, prose, with_odd_rows, words_of
 from tests.support.compare import plan_of, rows_of, settings
@@ -72,6 +72,25 @@ def test_with_one_word_enough_a_line_stays_only_where_it_first_occurs(spark):
     assert sorted(kept) == sorted({line.strip() for text in texts for line in text.split("\n")} - {""})
 
 
+def test_winnowing_finds_every_run_from_fewer_fingerprints_and_single_lines_go_afterwards(spark):
+    draw = random.Random(8)
+    blocks = ["\n".join(f"{block}.{line}" for line in range(draw.randint(1, 4))) for block in range(150)] + [""] * 10
+    texts = ["\n".join(draw.choices(blocks, k=draw.randint(1, 6))) for _ in range(100)]
+    rows = with_odd_rows(list(zip(draw.sample(range(999), 110), texts + texts[:10])), long_words=3000)
+    docs, filled = documents(spark, rows), sum(bool(line) for text in texts for line in text.split("\n"))
+    assert line_fingerprints(documents(spark, [*enumerate(texts)]), 2, None).count() < 0.65 * filled
+
+    result = dedup_lines(docs, 2, None, single_lines=True)
+    found = result.collect()
+    in_runs = Counter((row.doc_id, row.n_removed_lines - row.n_single_lines) for row in found)
+    assert in_runs == Counter((doc_id, gone) for doc_id, _, gone in plain_dedup(rows, 2).elements())
+    assert sum(gone for _, gone in in_runs) > 4 * sum(row.n_single_lines for row in found) > 0
+    assert Counter((row.doc_id, *words_of(row.text)) for row in found) == Counter(
+        (doc_id, *words_of(text)) for doc_id, text, _ in plain_dedup(rows, 1).elements()
+    )
+    assert not any(word in plan_of(result) for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
 def test_a_repeated_paragraph_goes_with_the_short_lines_that_repeat_beside_it(spark):
     fifty, forty_nine = (prose(random.Random(words), words, per_line=words) for words in (50, 49))
     first = f"{fifty}\nby Ann\n{forty_nine}"
@@ -112,8 +131,9 @@ def test_a_text_of_very_many_lines_and_runs_keeps_its_other_columns(spark):
     assert result.asDict() == source.asDict() | {"text": "0\na\nb\nc\n" + "".join(f"{n}\n" for n in range(1, 40_000))}
 
 
-def test_no_rows(spark):
-    assert dedup_lines(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("single_lines", [False, True])
+def test_no_rows(spark, single_lines):
+    assert dedup_lines(documents(spark, []), single_lines=single_lines).isEmpty()
 
 
 def test_a_group_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark):
