@@ -3,6 +3,7 @@
 Both zstandard dictionaries are trained on a bounded labelled sample. Scoring needs no shuffle.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,6 +17,8 @@ from bordereau.llm.documents import LabelledSample
 from bordereau.llm.fitting import minimize, sigmoid
 from bordereau.llm.tasks import per_text
 
+logger = logging.getLogger(__name__)
+
 DICTIONARY_BYTES = 112_640
 
 _LEVEL = 3
@@ -40,8 +43,9 @@ def train_dictionary(texts: Sequence[bytes]) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=256, d=8, level=_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(blocks)[-DICTIONARY_BYTES:]
+    except zstandard.ZstdError as refusal:
+        logger.warning("%d texts serve as their own dictionary: %s", len(texts), refusal)
+        return b"".join(blocks)
 
 
 def train_classifier(sample: LabelledSample) -> CompressionModel:
@@ -74,7 +78,8 @@ def classify(docs: DataFrame, model: CompressionModel, threshold: float = 0.3) -
     """Per row: `doc_id`, its `score` from 0 to 1, and `predicted`, which is 1 from `threshold` up and else 0.
 
     Only the text enters a score, whatever its length. Null and empty texts score like the shortest labelled ones.
-    Rows are scored one by one, so null and repeated ids pass through, and no rows give no rows.
+    Rows are scored one by one, so null and repeated ids pass through, and no rows give no rows. Other columns are
+    neither read nor returned.
     """
     scored = docs.select("doc_id", quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (scored["score"] >= threshold).cast("int"))

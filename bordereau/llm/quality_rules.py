@@ -30,8 +30,8 @@ _VERDICT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, content_share double, boilerplate_lines array<int>
 """
-_PASSAGE_LINES = 6
-_STARTER_TEXTS = 300
+# How many texts are made of the starter lines, and of how many lines at most.
+_STARTER_TEXTS, _STARTER_LINES = 300, 6
 
 
 def train_line_model(examples: Sequence[MarkedText]) -> Crf:
@@ -45,30 +45,28 @@ def train_line_model(examples: Sequence[MarkedText]) -> Crf:
 def marked_texts(sample: LabelledSample | None = None) -> list[MarkedText]:
     """Training texts where only whole documents are labelled, or nothing is.
 
-    Lines of good documents stand for content, and those of bad ones for boilerplate. Passages of both are
+    Lines of good documents stand for content, and those of bad ones for boilerplate. Whole texts of both are
     spliced, so that the field also learns changes of label. `starter_lines` add the furniture of web pages.
     """
     draw = random.Random(0)
     good, bad = (
-        ["\n".join(draw.sample(lines, draw.randint(1, _PASSAGE_LINES))) for _ in range(_STARTER_TEXTS)]
+        ["\n".join(draw.sample(lines, draw.randint(1, _STARTER_LINES))) for _ in range(_STARTER_TEXTS)]
         for lines in (starter_lines.CONTENT, starter_lines.BOILERPLATE)
     )
-    return list(_spliced(good + sample.good, bad + sample.bad, draw) if sample else _spliced(good, bad, draw))
+    if sample:
+        # Bad documents are usually the few, and are repeated until they weigh as much as the good ones.
+        good, bad = good + sample.good, bad + sample.bad * max(round(len(sample.good) / max(len(sample.bad), 1)), 1)
+    return list(_spliced(good, bad, draw))
 
 
 def _spliced(good: list[str], bad: list[str], draw: random.Random) -> Iterator[MarkedText]:
-    def passage(text: str) -> str:
-        lines = text.split("\n")
-        first = draw.randint(0, max(len(lines) - _PASSAGE_LINES, 0))
-        return "\n".join(lines[first : first + _PASSAGE_LINES])
-
     for text in bad:
-        yield [(passage(text), False)]
-    for content in map(passage, good):
+        yield [(text, False)]
+    for content in good:
         if draw.random() < 0.25:
             # Prose that is wrapped at a fixed width is still content, though few of its lines end a sentence.
-            content = passage(textwrap.fill(content, draw.choice([72, 200, 1000])))
-        before, after = ([(passage(draw.choice(bad)), False)] * (draw.random() < 0.2) for _ in range(2))
+            content = textwrap.fill(content, draw.choice([72, 200, 1000]))
+        before, after = ([(draw.choice(bad), False)] * (draw.random() < 0.2) for _ in range(2))
         yield [*before, (content, True), *after]
 
 
@@ -86,7 +84,7 @@ def check_quality(docs: DataFrame, model: Crf, min_content_share: float = 0.5) -
     is kept if content lines hold `min_content_share` of its word characters. `boilerplate_lines` count from 0.
 
     A null or blank text has all counts 0 and fails. Texts of any length are read whole. Rows are judged one by
-    one, so null and repeated ids pass through, and no rows give no rows.
+    one, so null and repeated ids pass through, and no rows give no rows. Other columns are neither read nor returned.
     """
     verdict = quality_verdict("text", model, min_content_share)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

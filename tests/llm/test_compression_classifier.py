@@ -1,14 +1,16 @@
 """The compression classifier, by held-out accuracy and on odd rows."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from bordereau.llm import presets
-from bordereau.llm.compression_classifier import classify, train_classifier
+from bordereau.llm.compression_classifier import classify, train_classifier, train_dictionary
 from bordereau.llm.documents import LabelledSample, labelled_sample
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.compare import frame, rows_of
@@ -48,6 +50,31 @@ def test_odd_rows_get_scores_and_the_end_of_a_text_counts(spark):
     assert classify(documents(spark, []), model).isEmpty()
 
 
+def test_scores_are_those_of_compressing_each_text_plainly(spark):
+    draw = random.Random(2)
+    bad, good = [prose(draw, 80).upper() for _ in range(30)], [prose(draw, 80) for _ in range(30)]
+    model, rows = train_classifier(LabelledSample(bad, good, 30, 90)), with_odd_rows([(0, bad[0]), (1, good[0])], 3000)
+    dictionaries = map(zstandard.ZstdCompressionDict, (model.bad, model.good))
+    compressors = [zstandard.ZstdCompressor(3, dictionary, write_dict_id=False) for dictionary in dictionaries]
+
+    def score(text: bytes) -> float:
+        blocks = [text[start : start + 256] for start in range(0, len(text), 256)]
+        as_bad, as_good = (sum(len(compressor.compress(block)) for block in blocks) for compressor in compressors)
+        saved, size = 100 * (as_bad - as_good), len(text) + 64
+        return 1 / (1 + math.exp(-model.weights @ [1, saved / size, saved / (as_bad + as_good + 64), 256 / size]))
+
+    found = rows_of(classify(documents(spark, [(number, text) for number, (_, text) in enumerate(rows)]), model))
+    assert [row[1] for row in found] == pytest.approx([score((text or "").encode()) for _, text in rows])
+
+
+def test_texts_that_train_no_dictionary_serve_whole_and_that_is_logged(monkeypatch, caplog):
+    def refuse(*_, **__):
+        raise zstandard.ZstdError("too few samples")
+
+    monkeypatch.setattr(zstandard, "train_dictionary", refuse)
+    assert train_dictionary([b"a" * 200_000, b"b"]) == b"a" * 200_000 + b"b" and "own dictionary" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("sample", "score"),
     [

@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter
+from itertools import compress
 
+import pyarrow as pa
 import pytest
 
 from bordereau.llm import presets
-from bordereau.llm.documents import labelled_sample
+from bordereau.llm.documents import LabelledSample, labelled_sample
+from bordereau.llm.lines import Lines
 from bordereau.llm.quality_rules import check_quality, drop_low_quality, marked_texts, train_line_model
 from tests.llm.corpus import bag, documents, with_odd_rows, words_of
 from tests.support.compare import plan_of, rows_of
@@ -63,3 +66,29 @@ def test_held_out_documents_are_judged_as_they_are_labelled(spark):
     assert "Exchange" not in plan_of(verdicts)
     outcomes = bag(verdicts.where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
+
+
+def test_the_model_is_trained_on_whole_texts():
+    good, bad = ("\n".join(f"{kind} line {number}." for number in range(200)) for kind in ("Good", "Bad"))
+    passages = [passage for example in marked_texts(LabelledSample([bad], [good], 1, 1)) for passage in example]
+    assert {(tuple(good.split()), True), (tuple(bad.split()), False)} <= {(tuple(t.split()), m) for t, m in passages}
+
+
+def test_the_preset_keeps_what_a_plain_decoding_keeps(spark):
+    model = presets.line_model(spark, supplied("sf0.01"))
+    change = {(False, True): model.enter[0], (True, False): model.leave[0]}
+
+    def kept(text: str) -> bool:
+        paths = [(0.0, ())]
+        for odds in Lines.of(pa.array([text])).features() @ model.node_weights:
+            paths = [
+                max((score + odds * mark + change.get((*path[-1:], mark), 0), (*path, mark)) for score, path in paths)
+                for mark in (False, True)
+            ]
+        sizes = [size for line in text.split("\n") if (size := len("".join(words_of(line))))]
+        return not plain_counts(text)[-1] and 2 * sum(compress(sizes, max(paths)[1])) >= sum(sizes)
+
+    rows = rows_of(presets.read_table(spark, supplied("sf0.01"), "documents"), "doc_id", "text")
+    verdicts = rows_of(presets.quality_verdicts(spark, supplied("sf0.01")), *COUNTS, "kept")
+    assert verdicts == [(doc_id, *plain_counts(text), kept(text)) for doc_id, text in rows]
+    assert any(not failed and not is_kept for *_, failed, is_kept in verdicts)
