@@ -29,7 +29,7 @@ def encode(docs: DataFrame, tokenizer: str, *, round_trip: bool = False, split_b
 
     No special token is added, and nothing is truncated or padded. `round_trip` adds the `decoded` ids in the same
     pass. A null or empty text has no ids. Texts and words may be of any length. Null and repeated ids pass
-    through, repeated rows stay repeated, and no rows give no rows.
+    through, repeated rows stay repeated, and no rows give no rows. Other columns are neither read nor returned.
     """
     check_supported(tokenizer)
     ddl = "doc_id long, n_tokens long, ids array<int>" + (", decoded string" if round_trip else "")

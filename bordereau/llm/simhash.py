@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.columns import collection_literal
 from bordereau.llm.arrays import ranges
-from bordereau.llm.documents import KEY, keyed, salt, unkeyed, with_group_minimum
+from bordereau.llm.documents import KEY, identity, is_cut_from, keyed, line_hashes, salt, unkeyed, with_group_minimum
 from bordereau.llm.tasks import per_text
 from bordereau.llm.words import Words
 from bordereau.operators.graph import connected_components
@@ -48,20 +48,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Fingerprints link if at most `max_distance` bits differ. Null and blank texts link through fingerprint 0, and
     texts of any length are read whole. Repeated rows and ids stay separate rows. A row without an id links like
-    any other, and a group of nothing else has a null `component_id`. No rows give no rows.
+    any other, and a group of nothing else has a null `component_id`. No rows give no rows. Other columns are
+    neither read nor returned.
     """
-    return _components(keyed(docs), shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+    prints = materialize(keyed(docs).select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
+    return _components(prints, KEY, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, uncut: DataFrame | None = None
+) -> DataFrame:
     """One row of each group of `near_duplicates`, with all its columns: that with the least id.
 
     A null id comes last, a tie goes to the text with the least hash, and of repeated rows one stays.
+
+    Deleting repeated lines leaves of a near copy just what makes it look new. Give the documents as they were before
+    as `uncut`, and the rows that were cut from a text under the same id are first thinned out by those texts.
     """
+    rows, order = keyed(docs).withColumn("key", identity()), [*KEY, "key"]
+    described = [fingerprint("text", shingle_words).alias("fingerprint")]
+    described += [] if uncut is None else [line_hashes("text").alias("lines")]
+    prints = materialize(rows.select(*order, *described), "simhash")
+    if uncut is not None:
+        sources = keyed(uncut).select("doc_id", *described).withColumnRenamed("lines", "source_lines").distinct()
+        traced = prints.drop("fingerprint").join(sources, "doc_id").where(is_cut_from("lines", "source_lines"))
+        earlier = materialize(traced.groupBy(order).agg(F.min("fingerprint").alias("fingerprint")), "simhash-uncut")
+        copies = _components(earlier, order, max_distance).where("NOT chosen").select("key")
+        prints = materialize(prints.drop("lines").join(copies, "key", "left_anti"), "simhash")
     # One key that is never null, and an inner join, let both steps share a single shuffle of the texts.
-    rows, key = keyed(docs), F.concat_ws(" ", *(F.col(name).cast("string") for name in KEY))
-    chosen = _components(rows, shingle_words, max_distance).where("chosen").select(key.alias("key")).distinct()
-    return unkeyed(rows.withColumn("key", key).dropDuplicates(["key"]).join(chosen, "key"))
+    chosen = _components(prints, order, max_distance).where("chosen").select("key").distinct()
+    return unkeyed(rows.dropDuplicates(["key"]).join(chosen, "key"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 64) -> DataFrame:
@@ -140,10 +156,10 @@ def _viable_pairs(buckets: DataFrame, prefixes: Column, max_distance: int) -> Da
     )
 
 
-def _components(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = materialize(rows.select(*KEY, fingerprint("text", shingle_words).alias("fingerprint")), "simhash")
+def _components(prints: DataFrame, order: list[str], max_distance: int) -> DataFrame:
+    """Gives stored fingerprints their `component_id`, and marks each component's first in `order` as `chosen`."""
     linked = connected_components(close_pairs(prints.select("fingerprint"), max_distance))
-    salted = salt(prints, "doc_id").withColumn("rank", F.expr("struct(doc_id IS NULL AS unnamed, doc_id, version)"))
+    salted = salt(prints, "doc_id").withColumn("rank", F.struct(F.isnull("doc_id").alias("unnamed"), *order))
     # A fingerprint that a third of the rows share meets its component as one row per salt.
     cells = (
         salted.groupBy("fingerprint", F.col("salt").alias("cell"))
@@ -153,7 +169,7 @@ def _components(rows: DataFrame, shingle_words: int, max_distance: int) -> DataF
     )
     leaders = with_group_minimum(materialize(cells, "simhash-cells"), ["component"], "best")
     return salted.join(leaders.withColumnRenamed("cell", "salt"), ["fingerprint", "salt"]).selectExpr(
-        *KEY, "fingerprint", "minimum.doc_id AS component_id", "rank = minimum AS chosen"
+        *order, "fingerprint", "minimum.doc_id AS component_id", "rank = minimum AS chosen"
     )
 
 

@@ -57,7 +57,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = 13, bucket_bytes: int
 
     A null text is empty, and texts of any length are read whole. Rows of one id do not remove from each other, so
     repeated rows get equal results. Rows without an id are left as they are and are no source. No rows give no
-    rows.
+    rows. Other columns are neither read nor returned.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

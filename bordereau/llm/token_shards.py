@@ -44,7 +44,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     A null or empty text is just `end_id`, and a text of any length lies whole in one frame. Every row is
     written: those without an id last, and those of one id in the order of their texts' hashes. No rows give an
-    empty manifest.
+    empty manifest. Columns other than `doc_id` and `text` are neither read nor written.
     """
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
     if target.is_file() or target.count():

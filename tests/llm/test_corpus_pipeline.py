@@ -1,12 +1,16 @@
 """Each stage's decisions on planted cases, and the whole run."""
 
 import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bordereau.llm import presets
 from bordereau.llm.tokenizer_files import load_tokenizer
 from bordereau.sources.scratch import materialize
-from tests.llm.corpus import CLASHING, bag, documents, prose, with_odd_rows
+from tests.llm.corpus import CLASHING, bag, documents, prose, with_odd_rows, words_of
 from tests.support.compare import frame
 
 
@@ -46,12 +50,46 @@ def test_each_stage_removes_its_own_cases(spark, definition, tmp_path):
 
 def test_short_headers_and_footers_go_in_the_stage_and_in_the_preset(spark, tmp_path):
     # The pages are made up for this test.
-    texts = ["Home\n\nNews\none\nBye", "Home\n\nNews\ntwo", "three\nBye", "four\nfive\nfour", "Bye"]
+    one, two, three, four = (prose(random.Random(seed), 10) for seed in range(4))
+    texts = [f"Home\n\nNews\n{one}\nBye", f"Home\n\nNews\n{two}", f"{three}\nBye", f"{four}\nfive\n{four}", "Bye"]
+    texts += [f"{prose(random.Random(5), 9)}\nBye", "Short from the start"]
     docs = write_corpus(spark, tmp_path, list(enumerate(texts)))
-    expected = list(enumerate([texts[0], "two", "three", "four\nfive", ""]))
+    expected = list(enumerate([texts[0], two, three, f"{four}\nfive", "", texts[5].removesuffix("\nBye"), texts[6]]))
+    assert sorted(bag(presets.deduplicated_lines(spark, str(tmp_path)), "doc_id", "text").elements()) == expected
     staged = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
-    for result in (staged, presets.deduplicated_lines(spark, str(tmp_path))):
-        assert sorted(bag(result, "doc_id", "text").elements()) == expected
+    assert sorted(bag(staged, "doc_id", "text").elements()) == expected[:4] + expected[6:]
+
+
+def test_deleted_lines_hide_neither_a_test_item_nor_a_near_copy(spark, tmp_path):
+    # The question is made up for this test.
+    draw, options = random.Random(2), "C. All of the above\nD. None of the above"
+    item, article = f"Which gas do plants take in?\nA. Carbon dioxide\nB. Neon\n{options}\nAnswer: A", prose(draw, 4000)
+    near_copy = article.replace(".\n", " indeed.\n", 2)
+    rows = [(1, f"{prose(draw, 60)}\n{options}"), (2, f"{prose(draw, 90)}\n{item}"), (3, article), (4, near_copy)]
+    rows += [(5, article), (6, f"{rows[0][1]}\nMy own words."), (7, f"{prose(draw, 60)}\n{options}")]
+    write_corpus(spark, tmp_path, rows, [(doc_id, 1) for doc_id, _ in rows], [(1, item)])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 3, 7]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows_that_are_not_the_folders(spark, tmp_path, name, stage):
+    draw = random.Random(3)
+    item, copied = prose(draw, 12), prose(draw, 40)
+    write_corpus(spark, tmp_path, [(0, copied), (1, copied), (2, item)], [(0, 1), (2, 1)], [(1, item)])
+    rows = with_odd_rows([*enumerate(prose(draw, 60) for _ in range(3)), (3, item)], long_words=15_000)
+    docs = documents(spark, rows).withColumn("n_chars", F.lit("many"))
+    result = stage(spark, docs, str(tmp_path))
+    found = result.collect()
+    if name != "bpe_encoding":
+        assert result.dtypes == docs.dtypes and {(row.n_chars, row.key) for row in found} == {("many", "key")}
+    gone = {
+        "quality_rules": [doc_id for doc_id, text in rows if len(words_of(text)) < 12],
+        "line_dedup": [2**63 - 1],
+        "simhash_near_dedup": [1, 9001, 9002, 2**63 - 1, None, None],
+        "benchmark_decontamination": [3],
+        "bpe_encoding": [],
+    }
+    assert Counter([row.doc_id for row in found] + gone[name]) == Counter(doc_id for doc_id, _ in rows)
 
 
 def test_empty_tables_from_the_command_line(spark, tmp_path):

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from bordereau.llm import presets
 from bordereau.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
@@ -66,6 +67,14 @@ def test_chains_of_edits_copies_and_odd_rows(spark):
     assert bag(kept, "doc_id", "fingerprint") == Counter({(row[2], "fingerprint") for row in expected})
 
 
+def test_texts_without_an_id_stay_apart_though_their_short_hashes_collide(spark):
+    texts = spark.range(400_000).selectExpr("concat('note ', md5(string(id))) AS text")
+    ends = texts.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    _, *colliding = ends.where("one != other").first()
+    kept = drop_near_duplicates(documents(spark, [(None, text) for text in colliding * 2]))
+    assert [text for text, in rows_of(kept, "text")] == colliding
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
