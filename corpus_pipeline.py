@@ -3,6 +3,9 @@
 A stage takes a session, the documents that the stage before kept, and the corpus folder, where it finds the
 labels and the benchmark. All but the last return the columns that they were given, extra ones of any name
 included. Every stage reads whole texts of any length, and gives no rows for no rows.
+
+Deleting lines disguises near copies and quoted test items. The two stages after line dedup therefore judge each row
+both as it is and by the text in the folder's documents that it was cut from.
 """
 
 import argparse
@@ -22,25 +25,29 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes every line that has occurred before, alone or in a run, and recounts `n_chars`.
+    """Deletes the runs and then the single lines that have occurred before, and drops what that leaves too short.
 
-    Every row stays, even if it is emptied. Null texts and rows without an id are unchanged, and repeated rows
-    are treated alike.
+    Null texts and rows without an id are unchanged, and repeated rows are treated alike. `n_chars` is recounted if it
+    is an INT or BIGINT; any other column of that name is left alone.
     """
-    shortened = line_dedup.drop_repeated_lines(docs, min_lines=2, min_words=1)
-    if "n_chars" not in docs.columns:
+    shortened = line_dedup.drop_repeated_lines(
+        docs, min_lines=2, min_words=None, single_lines=True, min_words_left=quality_rules.MIN_WORDS
+    )
+    if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return shortened
     return shortened.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group, that with the least id. Null and blank texts are one group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    uncut = presets.read_table(spark, sf_dir, "documents")
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2, uncut=uncut)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops every row whose text holds a benchmark item, whatever its id. Null and empty texts stay."""
-    return decontamination.drop_contaminated(docs, presets.read_table(spark, sf_dir, "benchmark"))
+    """Drops every row whose text holds a benchmark item, or did before it lost lines. Null texts stay."""
+    benchmark, uncut = (presets.read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, benchmark, uncut=uncut)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
