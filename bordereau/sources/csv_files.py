@@ -2,6 +2,7 @@
 
 An output is a folder of RFC 4180 files, each with a header. A null is an empty cell and an empty text is
 `""`. Spaces, quotes and line breaks are kept. A marker is written last and names the number of files.
+Outputs are staged, as `publishing` describes, so a rerun that fails leaves the last one whole.
 """
 
 import logging
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
+from bordereau.sources.publishing import current_version, publishing
 
 logger = logging.getLogger(__name__)
 
@@ -27,21 +29,20 @@ _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 
 
 def write_csv(rows: DataFrame, path: str, label: str = "output") -> None:
-    """Writes `rows` to the folder `path`, in place of an earlier output there.
+    """Writes `rows` to the folder `path`. They take the place of an earlier output only once all are written.
 
     `label` is kept in the marker, so that a later `is_complete` can tell whose output this is.
     """
-    folder = Location(rows.sparkSession, path)
-    folder.claim_for_output(rows, _FILES)
     writer = rows.write.options(**_DIALECT, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(folder.path, mode="overwrite")
-    (folder / f"{_WIDTH}{len(rows.columns)}").touch()
-    (folder / _marker(folder, label)).touch()
+    with publishing(path, _FILES, rows) as stage:
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).csv(stage.path)
+        (stage / f"{_WIDTH}{len(rows.columns)}").touch()
+        (stage / _marker(stage, label)).touch()
 
 
 def is_complete(spark: SparkSession, path: str, label: str = "*") -> bool:
     """Whether the folder holds every file of a finished output, with the given label if there is one."""
-    folder = Location(spark, path)
+    folder = current_version(spark, path)
     return folder.count(_marker(folder, label)) > 0
 
 
@@ -51,6 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A heading may repeat. Its later columns then get a number, as in `policy_id_2`, so that each can be selected, and
     keep their `heading` in their metadata.
     """
+    path = current_version(spark, path).path
     # Spark reads `""` as null too, unless some other text stands for null. This one occurs nowhere.
     reader = _reader(spark, path).options(nullValue=uuid.uuid4().hex, mode="FAILFAST")
     names = _distinct_names(schema.names)
@@ -67,6 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def count_records(spark: SparkSession, path: str) -> DataFrame:
     """One row whose `row_count` is the number of records in a finished output, whatever its columns."""
+    path = current_version(spark, path).path
     with_headers = _reader(spark, path).schema("first_cell string").csv(escape_glob(path), header=False)
     return with_headers.select((F.count("*") - Location(spark, path).count(_FILES)).alias("row_count"))
 

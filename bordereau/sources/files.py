@@ -25,6 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def hidden_sibling(self, purpose: str) -> Location:
+        """`.<name>.<purpose>` beside this file or folder, where readers of the parent folder overlook it."""
+        parent = Location(self.spark, self._handle.getParent().toString() or ".")
+        return parent / f".{self._handle.getName()}.{purpose}"
+
     def uri(self) -> str:
         """The absolute address, with the scheme of the file system that Spark would use."""
         return self._file_system.makeQualified(self._handle).toUri().toASCIIString()
@@ -57,6 +62,12 @@ class Location:
         """Creates an empty file. A marker that says everything in its name cannot be half written."""
         self._file_system.create(self._handle, True).close()
 
+    def rename(self, target: Location) -> None:
+        """Moves this file or folder to a free path, in one step where the file system can."""
+        self._file_system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def remove(self) -> None:
         """Deletes this file or folder. Only for one that the caller has just made itself."""
         self._file_system.delete(self._handle, True)
@@ -75,7 +86,7 @@ class Location:
         Spark's overwrite mode clears its target, so a mistyped path must fail before the write. The claim is a
         hidden file beside the folder, where it outlasts a write that stops halfway.
         """
-        claim = Location(self.spark, self._handle.getParent().toString() or ".") / f".{self._handle.getName()}.output"
+        claim = self.hidden_sibling("output")
         entries, expected = self.count(), self.count(f"{{{pattern},_*,.*.crc,.spark-staging-*}}")
         if self.is_file() or entries != expected or (entries and not claim.exists()):
             raise FileExistsError(f"{self.path} holds something other than an earlier output of this job")
