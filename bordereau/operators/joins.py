@@ -59,6 +59,30 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how, spread_by).drop("_salt")
 
 
+def balanced_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """`salted_lookup` that first looks for the hot values, in `rows` or in a table `like` them that is cheaper to read.
+
+    It does not look if Spark will broadcast `table` by its size, as nothing is shuffled then.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if _is_broadcast(table):
+        return lookup(rows, table, keys, how, spread_by)
+    hot = HotKeys.find(rows if like is None else like, keys[:1], spread_by)
+    return salted_lookup(rows, table, keys, hot.values[keys[0]], spread_by, how)
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values, null included, that would each overfill a task, for some key columns of one table."""

@@ -10,7 +10,7 @@ from bordereau.functions.validity import covers, issued, on_the_books, unreplace
 from bordereau.operators.fields import last_field_value
 from bordereau.operators.graph import connected_components
 from bordereau.operators.intervals import assign_spans, overlaps
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.plans.claims import incidents
 from bordereau.plans.custom_fields import policy_field_values
 from bordereau.sources.mart import Mart
@@ -28,13 +28,13 @@ def insured_value_accumulation(mart: Mart, as_of: int) -> DataFrame:
     policy_key, exposure_key = "policy_characteristics_locator", "exposure_characteristics_locator"
     territories = last_field_value(mart["policy_characteristics_fields"], policy_key, "territory", category)
     values = last_field_value(mart["exposure_characteristics_fields"], exposure_key, "insured_value", readable_amount)
+    segments = mart["peril_characteristics"]
     return (
-        mart["peril_characteristics"]
-        .where(on_the_books() & covers(as_of) & F.col(exposure_key).isNotNull())
+        segments.where(on_the_books() & covers(as_of) & F.col(exposure_key).isNotNull())
         .select("policy_locator", policy_key, exposure_key)
         .distinct()
-        .transform(lookup, mart.keyed("policy", "currency"), "policy_locator")
-        .transform(lookup, territories, policy_key, "left")
+        .transform(balanced_lookup, mart.keyed("policy", "currency"), "policy_locator", exposure_key, like=segments)
+        .transform(balanced_lookup, territories, policy_key, exposure_key, "left", like=segments)
         .transform(lookup, values, exposure_key, "left")
         .groupBy("territory", "currency")
         .agg(

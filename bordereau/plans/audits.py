@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, local_date
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.functions.validity import on_the_books
-from bordereau.operators.joins import lookup, salted_lookup
+from bordereau.operators.joins import balanced_lookup, lookup, salted_lookup
 from bordereau.operators.ordered import min_block_rows
 from bordereau.operators.sampling import stratified_sample
 from bordereau.plans.claims import incidents
@@ -53,12 +53,12 @@ def segment_consistency_audit(mart: Mart) -> DataFrame:
         "peril belongs to another exposure": "peril_owner != exposure_owner",
         "policy segment belongs to another policy": "policy_owner != policy_locator",
     }
-    rows = mart["peril_characteristics"].where(on_the_books())
-    rows = lookup(rows, mart.keyed("peril", "exposure_locator AS peril_owner"), "peril_locator", "left")
+    segments, perils = mart["peril_characteristics"], mart.keyed("peril", "exposure_locator AS peril_owner")
+    rows = lookup(segments.where(on_the_books()), perils, "peril_locator", "left", spread_by="locator")
     for level in ("exposure", "policy"):
         times = (f"{time}_timestamp AS {level}_{time}" for time in ("start", "end", "replaced"))
         upper = mart.keyed(f"{level}_characteristics", f"{level}_locator AS {level}_owner", *times)
-        rows = lookup(rows, upper, f"{level}_characteristics_locator", "left")
+        rows = balanced_lookup(rows, upper, f"{level}_characteristics_locator", "locator", "left", like=segments)
         findings[f"{level} segment is replaced"] = f"{level}_replaced IS NOT NULL"
         findings[f"starts before {level} segment"] = f"start_timestamp < {level}_start"
         findings[f"ends after {level} segment"] = f"end_timestamp > {level}_end"

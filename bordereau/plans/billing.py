@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DAY_MILLIS, DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.money import TOTAL, total_or_zero
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.ledger import amounts_by_type
 from bordereau.sources.mart import Mart
@@ -20,7 +20,8 @@ def invoices_as_of(mart: Mart, as_of: int, unearned_only: bool = False) -> DataF
     if unearned_only:
         running = mart["financial_transaction"].where((F.col("type") == "premium") & (F.col("end_timestamp") > as_of))
         invoices = invoices.join(running.selectExpr("invoice_locator AS locator").distinct(), "locator")
-    return lookup(invoices, mart.keyed("policy"), "policy_locator").orderBy("id").select("locator", "policy_locator")
+    known = balanced_lookup(invoices, mart.keyed("policy"), "policy_locator", "id", like=mart["invoice"])
+    return known.orderBy("id").select("locator", "policy_locator")
 
 
 def policy_invoice_transactions(mart: Mart, policy_locator: str) -> DataFrame:
@@ -94,7 +95,7 @@ def receivables_aging(mart: Mart, as_of: int) -> DataFrame:
         mart.keyed("invoice", "policy_locator", "due_timestamp", where=raised)
         .join(paid, "invoice_locator", "left_anti")
         .join(amounts, "invoice_locator", "left")
-        .transform(lookup, policy_books(mart), "policy_locator")
+        .transform(balanced_lookup, policy_books(mart), "policy_locator", "invoice_locator", like=mart["invoice"])
         .groupBy(*BOOK, bucket.otherwise("90+").alias("bucket"))
         .agg(F.count("*").alias("invoices"), total_or_zero("amount").alias("amount"))
     )
@@ -113,10 +114,11 @@ def payment_timeliness(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
         .groupBy("invoice_locator")
         .agg(F.min("posted_timestamp").alias("paid_at"))
     )
+    products = mart.keyed("policy", "product_name")
     per_delay = (
         mart.keyed("invoice", "policy_locator", "due_timestamp", where="due_timestamp IS NOT NULL")
         .join(first_payments, "invoice_locator", "left")
-        .transform(lookup, mart.keyed("policy", "product_name"), "policy_locator")
+        .transform(balanced_lookup, products, "policy_locator", "invoice_locator", like=mart["invoice"])
         .withColumn("due_month", month_number("due_timestamp", tz))
         .groupBy(*group, F.expr(f"floor((paid_at - due_timestamp) / {DAY_MILLIS}) AS delay"))
         .agg(

@@ -142,7 +142,7 @@ def reversal_chains(mart: Mart) -> DataFrame:
     chains = members.groupBy("root_locator").agg(
         F.max("is_orphan").alias("broken"), F.count("*").alias("chain_size"), total_or_zero("amount").alias("chain_net")
     )
-    return lookup(members, chains, "root_locator", "left").selectExpr(
+    return lookup(members, chains, "root_locator", "left", spread_by="locator").selectExpr(
         "locator", "root_locator", "depth", "coalesce(broken, true) AS broken", "chain_size", "chain_net"
     )
 
@@ -182,7 +182,8 @@ def sub_claims_with_cover(mart: Mart, *carried: str) -> DataFrame:
         CASE WHEN peril_locator IS NULL OR incident_timestamp IS NULL THEN 'unknown'
              WHEN intervals > 0 THEN 'covered' ELSE 'not covered' END
     """
-    return lookup(sub_claims, covering(sub_claims, segments, *incident, "issue"), incident, "left").selectExpr(
+    covered = covering(sub_claims, segments, *incident, "issue")
+    return lookup(sub_claims, covered, incident, "left", spread_by="claim_locator").selectExpr(
         *sub_claims.columns,
         "coalesce(intervals, 0) AS covering_segments",
         "best.locator AS peril_characteristics_locator",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, Months, instant_or_now, month_label
 from bordereau.functions.money import TOTAL, earned_premium_booked, earned_premium_unrounded, total_or_zero
 from bordereau.functions.validity import issued, on_the_books_at, unreplaced
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.operators.periods import totals_by_period
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
@@ -67,7 +67,7 @@ def earned_premium_monthly(mart: Mart, months: Months) -> DataFrame:
             }
         )
         .where("counts_from < counts_until")
-        .transform(lookup, policies, "policy_locator")
+        .transform(balanced_lookup, policies, "policy_locator", "locator", like=mart["peril_characteristics"])
         .withColumn("settles", F.expr("least(greatest(ended_by, counts_from), counts_until - 1)"))
         .withColumn("month", F.expr("explode(sequence(counts_from, settles))"))
         .withColumn("close", months.close("month"))

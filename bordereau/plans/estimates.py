@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DEFAULT_ZONE, month_label, month_number
 from bordereau.functions.validity import on_the_books
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.operators.ordered import OrderedGroups, running_sum
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
@@ -52,7 +52,7 @@ def approx_premium_quantiles(mart: Mart) -> DataFrame:
         mart["peril_characteristics"]
         .where(on_the_books() & F.col("premium").isNotNull())
         .transform(lookup, mart.keyed("peril", "name AS peril_name"), "peril_locator")
-        .transform(lookup, policy_books(mart), "policy_locator")
+        .transform(balanced_lookup, policy_books(mart), "policy_locator", "locator", like=mart["peril_characteristics"])
         .groupBy(F.struct(*BOOK, "peril_name").alias("cover"), "premium")
         .count()
         .transform(materialize, "premium-counts")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, quarter_label, quarter_number, quarter_start
 from bordereau.functions.money import TOTAL, prorate
 from bordereau.functions.validity import in_period, on_the_books
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.operators.latest import latest
 from bordereau.operators.periods import totals_by_period
 from bordereau.plans.books import BOOK, policy_books
@@ -198,7 +198,7 @@ def _earned_by_quarter(mart: Mart, start: int, end: int, tz: str) -> DataFrame:
     return (
         mart["peril_characteristics"]
         .where(on_the_books() & F.expr("start_timestamp < end_timestamp") & (begins < ends))
-        .transform(lookup, policy_books(mart), "policy_locator")
+        .transform(balanced_lookup, policy_books(mart), "policy_locator", "locator", like=mart["peril_characteristics"])
         .withColumn("accident", F.explode(F.sequence(quarter_number(begins, tz), quarter_number(ends - 1, tz))))
         .withColumn("earned", prorate("premium", in_quarter, F.expr("end_timestamp - start_timestamp")))
         .select(*BOOK, "accident", "earned")

@@ -119,7 +119,7 @@ def renewal_rate_change(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
     prices = (
         mart["peril_characteristics"]
         .where(issued() & F.expr("peril_locator IS NOT NULL AND premium > 0 AND start_timestamp < end_timestamp"))
-        .transform(lookup, modifications, "policy_modification_locator", "left")
+        .transform(lookup, modifications, "policy_modification_locator", "left", spread_by="peril_locator")
         .withColumn("price", prorate("premium", YEAR_MILLIS, F.expr("end_timestamp - start_timestamp")))
         .selectExpr(
             "peril_locator",

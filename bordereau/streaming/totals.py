@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DEFAULT_ZONE, format_date, local_date
 from bordereau.functions.money import TOTAL
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.plans.written import premium_movements
 from bordereau.sources.keyed_table import Layout
@@ -40,7 +40,7 @@ def ledger_daily_totals(postings: DataFrame, mart: Mart, output: str, tz: str =
 
     def reject(lines: DataFrame) -> DataFrame:
         reason = "if(posted_timestamp IS NULL, 'no posted time', 'no such policy') AS quarantine_reason"
-        matched = lookup(lines, policies, "policy_locator", "left")
+        matched = balanced_lookup(lines, policies, "policy_locator", "id", "left")
         return matched.where("posted_timestamp IS NULL OR has_policy IS NULL").selectExpr(*lines.columns, reason)
 
     return LiveTable(postings, output, _DAILY_TOTALS, prepare, reject, parameters={"tz": tz})

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 
 import duckdb
@@ -40,6 +41,21 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scanned(result: DataFrame, table: str, metric: str = "numOutputRows") -> int:
+    """Runs a result that was planned without adaptive execution, and totals a metric of its scans of one table."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    ours = (scan for scan in scans if scan.relation().location().rootPaths().head().getName().split(".")[0] == table)
+    return sum(scan.metrics().apply(metric).value() for scan in ours)
+
+
+def fullest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage gives."""
+    sizes = Counter(result.selectExpr("spark_partition_id()").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or chosen columns of them, as tuples in a fixed order with nulls first."""
     return _in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
