@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
 from bordereau.sources.files import Location, replace_parquet
+from bordereau.sources.layout import LEDGER, POSTED_MONTH, arranged, parquet_options
 from bordereau.sources.mart import Mart
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.schemas import TABLE_SCHEMAS
@@ -45,6 +46,9 @@ def mart_load(mart: Mart, output: str, with_policyholders: bool = False, with_re
     that lead nowhere. Every schema is checked before anything is replaced, and `read_tables` refuses the
     folder until a load has finished. The register of policyholders and the log of case reserves usually come
     from other systems, so they are copied only on request.
+
+    The ledger is divided by month, segments are clustered by their period, and locators get Bloom filters, so that
+    reports on the loaded mart read little of it.
     """
     spark = mart.spark
     on_request = {"policyholder": with_policyholders, "reserve_version": with_reserves}
@@ -57,20 +61,25 @@ def mart_load(mart: Mart, output: str, with_policyholders: bool = False, with_re
 
 def _load_table(table: str, rows: DataFrame, output: str) -> dict:
     """Writes a table and its quarantine, counting the rows on their way to the files."""
-    read, loaded, quarantined = Observation(), Observation(), Observation()
-    count, usable = F.count("*").alias("rows"), F.col("quarantine_reason") == ""
-    marked = rows.withColumn("quarantine_reason", _quarantine_reason(table))
-    kept = marked.observe(read, count).where(usable).drop("quarantine_reason")
-    if table == "financial_transaction":
-        # Late postings spoil the time range of every Parquet page. Sorted, a period's report skips the other pages.
-        kept = kept.sortWithinPartitions("posted_timestamp")
-    replace_parquet(kept.observe(loaded, count), f"{output}/{table}")
+    marked, usable = rows.withColumn("quarantine_reason", _quarantine_reason(table)), F.col("quarantine_reason") == ""
+    read, loaded = rows.count(), _write_arranged(table, marked.where(usable).drop("quarantine_reason"), output)
     # A clean table is not scanned again, but its quarantine is still emptied.
-    rejected = marked.limit(0) if read.get == loaded.get else marked.where(~usable).hint("rebalance")
-    replace_parquet(rejected.observe(quarantined, count), f"{output}/quarantine/{table}")
-    logger.info("%s: %d rows loaded, %d quarantined", table, loaded.get["rows"], quarantined.get["rows"])
-    counts = {"rows_read": read, "rows_loaded": loaded, "rows_quarantined": quarantined}
-    return {"table_name": table} | {name: seen.get["rows"] for name, seen in counts.items()}
+    rejected, seen = marked.limit(0) if read == loaded else marked.where(~usable).hint("rebalance"), Observation()
+    replace_parquet(rejected.observe(seen, F.count("*").alias("rows")), f"{output}/quarantine/{table}")
+    logger.info("%s: %d rows loaded, %d quarantined", table, loaded, seen.get["rows"])
+    return {"table_name": table, "rows_read": read, "rows_loaded": loaded, "rows_quarantined": seen.get["rows"]}
+
+
+def _write_arranged(table: str, rows: DataFrame, output: str) -> int:
+    folder, seen = Location(rows.sparkSession, f"{output}/{table}"), Observation()
+    folder.claim_for_output(rows, f"part-*.parquet,{POSTED_MONTH}=*")
+    writer = arranged(table, rows).observe(seen, F.count("*").alias("rows")).write
+    writer = writer.options(**parquet_options(table), partitionOverwriteMode="static")
+    writer.parquet(folder.path, mode="overwrite", partitionBy=POSTED_MONTH if table == LEDGER else None)
+    if table == LEDGER and not seen.get["rows"]:
+        # Without a month there is no file to tell a reader the columns.
+        rows.limit(0).write.parquet(folder.path, mode="append")
+    return seen.get["rows"]
 
 
 def _quarantine_reason(table: str) -> Column:

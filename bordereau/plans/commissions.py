@@ -22,9 +22,8 @@ def payable_commissions(mart: Mart, start: int, end: int) -> DataFrame:
     peril = Window.partitionBy("peril_locator")
     is_premium = F.col("type") == "premium"
     return (
-        mart["financial_transaction"]
+        mart.invoiced_lines(invoices)
         .where("type IN ('premium', 'commission')")
-        .transform(lookup, invoices, "invoice_locator")
         .transform(lookup, mart.keyed("peril_characteristics", "peril_locator"), "peril_characteristics_locator")
         .groupBy("peril_locator", "type", "commission_recipient")
         .agg(total("amount").alias("amount"))
@@ -63,9 +62,8 @@ def commission_statements(mart: Mart, month: str | None = None, tz: str = DEFAUL
         paid &= in_period("updated_timestamp", year_so_far.start, year_so_far.end)
     recipient_year = Window.partitionBy("commission_recipient", "currency", F.expr("month div 12")).orderBy("month")
     totals = (
-        mart["financial_transaction"]
+        mart.invoiced_lines(mart.keyed("invoice", "updated_timestamp", where=paid))
         .where("type = 'commission'")
-        .transform(lookup, mart.keyed("invoice", "updated_timestamp", where=paid), "invoice_locator")
         .groupBy("policy_locator", "commission_recipient", month_number("updated_timestamp", tz).alias("month"))
         .agg(F.sum("amount").alias("amount"))
         .transform(lookup, mart.keyed("policy", "currency"), "policy_locator")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, quarter_label, quarter_number
 from bordereau.functions.money import TOTAL, total_or_zero
 from bordereau.functions.validity import in_period
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import balanced_lookup, lookup
 from bordereau.operators.ordered import OrderedGroups, position, running_sum
 from bordereau.plans.books import BOOK, policy_books
 from bordereau.sources.mart import Mart
@@ -34,11 +34,10 @@ def amounts_by_type() -> dict[str, Column]:
 
 def financial_transactions(mart: Mart, start: int, end: int, invoiced_only: bool = False) -> DataFrame:
     """The ledger lines posted in the period, with their policy's product and currency."""
-    lines = _posted(mart, start, end)
+    lines = mart.posted_lines(start, end)
     if invoiced_only:
         lines = lines.where("invoice_locator IS NOT NULL")
-    policies = policy_books(mart)
-    return lookup(lines, policies, "policy_locator").select(*_POSTING, *_POSTED_FOR)
+    return balanced_lookup(lines, policy_books(mart), "policy_locator", "id").select(*_POSTING, *_POSTED_FOR)
 
 
 def paid_financial_transactions(mart: Mart, start: int, end: int) -> DataFrame:
@@ -62,11 +61,9 @@ def paid_financial_transactions(mart: Mart, start: int, end: int) -> DataFrame:
     peril_segments = mart.keyed("peril_characteristics", "exposure_characteristics_locator")
     exposure_segments = mart.keyed("exposure_characteristics", "exposure_locator AS exposure_id")
     return (
-        mart["financial_transaction"]
-        .transform(lookup, payments, "invoice_locator")
-        .transform(lookup, paid_invoices, "invoice_locator")
+        mart.invoiced_lines(payments, paid_invoices)
         .transform(lookup, modifications, "policy_modification_locator")
-        .transform(lookup, policy_books(mart), "policy_locator")
+        .transform(balanced_lookup, policy_books(mart), "policy_locator", "id", like=mart["financial_transaction"])
         .transform(lookup, peril_segments, "peril_characteristics_locator", "left", spread_by="id")
         .transform(lookup, exposure_segments, "exposure_characteristics_locator", "left", spread_by="id")
         .select(
@@ -91,7 +88,7 @@ def transaction_financial_impact(mart: Mart, product: str, start: int, end: int)
     policies = mart.keyed("policy", *BOOK, where=F.col("product_name") == product)
     modifications = mart.keyed("policy_modification", "name AS modification_name", "type AS modification_type")
     return (
-        _posted(mart, start, end)
+        mart.posted_lines(start, end)
         .groupBy("policy_locator", "policy_modification_locator")
         .agg(*(total_or_zero(value).alias(name) for name, value in amounts.items()))
         .transform(lookup, policies, "policy_locator")
@@ -138,7 +135,3 @@ def tax_and_fee_summary(mart: Mart, tz: str = DEFAULT_ZONE) -> DataFrame:
         )
         .withColumn("quarter", quarter_label("quarter"))
     )
-
-
-def _posted(mart: Mart, start: int, end: int) -> DataFrame:
-    return mart["financial_transaction"].where(in_period("posted_timestamp", start, end))

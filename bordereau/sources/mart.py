@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bordereau.operators.joins import lookup, with_children
+from bordereau.functions.validity import in_period
+from bordereau.operators.joins import lookup, salted_lookup, with_children
 from bordereau.sources.files import IncompleteOutputError, escape_glob
+from bordereau.sources.layout import LEDGER, POSTED_MONTH, month_folder
 from bordereau.sources.run_log import RunLog
 from bordereau.sources.schemas import LEVELS, TABLE_SCHEMAS, conform
 
+# A ledger in buckets of its invoice has this table property. It lists the invoices too large for one task, as JSON.
+HOT_INVOICES = "bordereau.hotInvoices"
+
 # The names that the columns of a claim and of its sub-claim take when they share a row.
 CLAIM_LINE_FROM_CLAIM = {
     "locator": "claim_locator",
@@ -55,6 +61,14 @@ class Mart:
         rows = self[table] if where is None else self[table].where(where)
         return rows.selectExpr(f"locator AS {table}_locator", *columns)
 
+    def posted_lines(self, start: int, end: int) -> DataFrame:
+        """The ledger lines posted in the period."""
+        return self[LEDGER].where(in_period("posted_timestamp", start, end))
+
+    def invoiced_lines(self, *by_invoice: DataFrame) -> DataFrame:
+        """The ledger, joined on `invoice_locator` to each of some selections of invoices or payments."""
+        return reduce(lambda lines, table: lookup(lines, table, "invoice_locator"), by_invoice, self[LEDGER])
+
     def custom_fields(self) -> DataFrame:
         """The field rows of all three levels, keyed by `entity` and `characteristics_locator`."""
         return self._stack(
@@ -85,21 +99,55 @@ class Mart:
         return reduce(DataFrame.unionByName, parts)
 
 
+class _FolderMart(Mart):
+    """Opens only the months of a period where the ledger is divided by month."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, lambda table: self._stored(table).drop(POSTED_MONTH), folder)
+        self._stored = cache(self._read)
+
+    def posted_lines(self, start: int, end: int) -> DataFrame:
+        lines = self._stored(LEDGER).where(in_period("posted_timestamp", start, end))
+        if POSTED_MONTH in lines.columns:
+            lines = lines.where(F.col(POSTED_MONTH).between(month_folder(start), month_folder(end - 1)))
+        return lines.drop(POSTED_MONTH)
+
+    def _read(self, table: str) -> DataFrame:
+        return conform(table, self.spark.read.parquet(escape_glob(f"{self.source}/{table}")), TABLE_SCHEMAS[table])
+
+
+class _CatalogMart(Mart):
+    """Joins the ledger to invoices and payments bucket by bucket where `publish_catalog` has stored them so."""
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        super().__init__(spark, self._read, namespace)
+
+    def invoiced_lines(self, *by_invoice: DataFrame) -> DataFrame:
+        if (hot := self._hot_invoices) is None:
+            return super().invoiced_lines(*by_invoice)
+        # A bucket is one task, so the lines of a hot invoice are left out of it and salted.
+        key = "invoice_locator"
+        in_buckets, salted = self[LEDGER].where(~F.col(key).isin(hot)), self[LEDGER].where(F.col(key).isin(hot))
+        for table in by_invoice:
+            in_buckets, salted = in_buckets.join(table, key), salted_lookup(salted, table, [key], hot, "id")
+        return in_buckets.unionByName(salted) if hot else in_buckets
+
+    @cached_property
+    def _hot_invoices(self) -> list[str] | None:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.source}.{LEDGER}").collect())
+        return json.loads(properties.get(HOT_INVOICES, "null"))
+
+    def _read(self, table: str) -> DataFrame:
+        return conform(table, self.spark.table(f"{self.source}.{table}"), TABLE_SCHEMAS[table])
+
+
 def read_tables(spark: SparkSession, folder: str) -> Mart:
     """A mart kept as one Parquet folder per table, which is what `jobs.load.mart_load` publishes."""
     if RunLog(spark, folder).interrupted() is not None:
         raise IncompleteOutputError(f"the last load of {folder} has not finished")
-
-    def open_table(table: str) -> DataFrame:
-        return conform(table, spark.read.parquet(escape_glob(f"{folder}/{table}")), TABLE_SCHEMAS[table])
-
-    return Mart(spark, open_table, folder)
+    return _FolderMart(spark, folder)
 
 
 def read_catalog(spark: SparkSession, namespace: str) -> Mart:
     """A mart kept as the tables or views of one namespace in Spark's catalog."""
-
-    def open_table(table: str) -> DataFrame:
-        return conform(table, spark.table(f"{namespace}.{table}"), TABLE_SCHEMAS[table])
-
-    return Mart(spark, open_table, namespace)
+    return _CatalogMart(spark, namespace)

@@ -32,7 +32,7 @@ MAY, JUNE = to_epoch_millis("2022-05-01"), to_epoch_millis("2022-06-01")
 
 
 def data_files(folder):
-    return set(folder.rglob("part-*"))
+    return set(folder.rglob("part-*")) - set(folder.glob(".*.versions/*/part-*"))
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -100,9 +100,9 @@ def test_a_stopped_batch_is_completed_and_a_finished_one_is_redone(spark, tmp_pa
         return exports.export_report_batch(read_extract(spark, folder), product, EXPORT_START, EXPORT_END, str(output))
 
     def stop_and_list_finished_files(product):
-        with stopping_before_marker("*/financial_txns_*"):
+        with stopping_before_marker("*/.financial_txns_*/_*"):
             run(product)
-        assert data_files(unfinished) and not is_complete(spark, str(unfinished))
+        assert not unfinished.exists() and not is_complete(spark, str(unfinished))
         return data_files(output) - data_files(unfinished)
 
     of_another_product = stop_and_list_finished_files("homeowners")
@@ -146,10 +146,10 @@ def test_a_load_quarantines_with_reasons_keeps_extra_columns_and_replaces_the_la
 
 
 def test_the_loaded_ledger_is_in_time_order_within_each_file(mart_of, tmp_path):
-    lines = [{"id": n, "policy_locator": "P", "posted_timestamp": at} for n, at in enumerate([JUNE, MAY, JUNE + 1])]
+    lines = [{"id": n, "policy_locator": "P", "posted_timestamp": at} for n, at in enumerate([JUNE + 1, MAY, JUNE])]
     mart_load(mart_of(financial_transaction=lines), str(tmp_path))
-    (file,) = data_files(tmp_path / "financial_transaction")
-    assert pq.read_table(file)["id"].to_pylist() == [1, 0, 2]
+    files = sorted(data_files(tmp_path / "financial_transaction"))
+    assert [pq.read_table(file)["id"].to_pylist() for file in files] == [[1], [2, 0]]
 
 
 def test_a_load_writes_nothing_if_any_table_breaks_its_schema(spark, tmp_path):
