@@ -1,10 +1,12 @@
 """Publishes a snapshot of the mart in Spark's catalog, laid out for repeated reporting.
 
 The field tables are the widest in the mart, and every coverage report groups them by segment. Stored in buckets of
-that key, they are shuffled once here instead of once per report. The other tables are joined on several keys, some
-of them hot, so they stay unbucketed and free to be split.
+that key, they are shuffled once here instead of once per report. The ledger, the invoices and the payments share
+buckets of the invoice, so the lines of a period's invoices are found without shuffling the ledger of all dates. The
+other tables are joined on several keys, some of them hot, so they stay unbucketed and free to be split.
 """
 
+import json
 import logging
 import re
 from functools import reduce
@@ -13,20 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
-from bordereau.sources.mart import Mart
+from bordereau.operators.joins import HotKeys
+from bordereau.sources.layout import LEDGER, arranged, parquet_options
+from bordereau.sources.mart import HOT_INVOICES, Mart
 from bordereau.sources.schemas import LEVELS, MART_SCHEMAS, TABLE_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
-BUCKET_KEYS = {f"{level}_characteristics_fields": f"{level}_characteristics_locator" for level in LEVELS}
+BUCKET_KEYS = {
+    **{f"{level}_characteristics_fields": f"{level}_characteristics_locator" for level in LEVELS},
+    LEDGER: "invoice_locator",
+    "invoice": "locator",
+    "invoice_payment": "invoice_locator",
+}
 
 
 def publish_catalog(mart: Mart, namespace: str, buckets: int, with_reserves: bool = False) -> DataFrame:
     """Copies all 19 tables unchanged into a new `namespace`, and returns the number of rows in each.
 
-    `read_catalog` opens the copy. Choose `buckets` so that the largest field table has about 200 MB in each. Nothing
-    is ever replaced: give each snapshot, and each attempt at one, a namespace of its own. `with_reserves` adds the
-    log of case reserves.
+    `read_catalog` opens the copy. Choose `buckets` so that the ledger has about 200 MB in each. Nothing is ever
+    replaced: give each snapshot, and each attempt at one, a namespace of its own. `with_reserves` adds the log of
+    case reserves.
     """
     if not re.fullmatch(r"\w+(\.\w+)*", namespace):
         raise ValueError(f"{namespace!r} is not a plain namespace")
@@ -38,12 +47,30 @@ def publish_catalog(mart: Mart, namespace: str, buckets: int, with_reserves: boo
 
     def publish(table: str) -> DataFrame:
         rows, name = checked[table], f"{namespace}.{table}"
-        if key := BUCKET_KEYS.get(table):
+        if table == LEDGER:
+            _publish_ledger(rows, name, buckets)
+        elif key := BUCKET_KEYS.get(table):
             # Without this shuffle every task would write a file into every bucket.
-            rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key).saveAsTable(name, format="parquet")
+            writer = rows.hint("rebalance", buckets, key).write.bucketBy(buckets, key)
+            writer.saveAsTable(name, format="parquet", **parquet_options(table))
         else:
-            rows.write.saveAsTable(name, format="parquet")
+            arranged(table, rows).write.saveAsTable(name, format="parquet", **parquet_options(table))
         logger.info("published %s", name)
         return spark.table(name).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
 
     return reduce(DataFrame.union, run_together(spark, publish, tables))
+
+
+def _publish_ledger(lines: DataFrame, name: str, buckets: int) -> None:
+    """Writes the ledger in time order within each bucket, and records its hot invoices for the readers.
+
+    The lines of those, and the unbilled ones, get files of their own, which many tasks write and a join skips.
+    """
+    key = BUCKET_KEYS[LEDGER]
+    hot = [invoice for invoice in HotKeys.find(lines, [key], "id").values[key] if invoice is not None]
+    apart = F.isnull(key) | F.col(key).isin(hot)
+    for part in (lines.where(~apart).hint("rebalance", buckets, key), lines.where(apart).hint("rebalance")):
+        writer = part.write.bucketBy(buckets, key).sortBy("posted_timestamp")
+        writer.saveAsTable(name, format="parquet", mode="append", **parquet_options(LEDGER))
+    listed = json.dumps(hot).replace("\\", "\\\\").replace("'", "\\'")
+    lines.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{HOT_INVOICES}' = '{listed}')")

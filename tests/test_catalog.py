@@ -1,14 +1,19 @@
 """A snapshot in the catalog gives the same reports, with fewer shuffles."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from bordereau import read_catalog, read_extract
 from bordereau.equivalent_sql import statements
 from bordereau.jobs.catalog import publish_catalog
+from bordereau.plans.commissions import payable_commissions
 from bordereau.plans.coverage import all_policies, on_risk
+from bordereau.plans.ledger import paid_financial_transactions
 from bordereau.sample_parameters import AS_OF, PERIOD_END, PRODUCT
-from tests.support.compare import assert_matches_sql, plan_of, rows_of
+from tests.support.book import INVOICE, line
+from tests.support.compare import assert_matches_sql, fullest_task_share, plan_of, rows_of, settings
 
 SQL = statements("bordereau.plans")
 
@@ -34,6 +39,33 @@ def test_coverage_reports_do_not_shuffle_the_field_tables(spark, awkward_extract
     assert_matches_sql(all_policies(snapshot, PRODUCT, AS_OF, PERIOD_END), SQL["all_policies"], awkward_extract)
 
 
+@pytest.mark.parametrize(("report", "tables"), [(paid_financial_transactions, 3), (payable_commissions, 2)])
+def test_the_ledger_meets_its_invoices_without_a_shuffle_or_a_runtime_filter(
+    spark, awkward_extract, row_counts, as_on_a_cluster, report, tables
+):
+    with settings(spark, {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}):
+        result = report(read_catalog(spark, "snapshot"), AS_OF, PERIOD_END)
+        lines = plan_of(result).splitlines()
+    join = next(number for number, text in enumerate(lines) if re.search(r"Join \[invoice_locator", text))
+    depths = [len(re.match(r"\W*", text)[0]) for text in lines[join:]]
+    below = "\n".join(lines[join : join + next(n for n, depth in enumerate(depths) if n and depth <= depths[0])])
+    assert "financial_transaction" in below and below.count("Bucketed: true") == tables and "Exchange" not in below
+    assert_matches_sql(result, SQL[report.__name__], awkward_extract)
+
+
+def test_a_hot_invoice_is_taken_out_of_its_bucket_and_salted(spark, book, as_on_a_cluster):
+    locators = ["it's \\ hot", None, *(f"I{number}" for number in range(200))]
+    lines = [line(n, 1, invoice_locator=locators[n % 3 if n % 3 < 2 else 2 + n % 200]) for n in range(6000)]
+    invoices = [INVOICE | {"locator": locator, "id": number} for number, locator in enumerate(locators) if locator]
+    extract = book(financial_transaction=lines, invoice=invoices)
+    assert ("financial_transaction", 6000) in rows_of(publish_catalog(extract, "skewed", buckets=8))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        marts = read_catalog(spark, "skewed"), extract
+        bucketed, plain = (mart.invoiced_lines(mart.keyed("invoice", "status")) for mart in marts)
+        assert fullest_task_share(bucketed) < 0.15 < 0.5 <= fullest_task_share(plain)
+        assert rows_of(bucketed, *plain.columns) == rows_of(plain)
+
+
 def test_an_existing_namespace_is_left_alone(spark, empty_extract, row_counts):
     with pytest.raises(AnalysisException, match="already exists"):
         publish_catalog(read_extract(spark, empty_extract), "snapshot", buckets=8)
