@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import os
 import re
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,13 @@ from bordereau.sources.database import Database, read_database
 from bordereau.sources.extract import read_extract, stream_extract_table
 from bordereau.sources.files import IncompleteOutputError, replace_parquet
 from bordereau.sources.mart import Mart, read_catalog, read_tables
+from bordereau.sources.publishing import OutputCheckError
 from bordereau.sources.schemas import SchemaError
 from bordereau.sources.scratch import temporary_tables
 from bordereau.streaming.live_table import LiveTable
 
-_INSTANTS = {"as_of", "start", "end", "known_at", "train_before", "through"}
+_INSTANTS = {"as_of", "start", "end", "known_at", "train_before", "through", "cutoff"}
+_SECRET = "BORDEREAU_SECRET"
 
 # The parameters through which streaming jobs take their input, and the extract table that feeds each.
 _STREAMS = {
@@ -41,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("bordereau").setLevel(logging.INFO)
     try:
         _run(options)
-    except (FileExistsError, FileNotFoundError, IncompleteOutputError, SchemaError) as problem:
+    except (FileExistsError, FileNotFoundError, IncompleteOutputError, OutputCheckError, SchemaError) as problem:
         parser.exit(1, f"bordereau {options.command}: {problem}\n")
 
 
@@ -96,8 +100,10 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         source.add_argument("--database", action="store_true", help="read the mart from $BORDEREAU_DB_URL")
     if parameters.keys() & {"mart", "database"}:
         parser.add_argument("--connections", type=int, default=8, help="database connections per table (default 8)")
+    if "secret" in parameters:
+        parser.epilog = f"The secret is read from ${_SECRET}, since other users can see a command line."
     for name, parameter in parameters.items():
-        if name not in {"spark", "mart", "database", "tz", *_STREAMS}:
+        if name not in {"spark", "mart", "database", "secret", "tz", *_STREAMS}:
             parser.add_argument(f"--{name.replace('_', '-')}", **_option_of(parameter))
     parser.add_argument("--tz", default=DEFAULT_ZONE, help=f"zone of dates (default --tz={DEFAULT_ZONE})")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result there instead of showing its start")
@@ -127,6 +133,8 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession):
         return _open_mart(options, spark)
     if name == "database":
         return Database.from_environment(pieces=options.connections)
+    if name == "secret":
+        return os.environ.get(_SECRET) or sys.exit(f"bordereau {options.command}: set ${_SECRET}")
     if name in _STREAMS:
         return stream_extract_table(spark, options.extract, _STREAMS[name])
     value = getattr(options, name)

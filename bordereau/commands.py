@@ -10,8 +10,12 @@ from bordereau.jobs import (
     journal,
     ledger_archive,
     load,
+    masking,
     pricing_experience,
+    renewal_features,
+    retention,
     segment_history,
+    star_schema,
     statements,
 )
 from bordereau.models import predictions, relativities, unusual_payments
@@ -126,6 +130,10 @@ JOBS = (
     exports.export_report_batch,
     journal.general_ledger_journal,
     pricing_experience.pricing_experience_table,
+    star_schema.ledger_star_schema,
+    renewal_features.renewal_feature_table,
+    retention.mart_retention_archive,
+    masking.masked_mart_copy,
     load.mart_load,
     catalog.publish_catalog,
     database_extract.database_table_extract,

@@ -5,10 +5,21 @@ Each writes below a fresh folder in the cluster's shared scratch space and retur
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bordereau.jobs import exports, journal, ledger_archive, load, pricing_experience, statements
+from bordereau.jobs import (
+    exports,
+    journal,
+    ledger_archive,
+    load,
+    masking,
+    pricing_experience,
+    renewal_features,
+    retention,
+    star_schema,
+    statements,
+)
 from bordereau.operators.fields import fold_field_columns
 from bordereau.plans.coverage import ALL_POLICIES_COLUMNS, ON_RISK_COLUMNS
-from bordereau.sample_parameters import AS_OF, EXPORT_END, EXPORT_START, HISTORY, PRODUCT
+from bordereau.sample_parameters import AS_OF, EXPORT_END, EXPORT_START, HISTORY, MIDDLE_OF_2022, PRODUCT, SAMPLE_SECRET
 from bordereau.sources.extract import read_extract
 from bordereau.sources.scratch import new_folder
 
@@ -73,3 +84,23 @@ def pricing_experience_table(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_incremental_export(spark: SparkSession, folder: str) -> DataFrame:
     """Archives the whole ledger in three runs, and totals the archive per month."""
     return ledger_archive.ledger_incremental_export(read_extract(spark, folder), new_folder(spark, "archive"), runs=3)
+
+
+def ledger_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the policy versions and the ledger's facts, and totals the facts per version."""
+    return star_schema.ledger_star_schema(read_extract(spark, folder), new_folder(spark, "star-schema"))
+
+
+def renewal_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes every renewal with its account's record of the year before."""
+    return renewal_features.renewal_feature_table(read_extract(spark, folder), new_folder(spark, "renewals"))
+
+
+def mart_retention_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives the policies that had expired by the middle of 2022, and counts the rows of both copies."""
+    return retention.mart_retention_archive(spark, folder, MIDDLE_OF_2022, new_folder(spark, "retention"))
+
+
+def masked_mart_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the tables with personal data, masked under the sample secret, and lists the masked values."""
+    return masking.masked_mart_copy(spark, folder, SAMPLE_SECRET, new_folder(spark, "masked"))

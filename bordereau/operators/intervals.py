@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.operators.joins import lookup
-from bordereau.operators.ordered import OrderedGroups, max_before, running_max, running_sum
+from bordereau.operators.ordered import OrderedGroups, following, max_before, previous, running_max, running_sum
 from bordereau.sources.scratch import materialize
 
 _HAS_LENGTH = "start_timestamp < end_timestamp"
@@ -103,6 +103,38 @@ def covering(points: DataFrame, intervals: DataFrame, key: str, instant: str, pr
     )
 
 
+def prevailing_periods(intervals: DataFrame, key: str, state: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Each key's longest unbroken periods, `valid_from` to `valid_to`, in which the columns `state` stay the same.
+
+    Where intervals overlap, the greatest by the columns `precedence`, which must tell them apart, gives the state.
+    Nulls in a state are values.
+    """
+    ranked = intervals.where(_HAS_LENGTH).withColumn("bid", F.struct(*precedence, F.struct(*state).alias("state")))
+    ranked = materialize(ranked.select(key, "start_timestamp", "end_timestamp", "bid").dropna(), "stated-intervals")
+    bounds = ranked.selectExpr(key, "explode(array(start_timestamp, end_timestamp)) AS valid_from").distinct()
+    covered = covering(bounds, ranked, key, "valid_from", "bid").select(key, "valid_from", "best.state")
+    # The state is null from a bound at which cover ends.
+    states = materialize(bounds.join(covered, [key, "valid_from"], "left"), "states")
+    compared = OrderedGroups.of(states, [key], ["valid_from"]).scan(before=previous(F.struct("state"))).to_frame()
+    changes = materialize(compared.where("NOT state <=> before.state").drop("before"), "state-changes")
+    periods = OrderedGroups.of(changes, [key], ["valid_from"]).scan(valid_to=following("valid_from")).to_frame()
+    return periods.where("state IS NOT NULL").select(key, "valid_from", "valid_to", "state.*")
+
+
+def with_period_start(rows: DataFrame, periods: DataFrame, key: str, instant: str, identity: str) -> DataFrame:
+    """Adds to every row the `valid_from` of its key's period that holds its `instant`, or null if none does.
+
+    A key's periods must not overlap, and `identity` tells the rows apart. The rows are shuffled once.
+    """
+    known = periods.dropna(subset=key)
+    openings = known.selectExpr(key, f"valid_from AS {instant}", "struct(valid_from, valid_to) AS _opens")
+    # At one instant a period comes before the rows, as its `identity` is null.
+    events = OrderedGroups.of(rows.unionByName(openings, allowMissingColumns=True), [key], [instant, identity])
+    swept = events.scan(_period=running_max("_opens")).to_frame().where("_opens IS NULL")
+    start = F.when(F.col(instant) < F.col("_period.valid_to"), F.col("_period.valid_from"))
+    return swept.withColumn("valid_from", start).drop("_opens", "_period")
+
+
 def _nodes_of_ranks(rows: DataFrame) -> DataFrame:
     """One row per node that holds `rank`, but for node 0, which no range can fill because there is no rank 0."""
     return _per_level(rows, "rank").withColumn("node", F.expr("shiftright(rank, level)"))

@@ -25,6 +25,9 @@ EXPORT_END = 1864596800000
 # A reinsurance layer: of each claim, the 40,000 above the first 10,000.
 RETENTION, LAYER_LIMIT = 10_000, 40_000
 
+# Known to everyone, so tokens made with it hide nothing.
+SAMPLE_SECRET = "example-secret"
+
 FIELD_COLUMNS = (
     "policy_channel",
     "policy_discount",

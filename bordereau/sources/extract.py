@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,12 +85,13 @@ def read_extract(spark: SparkSession, folder: str) -> Mart:
     A table that lacks a declared column, or has it in another type, raises `SchemaError` when it is first
     used. Extra columns are let through.
     """
+    return ExtractMart(spark, partial(read_extract_table, spark, folder), folder)
 
-    def open_packed(table: str) -> DataFrame:
-        location = _locate(spark, folder, table)
-        return spark.read.schema(_checked_schema(location, table)).parquet(escape_glob(location.path))
 
-    return ExtractMart(spark, open_packed, folder)
+def read_extract_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One table of an extract as it was delivered, stacked and nested, after the check of its schema."""
+    location = _locate(spark, folder, table)
+    return spark.read.schema(_checked_schema(location, table)).parquet(escape_glob(location.path))
 
 
 def stream_extract_table(
