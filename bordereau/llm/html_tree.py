@@ -36,6 +36,8 @@ _ENDED_BY = {
 _VOID = frozenset("area base br col embed img input link meta source track wbr".split())
 # Elements that show no text, and may hold others of their kind.
 _UNSHOWN = frozenset(["svg", "template"])
+# Inline elements whose tag alone says something about their text.
+_TELLING = frozenset("audio canvas code label object video".split())
 # Their names describe the whole page, which the root stands for.
 _PAGE = frozenset(["html", "head", "body"])
 NAMING = ("class", "id", "role")
@@ -170,7 +172,7 @@ class _Builder:
                 self._push(tag, attributes)
         elif tag in _VOID or tag in _PAGE:
             self.add_text(" " if tag == "br" else "")
-        elif tag == "code" or is_custom(tag) or is_hidden(attributes) or not attributes.keys().isdisjoint(NAMING):
+        elif tag in _TELLING or is_custom(tag) or is_hidden(attributes) or not attributes.keys().isdisjoint(NAMING):
             if wraps_blocks:
                 self._awaited[end] = self._push(tag, attributes), self._holders, self._line
                 self._holders = []

@@ -1,6 +1,6 @@
 """Describes the nodes of parsed pages to the tree model: their markup, their surroundings and their text.
 
-Sizes enter only as smooth shares, so no threshold tips a page over. Comments and hidden text count towards no
+Sizes enter only as smooth shares, so no threshold tips a page over. Comments, asides and hidden text count towards no
 ancestor, so however much of them a page has, the rest is described alike.
 """
 
@@ -23,6 +23,7 @@ from bordereau.llm.page_marks import (
     HEADER,
     HEADINGS,
     HIDDEN,
+    INSERT,
     TITLE,
     TOPIC,
     opening_heading,
@@ -43,81 +44,127 @@ _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.sp
 _INLINE, _APART = LOOSE_KINDS = len(_KINDS), len(_KINDS) + 1
 EDGE_KINDS = len(_KINDS) + len(LOOSE_KINDS)
 
+# Unlike `CONTENT` itself, this mark passes into boxes. Text with it weighs this much more in a share of the page.
+_CLAIMED, _CLAIMED_WEIGHT = TOPIC << 1, 30
+_UNCOUNTED = COMMENTS | ASIDE | HIDDEN
 _SENTENCE_ENDS = (".", "!", "?", '"', "”", "。")
 
 
 def page_forest(pages: Sequence[Sequence[Node]]) -> Forest:
     """The nodes of all pages, one page after the other."""
-    offsets = offsets_of([len(page) for page in pages])
-    page_of = owners(offsets)
-    described = np.array([row for page in pages for row in _describe(page)], np.int64).reshape(-1, 11).T
-    parents, box, topic = described[:3] + offsets[page_of]
-    depths, kinds, own, marks, is_part = described[3:8]
-    tree = Forest(np.zeros((len(kinds), 0)), parents, depths, kinds)
-    counts = np.column_stack([*described[8:], own & TITLE > 0, own & CONTENT > 0, own & ARTICLE > 0])
-    chars, link_chars, sentences, titles, entries, articles = _totals(tree, counts, own & (COMMENTS | HIDDEN) == 0).T
-
-    def has(mark: int, among: np.ndarray = marks) -> np.ndarray:
-        return among & mark > 0
-
-    def on_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(page_of, values)[page_of]
-
-    is_text, is_inline, plain = kinds == _KIND_OF_TAG[TEXT], kinds == _INLINE, chars - link_chars
-    share = plain / np.maximum(plain[offsets[page_of]], 1) * ~has(COMMENTS | HIDDEN)
-    links = link_chars / np.maximum(chars, 1)
-    # A form, or a layout named after its sidebar, may wrap the whole page.
-    may_wrap = has(FURNITURE | FORM) & ~has(COMMENTS | ASIDE)
-    readable = plain * (is_text & ~has(HEADER | TITLE | HIDDEN))
-    running_text = readable * np.where(has(BOX), may_wrap * share[box] ** 4, 1)
-
-    def outside(mark: int, held: np.ndarray) -> np.ndarray:
-        """For a node apart from this mark, nearly 1 if the page gives the mark to a fair share of its running text."""
-        inside = 16 * on_page(running_text * has(mark))
-        return inside / np.maximum(inside + on_page(running_text * ~has(mark)), 1) * (~has(mark) & (held == 0))
-
-    marked = [has(mark) for mark in (CONTENT, ARTICLE, BOX, FURNITURE, FORM, COMMENTS, ASIDE, HEADER, TITLE, HIDDEN)]
-    marked += [has(HEADER) & has(CONTENT), has(BOX) & has(ARTICLE), has(BOX) & has(CONTENT)]
-    all_boxed = 50 / (50 + on_page(readable * ~has(BOX)))
-    of_box = [titles[box] > 0, share[box], share[box] * all_boxed, share[box] * has(CONTENT), has(ARTICLE, own[box])]
-    marked += [may_wrap * hint for hint in (*of_box, has(CONTENT, marks[parents[box]]))]
-    of_topic = [1, is_part[topic], links[topic], (entries[topic] > 0) & ~has(CONTENT, own[topic])]
-    marked += [has(TOPIC) * hint for hint in (*of_topic, has(CONTENT, marks[topic]))]
-    marked += [outside(ARTICLE, articles), outside(CONTENT, entries)]
+    nodes = _Nodes(pages)
+    is_inline, is_empty = nodes.kinds == _INLINE, (nodes.kinds != _INLINE) & (nodes.chars == 0)
     # The marks are scaled up, so that the ridge penalty holds them back less than the weaker hints of the wording.
-    shared = [*(3 * hint for hint in marked), marks & ~CODE == 0, links, plain / (plain + 100)]
-    in_paragraph = kinds[parents] == _KIND_OF_TAG["p"]
-    placing = [in_paragraph, in_paragraph * links, depths <= 2]
+    marked = [3 * hint for hint in (*_marks(nodes), *_topic_hints(nodes), *_article_hints(nodes))]
+    shared = [*marked, nodes.links, nodes.plain / (nodes.plain + 100)]
+    in_paragraph = nodes.kinds[nodes.parents] == _KIND_OF_TAG["p"]
     by_role = (
-        (is_text, [*shared, *placing, sentences > 0]),
-        (is_inline, [3 * has(mark, own) for mark in (BOX | HIDDEN, TOPIC)]),
-        (~is_text & ~is_inline, [*shared, share, depths == 0, titles > 0]),
+        (nodes.is_text, [*shared, in_paragraph, in_paragraph * nodes.links, nodes.depths <= 2, nodes.sentences > 0]),
+        (is_inline, [3 * (nodes.own & mark > 0) for mark in (BOX | HIDDEN, TOPIC)]),
+        (~nodes.is_text & ~is_inline, [*shared, nodes.share, nodes.depths == 0, nodes.titles > 0]),
     )
-    edge_kinds = np.where(~is_inline & (has(BOX | HIDDEN, own) | (chars == 0)), _APART, kinds)
+    edge_kinds = np.where(is_empty | ~is_inline & (nodes.own & (BOX | HIDDEN) > 0), _APART, nodes.kinds)
     features = [np.column_stack(hints) * role[:, None] for role, hints in by_role]
-    features += [np.eye(EDGE_KINDS)[edge_kinds], 3 * (~is_inline & (chars == 0))[:, None]]
-    return Forest(np.hstack(features), parents, depths, edge_kinds)
+    features += [np.eye(EDGE_KINDS)[edge_kinds], 3 * is_empty[:, None]]
+    return Forest(np.hstack(features), nodes.parents, nodes.depths, edge_kinds)
+
+
+class _Nodes:
+    """An array per property. `box`, `topic` and `article` are the nearest node with such a mark, or else the root."""
+
+    def __init__(self, pages: Sequence[Sequence[Node]]):
+        offsets = offsets_of([len(page) for page in pages])
+        self._pages = owners(offsets)
+        described = np.array([row for page in pages for row in _describe(page)], np.int64).reshape(-1, 12).T
+        self.parents, self.box, self.topic, self.article = described[:4] + offsets[self._pages]
+        self.depths, self.kinds, self.own, self.marks, self.is_part = described[4:9]
+
+        weight = (described[9] - described[10]) * np.where(self.has(_CLAIMED), _CLAIMED_WEIGHT, 1)
+        weight *= ~self.has(HEADER | TITLE) & ((self.own[self.box] & INSERT == 0) | self.has(CONTENT))
+        counts = [*described[9:], *(self.own & mark > 0 for mark in (TITLE, CONTENT, ARTICLE))]
+        tree = Forest(np.column_stack([weight, *counts]), self.parents, self.depths, self.kinds)
+        weight, *totals = _totals(tree, counted=self.own & _UNCOUNTED == 0).T
+        self.chars, link_chars, self.sentences, self.titles, self.entries, self.articles = totals
+
+        self.is_text, self.plain = self.kinds == _KIND_OF_TAG[TEXT], self.chars - link_chars
+        self.links = link_chars / np.maximum(self.chars, 1)
+        self.share = weight / np.maximum(weight[offsets[self._pages]], 1) * ~self.has(_UNCOUNTED)
+        self.wrapping = self._wrapping()[self.box] * (self.has(BOX) & ~self.has(ASIDE))
+        self.unboxed = np.where(self.has(BOX), self.wrapping, 1) * ~self.has(HIDDEN)
+        self.running_text = self.plain * (self.is_text & (self.has(_CLAIMED) | ~self.has(HEADER))) * self.unboxed**4
+
+    def has(self, mark: int) -> np.ndarray:
+        return self.marks & mark > 0
+
+    def on_page(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the total of its page."""
+        return np.bincount(self._pages, values)[self._pages]
+
+    def _wrapping(self) -> np.ndarray:
+        """For a box, from 0 to 1, how much it looks like a wrapper of the main text, as a form around a page is.
+
+        That takes most of the text, and next to none loose around it. A title or a mark of content allows more.
+        """
+        direct = self.share * (self.is_text & ~self.has(TOPIC))
+        around = np.bincount(self.box, direct * self.has(BOX), len(direct))[self.box[self.parents]]
+        boxed = np.maximum(1 - self.on_page(direct * ~self.has(BOX)) - around, 0)
+        strictness = 16 / np.where(self.titles > 0, 6, 1) / np.where(self.entries > 0, 6, 1)
+        share = np.where(self.own & COMMENTS, self.titles > 0, self.share**2 / (self.share**2 + (1 - self.share) ** 2))
+        holds_main = (self.titles > 0) & (self.entries > 0) & (self.own & COMMENTS == 0)
+        return ((self.own & (FURNITURE | FORM | CONTENT) > 0) | holds_main) * share * boxed**strictness
+
+
+def _marks(nodes: _Nodes) -> list[np.ndarray]:
+    passed = [nodes.has(mark) for mark in (HEADER, TITLE, HIDDEN)] + [nodes.has(HEADER) & nodes.has(CONTENT)]
+    content, unmarked = nodes.has(_CLAIMED), ~nodes.has(_CLAIMED | HEADER)
+    if_unboxed = [content, content * nodes.links, nodes.has(ARTICLE), unmarked, unmarked * nodes.links]
+    if_boxed = [1, *(nodes.own[nodes.box] & mark > 0 for mark in (FURNITURE, INSERT, FORM, CONTENT)), nodes.wrapping]
+    return [*passed, *(nodes.unboxed * hint for hint in if_unboxed), *((1 - nodes.unboxed) * hint for hint in if_boxed)]
+
+
+def _topic_hints(nodes: _Nodes) -> list[np.ndarray]:
+    """Whether what may be a part of the article is built like one, or like a list of links or of comments."""
+    has_entries = (nodes.entries > 0) & (nodes.own & CONTENT == 0)
+    hints = [nodes.is_part, nodes.links, has_entries, nodes.has(_CLAIMED), nodes.has(ARTICLE)]
+    return [nodes.has(TOPIC), *(nodes.has(TOPIC) * hint[nodes.topic] for hint in hints)]
+
+
+def _article_hints(nodes: _Nodes) -> list[np.ndarray]:
+    """Whether a node's article is just a teaser, or the node lies apart from what the page marks as its content."""
+    untitled = nodes.has(ARTICLE) & (nodes.titles[nodes.article] == 0)
+    content = nodes.has(_CLAIMED) & ~nodes.has(_UNCOUNTED)
+    title_elsewhere = nodes.on_page(nodes.has(TITLE) & content) > 0
+    share = nodes.plain[nodes.article] / np.maximum(nodes.on_page(nodes.running_text * content), 1)
+    minor = untitled * title_elsewhere * (1 - np.minimum(share, 1) ** 2)
+    running_text = nodes.running_text * (1 - minor) ** 4 * (nodes.has(ARTICLE) | ~nodes.has(TOPIC))
+
+    def outside(mark: int, held: np.ndarray) -> np.ndarray:
+        inside, others = (nodes.on_page(running_text * where) for where in (nodes.has(mark), ~nodes.has(mark)))
+        return inside / np.maximum(inside + others / 16, 1) * (~nodes.has(mark) & (held == 0))
+
+    return [minor, outside(ARTICLE, nodes.articles), outside(_CLAIMED, nodes.entries)]
 
 
 def _describe(nodes: Sequence[Node]) -> Iterator[tuple]:
-    """Per node: its parent, its nearest box and topic, depth and kind, own and passed-down marks, and its own text."""
-    passed = [(0, 0, 0)]
-    yield (0,) * 11
+    """Per node: its parent and nearest marked nodes, depth and kind, own and passed-down marks, and its own text."""
+    passed = [(0, 0, 0, 0)]
+    yield (0,) * 12
     for place, node in enumerate(nodes[1:], 1):
-        above, box, topic = passed[node.parent]
-        own = own_marks(nodes, place, bool(above & CODE))
-        # All marks are passed down, but a box inside the content is not content on that account.
-        marks = own | (above & ~CONTENT if own & BOX else above)
-        box, topic = place if own & BOX else box, place if own & TOPIC else topic
-        passed.append((marks, box, topic))
+        marks, *nearest = passed[node.parent]
+        if own := own_marks(nodes, place, bool(marks & CODE)):
+            # All marks are passed down, but a box inside the content is not content on that account.
+            marks = own | (marks & ~CONTENT if own & BOX else marks) | (_CLAIMED if own & CONTENT else 0)
+            nearest = [place if own & mark else above for mark, above in zip((BOX, TOPIC, ARTICLE), nearest)]
+        passed.append((marks, *nearest))
         is_part = own & TOPIC and (node.tag in HEADINGS or node.tag == "section" or opening_heading(nodes, place))
         kind, text = _INLINE if node.inline else _KIND_OF_TAG.get(node.tag, 0), node.text if node.runs else ""
         wording = len(text), min(node.link_chars, len(text)), text.endswith(_SENTENCE_ENDS)
-        yield node.parent, box, topic, node.depth, kind, own, marks, bool(is_part), *wording
+        yield node.parent, *nearest, node.depth, kind, own, marks, bool(is_part), *wording
 
 
-def _totals(tree: Forest, values: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Adds the `values` of each `counted` node, with all that it has gathered, to those of its parent."""
+def _totals(tree: Forest, counted: np.ndarray) -> np.ndarray:
+    """Adds the features of each `counted` node, with all that it has gathered, to those of its parent."""
+    totals = tree.features.copy()
     for nodes in reversed(tree.levels()):
-        np.add.at(values, tree.parents[nodes], values[nodes] * counted[nodes, None])
-    return values
+        np.add.at(totals, tree.parents[nodes], totals[nodes] * counted[nodes, None])
+    return totals

@@ -1,15 +1,17 @@
 """What the tag and the names of an element suggest about it. These marks are evidence for a model, not verdicts."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import takewhile
 
 from bordereau.llm.html_tree import NAMING, Node, is_custom, is_hidden
 
-# `TOPIC` is for a name that sounds like furniture, but may as well give a subject or a state.
-CONTENT, ARTICLE, FURNITURE, COMMENTS, ASIDE, FORM, HEADER, TITLE, HIDDEN, TOPIC, CODE = (1 << bit for bit in range(11))
+# `FURNITURE` may be a layout that is named after a part, as in `sidebar-layout`. An `INSERT` is named for itself.
+CONTENT, ARTICLE, FURNITURE, INSERT, COMMENTS, ASIDE, FORM, HEADER, TITLE, HIDDEN, CODE = (1 << n for n in range(11))
+# For a name that sounds like furniture, but may as well give the subject of a part of the article.
+TOPIC = CODE << 1
 # An element with one of these marks seems to box its text off from the main text.
-BOX = FURNITURE | COMMENTS | ASIDE | FORM
+BOX = FURNITURE | INSERT | COMMENTS | ASIDE | FORM
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -18,7 +20,9 @@ _TAG_MARKS = {
     "main": CONTENT,
     "header": HEADER,
     "h1": TITLE,
-    "form": FORM,
+    **dict.fromkeys(["form", "label"], FORM),
+    # Their text shows only where a browser cannot play them.
+    **dict.fromkeys(["audio", "canvas", "object", "video"], HIDDEN),
     **dict.fromkeys(["code", "pre"], CODE),
     **dict.fromkeys(["nav", "aside", "footer", "menu", "dialog", "button"], ASIDE),
 }
@@ -28,13 +32,18 @@ _WORD_MARKS = {
     **dict.fromkeys("header masthead".split(), HEADER),
     **dict.fromkeys(
         """
-        ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary
-        consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal login menu modal nav navbar
-        navigation newsletter notice pager pagination popup promo recommended related search share sharing side
-        sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+        breadcrumb breadcrumbs complementary contentinfo foot footer legal login menu nav navbar navigation pager
+        pagination recommended related search share sharing side sidebar social toolbar topbar widget
         """.split(),
         FURNITURE,
     ),
+    **dict.fromkeys(
+        """
+        ad ads adsbygoogle advert adverts advertisement advertising alert banner consent cookie cookies copyright dialog
+        disclaimer gdpr modal newsletter notice popup promo signup sponsor sponsored subscribe
+        """.split(),
+        INSERT,
+    ),
     **dict.fromkeys("comment commentlist comments discussion disqus replies reply respond responses".split(), COMMENTS),
 }
 # Those of them that also head the parts of an article.
@@ -43,6 +52,8 @@ _EVERYDAY = frozenset("consent discussion foot legal recommended related respons
 _QUALIFIERS = frozenset("category cat tag topic format has is no not with without".split())
 # Nor does a name that ends in one of these.
 _STATES = frozenset("allowed closed disabled enabled free open".split())
+# Classes by which common style sheets hide an element.
+_HIDING = frozenset("d-none hidden screen-reader-text sr-only visually-hidden".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -53,16 +64,21 @@ def own_marks(nodes: Sequence[Node], place: int, in_code: bool) -> int:
     if not node.attributes and not custom:
         return marks
     names = [(name, source) for source in NAMING for name in node.attributes.get(source, "").split()]
-    for name, source in () if in_code else names + [(node.tag, "tag")] * custom:
+    names += [(node.tag, "tag")] * custom
+    if (label := node.attributes.get("aria-label", "")).isalpha():
+        names.append((label, "aria-label"))
+    for name, source in () if in_code else names:
         words = _words(name)
         said = _word_marks(words)
         if said & BOX and _names_a_subject(nodes, place, words, source == "id"):
             marks |= TOPIC
+        elif said == FURNITURE and _WORD_MARKS.keys() >= set(words):
+            marks |= INSERT
         elif said:
             meant = 0 if words[-1] in _STATES else _word_marks(takewhile(lambda word: word not in _QUALIFIERS, words))
             # One name stands for one thing, and `post-comments` is no post.
             marks |= meant & ~CONTENT if meant & BOX else meant
-    return marks | HIDDEN * is_hidden(node.attributes)
+    return marks | HIDDEN * (is_hidden(node.attributes) or node.attributes.get("class") in _HIDING)
 
 
 def opening_heading(nodes: Sequence[Node], place: int) -> str:
@@ -74,15 +90,22 @@ def opening_heading(nodes: Sequence[Node], place: int) -> str:
 def _names_a_subject(nodes: Sequence[Node], place: int, words: list[str], is_id: bool) -> bool:
     node = nodes[place]
     if not _word_marks(set(words) - _EVERYDAY) & BOX:
-        return is_id or node.inline or node.tag == "section"
+        return (is_id or node.inline or node.tag == "section") and not _opens_with_entries(nodes, place)
     # Anchors are made from the words of a heading, whatever those are.
     from_heading = set(words) - _WORD_MARKS.keys() and set(words) <= set(_words(opening_heading(nodes, place)))
     return is_id and (node.tag in HEADINGS or bool(from_heading) and not _word_marks(words) & COMMENTS)
 
 
+def _opens_with_entries(nodes: Sequence[Node], place: int) -> bool:
+    """Whether, after a heading perhaps, an element goes on with a comment or another article."""
+    inside = list(takewhile(lambda node: node.depth > nodes[place].depth, nodes[place + 1 : place + 8]))
+    words = {word for node in inside for word in _words(node.attributes.get("class", ""))}
+    return any(node.tag == "article" for node in inside) or bool(_word_marks(words - _EVERYDAY) & COMMENTS)
+
+
 def _words(name: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
-def _word_marks(words) -> int:
+def _word_marks(words: Iterable[str]) -> int:
     return sum({_WORD_MARKS.get(word, 0) for word in words})

@@ -18,6 +18,13 @@ _WRAPPERS = (
 )
 _ARTICLE_CLASSES = ("tag-cookies", "comments-open", "with-ads", "sponsored", "social", "search-result")
 _PART_IDS = ("responses", "legal-history", "side-notes", "related-work", "informed-consent")
+# Lists of other articles, and their entries.
+_TEASERS = (
+    ("{}", '<article class="post related">{}</article>'),
+    ("{}", '<div class="promo story">{}</div>'),
+    ('<div class="recommended">{}</div>', "<article>{}</article>"),
+)
+_UNNAMED_TEASERS = (("<section>{}</section>", "<article>{}</article>"), ("{}", '<article class="card">{}</article>'))
 # Inline markup within the text of an article, and inline furniture.
 _INLINE_CONTENT = (
     '<span class="term">{}</span>',
@@ -32,11 +39,12 @@ _INLINE_FURNITURE = (
     '<a class="share" href="/share" data-content="0">{}</a>',
     '<span class="comment-count" data-content="0">{}</span>',
     '<span hidden data-content="0">{}</span>',
+    '<label data-content="0">{} <input></label>',
     '<inline-ad data-content="0">{}</inline-ad>',
 )
 
 
-def starter_pages(count: int = 500, seed: int = 0) -> list[str]:
+def starter_pages(count: int = 700, seed: int = 0) -> list[str]:
     """`count` pages; the same ones for the same `seed`."""
     draw = random.Random(seed)
     return [_Layout(draw).page() for _ in range(count)]
@@ -52,6 +60,9 @@ class _Layout:
         self._style = draw.choice(["semantic", "named", "bare"])
         self._marks_article = self._style != "bare" and draw.random() < 0.7
         self._article_tag = draw.choice(["article", "article", "main"])
+        self._title_tag = draw.choice(["h1", "h1", "h1", "h2", None])
+        # Only beside such an article can a teaser or a comment be told from it without a telling name.
+        self._stands_out = self._marks_article and self._title_tag == "h1"
 
     def page(self) -> str:
         if self._draw.random() < 0.15:
@@ -62,10 +73,10 @@ class _Layout:
         if self._draw.random() < 0.04:
             return self._sometimes(0.5, header) + self._insert() + self._sometimes(0.5, footer)
         column = self._article() + self._sometimes(0.5, self._comments()) + self._sometimes(0.3, self._insert())
-        if self._style != "bare":
-            column += self._sometimes(0.2, self._discussion()) + self._sometimes(0.15, self._teaser())
+        if self._marks_article:
+            column += self._sometimes(0.2, self._discussion()) + self._sometimes(0.3, self._teasers())
         if self._marks_article and (self._style, self._article_tag) == ("semantic", "article"):
-            column += self._sometimes(0.3, self._unmarked_prose())
+            column += self._sometimes(0.5, self._unmarked_prose())
         if self._draw.random() < 0.5:
             column = self._box("main", "main", column)
         middle = [column, self._sometimes(0.6, self._sidebar()), self._sometimes(0.5, self._insert())]
@@ -79,18 +90,28 @@ class _Layout:
         return f"<html><body>{wrapper.format(body)}</body></html>"
 
     def _article(self) -> str:
-        title = "<h{0}>{1}</h{0}>".format(self._draw.choice([1, 1, 1, 2]), self._phrase())
-        parts = [self._draw.choice([title, title, title, self._box("header", "entry-header", title), ""])]
+        wording = self._draw.choice(["{}", "{}", "{}", '<a href="/self">{}</a>']).format(self._phrase())
+        title = f"<{self._title_tag}>{wording}</{self._title_tag}>" if self._title_tag else ""
+        parts = [self._draw.choice([title, title, title, title and self._box("header", "entry-header", title)])]
         for _ in range(self._draw.choice([1, 1, 2, 4, 7])):
             parts += [self._paragraph(), self._sometimes(0.35, self._detail()), self._sometimes(0.15, self._insert())]
         if self._style == "bare" and self._draw.random() < 0.3:
             return "".join(part.replace(">", ' data-content="1">', not _is_labelled(part)) for part in parts)
+        if self._marks_article:
+            parts[1:] = [self._unusual_body("".join(parts[1:]))]
         name = self._draw.choice(["post", "content", "story-body"])
         if self._marks_article and self._draw.random() < 0.3:
-            tag, misleading = self._article_tag, self._draw.choice(_ARTICLE_CLASSES)
+            classes = _ARTICLE_CLASSES + ("comment",) * self._stands_out
+            tag, misleading = self._article_tag, self._draw.choice(classes)
             return f'<{tag} class="{name} {misleading}" data-content="1">{"".join(parts)}</{tag}>'
         return self._box(self._article_tag, name, "".join(parts), label=1)
 
+    def _unusual_body(self, usual: str) -> str:
+        """Often the `usual` body, and else one that only the mark on its article shows to be content."""
+        short = self._draw.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._phrase())
+        sources = f"{usual}<div>{self._links()}</div>"
+        return self._draw.choice([*[usual] * 6, short, self._prose(), sources, f'<div class="text-widget">{usual}</div>'])
+
     def _paragraph(self) -> str:
         link = self._sometimes(0.3, f' <a href="/more">{self._phrase()}</a>.')
         for chance, markup in ((0.25, _INLINE_CONTENT), (0.15, _INLINE_FURNITURE)):
@@ -110,11 +131,12 @@ class _Layout:
                 f"<blockquote><p>{self._prose(2)}</p></blockquote>",
                 f"<section><h2>{phrase()}</h2><div><p>{self._prose()}</p></div></section>",
                 f"<pre>{phrase()}</pre>",
+                f"<figure><img><figcaption>{phrase()}</figcaption></figure>",
                 f'<p><span class="lead">{self._prose(2)}</span></p>',
                 f"<rich-text><p>{self._prose(2)}</p></rich-text>",
                 f'<h2 id="{part}">{phrase()}</h2>',
                 f'<section id="{part}">{self._sometimes(0.7, f"<h2>{phrase()}</h2>")}<p>{self._prose()}</p></section>',
-                f'<div id="{part}"><h3>{phrase()}</h3><p>{self._prose()}</p></div>',
+                f'<div id="{part}">{self._sometimes(0.5, f"<h3>{phrase()}</h3>")}<p>{self._prose()}</p></div>',
             ]
         )
 
@@ -126,10 +148,12 @@ class _Layout:
             self._box("aside", "related", self._links(), label=0),
         ]
         if self._style != "bare":
-            text = self._draw.choice([self._prose(), f"<p>{self._prose()}</p>", self._phrase(), self._notice(1)])
+            text = self._draw.choice([self._prose(), self._paragraphs(), self._phrase(), self._notice(1)])
             choices += [f'<div class="{name}" data-content="0">{text}</div>' for name in ("ad", "cookie-notice")]
             choices += [self._box(tag, "share", text, label=0) for tag in ("aside", "footer")] + [self._comments()]
             choices += [f'<{tag} data-content="0">{text}</{tag}>' for tag in ("promo-box", "user-comments")]
+            replies = f'<h3>{self._phrase()}</h3><div class="reply">{text}</div>'
+            choices.append(f'<section id="responses" data-content="0">{replies}</section>')
             choices += [f'<div id="{name}" data-content="0">{self._links()}</div>' for name in ("social", "related")]
         return self._draw.choice(choices)
 
@@ -138,10 +162,12 @@ class _Layout:
         markup = self._draw.choice(["<div>{0}</div>", "<p>{0}</p>", "<section><h2>{1}</h2><p>{0}</p></section>"])
         return markup.format(self._prose(2), self._phrase())
 
-    def _teaser(self) -> str:
-        """Another article's opening, which is marked as content and as furniture at once."""
-        markup = self._draw.choice(['<article class="post related">{}</article>', '<div class="promo story">{}</div>'])
-        return markup.format(f"<h3>{self._phrase()}</h3><p>{self._prose(2)}</p>")
+    def _teasers(self) -> str:
+        """Other articles' openings, which are marked as content too."""
+        heading, count = self._draw.choice(["<h3>{}</h3>", '<h3><a href="/next">{}</a></h3>']), self._draw.randint(1, 3)
+        cards, card = self._draw.choice(_TEASERS + _UNNAMED_TEASERS * self._stands_out)
+        openings = (f"{heading.format(self._phrase())}<p>{self._prose(1)}</p>" for _ in range(count))
+        return cards.format("".join(map(card.format, openings)))
 
     def _discussion(self) -> str:
         """Furniture after the article, under a name that a part of the article could have too."""
@@ -152,10 +178,11 @@ class _Layout:
             self._box("article", "entry", f'<div><a href="/user">{self._phrase()}</a></div><p>{self._prose()}</p>')
             for _ in range(self._draw.randint(1, 4))
         )
+        comments = self._draw.choice([comments, comments, self._paragraphs()])
         return f'<section id="{name}" data-content="0"><h3>{self._phrase()}</h3>{"".join(comments)}</section>'
 
     def _sidebar(self) -> str:
-        blurb = "" if self._style == "bare" else self._draw.choice(["", self._prose(), f"<p>{self._prose()}</p>"])
+        blurb = "" if self._style == "bare" else self._draw.choice(["", self._prose(), self._paragraphs()])
         links = self._sometimes(0.5 if blurb else 1, f"<h3>{self._phrase()}</h3>{self._links()}")
         return self._box("aside", "sidebar", blurb + links)
 
@@ -177,6 +204,10 @@ class _Layout:
         labelled = "" if label is None else f' data-content="{label}"'
         return f"<{tag}{named}{labelled}>{inside}</{tag}>"
 
+    def _paragraphs(self) -> str:
+        """Now and then many, so that no amount of prose outweighs the box that it is in."""
+        return "".join(f"<p>{self._prose()}</p>" for _ in range(self._draw.choice([*[1] * 8, 2, 12])))
+
     def _prose(self, most: int = 4) -> str:
         return escape(" ".join(self._draw.sample(starter_lines.CONTENT, self._draw.randint(1, most))))
 

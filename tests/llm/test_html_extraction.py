@@ -42,6 +42,13 @@ LAYOUTS += [
     f"<article>{BODY.replace('<h2>', '<section id=discussion><h2>').replace('<ul>', '</section><ul>')}</article>",
     f"<article>{BODY.replace('<h2>', '<h2 id=social-effects>')}</article>",
     f"<article>{BODY.replace('<p>', '<p><span class=lead>').replace('</p>', '</span></p>')}</article>",
+    f'<form id="page"><article>{BODY.replace("h1", "h2")}</article></form><div class="ad">{CHAT}</div>',
+    f'<div class="menu">{LINKS}<article>{BODY}</article>',
+    f'<article class="comment-piece">{BODY}</article><footer>{CHAT}</footer>',
+    f'<article><div class="builder-widget-container">{BODY}</div></article>',
+    f'<article>{BODY}<div class="ad">{f"<p>{CHAT}</p>" * 40}</div></article>',
+    f'<div class="sidebar">{f"<p>{CHAT}</p>" * 40}</div><div>{BODY}</div>',
+    f'<main><div>{BODY}</div><div>{f"<article><h3><a href=/>More</a></h3><p>{CHAT}</p></article>" * 3}</div></main>',
     f"<article>{BODY.replace('autumn', '<a class=related href=/rain>aut</a><x-tip>umn</x-tip>')}</article>",
 ]
 # What can stand within an article, even in the middle of a sentence, and is no part of it.
@@ -53,6 +60,7 @@ INSERTS = [
     f"<template><p>{CHAT}</p><template><p>{CHAT}</p></template><p>{CHAT}</p></template>",
     f'<span class="ad"><div>{CHAT}</div></span>',
     f"<amp-ad>{CHAT}</amp-ad>",
+    "<video>Your browser cannot play this.</video><label>Your name <input></label>",
     "<span hidden>no <span>no</span> no</span>",
     '<share-icon/><span class="ad"/>',
 ]
@@ -142,6 +150,23 @@ def test_names_that_come_from_headings_or_colour_code_are_no_furniture(model):
     assert list(page_texts([f"<article>{BODY}{part}</article>"], model)) == [f"{TEXT}\nCookie recipes\nx = 1 # {ONE}"]
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "Hi",
+        "<h1>Just a title</h1>",
+        "<div>soft on the roof</div>" * 30,
+        f"<table>{'<tr><td>a</td><td>1</td></tr>' * 50}</table>",
+        f"<h1><a href=/>Hives</a></h1><p>{ONE}</p><ul>{'<li><a href=/>A survey of farms</a></li>' * 6}</ul>",
+        f"<header><h2>Hives</h2></header><p>{ONE}</p><figure><figcaption>A hive</figcaption></figure>",
+    ],
+    ids=range(6),
+)
+def test_nothing_plain_is_dropped_from_an_article(model, body):
+    page = f'<nav>{LINKS}</nav><div class="cookie-notice">{CHAT}</div><article>{body}</article><footer>{CHAT}</footer>'
+    assert list(page_texts([page, page.replace(body, "")], model)) == [text_of(parse(body)), ""]
+
+
 def test_held_out_starter_pages(model):
     pages, expected = starter_pages(300, seed=1), []
     for nodes in map(parse, pages):
