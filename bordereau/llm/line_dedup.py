@@ -50,21 +50,10 @@ def dedup_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame,
-    min_lines: int = MIN_LINES,
-    min_words: int | None = MIN_WORDS,
-    single_lines: bool = False,
-    min_words_left: int = 0,
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS, single_lines: bool = False
 ) -> DataFrame:
-    """All columns of `docs`, with the `text` that `dedup_lines` leaves.
-
-    A row goes only if it loses lines and is left with fewer than `min_words_left`.
-    """
-    shortened = _shortened(keyed(docs), _Windows(min_lines, min_words), single_lines)
-    if min_words_left:
-        long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words_left}}}")
-        shortened = shortened.where((F.col("n_removed_lines") == 0) | long_enough)
-    return unkeyed(shortened)
+    """All rows and columns of `docs`, with the `text` that `dedup_lines` leaves."""
+    return unkeyed(_shortened(keyed(docs), _Windows(min_lines, min_words), single_lines))
 
 
 def line_fingerprints(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int | None = MIN_WORDS) -> DataFrame:

@@ -56,25 +56,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, uncut: DataFrame | None = None
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    uncut: DataFrame | None = None,
+    min_words_left: int = 0,
 ) -> DataFrame:
     """One row of each group of `near_duplicates`, with all its columns: that with the least id.
 
     A null id comes last, a tie goes to the text with the least hash, and of repeated rows one stays.
 
     Deleting repeated lines leaves of a near copy just what makes it look new. Give the documents as they were before
-    as `uncut`, and the rows that were cut from a text under the same id are first thinned out by those texts.
+    as `uncut`, and the rows that were cut from a text under the same id are first thinned out by those texts. Such a
+    row also goes if it was cut down to fewer than `min_words_left`, as other documents hold all the rest of it.
     """
     rows, order = keyed(docs).withColumn("key", identity()), [*KEY, "key"]
     described = [fingerprint("text", shingle_words).alias("fingerprint")]
-    described += [] if uncut is None else [line_hashes("text").alias("lines")]
+    if uncut is not None:
+        long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words_left}}}")
+        described += [line_hashes("text").alias("lines"), long_enough.alias("long_enough")]
     prints = materialize(rows.select(*order, *described), "simhash")
     if uncut is not None:
-        sources = keyed(uncut).select("doc_id", *described).withColumnRenamed("lines", "source_lines").distinct()
-        traced = prints.drop("fingerprint").join(sources, "doc_id").where(is_cut_from("lines", "source_lines"))
-        earlier = materialize(traced.groupBy(order).agg(F.min("fingerprint").alias("fingerprint")), "simhash-uncut")
-        copies = _components(earlier, order, max_distance).where("NOT chosen").select("key")
-        prints = materialize(prints.drop("lines").join(copies, "key", "left_anti"), "simhash")
+        prints = _thinned_out(prints, keyed(uncut).select("doc_id", *described), order, max_distance)
     # One key that is never null, and an inner join, let both steps share a single shuffle of the texts.
     chosen = _components(prints, order, max_distance).where("chosen").select("key").distinct()
     return unkeyed(rows.dropDuplicates(["key"]).join(chosen, "key"))
@@ -156,6 +159,17 @@ def _viable_pairs(buckets: DataFrame, prefixes: Column, max_distance: int) -> Da
     )
 
 
+def _thinned_out(prints: DataFrame, sources: DataFrame, order: list[str], max_distance: int) -> DataFrame:
+    """The `prints` without the remnants, and without those whose source is near that of an earlier one."""
+    sources = sources.toDF("doc_id", "fingerprint", "source_lines", "was_long_enough").distinct()
+    traced = prints.drop("fingerprint").join(sources, "doc_id").where(is_cut_from("lines", "source_lines"))
+    is_remnant = F.expr("any(was_long_enough AND NOT long_enough) AS is_remnant")
+    earlier = materialize(traced.groupBy(order).agg(F.min("fingerprint").alias("fingerprint"), is_remnant), "uncut")
+    copies = _components(earlier, order, max_distance).where("NOT chosen").select("key")
+    gone = copies.union(earlier.where("is_remnant").select("key"))
+    return materialize(prints.select(*order, "fingerprint").join(gone, "key", "left_anti"), "simhash")
+
+
 def _components(prints: DataFrame, order: list[str], max_distance: int) -> DataFrame:
     """Gives stored fingerprints their `component_id`, and marks each component's first in `order` as `chosen`."""
     linked = connected_components(close_pairs(prints.select("fingerprint"), max_distance))
