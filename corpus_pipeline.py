@@ -25,23 +25,24 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes the runs and then the single lines that have occurred before, and drops what that leaves too short.
+    """Deletes the runs and then the single lines that have occurred before.
 
-    Null texts and rows without an id are unchanged, and repeated rows are treated alike. `n_chars` is recounted if it
-    is an INT or BIGINT; any other column of that name is left alone.
+    Every row stays, even if it is emptied. Null texts and rows without an id are unchanged, and repeated rows are
+    treated alike. `n_chars` is recounted if it is an INT or BIGINT; any other column of that name is left alone.
     """
-    shortened = line_dedup.drop_repeated_lines(
-        docs, min_lines=2, min_words=None, single_lines=True, min_words_left=quality_rules.MIN_WORDS
-    )
+    shortened = line_dedup.drop_repeated_lines(docs, min_lines=2, min_words=None, single_lines=True)
     if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return shortened
     return shortened.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each group, that with the least id. Null and blank texts are one group."""
-    uncut = presets.read_table(spark, sf_dir, "documents")
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2, uncut=uncut)
+    """Keeps one row of each group, that with the least id. Null and blank texts are one group.
+
+    A row that line dedup has cut down to under ten words goes too, as earlier documents hold all the rest of it.
+    """
+    uncut, least = presets.read_table(spark, sf_dir, "documents"), quality_rules.MIN_WORDS
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2, uncut=uncut, min_words_left=least)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
