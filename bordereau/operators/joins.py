@@ -6,7 +6,9 @@ import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.operators.ordered import min_block_rows
@@ -14,6 +16,8 @@ from bordereau.operators.ordered import min_block_rows
 # A value beyond the commonest this many has under a thousandth of the rows, and is left to adaptive execution.
 _MAX_HOT_VALUES = 1_000
 _SAMPLES_PER_TASK = 50
+# A Bloom filter has a 64-bit word per key, but no more than these 8 MB.
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -114,6 +118,28 @@ def _tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sparse_anti_join(
+    rows: DataFrame, table: DataFrame, ours: str, theirs: str, condition: Column | bool = True
+) -> DataFrame:
+    """The `rows` without a match in a stored `table` on two keys of one type and a `condition`, if few have one.
+
+    A Bloom filter of the table's keys lets most rows pass without a shuffle, at the price of reading them twice.
+    """
+    size = min(table.count() + 1, _MAX_FILTER_WORDS)
+
+    def address(key: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(key)
+        return F.pmod(F.shiftright(hashed, 6), size).cast("int"), F.pmod(hashed, 64).cast("int")
+
+    bits = table.select(*address(theirs)).toDF("word", "bit")
+    held, words = bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))")).toArrow(), np.zeros(size, np.int64)
+    words[held[0].to_numpy()] = held[1].to_numpy()
+    bloom_filter, (word, bit) = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar(), address(ours)
+    may_match = F.getbit(F.get(bloom_filter, word), bit) == 1
+    unmatched = rows.where(may_match).join(table, (F.col(ours) == F.col(theirs)) & condition, "left_anti")
+    return rows.where(~may_match).union(unmatched)
+
+
 def with_children(parents: DataFrame, children: DataFrame, on: Sequence[str]) -> DataFrame:
     """`parents.join(children, on, "left")` for the case that one parent may have a large share of `children`.
 

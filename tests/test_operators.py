@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bordereau.operators import ordered
 from bordereau.operators.graph import connected_components, find_roots
 from bordereau.operators.intervals import assign_spans, covering, overlaps
-from bordereau.operators.joins import HotKeys, lookup, salted_lookup, with_children
+from bordereau.operators.joins import HotKeys, lookup, salted_lookup, sparse_anti_join, with_children
 from bordereau.operators.latest import latest, latest_with_ties
 from bordereau.operators.ordered import OrderedGroups
 from bordereau.operators.periods import state_periods, totals_by_period
@@ -128,6 +128,18 @@ def test_null_and_hot_keys_are_spread_evenly_without_adaptive_execution(spark, a
         assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("keys", [0, 300])
+def test_a_sparse_anti_join_shuffles_few_rows(spark, as_on_a_cluster, keys):
+    rows = spark.range(30_000).selectExpr("nullif(id, 7) AS key", "id")
+    table = spark.range(keys).selectExpr("nullif(7 * id, 14) AS their_key", "id % 2 = 0 AS counts")
+    expected = rows.join(table, F.expr("key = their_key AND counts"), "left_anti")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = sparse_anti_join(rows, table, "key", "their_key", F.col("counts"))
+        assert rows_of(result) == rows_of(expected)
+        sizes = result.rdd.glom().map(len).collect()
+    assert sum(sizes[rows.rdd.getNumPartitions() :]) < 0.03 * 30_000
+
+
 def test_with_children_gives_the_rows_of_a_left_join(spark):
     parents = frame(spark, "key long, x int", [(1, 1), (2, 2), (None, 3)])
     children = frame(spark, "key long, y int", [(1, 4), (1, 4), (3, 5), (None, 6)])
