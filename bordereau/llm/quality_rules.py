@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from bordereau.llm import starter_lines
-from bordereau.llm.arrays import list_array, offsets_of, row_sums
+from bordereau.llm.arrays import bounded_ranges, list_array, offsets_of, row_sums
 from bordereau.llm.crf import Crf, Forest
 from bordereau.llm.documents import LabelledSample
 from bordereau.llm.lines import Lines
-from bordereau.llm.tasks import per_text
+from bordereau.llm.tasks import BATCH_BYTES, per_text
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -36,10 +36,18 @@ _STARTER_TEXTS, _STARTER_LINES = 300, 6
 
 def train_line_model(examples: Sequence[MarkedText]) -> Crf:
     """Fits the field to marked texts: your own, or those of `marked_texts`."""
+    sizes = np.array([sum(len(passage) for passage, _ in example) for example in examples])
+    batches = (_described(examples[start:stop]) for start, stop in bounded_ranges(sizes, BATCH_BYTES))
+    features, counts, marks = map(np.concatenate, zip(*batches))
+    return Crf.fit(Forest.of_chains(features, offsets_of(counts)), marks)
+
+
+def _described(examples: Sequence[MarkedText]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of the lines, their number in each text, and their marks."""
     lines = Lines.of(pa.array(["\n".join(passage for passage, _ in example) for example in examples], pa.string()))
     passages = [marked for example in examples for marked in example]
     marks = np.repeat([mark for _, mark in passages], [passage.count("\n") + 1 for passage, _ in passages])
-    return Crf.fit(Forest.of_chains(lines.features(), lines.offsets), marks[lines.places].astype(bool))
+    return lines.features(), np.diff(lines.offsets), marks[lines.places].astype(bool)
 
 
 def marked_texts(sample: LabelledSample | None = None) -> list[MarkedText]:
