@@ -15,7 +15,7 @@ from bordereau.llm.documents import identity, is_cut_from, keyed, line_hashes, u
 from bordereau.llm.piece_join import PieceTables
 from bordereau.llm.pigeonhole import PieceIndex
 from bordereau.llm.tasks import PerWorker, filled, per_text
-from bordereau.operators.joins import lookup
+from bordereau.operators.joins import lookup, sparse_anti_join
 from bordereau.sources.scratch import materialize
 
 ERROR_RATE = 0.1
@@ -67,8 +67,8 @@ def drop_contaminated(
     if uncut is not None:
         flagged = select(prepared, keyed(uncut), flagged=True)
         sources = flagged.select(F.col("doc_id").alias("source_id"), line_hashes("text").alias("source_lines"))
-        hidden = F.expr("doc_id = source_id") & is_cut_from(line_hashes("text"), "source_lines")
-        rows = rows.join(materialize(sources.distinct(), "uncut-leaks"), hidden, "left_anti")
+        hidden = is_cut_from(line_hashes("text"), "source_lines")
+        rows = sparse_anti_join(rows, materialize(sources.distinct(), "uncut-leaks"), "doc_id", "source_id", hidden)
     return unkeyed(select(prepared, rows, flagged=False))
 
 
@@ -88,8 +88,10 @@ def _select_in_place(matches: Column, rows: DataFrame, flagged: bool) -> DataFra
 
 
 def _select_joined(tables: PieceTables, rows: DataFrame, flagged: bool) -> DataFrame:
-    _, matches = tables.search(rows)
-    return lookup(rows.withColumn("identity", identity()), matches, "identity", "left_semi" if flagged else "left_anti")
+    leaks, rows = tables.search(rows)[1].selectExpr("identity AS leak"), rows.withColumn("identity", identity())
+    if flagged:
+        return rows.join(leaks, F.expr("identity = leak"), "left_semi")
+    return sparse_anti_join(rows, leaks, "identity", "leak")
 
 
 def _search(index: PerWorker[PieceIndex], texts: pa.Array) -> dict:
