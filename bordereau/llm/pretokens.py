@@ -7,12 +7,13 @@ pre-token, which is slower and just as exact.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,13 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A letter, a digit and a mark. A character that runs on from none of them is white space.
 _KINDS = "a1!"
 _BLANK, _UNSEEN = len(_KINDS), -1
+# A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
 # How SentencePiece spells a space.
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_AT_ONCE = 512
+# `normalizer_spec { add_dummy_prefix: false }`. In a protocol buffer, a field that comes later prevails.
+_NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 
 
 @dataclass(frozen=True)
@@ -76,10 +81,9 @@ class ByteLevel:
             and not any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
         )
         longest_first = sorted((token["content"] for token in added), key=len, reverse=True)
+        self._added_ids = {token["content"].encode(): [token["id"]] for token in added}
         self._added = re.compile("|".join(map(re.escape, longest_first))) if added else None
         self._kinds = np.full(0x110000, _UNSEEN, np.int8)
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """Each text's pre-tokens, as bytes."""
@@ -91,14 +95,17 @@ class ByteLevel:
         return _cut(data, characters[np.flatnonzero(cuts)], borders)
 
     def encode(self, pre_tokens: Iterable[bytes]) -> Iterator[list[int]]:
-        for some in batched(map(bytes.decode, pre_tokens), _AT_ONCE):
-            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        merge = self._tokenizer.model.tokenize
+        for pre_token in pre_tokens:
+            if self._has_known_rule:
+                letters, _ = codecs.charmap_decode(pre_token, "strict", _BYTE_LETTERS)
+                yield self._added_ids.get(pre_token) or [token.id for token in merge(letters)]
+            else:
+                yield self._tokenizer.encode(pre_token.decode(), add_special_tokens=False).ids
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for."""
-        # Printable bytes are written as themselves, and the others as the characters from U+0100 on.
-        unprintable = [byte for byte in range(256) if byte == _SPACE or not chr(byte).isprintable()]
-        bytes_by_letter = dict(enumerate(unprintable, 0x100))
+        bytes_by_letter = dict(enumerate(_UNPRINTABLE, 0x100))
         entries = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
         spellings = [entry.translate(bytes_by_letter).encode("latin-1", "replace") for entry in entries]
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
@@ -140,44 +147,48 @@ class ByteLevel:
 
 
 class SentencePieces:
-    """A pre-token is a word with the spaces before it. The library adds the first space of a text."""
+    """A pre-token ends between two characters that no piece holds side by side. The library adds a first space."""
 
     adds_space = True
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._pieces = self._processor.id_to_piece(list(range(len(self._processor))))
         uneven = " A\tb  \N{LATIN SMALL LIGATURE FI} "
-        keeps_text = self._processor.normalize(uneven) == f" {uneven}".replace(" ", _WORD_MARK)
-        self._has_known_rule = keeps_text and not any(_WORD_MARK in piece.lstrip(_WORD_MARK) for piece in self._pieces)
+        self._has_known_rule = self._processor.normalize(uneven) == f" {uneven}".replace(" ", _WORD_MARK)
+        if self._has_known_rule:
+            self._processor = SentencePieceProcessor(model_proto=model + _NO_ADDED_SPACE)
+        # By the byte before and the byte after, whether a cut is safe. A text's own word mark may act as a space.
+        self._apart = np.ones((256, 256), bool)
+        first, _, last = _WORD_MARK.encode()
+        self._apart[:, 0x80:0xC0] = self._apart[:, first] = self._apart[last] = False
+        self._apart[*np.array([pair for spelling in self.spellings() for pair in pairwise(spelling)]).T] = False
+        # Without pieces for single bytes, any run of unknown characters becomes one token.
+        self._apart &= self._has_known_rule and self._processor.is_byte(self._processor.piece_to_id("<0x00>"))
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """The pre-tokens of a space and each text, as bytes."""
         data, borders = bytes_of(with_leading_space(texts))
         cuts = np.zeros(len(data) + 1, bool)
-        if self._has_known_rule:
-            cuts[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE) & (data[:-1] != _WORD_MARK.encode()[-1])
-            # The library gives no token for an empty text, so a last space stays with the word before it.
-            cuts[borders - 1] = False
+        cuts[1:-1] = self._apart.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[borders] = True
         return _cut(data, np.flatnonzero(cuts), borders)
 
     def encode(self, pre_tokens: Iterable[bytes]) -> Iterator[list[int]]:
-        for some in batched(pre_tokens, _AT_ONCE):
-            yield from self._processor.encode([pre_token[1:].decode() for pre_token in some], num_threads=1)
+        texts = [pre_token.decode() if self._has_known_rule else pre_token[1:].decode() for pre_token in pre_tokens]
+        return iter(self._processor.encode(texts, num_threads=1))
 
     def spellings(self) -> list[bytes]:
         """The bytes that each id stands for."""
         return [
             bytes.fromhex(piece[3:5]) if self._processor.is_byte(number) else piece.replace(_WORD_MARK, " ").encode()
-            for number, piece in enumerate(self._pieces)
+            for number, piece in enumerate(self._processor.id_to_piece(list(range(len(self._processor)))))
         ]
 
 
 class PreTokenCache[T]:
-    """Remembers what `compute` gave for short pre-tokens, in some 40 MB. A full cache starts afresh."""
+    """Remembers what `compute` gave for short pre-tokens, in some 50 MB. A full cache starts afresh."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[T]], capacity: int = 340_000, max_bytes: int = 32):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[T]], capacity: int = 340_000, max_bytes: int = 24):
         self._compute, self._capacity, self._max_bytes = compute, capacity, max_bytes
         self._known: dict[bytes, T] = {}
 
@@ -186,16 +197,17 @@ class PreTokenCache[T]:
 
     def look_up(self, pre_tokens: pa.Array) -> tuple[list[T], pa.Array]:
         """The values of the different pre-tokens, and every pre-token's place among them."""
-        encoded = pre_tokens.dictionary_encode()
+        encoded, known = pre_tokens.dictionary_encode(), self._known
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        unknown = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(unknown, self._compute([distinct[place] for place in unknown])):
+        values = list(map(known.get, distinct))
+        places = [place for place, value in enumerate(values) if value is None]
+        unknown = [distinct[place] for place in places]
+        for place, pre_token, value in zip(places, unknown, self._compute(unknown)):
             values[place] = value
-            if len(distinct[place]) <= self._max_bytes:
-                if len(self._known) >= self._capacity:
-                    self._known.clear()
-                self._known[distinct[place]] = value
+            if len(pre_token) <= self._max_bytes:
+                if len(known) >= self._capacity:
+                    known.clear()
+                known[pre_token] = value
         return values, encoded.indices
 
 
