@@ -32,6 +32,8 @@ _SPELLINGS = {
     "sublicence": "sublicense",
     **{f"{family}v": family for family in ("gpl", "lgpl", "agpl", "mpl")},
 }
+_PLAIN_WORD = re.compile("[a-z]+")
+_PLAIN_LETTERS = bytes(byte if _PLAIN_WORD.match(chr(byte)) else ord(" ") for byte in range(256))
 # A name is not read across the end of a sentence, nor out of a longer identifier.
 _SENTENCE_END = re.compile(r"\w\w[.!?]\s")
 _RUNS_ON = re.compile(r"-(?!only|or-later|licen[cs]e)\w", re.IGNORECASE)
@@ -94,11 +96,14 @@ class Wording:
             raise ValueError(f"a template of {template.license} needs a text, which must hold all its key words")
         self.needs = max(math.ceil(min_coverage * len(self.words) - 1e-9), 1)
         self.span = len(self.words) + len(self.words) // (4 if self.key_words else 2)
+        commonest = accumulate(sorted(map(len, self.places.values()), reverse=True))
+        self.needs_different = 1 + sum(count < self.needs for count in commonest)
         self.leeway = len(self.words) // 16 + 1
 
     def anchors(self, frequency: Counter) -> list[str]:
-        """Its least frequent words, as few as no match can do without."""
-        rarest = sorted(self.key_words or self.places, key=lambda word: (frequency[word], -len(word), word))
+        """Its least frequent words, plain ones first, and as few as no match can do without."""
+        longest_first = sorted(self.key_words or self.places, key=lambda word: (-len(word), word))
+        rarest = sorted(longest_first, key=lambda word: (not _is_plain(word), frequency[word]))
         before = accumulate((len(self.places[word]) for word in rarest), initial=0)
         spared = 0 if self.key_words else len(self.words) - self.needs
         return [word for word, count in zip(rarest, before) if count <= spared]
@@ -162,6 +167,8 @@ class AnchorIndex:
     def __init__(self, templates: Iterable[tuple[str, str, str]], min_coverage: float = MIN_COVERAGE):
         self.wordings = [Wording(Template(*template), min_coverage) for template in templates]
         frequency = Counter(word for wording in self.wordings for word in wording.words)
+        self._vocabulary = frequency.keys() | _SPELLINGS.keys()
+        self._assumed = {word: count for word, count in frequency.items() if not _is_plain(word)}
         self._postings = defaultdict(list)
         for wording in self.wordings:
             for word in wording.anchors(frequency):
@@ -169,17 +176,25 @@ class AnchorIndex:
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """The licence, coverage, start and stop of each match, best first."""
-        words, candidates = words_of(text), defaultdict(list)
-        counts = Counter(words)
+        counts, candidates = self._rough_counts(text), defaultdict(list)
         for word in counts.keys() & self._postings.keys():
             for wording in self._postings[word]:
                 candidates[wording].append(word)
-        if not (viable := [wording for wording in candidates if _may_hold(counts, len(words), wording)]):
+        if not (viable := [wording for wording in candidates if _may_hold(counts, wording)]):
             return []
-        places = _places(words)
+        places = _places(words := words_of(text))
         found = [match for wording in viable for match in _matches(wording, candidates[wording], words, places)]
         return best_matches(text, found)
 
+    def _rough_counts(self, text: str) -> Counter:
+        """Counts the templates' plain words quickly, and never too low. Their other words are taken to be there."""
+        words = text.lower().encode().translate(_PLAIN_LETTERS).decode().split()
+        counts = Counter(filter(self._vocabulary.__contains__, words))
+        for spelling in counts.keys() & _SPELLINGS.keys():
+            counts[_SPELLINGS[spelling]] += counts[spelling]
+        dict.update(counts, self._assumed)
+        return counts
+
 
 def best_matches(text: str, matches: list[Match]) -> list[tuple[str, float, int, int]]:
     """Those that no better one overlaps, as `AnchorIndex.scan` gives them."""
@@ -200,18 +215,23 @@ def _places(words: list[str]) -> dict[str, list[int]]:
     return places
 
 
-def _may_hold(counts: Counter, size: int, wording: Wording) -> bool:
-    if size < wording.needs or not wording.key_words <= counts.keys():
+def _is_plain(word: str) -> bool:
+    return bool(_PLAIN_WORD.fullmatch(word))
+
+
+def _may_hold(counts: Counter, wording: Wording) -> bool:
+    if len(counts) < wording.needs_different or not wording.key_words <= counts.keys():
         return False
     shared = counts.keys() & wording.places.keys()
-    return sum(min(counts[word], len(wording.places[word])) for word in shared) >= wording.needs
+    usable = (min(counts[word], len(wording.places[word])) for word in shared)
+    return len(shared) >= wording.needs_different and sum(usable) >= wording.needs
 
 
 def _matches(wording: Wording, anchors: list[str], words: list[str], places: dict[str, list[int]]) -> Iterator[Match]:
     """Tries the starts that most anchors propose first. Anchors that lie within a match propose no other."""
     starts_before, proposals = list(accumulate(wording.possible_starts(words, places), initial=0)), defaultdict(list)
     for word in anchors:
-        for place in places[word]:
+        for place in places.get(word, ()):
             if starts_before[place + 1] > starts_before[max(place + 1 - wording.span, 0)]:
                 for own_place in wording.places[word]:
                     proposals[place - own_place].append(place)
