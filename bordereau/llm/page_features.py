@@ -58,33 +58,36 @@ def page_forest(pages: Sequence[Sequence[Node]]) -> Forest:
     marked = [3 * hint for hint in (*_marks(nodes), *_topic_hints(nodes), *_article_hints(nodes))]
     shared = [*marked, nodes.links, nodes.plain / (nodes.plain + 100)]
     in_paragraph = nodes.kinds[nodes.parents] == _KIND_OF_TAG["p"]
-    by_role = (
+    by_role = [
         (nodes.is_text, [*shared, in_paragraph, in_paragraph * nodes.links, nodes.depths <= 2, nodes.sentences > 0]),
         (is_inline, [3 * (nodes.own & mark > 0) for mark in (BOX | HIDDEN, TOPIC)]),
         (~nodes.is_text & ~is_inline, [*shared, nodes.share, nodes.depths == 0, nodes.titles > 0]),
-    )
+    ]
     edge_kinds = np.where(is_empty | ~is_inline & (nodes.own & (BOX | HIDDEN) > 0), _APART, nodes.kinds)
-    features = [np.column_stack(hints) * role[:, None] for role, hints in by_role]
-    features += [np.eye(EDGE_KINDS)[edge_kinds], 3 * is_empty[:, None]]
-    return Forest(np.hstack(features), nodes.parents, nodes.depths, edge_kinds)
+    by_role += [(True, [*(edge_kinds == kind for kind in range(EDGE_KINDS)), 3 * is_empty])]
+    features = np.fromiter((role * hint for role, hints in by_role for hint in hints), (float, edge_kinds.shape))
+    return Forest(features.T, nodes.parents, nodes.depths, edge_kinds)
 
 
 class _Nodes:
-    """An array per property. `box`, `topic` and `article` are the nearest node with such a mark, or else the root."""
+    """An array per property. `box`, `topic` and `article` are the nearest node with such a mark, or else the root.
+
+    The counts include all that is below a node, and `entries` are the elements that are marked as content.
+    """
 
     def __init__(self, pages: Sequence[Sequence[Node]]):
         offsets = offsets_of([len(page) for page in pages])
         self._pages = owners(offsets)
         described = np.array([row for page in pages for row in _describe(page)], np.int64).reshape(-1, 12).T
         self.parents, self.box, self.topic, self.article = described[:4] + offsets[self._pages]
-        self.depths, self.kinds, self.own, self.marks, self.is_part = described[4:9]
+        self.depths, self.kinds, self.own, self.marks, self.is_part, chars, link_chars, sentences = described[4:]
 
-        weight = (described[9] - described[10]) * np.where(self.has(_CLAIMED), _CLAIMED_WEIGHT, 1)
+        weight = (chars - link_chars) * np.where(self.has(_CLAIMED), _CLAIMED_WEIGHT, 1)
         weight *= ~self.has(HEADER | TITLE) & ((self.own[self.box] & INSERT == 0) | self.has(CONTENT))
-        counts = [*described[9:], *(self.own & mark > 0 for mark in (TITLE, CONTENT, ARTICLE))]
-        tree = Forest(np.column_stack([weight, *counts]), self.parents, self.depths, self.kinds)
-        weight, *totals = _totals(tree, counted=self.own & _UNCOUNTED == 0).T
-        self.chars, link_chars, self.sentences, self.titles, self.entries, self.articles = totals
+        counts = [weight, chars, link_chars, sentences, *(self.own & mark > 0 for mark in (TITLE, CONTENT, ARTICLE))]
+        tree = Forest(np.column_stack(counts), self.parents, self.depths, self.kinds)
+        totals = _totals(tree, counted=self.own & _UNCOUNTED == 0)
+        weight, self.chars, link_chars, self.sentences, self.titles, self.entries, self.articles = totals.T
 
         self.is_text, self.plain = self.kinds == _KIND_OF_TAG[TEXT], self.chars - link_chars
         self.links = link_chars / np.maximum(self.chars, 1)

@@ -109,8 +109,8 @@ class _Layout:
     def _unusual_body(self, usual: str) -> str:
         """Often the `usual` body, and else one that only the mark on its article shows to be content."""
         short = self._draw.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._phrase())
-        sources = f"{usual}<div>{self._links()}</div>"
-        return self._draw.choice([*[usual] * 6, short, self._prose(), sources, f'<div class="text-widget">{usual}</div>'])
+        with_sources, wrapped = f"{usual}<div>{self._links()}</div>", f'<div class="text-widget">{usual}</div>'
+        return self._draw.choice([*[usual] * 6, short, self._prose(), with_sources, wrapped])
 
     def _paragraph(self) -> str:
         link = self._sometimes(0.3, f' <a href="/more">{self._phrase()}</a>.')
