@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from bordereau.llm.documents import identity
 from bordereau.llm.edit_distance import Slices, least_distances
 from bordereau.llm.pigeonhole import CONTEXT, Pieces, SeedFilter, allowed_errors, grams_of, normalized
-from bordereau.llm.tasks import PerWorker, arrow_schema, filled, per_text, text_batches
+from bordereau.llm.tasks import PerWorker, arrow_schema, filled, per_text, sparse_batch, text_batches
 from bordereau.operators.joins import HotKeys, lookup, salted_lookup
 from bordereau.sources.scratch import materialize, materialize_measuring
 
@@ -126,9 +126,7 @@ def _cut(common: PerWorker[list], error_rate: float, batches: Iterator[pa.Record
 
 
 def _scan(seeds: PerWorker[SeedFilter], schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    def rows(**columns) -> pa.RecordBatch:
-        return pa.record_batch(dict.fromkeys(schema.names, pa.nulls(len(columns["identity"]))) | columns, schema)
-
+    rows = partial(sparse_batch, schema)
     for batch in text_batches(batches):
         texts = list(map(normalized, batch["text"].to_pylist()))
         corpus, joined, has_hits = Slices.of(texts), "".join(texts), np.zeros(len(texts), bool)

@@ -43,6 +43,11 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def sparse_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """Rows with only some of the schema's columns filled, for a pass that stores rows of several kinds."""
+    return pa.record_batch(dict.fromkeys(schema.names, pa.nulls(max(map(len, columns.values())))) | columns, schema)
+
+
 def text_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:

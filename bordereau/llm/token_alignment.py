@@ -3,9 +3,9 @@
 The offsets at which tokens of both end cut a text into groups, found by `shared_cuts.leaf_groups`. Two tokens that
 have a byte in common are linked, and the links of the whole corpus say which ids stand for which.
 
-Texts are encoded once, and their ids are stored. Tasks sum up their links before the only shuffle, whose size is
-bound by the two vocabularies. The commonest pairs are broadcast back. Any further ones are joined, and as they are
-the rare ones, that join has no hot key.
+One pass encodes the texts, and stores their ids and each task's tally of links. Only the tallies are shuffled, and
+the two vocabularies bound their size. The commonest pairs are broadcast back. Any further ones are joined, and as
+they are the rare ones, that join has no hot key.
 """
 
 from array import array
@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 from bordereau.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners, places_in, row_sums
 from bordereau.llm.pretokens import PreTokenCache, TokenizerFile, open_tokenizer, with_leading_space
 from bordereau.llm.shared_cuts import leaf_groups, overlaps
-from bordereau.llm.tasks import BATCH_BYTES, PerWorker, arrow_schema, filled, text_batches
+from bordereau.llm.tasks import BATCH_BYTES, PerWorker, arrow_schema, filled, sparse_batch, text_batches
 from bordereau.operators.joins import lookup
 from bordereau.sources.scratch import materialize, materialize_measuring
 
 # A broadcast pair takes 17 bytes.
 BROADCAST_PAIRS = 1_000_000
+# A task hands on its tally of links once that has this many pairs.
+_TALLIED_PAIRS = 250_000
 
-_ENCODED = "doc_id long, a binary, b binary"
+# A row is a text's ids on both sides, or else it is part of a tally and has a `pair`.
+_ENCODED = "doc_id long, a binary, b binary, pair long, count long"
 _COUNTED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long"
 _GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 # What follows an id in the text form: within one side, after side A, after a group, and at the end.
@@ -61,10 +64,10 @@ def align_tokens(
     spark = docs.sparkSession
     sides = [PerWorker(spark, _Side, *astuple(tokenizer)) for tokenizer in (a, b)]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), filled("text").alias("text"))
-    encoded = texts.mapInArrow(partial(_encode, sides), _ENCODED).withColumn("row", F.monotonically_increasing_id())
-    encoded = materialize(encoded, "token-ids")
+    stored = texts.mapInArrow(partial(_encode, sides, arrow_schema(_ENCODED)), _ENCODED)
+    stored = materialize(stored.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    encoded, tallies = stored.where("pair IS NULL").drop("pair", "count"), stored.where("pair IS NOT NULL")
 
-    tallies = encoded.select("a", "b").mapInArrow(partial(_tally, sides), "pair long, count long")
     counts = tallies.groupBy("pair").agg(F.sum("count").alias("count"))
     counts = counts.selectExpr("pair", "int(shiftright(pair, 32)) AS a_id", "int(pair & 4294967295) AS b_id", "count")
     # An id has at most one row per id of the other vocabulary.
@@ -151,11 +154,29 @@ def _joined(parts: pa.Array, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return binary_array(data, starts[offsets])
 
 
-def _encode(sides: list[PerWorker[_Side]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    sides: list[PerWorker[_Side]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tally = nothing = schema.empty_table().select(["pair", "count"])
+
+    def tallied() -> pa.RecordBatch:
+        return sparse_batch(schema, pair=tally["pair"].to_numpy(), count=tally["count"].to_numpy())
+
     for batch in text_batches(batches):
         stored, spelled = zip(*(side.get().encode(batch["text"]) for side in sides))
         a, b = (pc.if_else(pc.and_(*spelled), ids.cast(pa.binary()), b"") for ids in stored)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "a": a, "b": b})
+        encoded = sparse_batch(schema, doc_id=batch["doc_id"], a=a, b=b)
+        yield encoded
+        if len(tally := _with_links(tally, sides, encoded)) > _TALLIED_PAIRS:
+            yield tallied()
+            tally = nothing
+    yield tallied()
+
+
+def _with_links(tally: pa.Table, sides: list[PerWorker[_Side]], encoded: pa.RecordBatch) -> pa.Table:
+    links = pa.chunked_array([_links(a, b)[0] for _, a, b in _decoded(sides, [encoded])])
+    both = pa.concat_tables([tally, pa.table(pc.value_counts(links).flatten(), tally.column_names)])
+    return both.group_by("pair", use_threads=False).aggregate([("count", "sum")]).rename_columns(tally.column_names)
 
 
 def _decoded(sides: list[PerWorker[_Side]], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -170,11 +191,6 @@ def _links(a: _Tokens, b: _Tokens) -> tuple[np.ndarray, np.ndarray]:
     return a.ids[ours] << 32 | b.ids[theirs], np.searchsorted(ours, a.offsets)
 
 
-def _tally(sides: list[PerWorker[_Side]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, a, b in _decoded(sides, batches):
-        yield pa.record_batch(pc.value_counts(_links(a, b)[0]).flatten(), ["pair", "count"])
-
-
 def _rare_links(
     sides: list[PerWorker[_Side]], common: PerWorker[_PairCounts], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
