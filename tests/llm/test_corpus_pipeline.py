@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_cases(spark, definition, tmp_path):
     judged, shortened, distinct, uncontaminated = results
     assert {number for number in range(40) if number in judged} == {*range(20), *planted} and 9000 not in judged
     assert shortened.keys() == judged.keys() and (shortened[2], shortened[30]) == (clean[2], own_line)
-    assert shortened.keys() - distinct.keys() == {32} and distinct.keys() - uncontaminated.keys() == {33}
+    assert shortened.keys() - distinct.keys() == {32, 2**63 - 1} and distinct.keys() - uncontaminated.keys() == {33}
+    assert min(len(words_of(text)) for text in uncontaminated.values()) >= 10
 
     tokenizer = load_tokenizer(definition)
     expected = [(row.doc_id, tokenizer.encode(row.text, add_special_tokens=False).ids) for row in docs.collect()]
