@@ -1,7 +1,7 @@
 """Splits an extract into a live and an archived one. Policies past retention leave with all that hangs on them.
 
 Tables are split from the policies downwards. Each is joined once, to the keys of its archived parents, and one pass
-writes both of its copies.
+writes both of its copies. A task holds its share of those keys, and the table's rows stream past them into the files.
 """
 
 import logging
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bordereau.jobs.concurrency import run_together
 from bordereau.operators.joins import balanced_lookup
+from bordereau.session import HASH_SMALL_JOIN_SIDES, WRITE_TWO_FOLDERS_AT_ONCE, default_settings
 from bordereau.sources.extract import read_extract_table
 from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.publishing import OutputCheckError, publishing, read_published, write_table
@@ -60,8 +61,10 @@ def mart_retention_archive(spark: SparkSession, extract: str, cutoff: int, outpu
         expired = tables["insurance_policy"].where(ended).selectExpr("locator AS policy_locator")
         held = write_table(expired.join(_holds(tables), "policy_locator"), stage / HELD)
         split = _Split(tables, expired.join(held, "policy_locator", "left_anti"), stage)
-        for step in _STEPS:
-            run_together(spark, split.write, step)
+        # Otherwise a task sorts all its rows twice: by their parent for the join, then by their copy for the write.
+        with default_settings(spark, HASH_SMALL_JOIN_SIDES | WRITE_TWO_FOLDERS_AT_ONCE):
+            for step in _STEPS:
+                run_together(spark, split.write, step)
         rows_read = dict(zip(tables, run_together(spark, split.check, tables)))
 
     def counts(table: str) -> DataFrame:

@@ -12,10 +12,12 @@ from bordereau.functions.dates import DAY_MILLIS
 from bordereau.functions.tokens import hmac_sha256
 from bordereau.jobs import masking, presets, retention, star_schema
 from bordereau.jobs.renewal_features import renewal_feature_table
+from bordereau.session import HASH_SMALL_JOIN_SIDES, WRITE_TWO_FOLDERS_AT_ONCE
 from bordereau.sources.extract import read_extract_table
 from bordereau.sources.publishing import OutputCheckError, read_published
 from tests.support.book import CLAIM, INSURED, INVOICE, POLICY, field, line, payable, reserve, segment, times, version
-from tests.support.compare import assert_matches_sql, frame, rows_of
+from tests.support.compare import assert_matches_sql, frame, rows_of, settings
+from tests.support.events import last_stage, logged_plans, steps
 from tests.support.extracts import AWKWARD_TEXTS, write_extract
 from tests.support.stops import stopping_before_marker
 
@@ -132,6 +134,30 @@ def test_expired_policies_leave_with_their_rows_unless_they_are_held(spark, tmp_
         retention.mart_retention_archive(spark, f"{path}/live", 10, path)
 
 
+def test_the_split_sorts_no_table_even_in_a_plain_session(spark, awkward_extract, as_on_a_cluster, tmp_path):
+    borrowed = HASH_SMALL_JOIN_SIDES | WRITE_TWO_FOLDERS_AT_ONCE
+    with settings(spark, borrowed), logged_plans(spark, tmp_path / "events") as plans:
+        for name in borrowed:
+            spark.conf.unset(name)
+        counts = presets.mart_retention_archive(spark, awkward_extract)
+        assert [spark.conf.get(name, None) for name in borrowed] == [None, None]
+    writes = [set(last_stage(plan)) for plan in plans if any("/both-" in step["simpleString"] for step in steps(plan))]
+    assert len(writes) == 13 and any("ShuffledHashJoin" in write for write in writes)
+    assert not any("Sort" in write for write in writes)
+    assert_matches_sql(counts, statements("bordereau.jobs")["mart_retention_archive"], awkward_extract)
+
+
+def test_the_split_keeps_null_links_live_and_repeated_rows_as_they_are(spark, as_on_a_cluster, tmp_path):
+    expired = POLICY | times(policy_end=9)
+    lines = [line(1, 1), line(1, 1), line(2, 1, policy_locator=None), line(3, 1, policy_locator="nowhere")]
+    extract = write_extract(tmp_path / "extract", insurance_policy=[expired, {}], financial_transaction=lines)
+    retention.mart_retention_archive(spark, extract, 10, path := str(tmp_path / "split"))
+    live, archive = (read_extract(spark, f"{path}/{copy}") for copy in (retention.LIVE, retention.ARCHIVE))
+    assert rows_of(live["financial_transaction"], "id") == [(2,), (3,)]
+    assert rows_of(archive["financial_transaction"], "id") == [(1,), (1,)]
+    assert rows_of(live["policy"], "locator") == [(None,)] and archive["invoice"].isEmpty()
+
+
 @pytest.mark.parametrize("secret", ["kéy", "k" * 64, "k" * 65])
 def test_tokens_are_standard_and_their_key_is_in_no_plan(spark, secret):
     texts = frame(spark, "text string", [(text,) for text in (None, *AWKWARD_TEXTS)])
