@@ -7,14 +7,14 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bordereau.functions.dates import DEFAULT_ZONE
 from bordereau.jobs.concurrency import run_together
-from bordereau.plans.coverage import all_policies_flat, on_risk_flat
+from bordereau.plans.coverage import all_policies_flat, on_risk_flat, store_flat_covers
 from bordereau.plans.incurred import loss_run
 from bordereau.plans.ledger import financial_transactions, transaction_financial_impact
 from bordereau.sources.csv_files import count_records, is_complete, read_csv, write_csv
@@ -24,6 +24,8 @@ from bordereau.sources.scratch import temporary_tables
 
 logger = logging.getLogger(__name__)
 
+_OF_COVER = ("export_on_risk", "export_all_policies")
+
 
 def export_on_risk(
     mart: Mart, product: str, as_of: int, output: str, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
@@ -72,35 +74,44 @@ def export_report_batch(
     """Writes all four exports into the folder `output` and returns each one's name and record count.
 
     Cover on risk is taken at `start`. If the last batch in this folder stopped halfway, the outputs that it
-    finished with these parameters are kept. Otherwise all four are written afresh.
+    finished with these parameters are kept. Otherwise all four are written afresh. The two exports of cover
+    share their lookups and the work on their custom fields.
     """
     spark, period = mart.spark, f"{start}-{end}"
     exports = {
-        "export_on_risk": (f"on_risk_report_{start}.csv", lambda: on_risk_flat(mart, product, start, tz)),
+        "export_on_risk": (f"on_risk_report_{start}.csv", partial(on_risk_flat, mart, product, start, tz)),
         "export_all_policies": (
             f"all_policies_report_{period}.csv",
-            lambda: all_policies_flat(mart, product, start, end, tz),
+            partial(all_policies_flat, mart, product, start, end, tz),
         ),
         "export_transaction_financial_impact": (
             f"txn_financial_impact_report_{period}.csv",
-            lambda: transaction_financial_impact(mart, product, start, end),
+            partial(transaction_financial_impact, mart, product, start, end),
         ),
         "export_financial_transactions": (
             f"financial_txns_{period}.csv",
-            lambda: financial_transactions(mart, start, end),
+            partial(financial_transactions, mart, start, end),
         ),
     }
 
-    def write_if_missing(report: str, label: str) -> None:
+    def write_if_missing(report: str, label: str, **shared) -> None:
         name, rows = exports[report]
         if is_complete(spark, f"{output}/{name}", label):
             logger.info("keeping %s, which the stopped run had finished", name)
         else:
-            _export(rows, f"{output}/{name}", label)
+            _export(partial(rows, **shared), f"{output}/{name}", label)
+
+    def write_cover_exports(label: str) -> None:
+        with temporary_tables():
+            covers = {}
+            if not any(is_complete(spark, f"{output}/{exports[report][0]}", label) for report in _OF_COVER):
+                covers = dict(zip(_OF_COVER, store_flat_covers(mart, product, start, end, tz)))
+            run_together(spark, lambda report: write_if_missing(report, label, cover=covers.get(report)), _OF_COVER)
 
+    ledger_writers = [partial(write_if_missing, report) for report in exports if report not in _OF_COVER]
     with RunLog(spark, output).run() as run:
         label = hashlib.sha256(json.dumps([run, mart.source, product, start, end, tz]).encode()).hexdigest()[:16]
-        run_together(spark, lambda report: write_if_missing(report, label), exports)
+        run_together(spark, lambda write: write(label), [write_cover_exports, *ledger_writers])
     counts = (
         count_records(spark, f"{output}/{name}").select(
             F.lit(report).alias("report"), F.lit(name).alias("output_name"), "row_count"

@@ -6,6 +6,7 @@ A field may belong to a repeating group. `parent_name` then names the group, suc
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,26 +67,28 @@ def last_field_value(fields: DataFrame, key: str, name: str, read: Callable[[str
     return saved.groupBy(key).agg(F.max_by(read("field_value"), "id").alias(name))
 
 
-def field_cells(fields: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def field_cells(fields: DataFrame, columns: Sequence[str] | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """One row per segment of `Mart.custom_fields()`, with a map `cells` from column name to text.
 
     A plain field goes to the column `<entity>_<field>` and a grouped one to `<entity>_<group>_<n>_<field>`,
     where `n` numbers the segment's instances of the group by their first field. Values that share a cell
     are joined in id order. With `columns`, other values are dropped before the first shuffle and later
-    instances before the second, so a segment may have any number of them.
+    instances before the second, so a segment may have any number of them. The `carried` columns have one
+    value per segment, and are kept beside its cells.
     """
+    segment = (*_SEGMENT, *carried)
     values = fields.where("is_group = false").dropna(subset=["characteristics_locator", "field_name", "field_value"])
-    placed = _place_all(values) if columns is None else _place_chosen(values, columns)
+    placed = _place_all(values, segment) if columns is None else _place_chosen(values, segment, columns)
     # Mostly each cell has one value. Otherwise the values of cell `n` run from `borders[n]` up to `borders[n + 1]`.
     borders = "filter(sequence(0, size(placed)), i -> get(placed, i).cell IS DISTINCT FROM get(placed, i - 1).cell)"
     repeats = "transform(sequence(borders[n], borders[n + 1] - 1), i -> placed[i].field_value)"
     joined = f"transform(names, (name, n) -> array_join({repeats}, '{SEPARATOR}'))"
     return (
-        placed.groupBy(*_SEGMENT)
+        placed.groupBy(*segment)
         .agg(F.expr("sort_array(collect_list(struct(cell, id, field_value))) AS placed"))
         .withColumn("names", F.array_distinct("placed.cell"))
         .withColumn("borders", F.expr(f"if(size(names) < size(placed), {borders}, NULL)"))
-        .selectExpr(*_SEGMENT, f"map_from_arrays(names, if(borders IS NULL, placed.field_value, {joined})) AS cells")
+        .selectExpr(*segment, f"map_from_arrays(names, if(borders IS NULL, placed.field_value, {joined})) AS cells")
     )
 
 
@@ -95,25 +98,43 @@ def cell_names(cells: DataFrame) -> list[str]:
     return sorted((row.name for row in found), key=_display_order)
 
 
+def store_with_cells(row_sets: Sequence[DataFrame], fields: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """Stores several sets of rows that have the `SEGMENT_KEYS`, and gives each with the `field_cells` of its segments.
+
+    One query stores all the rows, so a table that the sets look up alike is read and shuffled once. Another stores
+    the cells, once per segment however many sets have it.
+    """
+    members = {f"_in_set_{number}": F.col("_set") == number for number in range(len(row_sets))}
+    numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(row_sets))
+    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered), "rows-to-flatten")
+    flags = (F.bool_or(is_member).alias(flag) for flag, is_member in members.items())
+    segments = _segments(stored, "_set").groupBy(*_SEGMENT).agg(*flags)
+    cells = materialize(field_cells(fields.join(segments, list(_SEGMENT)), carried=list(members)), "field-cells")
+    return [
+        (stored.where(is_member).select(rows.columns), cells.where(flag).drop(*members))
+        for rows, (flag, is_member) in zip(row_sets, members.items())
+    ]
+
+
 def flatten_fields(
     rows: DataFrame,
     fields: DataFrame,
     keep: Sequence[str],
     columns: Sequence[str] | None = None,
     hot: HotKeys | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """The `keep` columns of rows that have the `SEGMENT_KEYS`, then field columns. No row is added or lost.
 
     Without `columns` they are whichever occur on these rows' segments, however many. The cells of all levels are
     computed and stored now. They stay sparse through every shuffle, and become columns only in the last step.
-    Pass the rows' `hot` segments if they are known already.
+    Pass the rows' `hot` segments if they are known already, and their `cells` if they come from `store_with_cells`.
     """
-    if columns is None:
-        rows = materialize(rows, "rows-to-flatten")
-        keys = ", ".join(f"{key}, '{level}'" for level, key in zip(LEVELS, SEGMENT_KEYS))
-        segments = rows.selectExpr(f"stack({len(LEVELS)}, {keys}) AS (characteristics_locator, entity)").distinct()
-        fields = fields.join(segments, list(_SEGMENT), "left_semi")
-    cells = materialize(field_cells(fields, columns), "field-cells")
+    if cells is None:
+        if columns is None:
+            rows = materialize(rows, "rows-to-flatten")
+            fields = fields.join(_segments(rows).distinct(), list(_SEGMENT), "left_semi")
+        cells = materialize(field_cells(fields, columns), "field-cells")
     columns = cell_names(cells) if columns is None else columns
     hot = hot or HotKeys.find(rows, SEGMENT_KEYS[:2], spread_by=SEGMENT_KEYS[2])
 
@@ -145,6 +166,12 @@ def fold_field_columns(flat: DataFrame, keep: Sequence[str]) -> DataFrame:
     return flat.toDF(*keep, *places).select(*keep, F.sort_array(F.array_compact(labelled)).alias("field_cells"))
 
 
+def _segments(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each row's segments, one below the other and keyed as in `Mart.custom_fields()`."""
+    keys = ", ".join(f"{key}, '{level}'" for level, key in zip(LEVELS, SEGMENT_KEYS))
+    return rows.selectExpr(*kept, f"stack({len(LEVELS)}, {keys}) AS (characteristics_locator, entity)")
+
+
 def _sparse(names: Sequence[str]) -> Column:
     """The map `cells` as an ascending list of each cell's `place` among `names`, from 1, and its `text`."""
     listed = collection_literal(list(names), "array<string>")
@@ -161,39 +188,42 @@ def _dense(sparse: str) -> str:
     return f"flatten(transform({sparse}, (cell, n) -> concat(array_repeat(string(NULL), {gap}), array(cell.text))))"
 
 
-def _instances(values: DataFrame, shown: Column) -> DataFrame:
+def _instances(values: DataFrame, segment: Sequence[str], shown: Column) -> DataFrame:
     """One row per group instance, numbered `n`, with those of its `entries` that are `shown`."""
     entry = F.when(shown, F.struct("id", "field_name", "field_value"))
     by_first_field = Window.partitionBy(*_SEGMENT, "parent_name").orderBy("first_id")
     return (
-        values.groupBy(*_SEGMENT, "parent_name", "parent_locator")
+        values.groupBy(*segment, "parent_name", "parent_locator")
         .agg(F.min("id").alias("first_id"), F.collect_list(entry).alias("entries"))
         .withColumn("n", F.row_number().over(by_first_field))
     )
 
 
-def _place(plain: DataFrame, instances: DataFrame) -> DataFrame:
-    """One row per plain or grouped value, with the name of its `cell`."""
-    grouped = instances.selectExpr(*_SEGMENT, "concat(parent_name, '_', n) AS instance", "inline(entries)")
-    values = plain.selectExpr(*_SEGMENT, "NULL AS instance", "id", "field_name", "field_value").union(grouped)
-    return values.selectExpr(*_SEGMENT, "concat_ws('_', entity, instance, field_name) AS cell", "id", "field_value")
+def _place(instances: DataFrame, segment: Sequence[str], plain: DataFrame | None = None) -> DataFrame:
+    """One row per value of the instances and per `plain` value, with the name of its `cell`."""
+    values = instances.selectExpr(*segment, "concat(parent_name, '_', n) AS instance", "inline(entries)")
+    if plain is not None:
+        values = plain.selectExpr(*segment, "NULL AS instance", "id", "field_name", "field_value").union(values)
+    return values.selectExpr(*segment, "concat_ws('_', entity, instance, field_name) AS cell", "id", "field_value")
 
 
-def _place_all(values: DataFrame) -> DataFrame:
-    return _place(values.where("parent_name IS NULL"), _instances(values.where("parent_name IS NOT NULL"), F.lit(True)))
+def _place_all(values: DataFrame, segment: Sequence[str]) -> DataFrame:
+    """`_place` from one scan and one shuffle. Plain values pass as a group without a name, so they get no number."""
+    return _place(_instances(values.repartition(*_SEGMENT), segment, F.lit(True)), segment)
 
 
-def _place_chosen(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _place_chosen(values: DataFrame, segment: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`_place` for the values that go to `columns`."""
     names = [column.partition("_")[2] for column in columns]
     # Groups and fields may have numbers in their own names, so any number in a column may be the instance.
     numbers = [number for name in names for number in re.finditer(r"_([1-9][0-9]{0,8})(?=_)", name)]
     groups = [number.string[: number.start()] for number in numbers]
     members = [number.string[number.end() + 1 :] for number in numbers]
-    instances = _instances(values.where(F.col("parent_name").isin(groups)), F.col("field_name").isin(members))
+    instances = _instances(values.where(F.col("parent_name").isin(groups)), segment, F.col("field_name").isin(members))
     return _place(
-        values.where(F.col("parent_name").isNull() & F.col("field_name").isin(names)),
         instances.where(F.col("n") <= max((int(number[1]) for number in numbers), default=0)),
+        segment,
+        plain=values.where(F.col("parent_name").isNull() & F.col("field_name").isin(names)),
     ).where(F.col("cell").isin(list(columns)))
 
 

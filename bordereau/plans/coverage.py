@@ -1,6 +1,7 @@
 """What is insured, and when: cover at an instant, over a period and day by day."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from bordereau.functions.dates import DEFAULT_ZONE, day_number, format_date, to_day_number
 from bordereau.functions.money import TOTAL, or_zero, total, total_or_zero
 from bordereau.functions.validity import covers, on_the_books, on_the_books_at, touches, unreplaced, unreplaced_at
-from bordereau.operators.fields import SEGMENT_KEYS, field_lists, flatten_fields
+from bordereau.operators.fields import SEGMENT_KEYS, field_lists, flatten_fields, store_with_cells
 from bordereau.operators.intervals import assign_spans
 from bordereau.operators.joins import HotKeys, lookup
 from bordereau.operators.periods import totals_by_period
@@ -36,6 +37,14 @@ ALL_POLICIES_COLUMNS = (*_COVER, "modification_name")
 _FIELD_LISTS = tuple(f"{level}_fields" for level in LEVELS)
 
 
+class FlatCover(NamedTuple):
+    """What a flat report is made from: its cover, the hot links in it and, once they are stored, its field cells."""
+
+    rows: DataFrame
+    hot: HotKeys
+    cells: DataFrame | None = None
+
+
 def on_risk(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> DataFrame:
     """A product's cover in force at `as_of`, with each level's custom fields as JSON, sorted by policy.
 
@@ -49,11 +58,21 @@ def on_risk(mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE) -> Dat
 
 
 def on_risk_flat(
-    mart: Mart, product: str, as_of: int, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
+    mart: Mart,
+    product: str,
+    as_of: int,
+    tz: str = DEFAULT_ZONE,
+    columns: Sequence[str] | None = None,
+    cover: FlatCover | None = None,
 ) -> DataFrame:
-    """The rows of `on_risk`, unsorted, with the field `columns`, or else one per custom field that occurs on them."""
-    hot = hot_segment_links(mart)
-    return flatten_fields(cover_at(mart, product, as_of, tz, hot), mart.custom_fields(), ON_RISK_COLUMNS, columns, hot)
+    """The rows of `on_risk`, unsorted, with the field `columns`, or else one per custom field that occurs on them.
+
+    Pass their `cover` if `store_flat_covers` has worked it out already.
+    """
+    if cover is None:
+        hot = hot_segment_links(mart)
+        cover = FlatCover(cover_at(mart, product, as_of, tz, hot), hot)
+    return flatten_fields(cover.rows, mart.custom_fields(), ON_RISK_COLUMNS, columns, cover.hot, cover.cells)
 
 
 def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> DataFrame:
@@ -67,12 +86,29 @@ def all_policies(mart: Mart, product: str, start: int, end: int, tz: str = DEFAU
 
 
 def all_policies_flat(
-    mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE, columns: Sequence[str] | None = None
+    mart: Mart,
+    product: str,
+    start: int,
+    end: int,
+    tz: str = DEFAULT_ZONE,
+    columns: Sequence[str] | None = None,
+    cover: FlatCover | None = None,
 ) -> DataFrame:
-    """The rows of `all_policies` with the field `columns`, or else one per custom field that occurs on them."""
+    """The rows of `all_policies` with the field `columns`, or else one per custom field that occurs on them.
+
+    Pass their `cover` if `store_flat_covers` has worked it out already.
+    """
+    if cover is None:
+        hot = hot_segment_links(mart)
+        cover = FlatCover(cover_in_period(mart, product, start, end, tz, hot), hot)
+    return flatten_fields(cover.rows, mart.custom_fields(), ALL_POLICIES_COLUMNS, columns, cover.hot, cover.cells)
+
+
+def store_flat_covers(mart: Mart, product: str, start: int, end: int, tz: str = DEFAULT_ZONE) -> list[FlatCover]:
+    """The covers of `on_risk_flat` at `start` and of `all_policies_flat`, with the work that they share done once."""
     hot = hot_segment_links(mart)
-    rows = cover_in_period(mart, product, start, end, tz, hot)
-    return flatten_fields(rows, mart.custom_fields(), ALL_POLICIES_COLUMNS, columns, hot)
+    both = cover_at(mart, product, start, tz, hot), cover_in_period(mart, product, start, end, tz, hot)
+    return [FlatCover(rows, hot, cells) for rows, cells in store_with_cells(both, mart.custom_fields())]
 
 
 def on_risk_as_known(mart: Mart, as_of: int, known_at: int) -> DataFrame:

@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tests.support.compare import settings
+
 
 @contextmanager
 def logged_plans(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
@@ -21,7 +23,9 @@ def logged_plans(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
     log.start()
     context.addSparkListener(log)
     try:
-        yield plans
+        # By default a plan shows only the beginning of a long path.
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            yield plans
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
@@ -43,3 +47,8 @@ def last_stage(plan: dict) -> Iterator[str]:
     yield plan["nodeName"]
     for child in [] if "Exchange" in plan["nodeName"] else plan["children"]:
         yield from last_stage(child)
+
+
+def scans_of(plans: list[dict], path: str) -> int:
+    """How many scans in the plans read a file or folder whose path ends in `path`."""
+    return sum(step["metadata"].get("Location", "").endswith(f"{path}]") for plan in plans for step in steps(plan))

@@ -73,6 +73,20 @@ def test_cells_number_instances_by_first_field_and_join_repeats(household):
     }
 
 
+def test_plain_values_take_no_number_whatever_instance_they_name(spark):
+    plain = [(1, None, "D", "note", "a"), (3, None, None, "note", "b"), (3, None, None, "note", "b")]
+    grouped = [(2, "drivers", "D", "note", "c"), (4, "drivers", None, "note", "d"), (5, "", None, "note", "e")]
+    unusable = [(6, None, None, None, "f"), (7, None, None, "note", None)]
+    cells = field_cells(policy_fields(spark, *plain, *grouped, *unusable))
+    assert plan_of(cells).count("Exchange") == 1
+    assert cells.first().cells == {
+        "policy_note": "a;b;b",
+        "policy_drivers_1_note": "c",
+        "policy_drivers_2_note": "d",
+        "policy__1_note": "e",
+    }
+
+
 def test_a_segment_may_repeat_thousands_of_fields(spark):
     fields = policy_fields(spark, *((n, None, None, f"item{n % 9_000}", str(n)) for n in range(27_000)))
     assert field_cells(fields).first().cells == {

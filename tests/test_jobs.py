@@ -24,6 +24,7 @@ from bordereau.sources.files import IncompleteOutputError
 from bordereau.sources.schemas import SchemaError
 from tests.support.book import field, segment, times, upper_segments
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.events import logged_plans, scans_of
 from tests.support.extracts import supplied, write_extract, write_table
 from tests.support.stops import stopping_before_marker
 
@@ -35,6 +36,12 @@ def data_files(folder):
     return set(folder.rglob("part-*")) - set(folder.glob(".*.versions/*/part-*"))
 
 
+def csv_records(folder):
+    """The records of an export in a fixed order, each as its (heading, text) pairs from left to right."""
+    files = (csv.reader(io.StringIO(file.read_bytes().decode(), newline="")) for file in data_files(folder))
+    return sorted(list(zip(header, record, strict=True)) for header, *records in files for record in records)
+
+
 @pytest.mark.parametrize("name", SQL)
 @pytest.mark.parametrize("rows", ["supplied", "awkward", "empty"])
 def test_a_job_writes_what_its_sql_states(spark, awkward_extract, empty_extract, name, rows):
@@ -114,6 +121,52 @@ def test_a_stopped_batch_is_completed_and_a_finished_one_is_redone(spark, tmp_pa
     assert not finished & data_files(output)
 
 
+def test_a_batch_writes_the_cover_of_the_single_exports_from_shared_scans(
+    spark, awkward_extract, as_on_a_cluster, tmp_path
+):
+    mart, batch = read_extract(spark, awkward_extract), tmp_path / "batch"
+    with logged_plans(spark, tmp_path / "events") as plans:
+        exports.export_report_batch(mart, PRODUCT, EXPORT_START, EXPORT_END, str(batch))
+    assert scans_of(plans, "/characteristics_fields.parquet") == 1
+    assert scans_of(plans, "/peril_characteristics.parquet") == 4
+    assert scans_of(plans, "/exposure_peril.parquet") == 2
+
+    exports.export_on_risk(mart, PRODUCT, EXPORT_START, str(tmp_path / "on_risk"))
+    exports.export_all_policies(mart, PRODUCT, EXPORT_START, EXPORT_END, str(tmp_path / "all_policies"))
+    for report in ("on_risk", "all_policies"):
+        assert csv_records(*batch.glob(f"{report}_*")) == csv_records(tmp_path / report) != []
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_each_cover_export_of_a_batch_keeps_its_own_rows_and_columns(book, tmp_path, stopped):
+    # A has no modification, so it is only on risk. B begins later. C is in both, and its modification comes twice.
+    mart = book(
+        peril_characteristics=[
+            segment("A", 1, 0, 10, policy_modification_locator=None),
+            segment("B", 2, 7, 10),
+            segment("C", 3, 0, 10),
+            segment(None, 4, 0, 10, policy_modification_locator=None),
+        ],
+        policy_modification=[{"locator": "M"}] * 2,
+        characteristics_fields=[field(n, name, name.lower(), name) for n, name in enumerate("ABCCD")]
+        + [field(5, "C", "blank", None), field(6, "C", None, "nameless")],
+    )
+    if stopped:
+        with stopping_before_marker("*/.all_policies_*/_*"):
+            exports.export_report_batch(mart, "auto", 5, 9, str(tmp_path))
+    kept = data_files(tmp_path)
+    exports.export_report_batch(mart, "auto", 5, 9, str(tmp_path))
+    assert kept < data_files(tmp_path)
+
+    on_risk, in_period = (csv_records(*tmp_path.glob(f"{report}_*")) for report in ("on_risk", "all_policies"))
+    assert [dict(record[len(ON_RISK_COLUMNS) :]) for record in on_risk] == [
+        {"peril_a": a, "peril_c": c} for a, c in [("A", ""), ("", "C;C"), ("", "")]
+    ]
+    assert [dict(record[len(ALL_POLICIES_COLUMNS) :]) for record in in_period] == [
+        {"peril_b": b, "peril_c": c} for b, c in [("B", ""), ("B", ""), ("", "C;C"), ("", "C;C")]
+    ]
+
+
 def test_a_load_quarantines_with_reasons_keeps_extra_columns_and_replaces_the_last_one(spark, tmp_path):
     def load(lines):
         folder = write_extract(
