@@ -39,12 +39,16 @@ def month_folder(instant: Operand) -> Column:
     return format_date(bounded.cast("long"), "yyyy-MM", "UTC")
 
 
-def arranged(table: str, rows: DataFrame) -> DataFrame:
-    """The rows in the order in which they are stored. The ledger gains `POSTED_MONTH` to be divided by."""
+def arranged(table: str, rows: DataFrame, month: Column | None = None) -> DataFrame:
+    """The rows in the order in which they are stored.
+
+    The ledger gains `POSTED_MONTH` to be divided by. It is the month of posting, unless `month` names other folders.
+    """
     if table == LEDGER:
-        months = rows.withColumn(POSTED_MONTH, month_folder("posted_timestamp"))
         # As ranges, a busy month goes to many tasks, and each file holds a short stretch of it.
-        return months.orderBy(POSTED_MONTH, "posted_timestamp", "id")
+        stretches = rows.repartitionByRange("posted_timestamp", "id")
+        months = stretches.withColumn(POSTED_MONTH, month_folder("posted_timestamp") if month is None else month)
+        return months.sortWithinPartitions(POSTED_MONTH, "posted_timestamp", "id")
     if table in SEGMENT_TABLES:
         days = (F.expr(f"{bound}_timestamp div {DAY_MILLIS}") for bound in ("start", "end"))
         placed = with_hilbert_index(rows, "_place", *days)

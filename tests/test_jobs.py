@@ -13,7 +13,7 @@ from bordereau.equivalent_sql import statements
 from bordereau.jobs import exports, presets
 from bordereau.jobs.field_files import field_json_unpack, write_field_lists
 from bordereau.jobs.ledger_archive import ledger_incremental_export, read_ledger_archive
-from bordereau.jobs.load import mart_load
+from bordereau.jobs.load import PARENT_LINKS, mart_load
 from bordereau.jobs.segment_history import segment_history_upsert
 from bordereau.jobs.statements import publish_commission_statements
 from bordereau.operators.fields import fold_field_columns
@@ -22,9 +22,9 @@ from bordereau.sample_parameters import EXPORT_END, EXPORT_START, PRODUCT
 from bordereau.sources.csv_files import is_complete
 from bordereau.sources.files import IncompleteOutputError
 from bordereau.sources.schemas import SchemaError
-from tests.support.book import field, segment, times, upper_segments
+from tests.support.book import field, line, segment, times, upper_segments
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.events import logged_plans, scans_of
+from tests.support.events import logged_plans, scans_of, steps
 from tests.support.extracts import supplied, write_extract, write_table
 from tests.support.stops import stopping_before_marker
 
@@ -198,6 +198,42 @@ def test_a_load_quarantines_with_reasons_keeps_extra_columns_and_replaces_the_la
     assert spark.read.parquet(f"{output}/quarantine/financial_transaction").isEmpty()
 
 
+def test_a_load_scans_each_table_once_and_sorts_only_for_the_layout(spark, awkward_extract, tmp_path):
+    with logged_plans(spark, tmp_path / "events") as plans:
+        counts = mart_load(read_extract(spark, awkward_extract), str(tmp_path / "mart"))
+    assert scans_of(plans, ".parquet") == len(PARENT_LINKS)
+    operators = [step["nodeName"] for plan in plans for step in steps(plan)]
+    assert operators.count("Sort") == operators.count("Exchange") == 4
+    loaded = read_tables(spark, str(tmp_path / "mart"))
+    for table, _, rows_loaded, rows_quarantined in rows_of(counts):
+        assert loaded[table].count() == rows_loaded
+        assert pq.read_table(tmp_path / "mart" / "quarantine" / table).num_rows == rows_quarantined
+
+
+def test_a_load_keeps_repeats_and_nulls_and_leaves_nothing_of_a_stopped_one(spark, mart_of, tmp_path):
+    mart = mart_of(
+        financial_transaction=[line(1, 1), line(1, 1), line(2, 1, policy_locator=None, posted_timestamp=MAY)],
+        invoice_payment=[{"invoice_locator": locator} for locator in ("I", "I", "", None, None)],
+        peril_characteristics=[segment("A", 1, 10, 0)],
+    )
+    for table in ("financial_transaction", "invoice_payment"):
+        with stopping_before_marker(f"*/quarantine/.{table}.output"):
+            mart_load(mart, str(tmp_path))
+    assert [row for row in rows_of(mart_load(mart, str(tmp_path))) if row[1]] == [
+        ("financial_transaction", 3, 2, 1),
+        ("invoice_payment", 5, 3, 2),
+        ("peril_characteristics", 1, 0, 1),
+    ]
+
+    loaded = read_tables(spark, str(tmp_path))
+    assert rows_of(loaded["financial_transaction"], "id") == [(1,), (1,)]
+    assert rows_of(loaded["invoice_payment"]) == [(locator, None, None) for locator in ("", "I", "I")]
+    assert loaded["peril_characteristics"].isEmpty()
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/invoice_payment")
+    assert rows_of(quarantined) == [(None, None, None, "invoice_locator is null")] * 2
+    assert [folder.name for folder in tmp_path.rglob("*=*")] == ["posted_month_utc=__HIVE_DEFAULT_PARTITION__"]
+
+
 def test_the_loaded_ledger_is_in_time_order_within_each_file(mart_of, tmp_path):
     lines = [{"id": n, "policy_locator": "P", "posted_timestamp": at} for n, at in enumerate([JUNE + 1, MAY, JUNE])]
     mart_load(mart_of(financial_transaction=lines), str(tmp_path))
