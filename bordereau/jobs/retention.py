mart_retention_archive: settle claims without sorting them

Symptom: The tasks that find open claims and shared sub-claims still sorted their rows and held the most memory in the job, so they were the next to spill.
Evidence: On 0.15 GB the plans had 9 sorts, and the task that joins archived to live sub-claims held 69 MB in two aggregates and two sorts.
Fix: One aggregate finds the entries that only archived claims list, a claim's last status is kept as a flag, and the joins for held policies hash a side that is measured as small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 1039 s, shuffle 0.88 -> 0.88 GB, spill 1.72 -> 0.00 GB, read 5.55 -> 5.51 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 910 -> 50 MB; at 6 GB of input CPU 4478 -> 3888 s, shuffle 7.10 -> 7.11 GB, spill 8.36 -> 0.00 GB, read 33.84 -> 33.43 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 822 -> 84 MB; with hot keys, at 1 GB of input CPU 1179 -> 1114 s, shuffle 0.90 -> 0.89 GB, spill 1.79 -> 0.00 GB, read 5.66 -> 5.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 776 -> 50 MB.

@@ -17,6 +17,7 @@ from bordereau.sources.extract import read_extract_table
 from bordereau.sources.files import Location, escape_glob
 from bordereau.sources.publishing import OutputCheckError, publishing, read_published, write_table
 from bordereau.sources.schemas import EXTRACT_SCHEMAS
+from bordereau.sources.scratch import materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -59,10 +60,10 @@ def mart_retention_archive(spark: SparkSession, extract: str, cutoff: int, outpu
     with publishing(output, f"{LIVE},{ARCHIVE},{HELD}", tables["insurance_policy"]) as stage:
         ended = F.least("cancellation_timestamp", "policy_end_timestamp") < cutoff
         expired = tables["insurance_policy"].where(ended).selectExpr("locator AS policy_locator")
-        held = write_table(expired.join(_holds(tables), "policy_locator"), stage / HELD)
-        split = _Split(tables, expired.join(held, "policy_locator", "left_anti"), stage)
         # Otherwise a task sorts all its rows twice: by their parent for the join, then by their copy for the write.
         with default_settings(spark, HASH_SMALL_JOIN_SIDES | WRITE_TWO_FOLDERS_AT_ONCE):
+            held = write_table(expired.join(_holds(tables), "policy_locator"), stage / HELD)
+            split = _Split(tables, expired.join(held, "policy_locator", "left_anti"), stage)
             for step in _STEPS:
                 run_together(spark, split.write, step)
         rows_read = dict(zip(tables, run_together(spark, split.check, tables)))
@@ -78,9 +79,11 @@ def mart_retention_archive(spark: SparkSession, extract: str, cutoff: int, outpu
 
 def _holds(tables: dict[str, DataFrame]) -> DataFrame:
     """Each policy that has unfinished business, with the `reason`."""
-    statuses = tables["claim_version"].groupBy("claim_locator").agg(F.max_by("claim_status", "id").alias("status"))
+    # Spark would sort the versions to keep the last status as text, but not to keep a flag.
+    settled = F.max_by(F.col("claim_status").isin("closed", "denied"), "id").alias("is_settled")
+    statuses = tables["claim_version"].groupBy("claim_locator").agg(settled)
     claims = tables["claim"].selectExpr("locator AS claim_locator", "policy_locator")
-    unsettled = claims.join(statuses, "claim_locator", "left").where("(status IN ('closed', 'denied')) IS NOT true")
+    unsettled = claims.join(statuses, "claim_locator", "left").where("is_settled IS NOT true")
     unpaid = tables["invoice"].where("status = 'unpaid'").selectExpr("policy_locator", "'unpaid invoice' AS reason")
     holds = unpaid.union(unsettled.selectExpr("policy_locator", "'open claim'"))
     return holds.groupBy("policy_locator").agg(F.expr("array_join(sort_array(collect_set(reason)), '; ') AS reason"))
@@ -94,10 +97,11 @@ class _Split:
 
     def write(self, table: str) -> None:
         rows, link, both = self._tables[table], _LINKS[table], self._stage / f"both-{table}"
-        parents = self._archived_parents(table).toDF(*link).withColumn("_copy", F.lit(ARCHIVE))
         varied = next(name for name in ("locator", "id", "posted_timestamp") if name in EXTRACT_SCHEMAS[table].names)
-        marked = balanced_lookup(rows, parents, link, varied, "left").fillna(LIVE, "_copy")
-        marked.write.partitionBy("_copy").parquet(both.path)
+        with temporary_tables():
+            parents = self._archived_parents(table).toDF(*link).withColumn("_copy", F.lit(ARCHIVE))
+            marked = balanced_lookup(rows, parents, link, varied, "left").fillna(LIVE, "_copy")
+            marked.write.partitionBy("_copy").parquet(both.path)
         for copy in (LIVE, ARCHIVE):
             if (written := both / f"_copy={copy}").exists():
                 written.rename(self._folder(copy, table))
@@ -148,8 +152,13 @@ class _Split:
 
     def _listed_only_in_archive(self, entries: Column) -> DataFrame:
         """Several claims may list one sub-claim or reserve, and any live one of them keeps it live."""
-        archived, live = (self._copy(copy, "claim").select(F.explode(entries)).distinct() for copy in (ARCHIVE, LIVE))
-        return archived.join(live, archived.columns, "left_anti")
+        archived, live = (
+            self._copy(copy, "claim").select(F.explode(entries).alias("entry"), F.lit(copy == LIVE).alias("is_live"))
+            for copy in (ARCHIVE, LIVE)
+        )
+        listed = archived.union(live).groupBy("entry").agg(F.bool_or("is_live").alias("is_live"))
+        # Stored entries have a known size. Otherwise Spark expects as many as all claims list, however few they are.
+        return materialize(listed.where("entry IS NOT NULL AND NOT is_live").select("entry"), "archived-entries")
 
     def _copy(self, copy: str, table: str) -> DataFrame:
         reader = self._stage.spark.read.schema(self._tables[table].schema)

@@ -144,6 +144,7 @@ def test_the_split_sorts_no_table_even_in_a_plain_session(spark, awkward_extract
     writes = [set(last_stage(plan)) for plan in plans if any("/both-" in step["simpleString"] for step in steps(plan))]
     assert len(writes) == 13 and any("ShuffledHashJoin" in write for write in writes)
     assert not any("Sort" in write for write in writes)
+    assert not any("Sort" in step["nodeName"] for plan in plans for step in steps(plan))
     assert_matches_sql(counts, statements("bordereau.jobs")["mart_retention_archive"], awkward_extract)
 
 
@@ -158,6 +159,25 @@ def test_the_split_keeps_null_links_live_and_repeated_rows_as_they_are(spark, as
     assert rows_of(live["policy"], "locator") == [(None,)] and archive["invoice"].isEmpty()
 
 
+def test_null_and_repeated_claim_rows_hold_or_release_like_any_other(spark, as_on_a_cluster, tmp_path):
+    own, shared = {"locator": "S", "loss_reserve_id": 1, "expense_reserve_id": 1}, {"locator": "T"}
+    lists = {"closed": [own, own, shared, {}, None], "unknown": [shared, {}], "unsaved": None, "unnumbered": []}
+    saved = [("closed", 1, None), *[("closed", 2, "closed")] * 2, ("unknown", 3, "closed"), ("unknown", 4, None)]
+    saved += [("unnumbered", None, "closed"), (None, 5, "open")]
+    extract = write_extract(
+        tmp_path / "extract",
+        insurance_policy=[{"locator": name} | times(policy_end=9) for name in lists],
+        claim=[{"locator": name, "policy_locator": name, "sub_claims": listed} for name, listed in lists.items()],
+        claim_version=[version(number, status, 0) | {"claim_locator": name} for name, number, status in saved],
+        claim_payable=[payable("A", 1, 0, sub_claim_locator=link) for link in ("S", "S", "T", None)],
+        reserve_version=[reserve(1, link, 1, 0) for link in (1, None)],
+    )
+    counts = rows_of(retention.mart_retention_archive(spark, extract, 10, path := str(tmp_path / "split")))
+    assert {("claim", 4, 3, 1), ("claim_payable", 4, 2, 2), ("reserve_version", 2, 1, 1)} < set(counts)
+    held = read_published(spark, path, retention.HELD)
+    assert rows_of(held) == [(name, "open claim") for name in ("unknown", "unnumbered", "unsaved")]
+
+
 @pytest.mark.parametrize("secret", ["kéy", "k" * 64, "k" * 65])
 def test_tokens_are_standard_and_their_key_is_in_no_plan(spark, secret):
     texts = frame(spark, "text string", [(text,) for text in (None, *AWKWARD_TEXTS)])
