mart_retention_archive: open the copies with their known schemas

Symptom: The split ran over the Spark driver's 1500 MB while it opened its copies for the final count.
Evidence: Two runs in a row were stopped during the 26 jobs that infer the schemas of copies which the split had just written.
Fix: read_published takes an optional schema, and the split passes each table's own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1286 -> 1039 s, shuffle 0.88 -> 0.88 GB, spill 1.72 -> 0.00 GB, read 5.55 -> 5.51 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 910 -> 50 MB; at 6 GB of input CPU 4478 -> 3888 s, shuffle 7.10 -> 7.11 GB, spill 8.36 -> 0.00 GB, read 33.84 -> 33.43 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 822 -> 84 MB; with hot keys, at 1 GB of input CPU 1179 -> 1114 s, shuffle 0.90 -> 0.89 GB, spill 1.79 -> 0.00 GB, read 5.66 -> 5.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 776 -> 50 MB.

@@ -69,7 +69,8 @@ def mart_retention_archive(spark: SparkSession, extract: str, cutoff: int, outpu
         rows_read = dict(zip(tables, run_together(spark, split.check, tables)))
 
     def counts(table: str) -> DataFrame:
-        live, archived = (read_published(spark, output, f"{copy}/{table}.parquet") for copy in (LIVE, ARCHIVE))
+        schema = tables[table].schema
+        live, archived = (read_published(spark, output, f"{copy}/{table}.parquet", schema) for copy in (LIVE, ARCHIVE))
         both = live.selectExpr("true AS is_live").union(archived.selectExpr("false"))
         tallies = "count_if(is_live) AS rows_live", "count_if(NOT is_live) AS rows_archived"
         return both.selectExpr(f"'{table}' AS table_name", f"{rows_read[table]}L AS rows_read", *tallies)

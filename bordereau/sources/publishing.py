@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from bordereau.sources.files import IncompleteOutputError, Location, escape_glob
 
@@ -75,9 +76,10 @@ def write_table(rows: DataFrame, folder: Location) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder.path))
 
 
-def read_published(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One Parquet table of an output, which must have been published whole."""
+def read_published(spark: SparkSession, path: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """One Parquet table of an output, which must have been published whole. A known `schema` saves a Spark job."""
     folder = current_version(spark, path)
     if not (folder / _MARKER).exists():
         raise IncompleteOutputError(f"nothing has been published to {path}")
-    return spark.read.parquet(escape_glob((folder / table).path))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(escape_glob((folder / table).path))

@@ -14,7 +14,7 @@ from bordereau.jobs import masking, presets, retention, star_schema
 from bordereau.jobs.renewal_features import renewal_feature_table
 from bordereau.session import HASH_SMALL_JOIN_SIDES, WRITE_TWO_FOLDERS_AT_ONCE
 from bordereau.sources.extract import read_extract_table
-from bordereau.sources.publishing import OutputCheckError, read_published
+from bordereau.sources.publishing import OutputCheckError, publishing, read_published, write_table
 from tests.support.book import CLAIM, INSURED, INVOICE, POLICY, field, line, payable, reserve, segment, times, version
 from tests.support.compare import assert_matches_sql, frame, rows_of, settings
 from tests.support.events import last_stage, logged_plans, steps
@@ -178,6 +178,16 @@ def test_null_and_repeated_claim_rows_hold_or_release_like_any_other(spark, as_o
     assert rows_of(held) == [(name, "open claim") for name in ("unknown", "unnumbered", "unsaved")]
 
 
+def test_a_published_table_of_known_schema_is_opened_without_a_job(spark, tmp_path):
+    rows, context = frame(spark, "locator string", [("P",), ("P",), (None,)]), spark.sparkContext._jsc.sc()
+    with publishing(path := str(tmp_path / "output"), "table", rows) as stage:
+        write_table(rows, stage / "table")
+    jobs_so_far = context.dagScheduler().numTotalJobs()
+    stored = read_published(spark, path, "table", rows.schema)
+    assert context.dagScheduler().numTotalJobs() == jobs_so_far
+    assert rows_of(stored) == rows_of(rows)
+
+
 @pytest.mark.parametrize("secret", ["kéy", "k" * 64, "k" * 65])
 def test_tokens_are_standard_and_their_key_is_in_no_plan(spark, secret):
     texts = frame(spark, "text string", [(text,) for text in (None, *AWKWARD_TEXTS)])
